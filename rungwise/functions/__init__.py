@@ -1,6 +1,6 @@
 """Scalar functions.
 
 Each one takes and returns Spark SQL expression text. One definition therefore serves ``selectExpr``,
-``where``, ``functions.expr`` and, through :mod:`rungwise.functions.catalog`, plain SQL, and always
+``where``, ``functions.expr`` and, through :mod:`rungwise.functions.registration`, plain SQL, and always
 runs as generated code in the JVM.
 """

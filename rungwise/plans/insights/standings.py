@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rungwise.domain import TOP_LEAGUES
-from rungwise.functions.catalog import register_sql_functions
+from rungwise.functions.registration import register_sql_functions
 from rungwise.functions.syntax import exprs, one_of
 from rungwise.operators.joins import as_of_join
 from rungwise.operators.ranking import latest_per_key
