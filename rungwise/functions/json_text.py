@@ -1,19 +1,26 @@
-"""Strict parsing of JSON text."""
+"""Strict parsing of JSON text.
+
+Spark's parser stops after the first value and ignores what follows. Here the text is parsed as the first
+of two array elements, and the second is found in its place only if nothing trails the first.
+"""
 
 _END_MARK = "end of the text"
 
 
-def parse_whole(text: str) -> str:
-    """``text`` as a VARIANT, or null unless it is exactly one complete JSON value.
+def _parse_with_mark(text: str) -> str:
+    return f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
+
 
-    Spark's parser stops after the first value and ignores what follows. Here the text is parsed as the
-    first of two array elements, and the second arrives in its place only if nothing trails the first.
-    """
-    parsed = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
-    complete = f"try_variant_get(pair, '$[1]', 'string') = '{_END_MARK}'"
-    return f"transform(array({parsed}), pair -> if({complete}, variant_get(pair, '$[0]'), NULL))[0]"
+def _has_mark(pair: str) -> str:
+    return f"try_variant_get({pair}, '$[1]', 'STRING') <=> '{_END_MARK}'"
+
+
+def parse_whole(text: str) -> str:
+    """``text`` as a VARIANT, or null unless it is exactly one complete JSON value."""
+    value = f"if({_has_mark('pair')}, variant_get(pair, '$[0]'), NULL)"
+    return f"transform(array({_parse_with_mark(text)}), pair -> {value})[0]"
 
 
 def is_broken(text: str) -> str:
-    """Whether there is text and it is not valid JSON."""
-    return f"({text} IS NOT NULL AND {parse_whole(text)} IS NULL)"
+    """Whether there is text and it is not exactly one complete JSON value."""
+    return f"({text} IS NOT NULL AND NOT ({_has_mark(_parse_with_mark(text))}))"

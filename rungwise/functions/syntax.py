@@ -12,8 +12,8 @@ def exprs(*expressions: str) -> list[Column]:
 
 
 def quoted(text: str) -> str:
-    """``text`` as a string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a string literal. The dollar sign is escaped because Spark would expand ``${name}``."""
+    return "'" + text.translate({ord("\\"): r"\\", ord("'"): r"\'", ord("$"): r"\u0024"}) + "'"
 
 
 def one_of(value: str, choices: Iterable[str]) -> str:
@@ -29,6 +29,15 @@ def struct_of(fields: Iterable[str]) -> str:
     return f"struct({', '.join(fields)})"
 
 
+def computed_once(value: str) -> str:
+    """A costly ``value`` for a select list, which may hold one such column.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, once for every
+    mention. As the output of a generator, here of a single row, the value cannot be copied.
+    """
+    return f"explode(array({value}))"
+
+
 def over(keys: Sequence[str] = (), order: Sequence[str] = (), frame: str = "") -> str:
     """A window clause. Terms of ``order`` may carry a direction, as in ``rating DESC``."""
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""

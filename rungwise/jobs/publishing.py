@@ -9,7 +9,7 @@ cannot discover by itself. It is written last, so readers switch from one comple
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 
@@ -36,15 +36,15 @@ _DATASETS = {
 
 
 def publish_dashboard(
-    spark: SparkSession, gold: Callable[[str], DataFrame], out: str, generated_at: datetime
+    spark: SparkSession, gold: Mapping[str, DataFrame], out: str, generated_at: datetime
 ) -> None:
-    """Replace the datasets published at ``out``. ``gold`` gives the rows of a gold table by name."""
+    """Replace the datasets published at ``out``. ``gold`` holds the gold tables by name."""
     site = Folder(spark, out)
     release = f"releases/{uuid.uuid4().hex}"
 
     def export(name: str) -> None:
         table, serve = _DATASETS[name]
-        write_dataset(serve(gold(table)), site.join(f"{release}/{name}"))
+        write_dataset(serve(gold[table]), site.join(f"{release}/{name}"))
 
     for_each(spark, _DATASETS, export)
     meta = {

@@ -60,7 +60,7 @@ def export_dashboard_datasets(
         "patch_event_study": gold.patch_event_study(spark, data_dir),
     }
     out = target or scratch_path(spark, "dashboard")
-    publish_dashboard(spark, tables.__getitem__, out, generated_at)
+    publish_dashboard(spark, tables, out, generated_at)
     return Dashboard(spark, out).inventory()
 
 

@@ -30,9 +30,6 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k:
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """For each key the row that is greatest in the ``version`` columns. Null keys form one group."""
-    if len(keys) > 1:
-        # Spark sorts fastest when the first sort column tells groups apart, as a hash of the key does.
-        keys = [f"xxhash64({', '.join(keys)})", *keys]
     newest_first = [f"{column} DESC NULLS LAST" for column in version]
     return top_per_group(rows, keys, newest_first, 1, "_age").drop("_age")
 

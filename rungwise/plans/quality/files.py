@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rungwise.functions.json_text import is_broken
-from rungwise.functions.syntax import exprs, one_of, over
+from rungwise.functions.syntax import computed_once, exprs, one_of, over
 from rungwise.functions.utc import SECONDS_PER_DAY, SECONDS_PER_HOUR, utc_date
 from rungwise.sources.feeds import ALL_FEEDS
 
@@ -26,7 +26,7 @@ def rejected_documents(deliveries: DataFrame) -> DataFrame:
         WHEN payload RLIKE r'^\s*[\[{{]\s*[\]}}]' THEN 'empty'
     END"""
     judged = deliveries.selectExpr(
-        "file_path", "source", "endpoint", "ingest_ts", f"explode(array({reason})) AS reason", "payload"
+        "file_path", "source", "endpoint", "ingest_ts", f"{computed_once(reason)} AS reason", "payload"
     )
     return judged.where("reason IS NOT NULL").distinct()
 

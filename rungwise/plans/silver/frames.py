@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rungwise.functions.labels import race_name
-from rungwise.functions.syntax import struct_of
+from rungwise.functions.syntax import computed_once, struct_of
 from rungwise.operators.ranking import latest_per_key
 from rungwise.sources import feeds
 from rungwise.sources.decoding import RECORD_VERSION, decode, explode_records
@@ -12,7 +12,7 @@ FRAME_KEY = ("season_bnet_id", "region", "league", "tier", "map_id", "race", "ve
 
 
 def _resolved_films() -> str:
-    """A report's films by id, each with its map and races filled in; null if its spec is unknown."""
+    """A report's films in order, each with its map and races filled in, or null if its spec is unknown."""
     spec = "payload.specs[film.mapStatsFilmSpecId]"
     details = struct_of(
         [
@@ -24,7 +24,7 @@ def _resolved_films() -> str:
         ]
     )
     has_spec = "map_contains_key(payload.specs, film.mapStatsFilmSpecId)"
-    return f"transform_values(payload.films, (id, film) -> if({has_spec}, {details}, NULL))"
+    return f"transform(map_values(payload.films), film -> if({has_spec}, {details}, NULL))"
 
 
 def frame_observations(documents: DataFrame) -> DataFrame:
@@ -34,9 +34,15 @@ def frame_observations(documents: DataFrame) -> DataFrame:
     and without a join.
     """
     reports = decode(documents, feeds.BALANCE_REPORTS).selectExpr(
-        "ingest_ts", "file_path", "params", "payload.frames", f"{_resolved_films()} AS films"
+        "ingest_ts",
+        "file_path",
+        "params",
+        "payload.frames",
+        "try_cast(map_keys(payload.films) AS ARRAY<BIGINT>) AS film_ids",
+        f"{_resolved_films()} AS films",
     )
-    frames = explode_records(reports, "frames").selectExpr("*", "films[record.mapStatsFilmId] AS film")
+    film = computed_once("get(films, int(array_position(film_ids, record.mapStatsFilmId)) - 1)")
+    frames = explode_records(reports, "frames").selectExpr("*", f"{film} AS film")
     return frames.where("film IS NOT NULL").selectExpr(
         "params.season AS season_bnet_id",
         "params.region",

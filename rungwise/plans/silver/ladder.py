@@ -38,7 +38,7 @@ def team_observations(documents: DataFrame) -> DataFrame:
         f"{member}.proId AS pro_id",
         f"{member}.proNickname AS pro_nickname",
         f"{team_race('record.legacyUid')} AS race",
-        "record.lastPlayed AS last_played",
+        "try_cast(record.lastPlayed AS TIMESTAMP) AS last_played",
         "record.globalRank AS global_rank",
         "record.regionRank AS region_rank",
         "file_path",

@@ -20,7 +20,7 @@ def match_observations(documents: DataFrame) -> DataFrame:
     """Every fetched copy of a pro match, with both sides in one row and with its version."""
     return records(documents, feeds.PRO_MATCHES).selectExpr(
         "record.id AS match_id",
-        "record.date AS match_date",
+        "try_cast(record.date AS DATE) AS match_date",
         "record.period AS period_uri",
         "record.pla.id AS player_a",
         "record.plb.id AS player_b",

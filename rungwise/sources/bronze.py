@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rungwise.functions.json_text import parse_whole
+from rungwise.functions.syntax import computed_once
 from rungwise.operators.ranking import latest_per_key
 from rungwise.sources.feeds import ALL_FEEDS, Feed
 from rungwise.sources.landing import LandingZone
@@ -39,7 +40,7 @@ class Bronze:
     def _append_unseen(self, landed: DataFrame, _batch_id: int) -> None:
         once = latest_per_key(landed, ["file_path"], ["octet_length(text)", "hash(text)"])
         unseen = once.join(self._store.read().select("file_path"), "file_path", "left_anti")
-        parsed = unseen.selectExpr("*", f"explode(array({parse_whole('text')})) AS envelope")
+        parsed = unseen.selectExpr("*", f"{computed_once(parse_whole('text'))} AS envelope")
         self._store.append(
             parsed.selectExpr(
                 "file_path", "source", "endpoint", "envelope", "if(envelope IS NULL, text, NULL) AS rejected_text"

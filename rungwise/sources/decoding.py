@@ -13,13 +13,14 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql.types import VariantType
 
-from rungwise.functions.json_text import parse_whole
+from rungwise.functions.json_text import is_broken
+from rungwise.functions.syntax import computed_once
 from rungwise.sources.feeds import Feed
 
 # Of several copies of a record, the latest is the one that is greatest in these columns.
 RECORD_VERSION = ("ingest_ts", "file_path", "position")
 
-_TYPED_LEAF = re.compile(r"\b(BIGINT|INT|DOUBLE|BOOLEAN|DATE|TIMESTAMP)\b")
+_TYPED_LEAF = re.compile(r"\b(BIGINT|INT|DOUBLE|BOOLEAN)\b")
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'misfit')"
@@ -31,24 +32,29 @@ def with_text_leaves(declared: str) -> str:
     return _TYPED_LEAF.sub("STRING", declared)
 
 
+def _fitted(variant: str, declared: str) -> str:
+    """A VARIANT as the type ``declared``. The detour through text keeps 1.5 and true from becoming 1."""
+    return f"try_cast(try_variant_get({variant}, '$', '{with_text_leaves(declared)}') AS {declared})"
+
+
 def decode(documents: DataFrame, feed: Feed) -> DataFrame:
     """The documents of ``feed`` as ``ingest_ts``, ``file_path``, typed ``payload`` and typed ``params``."""
     documents = documents.where(f"source = '{feed.source}' AND endpoint = '{feed.endpoint}'")
-    nesting = with_text_leaves(feed.payload)
     if isinstance(documents.schema["payload"].dataType, VariantType):
-        payload = f"try_variant_get(payload, '$', '{nesting}')"
+        payload = _fitted("payload", feed.payload)
     else:
-        # The one-pass JSON reader is twice as fast as a VARIANT cast, but it gives up a whole array for
-        # one misshapen element. So it reads first, and only what it flags takes the tolerant route.
+        # Reading straight into the declared type is over twice as fast as going through a VARIANT, but it
+        # drops quoted numbers and gives up a whole array for one misshapen element. So that reader goes
+        # first, and only the documents that it flags take the tolerant route.
         framed = """concat('{"body":', payload, ',"complete":true}')"""
-        frame_type = f"STRUCT<body: {nesting}, complete: BOOLEAN, misfit: STRING>"
+        frame_type = f"STRUCT<body: {feed.payload}, complete: BOOLEAN, misfit: STRING>"
         documents = documents.selectExpr("*", f"from_json({framed}, '{frame_type}', {_STRICT_JSON}) AS read")
-        tolerant = f"try_variant_get({parse_whole('payload')}, '$', '{nesting}')"
-        payload = f"if(read.complete AND read.misfit IS NULL, read.body, {tolerant})"
+        payload = f"""CASE
+            WHEN read.complete AND read.misfit IS NULL THEN read.body
+            WHEN NOT {is_broken("payload")} THEN {_fitted("try_parse_json(payload)", feed.payload)}
+        END"""
 
-    # Spark pushes filters below a projection by copying its expressions, and would decode once per copy.
-    # No filter on the payload can pass a generator.
-    columns = ["ingest_ts", "file_path", f"explode(array(try_cast({payload} AS {feed.payload}))) AS payload"]
+    columns = ["ingest_ts", "file_path", f"{computed_once(payload)} AS payload"]
     if feed.params:
         params = f"from_json(request_params, '{with_text_leaves(feed.params)}')"
         columns.append(f"try_cast({params} AS {feed.params}) AS params")

@@ -8,7 +8,8 @@ class Feed:
     """One endpoint of one source.
 
     ``payload`` and ``params`` are the declared types of a response and of its request parameters, in
-    Spark DDL with type names in capitals. Responses may hold further fields.
+    Spark DDL with type names in capitals. Times and dates are strings, as they are in JSON. Responses may
+    hold further fields.
     """
 
     source: str
@@ -33,7 +34,7 @@ SEASONS = Feed(
     "seasons",
     "raw_calendar",
     """ARRAY<STRUCT<
-        battlenetId: INT, region: STRING, id: INT, number: INT, year: INT, start: TIMESTAMP, end: TIMESTAMP
+        battlenetId: INT, region: STRING, id: INT, number: INT, year: INT, start: STRING, end: STRING
     >>""",
 )
 PATCHES = Feed(
@@ -42,7 +43,7 @@ PATCHES = Feed(
     "raw_calendar",
     """ARRAY<STRUCT<
         patch: STRUCT<id: BIGINT, build: BIGINT, version: STRING, versus: BOOLEAN>,
-        releases: STRUCT<US: TIMESTAMP, EU: TIMESTAMP, KR: TIMESTAMP>
+        releases: STRUCT<US: STRING, EU: STRING, KR: STRING>
     >>""",
 )
 PLAYER_BASE = Feed(
@@ -77,7 +78,7 @@ BALANCE_REPORTS = Feed(
     "balance-reports",
     "raw_balance_reports",
     """STRUCT<
-        frames: ARRAY<STRUCT<mapStatsFilmId: STRING, number: INT, wins: BIGINT, games: BIGINT>>,
+        frames: ARRAY<STRUCT<mapStatsFilmId: BIGINT, number: INT, wins: BIGINT, games: BIGINT>>,
         films: MAP<STRING, STRUCT<mapId: STRING, mapStatsFilmSpecId: STRING>>,
         specs: MAP<STRING, STRUCT<race: STRING, versusRace: STRING, frameDuration: STRING>>,
         maps: MAP<STRING, STRUCT<name: STRING>>
@@ -90,20 +91,20 @@ TEAMS = Feed(
     "raw_teams",
     """ARRAY<STRUCT<
         id: BIGINT, legacyUid: STRING, region: STRING, leagueType: INT, tierType: INT, divisionId: BIGINT,
-        rating: INT, wins: INT, losses: INT, lastPlayed: TIMESTAMP, globalRank: INT, regionRank: INT,
+        rating: INT, wins: INT, losses: INT, lastPlayed: STRING, globalRank: INT, regionRank: INT,
         members: ARRAY<STRUCT<
             character: STRUCT<id: BIGINT, name: STRING>, proId: BIGINT, proNickname: STRING
         >>
     >>""",
     params="STRUCT<season: INT>",
 )
-PRO_PERIODS = Feed("pro", "periods", "raw_calendar", "STRUCT<id: INT, start: DATE, end: DATE>")
+PRO_PERIODS = Feed("pro", "periods", "raw_calendar", "STRUCT<id: INT, start: STRING, end: STRING>")
 PRO_MATCHES = Feed(
     "pro",
     "matches",
     "raw_pro_matches",
     """ARRAY<STRUCT<
-        id: BIGINT, date: DATE, period: STRING, pla: STRUCT<id: BIGINT>, plb: STRUCT<id: BIGINT>,
+        id: BIGINT, date: STRING, period: STRING, pla: STRUCT<id: BIGINT>, plb: STRUCT<id: BIGINT>,
         rca: STRING, rcb: STRING, sca: INT, scb: INT, offline: BOOLEAN
     >>""",
 )

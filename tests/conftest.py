@@ -1,9 +1,13 @@
+import itertools
 import os
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from rungwise.sources.files import Folder
+from tests.damaging import write_damaged_archive
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -42,3 +46,33 @@ def settings(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def damaged_archive(data_root, tmp_path_factory) -> str:
+    target = tmp_path_factory.mktemp("damaged")
+    write_damaged_archive(data_root / "sf0.01", target)
+    return str(target)
+
+
+@pytest.fixture(params=["ordinary", "damaged"])
+def archive(request, data_root) -> str:
+    """The medium archive as it is, and a damaged copy of it."""
+    return request.getfixturevalue("damaged_archive") if request.param == "damaged" else str(data_root / "sf0.01")
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Make a job fail just before its n-th commit, as if it had been killed there."""
+
+    def arm(commits: int) -> None:
+        publish, attempts = Folder.publish_text, itertools.count(1)
+
+        def interrupted(*arguments, **options):
+            if next(attempts) == commits:
+                raise InterruptedError("stopped on purpose")
+            publish(*arguments, **options)
+
+        monkeypatch.setattr(Folder, "publish_text", interrupted)
+
+    return arm

@@ -1,4 +1,4 @@
-"""Every query that SQL can state gives the same rows in DuckDB."""
+"""Every query that SQL can state gives the same rows in DuckDB, on ordinary and on badly damaged data."""
 
 import pytest
 
@@ -10,8 +10,7 @@ STATED = [name for name in QUERIES if name in duckdb_sql.names()]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_agrees_with_its_sql(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    expected = run_sql(duckdb_sql.statement(name), data_dir)
+def test_query_agrees_with_its_sql(spark, archive, name):
+    expected = run_sql(duckdb_sql.statement(name), archive)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(QUERIES[name](spark, archive), expected)
