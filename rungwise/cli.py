@@ -30,7 +30,7 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
-    reports = warehouse.bronze.documents(feeds.BALANCE_REPORTS)
+    reports = warehouse.bronze.table(feeds.BALANCE_REPORTS)
     calendar = warehouse.silver("dim_season").read()
     seasons = BalanceFrameTable(spark, options.table).refresh(reports, calendar, options.seasons)
     print("Refreshed seasons:", *seasons)

@@ -2,17 +2,14 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 
-
-def for_each(spark: SparkSession, items: Iterable[Item], action: Callable[[Item], None]) -> None:
-    """Call ``action`` for all items at once. When all have ended, raise the first failure if there was one."""
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], None]]) -> None:
+    """Run all ``actions`` at once. When all have ended, raise the first failure if there was one."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for outcome in running:
         outcome.result()

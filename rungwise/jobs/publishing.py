@@ -11,13 +11,13 @@ import json
 import uuid
 from collections.abc import Mapping
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rungwise.functions.syntax import quoted
 from rungwise.functions.utc import as_utc
-from rungwise.jobs.concurrency import for_each
+from rungwise.jobs.concurrency import side_by_side
 from rungwise.plans.serving import datasets
 from rungwise.sources.exports import read_dataset, write_dataset
 from rungwise.sources.files import Folder
@@ -46,7 +46,7 @@ def publish_dashboard(
         table, serve = _DATASETS[name]
         write_dataset(serve(gold[table]), site.join(f"{release}/{name}"))
 
-    for_each(spark, _DATASETS, export)
+    side_by_side(spark, [partial(export, name) for name in _DATASETS])
     meta = {
         "generated_at": f"{as_utc(generated_at):%Y-%m-%dT%H:%M:%SZ}",
         "release": release,

@@ -1,12 +1,12 @@
 """The three-layer warehouse and the jobs that rebuild it."""
 
 from collections.abc import Callable, Collection
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rungwise.functions.syntax import array_of, exprs, quoted
-from rungwise.jobs.concurrency import for_each
+from rungwise.jobs.concurrency import side_by_side
 from rungwise.plans.gold import balance, patches, population
 from rungwise.plans.silver import calendar, counters, frames, ladder, pro
 from rungwise.sources import feeds
@@ -83,12 +83,13 @@ def rebuild_silver(
     if unknown := set(tables) - set(SILVER_TABLES):
         raise ValueError(f"Not silver tables: {', '.join(sorted(unknown))}")
 
+    silver = warehouse.silver
+
     def decode(name: str) -> None:
         feed, build = _DECODED_TABLES[name]
-        warehouse.silver(name).replace(build(documents(feed)))
+        silver(name).replace(build(documents(feed)))
 
-    silver = warehouse.silver
-    for_each(warehouse.spark, [name for name in _DECODED_TABLES if name in tables], decode)
+    side_by_side(warehouse.spark, [partial(decode, name) for name in _DECODED_TABLES if name in tables])
     if "dim_character" in tables:
         silver("dim_character").replace(ladder.dim_character(silver("fct_ladder_team_snapshot").read()))
     if "dim_pro_player" in tables:
@@ -98,28 +99,33 @@ def rebuild_silver(
 
 def rebuild_gold(warehouse: Warehouse) -> None:
     """Replace the gold tables from the stored silver ones."""
-
-    def store(**tables: DataFrame) -> None:
-        for_each(warehouse.spark, tables, lambda name: warehouse.gold(name).replace(tables[name]))
-
     seasons, patch_list, balance_frames, snapshots, pro_matches = (
         warehouse.silver(name).read() for name in GOLD_INPUTS
     )
     releases = patches.patch_releases(patch_list)
-    store(
-        balance_profile=balance.balance_profile(balance_frames),
-        balance_by_game_length=balance.balance_by_game_length(balance_frames),
-        map_balance_attribution=balance.map_balance_attribution(balance_frames),
-        patch_event_study=patches.patch_event_study(releases, pro_matches),
-        race_migration_flow=patches.race_migration_flow(releases, snapshots),
-        climb_rate_by_race=population.climb_rate_by_race(snapshots),
-        population_trend=population.population_trend(snapshots),
-    )
-    profile = warehouse.gold("balance_profile").read()
-    store(
-        balance_season_delta=balance.balance_season_delta(profile, seasons, releases),
-        pro_vs_ladder_gap=balance.pro_vs_ladder_gap(seasons, pro_matches, profile),
-    )
+
+    def store(name: str, rows: DataFrame) -> None:
+        warehouse.gold(name).replace(rows)
+
+    def store_profile_and_what_reads_it() -> None:
+        store("balance_profile", balance.balance_profile(balance_frames))
+        profile = warehouse.gold("balance_profile").read()
+        dependent = [
+            lambda: store("balance_season_delta", balance.balance_season_delta(profile, seasons, releases)),
+            lambda: store("pro_vs_ladder_gap", balance.pro_vs_ladder_gap(seasons, pro_matches, profile)),
+        ]
+        side_by_side(warehouse.spark, dependent)
+
+    independent = [
+        store_profile_and_what_reads_it,
+        lambda: store("balance_by_game_length", balance.balance_by_game_length(balance_frames)),
+        lambda: store("map_balance_attribution", balance.map_balance_attribution(balance_frames)),
+        lambda: store("patch_event_study", patches.patch_event_study(releases, pro_matches)),
+        lambda: store("race_migration_flow", patches.race_migration_flow(releases, snapshots)),
+        lambda: store("climb_rate_by_race", population.climb_rate_by_race(snapshots)),
+        lambda: store("population_trend", population.population_trend(snapshots)),
+    ]
+    side_by_side(warehouse.spark, independent)
 
 
 def daily_refresh(spark: SparkSession, landing_root: str, warehouse_root: str) -> Warehouse:
@@ -130,6 +136,6 @@ def daily_refresh(spark: SparkSession, landing_root: str, warehouse_root: str) -
     """
     warehouse = Warehouse(spark, warehouse_root)
     warehouse.bronze.load(LandingZone(spark, landing_root))
-    rebuild_silver(warehouse, warehouse.bronze.documents)
+    rebuild_silver(warehouse, warehouse.bronze.table)
     rebuild_gold(warehouse)
     return warehouse

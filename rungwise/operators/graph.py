@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from rungwise.functions.syntax import exprs
+from rungwise.operators.joins import join_on
 from rungwise.operators.reshaping import mirror_sides, with_group_totals
 from rungwise.sources.scratch import materialize
 
@@ -24,13 +25,18 @@ def _undirected(edges: DataFrame, first: str, second: str) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each vertex its degree, and the first among itself and its neighbours in a pseudo-random order."""
+    """For each vertex its degree and a leader nearby that many of its neighbours will share.
+
+    In a pseudo-random order, a vertex points at its first neighbour. Its leader is the earlier of that one
+    and the one at which that points, so even a star of any size agrees on one leader at once.
+    """
     ends = mirror_sides(edges, [], {"vertex": ("src", "dst"), "neighbour": ("dst", "src")})
-    first_of_both = f"if(xxhash64({seed}, vertex) < xxhash64({seed}, neighbour), vertex, neighbour)"
-    return (
-        ends.selectExpr("vertex", f"{first_of_both} AS candidate")
-        .groupBy("vertex")
-        .agg(*exprs(f"min_by(candidate, xxhash64({seed}, candidate)) AS leader", "count(*) AS degree"))
+    pointers = ends.groupBy("vertex").agg(
+        *exprs(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS near", "count(*) AS degree")
+    )
+    onward = pointers.selectExpr("vertex AS near", "near AS far")
+    return join_on(pointers, onward, ["near"]).selectExpr(
+        "vertex", f"if(xxhash64({seed}, near) < xxhash64({seed}, far), near, far) AS leader", "degree"
     )
 
 

@@ -1,55 +1,93 @@
-"""Each matchup's win rate between equally rated players."""
+"""Each matchup's win rate between equally rated players.
+
+Every month and matchup gets a logistic regression of winning on the rating lead, with a unit ridge penalty
+on both coefficients. MLlib would fit these one after the other and leave the intercept unpenalised. Here
+one aggregation per Newton step serves all groups, and returns six sums for each.
+"""
+
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from rungwise.functions.syntax import exprs
 from rungwise.functions.utc import month_start, utc_date
+from rungwise.sources.scratch import materialize
+
+_GROUP = ["month", "matchup"]
+_COEFFICIENTS = pa.schema({"month": pa.date32(), "matchup": pa.string(), "a": pa.float64(), "b": pa.float64()})
+_SUMS = (
+    "sum(games * (greatest(z, 0) + log1p(exp(-abs(z)))) - wins * z) AS loss",
+    "array(sum(games * p - wins), sum((games * p - wins) * x)) AS gradient",
+    "array(array(sum(weight), sum(weight * x)), array(sum(weight * x), sum(weight * x * x))) AS curvature",
+)
+# Newton's method squares its error, so after a step this short the next would be lost in rounding.
+_LAST_STEP = 1e-6
+_MAX_PASSES = 200
+
+
+@dataclass
+class _Fit:
+    """One group's best coefficients so far, and the step from them that is to be tried next."""
+
+    best: np.ndarray = field(default_factory=lambda: np.zeros(2))
+    step: np.ndarray = field(default_factory=lambda: np.zeros(2))
+    loss: float = np.inf
+
+    @property
+    def candidate(self) -> np.ndarray:
+        return self.best + self.step
 
-_RESULT = "month DATE, matchup STRING, games BIGINT, raw_winrate DOUBLE, adjusted_winrate DOUBLE, odds_per_100 DOUBLE"
+    def advance(self, sums: Row) -> None:
+        """Take the sums at the candidate: go on from there, or halve a step that overshot."""
+        candidate = self.candidate
+        loss = sums.loss + candidate @ candidate / 2
+        if loss > self.loss * (1 + 1e-12):
+            self.step = self.step / 2
+        else:
+            self.best, self.loss = candidate, loss
+            self.step = -np.linalg.solve(sums.curvature + np.eye(2), sums.gradient + candidate)
+
+
+def _newton_sums(cells: DataFrame) -> list[Row]:
+    scored = cells.selectExpr("*", "a + b * x AS z", "1 / (1 + exp(-z)) AS p", "games * p * (1 - p) AS weight")
+    return scored.groupBy(*_GROUP).agg(*exprs(*_SUMS)).collect()
+
+
+def _with_fitted_coefficients(cells: DataFrame) -> DataFrame:
+    """Add each group's optimal ``a`` and ``b``. There are three groups per calendar month."""
+    fits: dict[tuple, _Fit] = {}
+    current = cells.selectExpr("*", "0D AS a", "0D AS b")
+    for _ in range(_MAX_PASSES):
+        for sums in _newton_sums(current):
+            fits.setdefault((sums.month, sums.matchup), _Fit()).advance(sums)
+        rows = [dict(zip(_COEFFICIENTS.names, (*group, *fit.candidate))) for group, fit in fits.items()]
+        current = cells.join(cells.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _COEFFICIENTS)), _GROUP)
+        if all(np.abs(fit.step).max() < _LAST_STEP for fit in fits.values()):
+            return current
+    raise RuntimeError(f"The coefficients have not converged after {_MAX_PASSES} passes")
 
 
 def skill_adjusted_balance(duels: DataFrame) -> DataFrame:
     """Per month and matchup, the win rate at equal rating and the factor on the odds of a 100 point lead.
 
-    Each group gets a logistic regression of winning on the rating lead, with a unit ridge penalty on both
-    coefficients. Leads are whole numbers, so Spark first reduces any number of duels to one row per lead,
-    a few thousand per group, and the fit on those counts is exact.
+    Leads are whole numbers, so the duels are read once, into a count per lead, and the fit runs on those.
     """
-    counts = (
+    cells = (
         duels.dropna(subset=["match_ts", "rating_lead"])
-        .groupBy(*exprs(f"{month_start(utc_date('match_ts'))} AS month", "matchup", "rating_lead"))
+        .groupBy(*exprs(f"{month_start(utc_date('match_ts'))} AS month", "matchup", "rating_lead / 100 AS x"))
         .agg(*exprs("count(*) AS games", "count_if(won) AS wins"))
     )
-
-    # Defined here so that it travels with the task and executors need not have this package installed.
-    def fit(group: pa.Table) -> pa.Table:
-        games, wins, lead = (group[name].to_numpy() for name in ("games", "wins", "rating_lead"))
-        design = np.column_stack([np.ones(len(lead)), lead / 100])
-
-        def loss(candidate: np.ndarray) -> float:
-            log_odds = design @ candidate
-            return games @ np.logaddexp(0, log_odds) - wins @ log_odds + candidate @ candidate / 2
-
-        coefficients = np.zeros(2)
-        for _ in range(200):
-            chance = np.exp(-np.logaddexp(0, -design @ coefficients))
-            gradient = design.T @ (games * chance - wins) + coefficients
-            curvature = (design.T * (games * chance * (1 - chance))) @ design + np.eye(2)
-            step = np.linalg.solve(curvature, gradient)
-            while loss(coefficients - step) > loss(coefficients) * (1 + 1e-12):
-                step /= 2
-            coefficients -= step
-            if np.abs(step).max() < 1e-12:
-                break
-        measures = {
-            "games": int(games.sum()),
-            "raw_winrate": wins.sum() / games.sum(),
-            "adjusted_winrate": 1 / (1 + np.exp(-coefficients[0])),
-            "odds_per_100": np.exp(coefficients[1]),
-        }
-        keys = {name: group[name][:1] for name in ("month", "matchup")}
-        return pa.table(keys | {name: [value] for name, value in measures.items()})
-
-    return counts.groupBy("month", "matchup").applyInArrow(fit, _RESULT)
+    return (
+        _with_fitted_coefficients(materialize(cells, "duels-by-lead"))
+        .groupBy(*_GROUP)
+        .agg(
+            *exprs(
+                "sum(games) AS games",
+                "sum(wins) / sum(games) AS raw_winrate",
+                "1 / (1 + exp(-max(a))) AS adjusted_winrate",
+                "exp(max(b)) AS odds_per_100",
+            )
+        )
+    )

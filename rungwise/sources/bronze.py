@@ -1,7 +1,11 @@
-"""The bronze layer: every landed envelope, parsed and stored once, in an append-only table per feed.
+"""The bronze layer: every landed envelope, checked and stored once, in an append-only table per feed.
 
 The feeds' tables and the quarantine are partitions of one stored table. A load therefore reads the new
 files in a single pass and appears in all of them at once.
+
+A row holds the parsed ingest time and parameters beside the envelope's exact text. That text is the
+stored form of the payload, because every silver rebuild reads all of bronze, and Spark turns text into
+typed columns over twice as fast as it does a VARIANT.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +19,20 @@ from rungwise.sources.landing import LandingZone
 from rungwise.sources.tables import StoredTable
 
 _QUARANTINE = "quarantine"
-_SCHEMA = "file_path STRING, source STRING, endpoint STRING, envelope VARIANT, rejected_text STRING"
+_SCHEMA = """
+    file_path STRING, source STRING, endpoint STRING, ingest_ts TIMESTAMP, request_params STRING,
+    envelope STRING, is_quarantined BOOLEAN"""
+
+
+def _partition(feed: Feed) -> str:
+    return f"{feed.source}.{feed.endpoint}"
 
 
 class Bronze:
     def __init__(self, spark: SparkSession, path: str):
         self._progress = f"{path}/progress"
-        self._store = StoredTable(
-            spark, path, partitioning=f"if(envelope IS NULL, '{_QUARANTINE}', concat(source, '.', endpoint))"
-        )
+        partitioning = f"if(is_quarantined, '{_QUARANTINE}', concat(source, '.', endpoint))"
+        self._store = StoredTable(spark, path, partitioning, rebalance=False)
 
     def load(self, landing: LandingZone, whole_files: bool = False, bytes_per_batch: int | None = None) -> None:
         """Append the envelopes that were not loaded before, and quarantine those that are not valid JSON.
@@ -31,49 +40,37 @@ class Bronze:
         The file stream's checkpoint keeps old files from being opened again. The stored paths are what
         keeps an envelope from being loaded twice, also after a stop or the loss of that checkpoint.
         """
-        self._store.create(StructType.fromDDL(_SCHEMA), [_QUARANTINE, *map(self._partition, ALL_FEEDS)])
+        self._store.create(StructType.fromDDL(_SCHEMA), [_QUARANTINE, *map(_partition, ALL_FEEDS)])
         if landing.is_empty():
             return
         writer = landing.stream(whole_files, bytes_per_batch).writeStream.foreachBatch(self._append_unseen)
-        writer.option("checkpointLocation", self._progress).trigger(availableNow=True).start().awaitTermination()
+        writer.trigger(availableNow=True).start(checkpointLocation=self._progress).awaitTermination()
 
     def _append_unseen(self, landed: DataFrame, _batch_id: int) -> None:
-        once = latest_per_key(landed, ["file_path"], ["octet_length(text)", "hash(text)"])
-        unseen = once.join(self._store.read().select("file_path"), "file_path", "left_anti")
-        parsed = unseen.selectExpr("*", f"{computed_once(parse_whole('text'))} AS envelope")
-        self._store.append(
-            parsed.selectExpr(
-                "file_path", "source", "endpoint", "envelope", "if(envelope IS NULL, text, NULL) AS rejected_text"
-            )
-        )
-
-    @staticmethod
-    def _partition(feed: Feed) -> str:
-        return f"{feed.source}.{feed.endpoint}"
-
-    def table(self, feed: Feed) -> DataFrame:
-        """A feed's table: one row per file, with the whole ``envelope`` as a VARIANT."""
-        return self._store.read([self._partition(feed)]).drop("rejected_text")
-
-    def documents(self, feed: Feed) -> DataFrame:
-        """A feed's table in the form that the silver layer decodes."""
-        return self.table(feed).selectExpr(
+        # Should copies of a path differ, one was cut off; the longest is kept, and the same one on a retry.
+        once = latest_per_key(landed, ["file_path"], ["octet_length(envelope)", "hash(envelope)"])
+        unseen = once.join(self.ledger(), "file_path", "left_anti")
+        parsed = unseen.selectExpr("*", f"{computed_once(parse_whole('envelope'))} AS parsed")
+        rows = parsed.selectExpr(
             "file_path",
             "source",
             "endpoint",
-            "try_variant_get(envelope, '$.ingest_ts', 'TIMESTAMP') AS ingest_ts",
-            "try_variant_get(envelope, '$.request_params', 'STRING') AS request_params",
-            "try_variant_get(envelope, '$.payload') AS payload",
+            "try_variant_get(parsed, '$.ingest_ts', 'TIMESTAMP') AS ingest_ts",
+            "try_variant_get(parsed, '$.request_params', 'STRING') AS request_params",
+            "envelope",
+            "parsed IS NULL AS is_quarantined",
         )
+        self._store.append(rows)
+
+    def table(self, feed: Feed) -> DataFrame:
+        """A feed's documents, one per file. For ad hoc queries they also offer the ``payload`` as a VARIANT."""
+        stored = self._store.read([_partition(feed)]).drop("is_quarantined")
+        return stored.selectExpr("*", "try_variant_get(try_parse_json(envelope), '$.payload') AS payload")
 
     def quarantine(self) -> DataFrame:
-        """The files that are not valid JSON, with their ``rejected_text``."""
-        return self._store.read([_QUARANTINE]).drop("envelope")
+        """The files that are not valid JSON, with their text."""
+        return self._store.read([_QUARANTINE]).select("file_path", "source", "endpoint", "envelope")
 
     def ledger(self) -> DataFrame:
-        """Every file seen so far, with its feed and whether it ``is_quarantined``."""
-        loaded = self._store.read(name for name in self._store.partitions() if name != _QUARANTINE)
-        columns = ["file_path", "source", "endpoint"]
-        return loaded.selectExpr(*columns, "false AS is_quarantined").unionByName(
-            self.quarantine().selectExpr(*columns, "true AS is_quarantined")
-        )
+        """Every file seen so far, loaded or quarantined."""
+        return self._store.read().select("file_path", "source", "endpoint", "is_quarantined")

@@ -1,7 +1,7 @@
 """From collected JSON to typed columns.
 
-*Documents* are rows of ``file_path``, ``source``, ``endpoint``, ``ingest_ts``, ``request_params`` (JSON
-text) and ``payload``. The payload is JSON text in the archive and a VARIANT in the bronze layer.
+*Documents* are rows of ``file_path``, ``source``, ``endpoint``, ``ingest_ts``, ``request_params`` and
+JSON text: the ``payload`` alone in the archive, the whole ``envelope`` around it in the bronze layer.
 
 Decoding never fails. A payload that is missing, cut off or of the wrong kind becomes null. A single
 value that does not fit its declared type becomes null and leaves the rest of its record intact.
@@ -11,7 +11,6 @@ Numbers count also when they are quoted.
 import re
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import VariantType
 
 from rungwise.functions.json_text import is_broken
 from rungwise.functions.syntax import computed_once
@@ -32,33 +31,36 @@ def with_text_leaves(declared: str) -> str:
     return _TYPED_LEAF.sub("STRING", declared)
 
 
-def _fitted(variant: str, declared: str) -> str:
-    """A VARIANT as the type ``declared``. The detour through text keeps 1.5 and true from becoming 1."""
-    return f"try_cast(try_variant_get({variant}, '$', '{with_text_leaves(declared)}') AS {declared})"
+def _with_value(rows: DataFrame, text: str, declared: str) -> DataFrame:
+    """Add the JSON in the column ``text`` as a ``value`` of the DDL type ``declared``.
+
+    Reading straight into that type is over twice as fast as going through a VARIANT, but it drops quoted
+    numbers and gives up a whole array for one misshapen element. So that reader goes first, and only the
+    documents that it flags take the tolerant route.
+    """
+    framed = f"""concat('{{"body":', {text}, ',"complete":true}}')"""
+    frame_type = f"STRUCT<body: {declared}, complete: BOOLEAN, misfit: STRING>"
+    # The detour through text keeps 1.5 and true from being read as the integer 1.
+    as_written = f"try_variant_get(try_parse_json({text}), '$', '{with_text_leaves(declared)}')"
+    value = f"""CASE
+        WHEN attempt.complete AND attempt.misfit IS NULL THEN attempt.body
+        WHEN NOT {is_broken(text)} THEN try_cast({as_written} AS {declared})
+    END"""
+    attempted = rows.selectExpr("*", f"from_json({framed}, '{frame_type}', {_STRICT_JSON}) AS attempt")
+    return attempted.selectExpr("*", f"{computed_once(value)} AS value")
 
 
 def decode(documents: DataFrame, feed: Feed) -> DataFrame:
     """The documents of ``feed`` as ``ingest_ts``, ``file_path``, typed ``payload`` and typed ``params``."""
-    documents = documents.where(f"source = '{feed.source}' AND endpoint = '{feed.endpoint}'")
-    if isinstance(documents.schema["payload"].dataType, VariantType):
-        payload = _fitted("payload", feed.payload)
-    else:
-        # Reading straight into the declared type is over twice as fast as going through a VARIANT, but it
-        # drops quoted numbers and gives up a whole array for one misshapen element. So that reader goes
-        # first, and only the documents that it flags take the tolerant route.
-        framed = """concat('{"body":', payload, ',"complete":true}')"""
-        frame_type = f"STRUCT<body: {feed.payload}, complete: BOOLEAN, misfit: STRING>"
-        documents = documents.selectExpr("*", f"from_json({framed}, '{frame_type}', {_STRICT_JSON}) AS read")
-        payload = f"""CASE
-            WHEN read.complete AND read.misfit IS NULL THEN read.body
-            WHEN NOT {is_broken("payload")} THEN {_fitted("try_parse_json(payload)", feed.payload)}
-        END"""
-
-    columns = ["ingest_ts", "file_path", f"{computed_once(payload)} AS payload"]
+    own = documents.where(f"source = '{feed.source}' AND endpoint = '{feed.endpoint}'")
+    header = ["ingest_ts", "file_path"]
     if feed.params:
         params = f"from_json(request_params, '{with_text_leaves(feed.params)}')"
-        columns.append(f"try_cast({params} AS {feed.params}) AS params")
-    return documents.selectExpr(*columns)
+        header.append(f"try_cast({params} AS {feed.params}) AS params")
+    if "envelope" in documents.columns:
+        opened = _with_value(own, "envelope", f"STRUCT<payload: {feed.payload}>")
+        return opened.selectExpr(*header, "value.payload")
+    return _with_value(own, "payload", feed.payload).selectExpr(*header, "value AS payload")
 
 
 def explode_records(decoded: DataFrame, array: str = "payload") -> DataFrame:

@@ -22,6 +22,7 @@ from rungwise.sources.tables import StoredTable
 
 _IS_HOURLY = one_of("endpoint", [feed.endpoint for feed in ALL_FEEDS if feed.hourly])
 _DAILY_FOLDER = ("source", "endpoint", "dt")
+_TEXT_BYTES_PER_FILE = 256 * 1024 * 1024
 
 
 def envelope() -> str:
@@ -39,15 +40,15 @@ def _identified(lines: DataFrame) -> DataFrame:
     The identity is read off the start of the line, so that it is known even if the rest is cut off.
     """
     decoded_path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    own_name = r"""regexp_extract(text, r'^\{"file_path":"(?:[^"\\]++|\\.)*+"', 0)"""
+    own_name = r"""regexp_extract(envelope, r'^\{"file_path":"(?:[^"\\]++|\\.)*+"', 0)"""
     return lines.selectExpr(
-        "value AS text", f"regexp_extract({decoded_path}, '.*/(raw/.*)') AS landed_as"
+        "value AS envelope", f"regexp_extract({decoded_path}, '.*/(raw/.*)') AS landed_as"
     ).selectExpr(
         f"coalesce(get_json_object(concat({own_name}, '}}'), '$.file_path'), landed_as) AS file_path",
         "regexp_extract(landed_as, '/source=([^/]*)/') AS source",
         "regexp_extract(landed_as, '/endpoint=([^/]*)/') AS endpoint",
         "regexp_replace(landed_as, '/[^/]*$', '') AS folder",
-        "text",
+        "envelope",
     )
 
 
@@ -84,14 +85,25 @@ class LandingZone:
         fresh = latest_per_key(dated, ["file_path"], ["ingest_ts"])
         for known in self._known_paths(dated):
             fresh = join_on(fresh, known.select("file_path"), ["file_path"], "left_anti")
-        fresh = materialize(fresh.selectExpr("*", f"{is_broken('payload')} AS is_broken"), "responses")
-
-        self.rejected.append(fresh.where("is_broken").select(*columns))
-        lines = fresh.where("NOT is_broken").selectExpr(
-            *_DAILY_FOLDER, f"{hour_label('ingest_ts')} AS hh", f"{envelope()} AS line"
+        judged = fresh.selectExpr("*", f"{is_broken('payload')} AS is_broken", "octet_length(payload) AS size")
+        judged = materialize(judged, "responses")
+        self.rejected.append(judged.where("is_broken").select(*columns))
+        self._write(judged.where("NOT is_broken"))
+
+    def _write(self, responses: DataFrame) -> None:
+        """Give a small folder one file and a large one many, since a gzip file is read by a single task."""
+        sizes = responses.groupBy(*_DAILY_FOLDER).agg(*exprs("sum(size) AS size"))
+        shards = sizes.selectExpr(f"coalesce(max(size), 0) div {_TEXT_BYTES_PER_FILE} + 1").first()[0]
+        # A small folder still costs a file, so the tasks are not left to be merged by their size.
+        tasks = max(shards, int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+        lines = responses.selectExpr(
+            *_DAILY_FOLDER,
+            f"{hour_label('ingest_ts')} AS hh",
+            f"pmod(hash(file_path), {shards}) AS shard",
+            f"{envelope()} AS line",
         )
         for belongs, folder in ((f"NOT {_IS_HOURLY}", _DAILY_FOLDER), (_IS_HOURLY, (*_DAILY_FOLDER, "hh"))):
-            grouped = lines.where(belongs).select(*folder, "line").hint("rebalance", *folder)
+            grouped = lines.where(belongs).repartition(tasks, *folder, "shard").select(*folder, "line")
             grouped.write.mode("append").partitionBy(*folder).text(self._root.join("raw"), compression="gzip")
 
     def _known_paths(self, dated: DataFrame) -> list[DataFrame]:
@@ -108,7 +120,7 @@ class LandingZone:
 
 def folder_inventory(envelopes: DataFrame) -> DataFrame:
     """For each landing folder, how many envelopes it holds and when they were collected."""
-    header = "from_json(text, 'ingest_ts STRING, request_params MAP<STRING, STRING>')"
+    header = "from_json(envelope, 'ingest_ts STRING, request_params MAP<STRING, STRING>')"
     return (
         envelopes.selectExpr("folder", f"inline(array({header}))")
         .groupBy("folder")

@@ -42,12 +42,17 @@ def _label(partition: Partition) -> str:
 
 
 class StoredTable:
-    """A table at ``path``, optionally partitioned by the value of the expression ``partitioning``."""
+    """A table at ``path``, optionally partitioned by the value of the expression ``partitioning``.
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: str | None = None):
+    With ``rebalance``, a partitioned write is shuffled so that a small partition gets one file and a large
+    one is split among tasks. Without it, every task writes a file to each partition that it has rows for.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partitioning: str | None = None, rebalance: bool = True):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partitioning = partitioning
+        self._rebalance = rebalance
 
     def version(self) -> int:
         """The number of changes so far; 0 if the table does not exist."""
@@ -127,9 +132,8 @@ class StoredTable:
         if self._partitioning is None:
             writer = rows.write
         else:
-            # Rebalancing gathers a small partition into one file and splits a large one among tasks.
             labelled = rows.selectExpr("*", f"string({self._partitioning}) AS part")
-            writer = labelled.hint("rebalance", "part").write.partitionBy("part")
+            writer = (labelled.hint("rebalance", "part") if self._rebalance else labelled).write.partitionBy("part")
         writer.parquet(self._folder.join(write))
         added = {label: [*kept.get(label, []), name] for label, name in self._written(write).items()}
         self._publish(version + 1, rows.schema, {**kept, **added})

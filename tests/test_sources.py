@@ -38,7 +38,7 @@ def collect(root: Path, name: str, payload: str = "[]") -> Path:
 
 
 def loaded(bronze: Bronze) -> list[tuple[str, str]]:
-    return rows_of(bronze.documents(feeds.TEAMS).selectExpr("substring_index(file_path, '/', -1)", "to_json(payload)"))
+    return rows_of(bronze.table(feeds.TEAMS).selectExpr("substring_index(file_path, '/', -1)", "to_json(payload)"))
 
 
 def test_replacing_partitions_leaves_the_others_and_earlier_versions_alone(spark, tmp_path):
@@ -100,7 +100,7 @@ def test_every_payload_survives_landing_and_loading(spark, damaged_archive, tmp_
     sound = deliveries.join(zone.rejected.read(), "file_path", "left_anti")
     expected = {path: json.loads(text or "null") for path, text in rows_of(sound, "file_path", "payload")}
     assert {text["file_path"]: text["payload"] for _, text in landed(tmp_path)} == expected
-    stored = (bronze.documents(feed).selectExpr("file_path", "to_json(payload)") for feed in feeds.ALL_FEEDS)
+    stored = (bronze.table(feed).selectExpr("file_path", "to_json(payload)") for feed in feeds.ALL_FEEDS)
     assert {path: json.loads(text) for rows in stored for path, text in rows_of(rows)} == expected
 
 
@@ -119,8 +119,8 @@ def test_bronze_loads_each_path_once_however_old_or_rewritten(spark, tmp_path):
     bronze.load(zone)
 
     assert loaded(bronze) == [("backfill.json.gz", "null"), ("first page+1.json.gz", "[1]")]
-    assert rows_of(bronze.table(feeds.TEAMS).selectExpr("variant_get(envelope, '$.extra', 'INT')")) == [(1,), (1,)]
-    ((path, text),) = rows_of(bronze.quarantine(), "file_path", "rejected_text")
+    assert rows_of(bronze.table(feeds.TEAMS).selectExpr("variant_get(parse_json(envelope), '$.extra', 'INT')")) == [(1,), (1,)]
+    ((path, text),) = rows_of(bronze.quarantine(), "file_path", "envelope")
     assert path == f"{TEAMS_FOLDER}/cut.json.gz" and text.endswith('"payload":[2}')
 
 
