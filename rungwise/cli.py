@@ -5,7 +5,7 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rungwise.catalog import QUERIES
 from rungwise.jobs.incremental import BalanceFrameTable
@@ -36,14 +36,22 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     print("Refreshed seasons:", *seasons)
 
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = QUERIES[options.name](spark, options.archive)
-    if options.out:
-        result.write.parquet(options.out)
+def _deliver(result: DataFrame, out: str | None) -> None:
+    if out:
+        result.write.parquet(out)
     else:
         result.show(truncate=False)
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    _deliver(QUERIES[options.name](spark, options.archive), options.out)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    Warehouse(spark, options.warehouse).expose_to_sql()
+    _deliver(spark.sql(options.statement), options.out)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rungwise", description="Ladder and pro-match analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -69,8 +77,15 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run one query over an archive")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--archive", required=True, help="the folder of Parquet tables")
-    query.add_argument("--out", help="a new folder for the whole result; default: show the first rows")
     query.set_defaults(run=_query)
+
+    sql = commands.add_parser("sql", help="run Spark SQL over the warehouse's tables, named LAYER_TABLE")
+    sql.add_argument("statement")
+    sql.add_argument("--warehouse", required=True)
+    sql.set_defaults(run=_sql)
+
+    for command in (query, sql):
+        command.add_argument("--out", help="a new folder for the whole result; default: show the first rows")
     return parser
 
 

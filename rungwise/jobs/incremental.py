@@ -16,7 +16,7 @@ from rungwise.plans.silver.frames import fct_balance_frame
 from rungwise.sources.decoding import RECORD_VERSION
 from rungwise.sources.scratch import materialize
 from rungwise.sources.tables import StoredTable, by_id_range, by_week
-from rungwise.sources.upserts import upsert, upsert_latest
+from rungwise.sources.upserts import revisions, upsert_latest
 
 
 def _paired_versions(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -76,33 +76,52 @@ class TeamSnapshotTable:
             self.store.replace(ladder.versioned_snapshots(documents))
             return
         key = ladder.SNAPSHOT_KEY
-        incoming = materialize(latest_per_key(ladder.team_observations(documents), key, RECORD_VERSION), "teams")
-        # A team's neighbouring days may lie in any partition, but no other team's rows are shuffled.
-        history = join_on(self.store.read(), incoming.select("team_id").distinct(), ["team_id"], "left_semi")
-        candidates = (
-            history.withColumnRenamed("games_delta", "stored_delta")
-            .selectExpr("*", "true AS is_stored")
-            .unionByName(incoming.selectExpr("*", "false AS is_stored"), allowMissingColumns=True)
+        news = revisions(self.store, ladder.team_observations(documents), key, RECORD_VERSION).select("new.*")
+        news = materialize(news, "snapshots")
+        recounts = materialize(self._recounts(news), "recounts")
+        touched = self.store.partitions_of(recounts)
+        kept = join_on(self.store.read(touched), news.select(*key), key, "left_anti")
+        rows = join_on(kept.unionByName(news, allowMissingColumns=True), recounts, key, "left")
+        repaired = rows.selectExpr(*news.columns, "if(is_recounted, recount, games_delta) AS games_delta")
+        self.store.replace_partitions(repaired, touched)
+
+    def _recounts(self, news: DataFrame) -> DataFrame:
+        """The games played on each new day, and on each stored day for which the news change that number.
+
+        A team's neighbouring days may lie in any partition. Only their counters are read, and only those of
+        the teams in the news are sorted.
+        """
+        counter = [*ladder.SNAPSHOT_KEY, "wins", "losses"]
+        history = self.store.read().selectExpr(*counter, "games_delta AS stored_delta", "false AS is_new")
+        history = join_on(history, news.select("team_id").distinct(), ["team_id"], "left_semi")
+        days = history.unionByName(news.selectExpr(*counter, "NULL AS stored_delta", "true AS is_new"))
+        return (
+            ladder.with_games_delta(latest_per_key(days, ladder.SNAPSHOT_KEY, ["is_new"]))
+            .where("is_new OR NOT (games_delta <=> stored_delta)")
+            .selectExpr(*ladder.SNAPSHOT_KEY, "games_delta AS recount", "true AS is_recounted")
         )
-        merged = ladder.with_games_delta(latest_per_key(candidates, key, [*RECORD_VERSION, "is_stored"]))
-        changed = merged.where("NOT (is_stored AND stored_delta <=> games_delta)")
-        upsert(self.store, changed.drop("is_stored", "stored_delta"), key)
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The same rows as ``fct_ladder_team_snapshot`` over all merged files."""
-        return self.store.read(version=version).drop("file_path", "position")
+        return self.store.read().drop(*ladder.SOURCE_COLUMNS)
 
     def changes_since(self, version: int) -> DataFrame:
         """Per day, how many rows were inserted, updated or left alone since a version, and the games now."""
+        rewritten = self.store.partitions_changed_since(version)
+        before, after = (self.store.read(rewritten, at).drop(*ladder.SOURCE_COLUMNS) for at in (version, None))
+        compared = _paired_versions(before, after, ladder.SNAPSHOT_KEY).selectExpr(
+            "snapshot_date", "after.games_delta", "before = after AS is_same"
+        )
+        untouched = self.store.read(set(self.store.partitions()) - set(rewritten))
         return (
-            _paired_versions(self.read(version), self.read(), ladder.SNAPSHOT_KEY)
+            compared.unionByName(untouched.selectExpr("snapshot_date", "games_delta", "true AS is_same"))
             .groupBy("snapshot_date")
             .agg(
                 *exprs(
-                    "count_if(before IS NULL) AS inserted",
-                    "count_if(before != after) AS updated",
-                    "count_if(before = after) AS unchanged",
-                    "sum(after.games_delta) AS games",
+                    "count_if(is_same IS NULL) AS inserted",
+                    "count_if(NOT is_same) AS updated",
+                    "count_if(is_same) AS unchanged",
+                    "sum(games_delta) AS games",
                 )
             )
         )

@@ -1,10 +1,12 @@
 """The three-layer warehouse and the jobs that rebuild it."""
 
+import re
 from collections.abc import Callable, Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rungwise.functions.registration import register_sql_functions
 from rungwise.functions.syntax import array_of, exprs, quoted
 from rungwise.jobs.concurrency import side_by_side
 from rungwise.plans.gold import balance, patches, population
@@ -66,6 +68,13 @@ class Warehouse:
         table, names = {"silver": (self.silver, SILVER_TABLES), "gold": (self.gold, GOLD_TABLES)}[layer]
         return {name: table(name).read() for name in names}
 
+    def expose_to_sql(self) -> None:
+        """Define the SQL functions, and a view of each table as it is now, such as ``gold_balance_profile``."""
+        register_sql_functions(self.spark)
+        for layer in LAYERS:
+            for name, rows in self.tables(layer).items():
+                rows.createOrReplaceTempView(re.sub(r"\W", "_", f"{layer}_{name}"))
+
     def row_counts(self, layer: str) -> DataFrame:
         """``table_name`` and ``row_count`` of every table of a layer, empty ones included."""
         tables = self.tables(layer)

@@ -18,12 +18,15 @@ def rejected_documents(deliveries: DataFrame) -> DataFrame:
     are read; only the rejected ones are shuffled to remove repeats.
     """
     expects_array = one_of("endpoint", [feed.endpoint for feed in ALL_FEEDS if feed.is_array])
-    reason = rf"""CASE
+    value = r"ltrim(' \t\r\n', payload)"
+    # The first test stops at the first other character, which spares nearly all files the second.
+    is_empty = r"ltrim(' \t\r\n[]{}', payload) = '' AND length(translate(payload, ' \t\r\n', '')) = 2"
+    reason = f"""CASE
         WHEN payload IS NULL THEN 'missing'
         WHEN {is_broken("payload")} THEN 'invalid_json'
-        WHEN payload RLIKE r'^\s*null' THEN 'missing'
-        WHEN regexp_extract(payload, r'^\s*(.)') != if({expects_array}, '[', '{{') THEN 'wrong_type'
-        WHEN payload RLIKE r'^\s*[\[{{]\s*[\]}}]' THEN 'empty'
+        WHEN startswith({value}, 'null') THEN 'missing'
+        WHEN NOT startswith({value}, if({expects_array}, '[', '{{')) THEN 'wrong_type'
+        WHEN {is_empty} THEN 'empty'
     END"""
     judged = deliveries.selectExpr(
         "file_path", "source", "endpoint", "ingest_ts", f"{computed_once(reason)} AS reason", "payload"

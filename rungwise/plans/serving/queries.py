@@ -43,7 +43,15 @@ def game_length_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_season_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season changes most worth a look, for every league and region choice."""
-    return views.rank_season_deltas(serve_season_delta(spark, data_dir))
+    ranked = views.rank_season_deltas(serve_season_delta(spark, data_dir))
+    return ranked.drop("winrate_prev_pct", "winrate_cur_pct", "games_prev", "games_cur")
+
+
+def sort_season_deltas(
+    spark: SparkSession, data_dir: str, column: str = "winrate_cur_pct", descending: bool = True
+) -> DataFrame:
+    """The whole table of season changes in the order of a chosen column, for every league and region choice."""
+    return views.rank_season_deltas(serve_season_delta(spark, data_dir), column, descending)
 
 
 def patch_impact_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

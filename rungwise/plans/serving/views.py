@@ -64,14 +64,8 @@ def rank_season_deltas(deltas: DataFrame, sort: str | None = None, descending: b
         order = [display_order(deltas, sort, descending)]
     choices = f"array_compact(array('{ALL_REGIONS}', if({one_of('region', REGIONS)}, region, NULL)))"
     listed = deltas.where(one_of("league", TOP_LEAGUES)).selectExpr("*", f"explode({choices}) AS region_filter")
-    return listed.selectExpr(
-        "region_filter",
-        *SLICE,
-        "delta_pct",
-        "delta_significant",
-        "patches_in_season",
-        f"rank() {over(['region_filter', 'league'], order)} AS position",
-    )
+    position = f"rank() {over(['region_filter', 'league'], order)} AS position"
+    return listed.selectExpr("region_filter", *deltas.columns, position)
 
 
 def patch_impact_matrix(patch_events: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from rungwise.sources import feeds
 from rungwise.sources.decoding import RECORD_VERSION, records
 
 SNAPSHOT_KEY = ("team_id", "snapshot_date")
+# Where a listing came from. With its ingest time, this is its version.
+SOURCE_COLUMNS = ("file_path", "position")
 # A team's games in the season so far.
 TOTAL_GAMES = "try_add(wins, losses)"
 # A snapshot that shows play with a known race.
@@ -41,8 +43,7 @@ def team_observations(documents: DataFrame) -> DataFrame:
         "try_cast(record.lastPlayed AS TIMESTAMP) AS last_played",
         "record.globalRank AS global_rank",
         "record.regionRank AS region_rank",
-        "file_path",
-        "position",
+        *SOURCE_COLUMNS,
     )
 
 
@@ -58,7 +59,7 @@ def versioned_snapshots(documents: DataFrame) -> DataFrame:
 
 def fct_ladder_team_snapshot(documents: DataFrame) -> DataFrame:
     """Each team's last listing of every day, with the games played since the one before."""
-    return versioned_snapshots(documents).drop("file_path", "position")
+    return versioned_snapshots(documents).drop(*SOURCE_COLUMNS)
 
 
 def dim_character(snapshots: DataFrame, **extras: str) -> DataFrame:

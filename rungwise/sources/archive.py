@@ -63,7 +63,7 @@ def read_documents(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     size = Folder(spark, data_dir).file_size(f"{feed.archive_table}.parquet")
     if size is not None and size in _NARROW_FILE_BYTES:
         cores = spark.sparkContext.defaultParallelism
-        if documents.rdd.getNumPartitions() < cores / 2:
+        if documents.rdd.getNumPartitions() < 0.75 * cores:
             return documents.repartition(cores, "file_path")
     return documents
 

@@ -10,7 +10,7 @@ field, ``file_path``, that identifies each.
 from pyspark.sql import DataFrame, SparkSession
 
 from rungwise.functions.json_text import is_broken
-from rungwise.functions.syntax import exprs, one_of
+from rungwise.functions.syntax import exprs, one_of, struct_of
 from rungwise.functions.utc import hour_label, iso_instant, utc_date
 from rungwise.operators.joins import join_on
 from rungwise.operators.ranking import latest_per_key
@@ -28,10 +28,11 @@ _TEXT_BYTES_PER_FILE = 256 * 1024 * 1024
 def envelope() -> str:
     """A response as one line of text. The payload is embedded as it is, so a broken one breaks the line."""
     params = "coalesce(from_json(request_params, 'MAP<STRING, STRING>'), map())"
-    header = f"to_json(struct(file_path, {iso_instant('ingest_ts', True)} AS ingest_ts, {params} AS request_params))"
-    # In valid JSON a line break can only be white space. So can a tab, and in a string both are invalid.
-    payload = r"coalesce(replace(replace(payload, '\n', '\t'), '\r', '\t'), 'null')"
-    return f"""concat(regexp_replace({header}, '[}}]$', ',"payload":'), {payload}, '}}')"""
+    fields = ["file_path", f"{iso_instant('ingest_ts', microseconds=True)} AS ingest_ts", f"{params} AS request_params"]
+    opening = f"""regexp_replace(to_json({struct_of(fields)}), '[}}]$', ',"payload":')"""
+    # Line breaks become tabs: between JSON values both are white space, and in a string both are invalid.
+    one_line = r"if(contains(payload, '\n') OR contains(payload, '\r'), translate(payload, '\n\r', '\t\t'), payload)"
+    return f"concat({opening}, coalesce({one_line}, 'null'), '}}')"
 
 
 def _identified(lines: DataFrame) -> DataFrame:

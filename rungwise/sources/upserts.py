@@ -4,12 +4,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from rungwise.functions.syntax import struct_of
 from rungwise.operators.joins import join_on
 from rungwise.operators.ranking import latest_per_key
 from rungwise.sources.scratch import materialize
 from rungwise.sources.tables import Partition, StoredTable
 
 
+def revisions(table: StoredTable, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """The rows that are news to ``table``, as the struct ``new``, each with the ``old`` row that it supersedes.
+
+    Only the partitions that the rows belong to are read. Nothing is changed yet.
+    """
+    rows = materialize(latest_per_key(rows, keys, version), "incoming")
+    stored = table.read(table.partitions_of(rows))
+    new, old = rows.selectExpr(*keys, "struct(*) AS new"), stored.selectExpr(*keys, "struct(*) AS old")
+    new_version, old_version = (struct_of(f"{row}.{column}" for column in version) for row in ("new", "old"))
+    # Null fields sort lowest, so a row is also newer than one that is missing.
+    return join_on(new, old, keys, "left").where(f"{new_version} > {old_version}")
+
+
 def upsert(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
     """Put ``rows``, one per key, in the place of the stored rows with their keys."""
     if not table.exists():

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rungwise.functions.syntax import exprs, struct_of
+from rungwise.functions.utc import utc_date
 from rungwise.jobs.incremental import ProMatchTable
 from rungwise.plans.silver import counters, ladder
 from rungwise.sources.decoding import RECORD_VERSION
 from rungwise.sources.tables import by_week
 from rungwise.sources.upserts import upsert, upsert_latest
-from rungwise.functions.utc import utc_date
 from rungwise.streaming.live import LiveTable
 
 
@@ -43,7 +43,7 @@ class DailyTeamSnapshots(LiveTable):
         upsert_latest(self._days, batch, ladder.SNAPSHOT_KEY, RECORD_VERSION)
 
     def read(self) -> DataFrame:
-        return self._days.read().drop("file_path", "position")
+        return self._days.read().drop(*ladder.SOURCE_COLUMNS)
 
 
 class HourlyActivity(LiveTable):

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rungwise.functions.syntax import exprs, struct_of
+from rungwise.functions.syntax import exprs
 from rungwise.operators.joins import join_on
 from rungwise.operators.ranking import latest_per_key
 from rungwise.operators.reshaping import mirror_sides
 from rungwise.plans.opponents.fetches import FETCH_VERSION, meeting_fetches
 from rungwise.sources.scratch import materialize
 from rungwise.sources.tables import by_id_range
-from rungwise.sources.upserts import upsert
+from rungwise.sources.upserts import revisions, upsert
 from rungwise.streaming.live import LiveTable
 
 _PAIR = ("character_id", "opponent_character_id")
@@ -58,40 +58,30 @@ class HeadToHead(LiveTable):
         return meeting_fetches(stream)
 
     def absorb(self, batch: DataFrame) -> None:
-        fetched = materialize(latest_per_key(batch, ["match_id"], FETCH_VERSION), "fetches")
         # Each batch commits once to each table, records first. If they are ahead, this batch was stopped
         # in between and must not be counted again.
         is_counted = self._records.version() > self._matches.version()
-        if not self._matches.exists():
+        if self._matches.exists():
+            revised = materialize(revisions(self._matches, batch, ["match_id"], FETCH_VERSION), "revisions")
             if not is_counted:
-                self._records.replace(_summed(_tallies(fetched)))
-            self._matches.replace(fetched)
-            return
-        revisions = materialize(self._revisions(fetched), "revisions")
-        if not is_counted:
-            self._count(revisions)
-        upsert(self._matches, revisions.select("new.*"), ["match_id"])
-
-    def _revisions(self, fetched: DataFrame) -> DataFrame:
-        """The fetched copies that are news, as ``new``, each with the stored copy that it replaces, ``old``."""
-        stored = self._matches.read(self._matches.partitions_of(fetched))
-        new_version, old_version = (struct_of(f"{row}.{field}" for field in FETCH_VERSION) for row in ("new", "old"))
-        return (
-            fetched.selectExpr("match_id", "struct(*) AS new")
-            .join(stored.selectExpr("match_id", "struct(*) AS old"), "match_id", "left")
-            .where(f"old IS NULL OR {new_version} > {old_version}")
-        )
-
-    def _count(self, revisions: DataFrame) -> None:
-        new, old = revisions.select("new.*"), revisions.select("old.*")
+                self._count(revised)
+            upsert(self._matches, revised.select("new.*"), ["match_id"])
+        else:
+            matches = materialize(latest_per_key(batch, ["match_id"], FETCH_VERSION), "matches")
+            if not is_counted:
+                self._records.replace(_summed(_tallies(matches)))
+            self._matches.replace(matches)
+
+    def _count(self, revised: DataFrame) -> None:
+        new, old = revised.select("new.*"), revised.select("old.*")
         changes = _tallies(new).unionByName(_tallies(old, sign=-1))
         touched = self._records.partitions_of(changes)
         tallies = self._records.read(touched).unionByName(changes)
 
         moved = " OR ".join(f"NOT (old.{field} <=> new.{field})" for field in _OCCASION)
-        stale = _tallies(revisions.where(moved).select("old.*")).select(*_PAIR)
+        stale = _tallies(revised.where(moved).select("old.*")).select(*_PAIR)
         if not stale.isEmpty():
-            current = self._matches.read().join(revisions, "match_id", "left_anti").unionByName(new)
+            current = self._matches.read().join(revised, "match_id", "left_anti").unionByName(new)
             recounted = join_on(_tallies(current), stale.distinct(), _PAIR, "left_semi")
             tallies = join_on(tallies, stale.distinct(), _PAIR, "left_anti").unionByName(recounted)
         self._records.replace_partitions(_summed(tallies), touched)

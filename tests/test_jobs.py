@@ -74,6 +74,16 @@ def test_the_command_line_backfills_and_queries(spark, site, damaged_archive, tm
     assert "balance_profile" in capsys.readouterr().out
 
 
+def test_sql_reaches_every_layer_and_the_functions(spark, site, tmp_path):
+    statement = """SELECT
+        (SELECT max(payload:id::INT) FROM bronze_pro_periods WHERE payload:id::STRING RLIKE '^[0-9]+$') > 0,
+        (SELECT count(*) FROM silver_fct_league_composition WHERE league_name(league_id) = 'MASTER') > 0,
+        (SELECT bool_and(ci_low <=> wilson_low(wins, games)) FROM gold_balance_profile)"""
+    named = f"SELECT * FROM ({statement}) AS checks(bronze, silver, gold)"
+    cli.main(["sql", named, "--warehouse", f"{site}/warehouse", "--out", f"{tmp_path}/result"], spark)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == [(True, True, True)]
+
+
 @pytest.mark.parametrize(
     ("kind", "feed", "rebuilt"),
     [(ProMatchTable, feeds.PRO_MATCHES, "fct_pro_match"), (TeamSnapshotTable, feeds.TEAMS, "fct_ladder_team_snapshot")],

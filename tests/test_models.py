@@ -192,8 +192,8 @@ def test_hidden_pro_accounts_are_found_by_each_kind_of_clue():
         table(SCHEMAS["ladder_characters"], profiles),
         fetches(*matches),
     )
-    found = {character: (owner, likely) for character, owner, likely in rows_of(links, "character_id", "pro_id", "is_likely")}
-    assert [found[200 + owner][0] for owner in range(24)] == list(range(24))
+    found = dict(rows_of(links, "character_id", "pro_id"))
+    assert [found[200 + owner] for owner in range(24)] == list(range(24))
     # One already bears a nickname, one is rated too low, and one has played against its namesake.
     assert set(found) - set(range(200, 224)) <= {302}
-    assert found.get(302, (None, False))[0] != 2
+    assert found.get(302) != 2

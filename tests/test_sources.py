@@ -119,7 +119,7 @@ def test_bronze_loads_each_path_once_however_old_or_rewritten(spark, tmp_path):
     bronze.load(zone)
 
     assert loaded(bronze) == [("backfill.json.gz", "null"), ("first page+1.json.gz", "[1]")]
-    assert rows_of(bronze.table(feeds.TEAMS).selectExpr("variant_get(parse_json(envelope), '$.extra', 'INT')")) == [(1,), (1,)]
+    assert [json.loads(text)["extra"] for (text,) in rows_of(bronze.table(feeds.TEAMS), "envelope")] == [1, 1]
     ((path, text),) = rows_of(bronze.quarantine(), "file_path", "envelope")
     assert path == f"{TEAMS_FOLDER}/cut.json.gz" and text.endswith('"payload":[2}')
 
@@ -152,7 +152,8 @@ def test_bronze_resumes_after_a_stop(spark, tmp_path, monkeypatch, has_committed
 
 def test_exports_hold_only_strings_and_read_back_unchanged(spark, tmp_path):
     schema = "n BIGINT, x DOUBLE, flag BOOLEAN, moment TIMESTAMP, note STRING"
-    rows = table(schema, [(2**62 + 1, 1 / 3, True, at("2025-03-26T01:00"), ' "é", 8.10 '), (None, 1e-9, False, None, "")])
+    awkward = (2**62 + 1, 1 / 3, True, at("2025-03-26T01:00"), ' "é", 8.10 ')
+    rows = table(schema, [awkward, (None, 1e-9, False, None, "")])
     write_dataset(rows, str(tmp_path / "lines"))
     objects = [json.loads(line) for path in sorted(tmp_path.glob("lines/*.json")) for line in path.open("rb")]
     assert objects[0]["moment"] == "2025-03-26T01:00:00Z"

@@ -1,16 +1,44 @@
 """Every query that SQL can state gives the same rows in DuckDB, on ordinary and on badly damaged data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rungwise import duckdb_sql
 from rungwise.catalog import QUERIES
+from tests.building import arrow_table
 from tests.comparing import assert_same_rows, run_sql
 
 STATED = [name for name in QUERIES if name in duckdb_sql.names()]
 
 
+@pytest.fixture(scope="module")
+def both_results(request, spark, data_root, damaged_archive):
+    """Spark's and DuckDB's result for each selected case. One small query leaves most cores idle, so four run."""
+    archives = {"ordinary": str(data_root / "sf0.01"), "damaged": damaged_archive}
+
+    def run(condition: str, name: str):
+        data_dir = archives[condition]
+        return QUERIES[name](spark, data_dir).toArrow(), run_sql(duckdb_sql.statement(name), data_dir)
+
+    cases = [item.callspec.params for item in request.session.items if "both_results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["condition"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_agrees_with_its_sql(spark, archive, name):
-    expected = run_sql(duckdb_sql.statement(name), archive)
+@pytest.mark.parametrize("condition", ["ordinary", "damaged"])
+def test_query_agrees_with_its_sql(both_results, condition, name):
+    actual, expected = both_results[condition, name].result()
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, archive), expected)
+    assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize(
+    ("schema", "rows"),
+    [("x DOUBLE", [(1.000001,)]), ("x DOUBLE", [(None,)]), ("x DOUBLE", [(1.0,)] * 2), ("x INT", [(1,)])],
+)
+def test_the_comparison_notices_small_differences(spark, schema, rows):
+    with pytest.raises(AssertionError):
+        assert_same_rows(arrow_table(schema, rows), arrow_table("x DOUBLE", [(1.0,)]))
