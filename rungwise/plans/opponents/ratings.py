@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from rungwise.functions.syntax import computed_once
 from rungwise.functions.utc import SECONDS_PER_DAY, as_utc, epoch_day
 from rungwise.operators.ranking import latest_per_key
 
@@ -18,8 +19,10 @@ def _within(second: str, as_of: datetime, days: int) -> str:
 
 def _points(as_of: datetime, days: int) -> str:
     """A fetched history's complete points in the span, each with its place in the original lists."""
-    paired = "transform(epoch_seconds, (t, i) -> struct(t AS second, i + 1 AS position, get(ratings, i) AS rating))"
-    return f"filter({paired}, point -> {_within('point.second', as_of, days)} AND point.rating IS NOT NULL)"
+    # Zipping first keeps the lambda free of outer columns, whose expressions it would evaluate per element.
+    point = "struct(pair.epoch_seconds AS second, i + 1 AS position, pair.ratings AS rating)"
+    numbered = f"transform(arrays_zip(epoch_seconds, ratings), (pair, i) -> {point})"
+    return f"filter({numbered}, point -> {_within('point.second', as_of, days)} AND point.rating IS NOT NULL)"
 
 
 def _latest(histories: DataFrame) -> DataFrame:
@@ -41,7 +44,8 @@ def rating_lines(histories: DataFrame, as_of: datetime, days: int = 30) -> DataF
 
     A history is thinned inside its row, so at most one point per day is shuffled however long it is.
     """
-    ordered = histories.selectExpr("legacy_uid", "fetched_ts", f"sort_array({_points(as_of, days)}) AS points")
+    points = computed_once(f"sort_array({_points(as_of, days)})")
+    ordered = histories.selectExpr("legacy_uid", "fetched_ts", f"{points} AS points")
     ends_day = f"NOT ({epoch_day('point.second')} <=> {epoch_day('get(points, i + 1).second')})"
     line = f"coalesce(filter(points, (point, i) -> {ends_day}), array())"
     return _latest(ordered.selectExpr("legacy_uid", "fetched_ts", f"{line} AS line"))

@@ -29,13 +29,15 @@ def _partition(feed: Feed) -> str:
 
 
 class Bronze:
+    """The bronze tables and the quarantine stored at ``path``."""
+
     def __init__(self, spark: SparkSession, path: str):
         self._progress = f"{path}/progress"
         partitioning = f"if(is_quarantined, '{_QUARANTINE}', concat(source, '.', endpoint))"
         self._store = StoredTable(spark, path, partitioning, rebalance=False)
 
     def load(self, landing: LandingZone, whole_files: bool = False, bytes_per_batch: int | None = None) -> None:
-        """Append the envelopes that were not loaded before, and quarantine those that are not valid JSON.
+        """Append the envelopes not loaded before, and quarantine those that are invalid JSON or undated.
 
         The file stream's checkpoint keeps old files from being opened again. The stored paths are what
         keeps an envelope from being loaded twice, also after a stop or the loss of that checkpoint.
@@ -58,7 +60,7 @@ class Bronze:
             "try_variant_get(parsed, '$.ingest_ts', 'TIMESTAMP') AS ingest_ts",
             "try_variant_get(parsed, '$.request_params', 'STRING') AS request_params",
             "envelope",
-            "parsed IS NULL AS is_quarantined",
+            "ingest_ts IS NULL AS is_quarantined",
         )
         self._store.append(rows)
 
@@ -68,7 +70,7 @@ class Bronze:
         return stored.selectExpr("*", "try_variant_get(try_parse_json(envelope), '$.payload') AS payload")
 
     def quarantine(self) -> DataFrame:
-        """The files that are not valid JSON, with their text."""
+        """The files that could not be loaded, with their text."""
         return self._store.read([_QUARANTINE]).select("file_path", "source", "endpoint", "envelope")
 
     def ledger(self) -> DataFrame:

@@ -7,6 +7,8 @@ one per file, and the file's path identifies it. Spark writes many per file, so
 field, ``file_path``, that identifies each.
 """
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rungwise.functions.json_text import is_broken
@@ -54,6 +56,8 @@ def _identified(lines: DataFrame) -> DataFrame:
 
 
 class LandingZone:
+    """The landed files under ``root``, and the table of responses that were ``rejected`` instead."""
+
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = Folder(spark, root)
@@ -105,7 +109,10 @@ class LandingZone:
         )
         for belongs, folder in ((f"NOT {_IS_HOURLY}", _DAILY_FOLDER), (_IS_HOURLY, (*_DAILY_FOLDER, "hh"))):
             grouped = lines.where(belongs).repartition(tasks, *folder, "shard").select(*folder, "line")
-            grouped.write.mode("append").partitionBy(*folder).text(self._root.join("raw"), compression="gzip")
+            writer = grouped.write.mode("append").partitionBy(*folder)
+            # Under the default attempt number, a write would also commit what a killed one left behind.
+            writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+            writer.text(self._root.join("raw"), compression="gzip")
 
     def _known_paths(self, dated: DataFrame) -> list[DataFrame]:
         """Where copies of these responses could be: the folders of their own days, and the rejects."""

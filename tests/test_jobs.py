@@ -64,6 +64,14 @@ def test_publishing_replaces_the_release_only_when_all_datasets_succeed(spark, s
     assert len(set(releases)) > 1 and releases == sorted(releases)
 
 
+def test_a_site_with_one_array_file_per_dataset_can_be_read(spark, tmp_path):
+    (tmp_path / "meta.json").write_text('{"generated_at": "2025-01-01T00:00:00Z"}')
+    (tmp_path / "profile.json").write_text(json.dumps([{"season_bnet_id": "64", "winrate": "0.5"}], indent=2))
+    dashboard = Dashboard(spark, str(tmp_path))
+    assert rows_of(dashboard.dataset("profile"), "season_bnet_id", "winrate") == [(64, 0.5)]
+    assert rows_of(dashboard.inventory().where("row_count > 0")) == [("profile", 1, 4, "2025-01-01T00:00:00Z")]
+
+
 def test_the_command_line_backfills_and_queries(spark, site, damaged_archive, tmp_path, capsys):
     cli.main(["backfill", "--warehouse", f"{site}/warehouse", "--table", f"{tmp_path}/frames"], spark)
     assert "Refreshed seasons: 36" in capsys.readouterr().out

@@ -90,6 +90,15 @@ def test_a_change_starts_at_the_last_point_of_the_first_day():
     ]
 
 
+def test_a_history_of_a_million_points_is_thinned_inside_its_row(spark):
+    end = int(AS_OF.timestamp())
+    fetched = spark.sql(
+        f"""SELECT 'busy' AS legacy_uid, now() AS fetched_ts, sequence({end}L - 1, {end}L - 1000000) AS epoch_seconds,
+        sequence(1, int(id) + 1000000) AS ratings FROM range(1)"""
+    )
+    assert rows_of(ratings.rating_delta(fetched, AS_OF, spans=[30])) == [("busy", 12, -11 * 86400)]
+
+
 @pytest.mark.parametrize(("days", "change"), [(30, 30), (90, 230)])
 def test_the_table_follows_the_span_and_keeps_opponents_without_history(inputs, days, change):
     shown = page.opponent_page(*inputs, AS_OF, days).table(race="ZERG").where("character_id = 1")

@@ -92,6 +92,14 @@ def test_responses_land_once_in_daily_and_hourly_folders(spark, tmp_path):
     assert rows_of(zone.rejected.read(), "payload") == [("[1",)]
 
 
+def test_the_leftovers_of_a_killed_landing_are_not_landed(spark, tmp_path):
+    leftover = tmp_path / "raw/_temporary/0/task_1_0001_m_000000" / TEAMS_FOLDER.removeprefix("raw/")
+    leftover.mkdir(parents=True)
+    (leftover / "part-0.txt.gz").write_bytes(gzip.compress(b'{"payload": "never committed"}'))
+    LandingZone(spark, str(tmp_path)).land(documents(delivery(feeds.TEAMS, "[]")))
+    assert [text["payload"] for _, text in landed(tmp_path)] == [[]]
+
+
 def test_every_payload_survives_landing_and_loading(spark, damaged_archive, tmp_path):
     deliveries = read_deliveries(spark, damaged_archive).where("ingest_ts < TIMESTAMP '2025-03-05T00:00:00Z'")
     zone, bronze = LandingZone(spark, str(tmp_path)), Bronze(spark, str(tmp_path / "bronze"))
