@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,7 +45,8 @@ def _deliver(result: DataFrame, out: str | None) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    _deliver(QUERIES[options.name](spark, options.archive), options.out)
+    storage = {"target": options.target} if options.target else {}
+    _deliver(QUERIES[options.name](spark, options.archive, **storage), options.out)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -77,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run one query over an archive")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--archive", required=True, help="the folder of Parquet tables")
+    query.add_argument("--target", help="where a job, stream or validation keeps what it stores")
     query.set_defaults(run=_query)
 
     sql = commands.add_parser("sql", help="run Spark SQL over the warehouse's tables, named LAYER_TABLE")
@@ -90,7 +93,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "query" and options.target and "target" not in signature(QUERIES[options.name]).parameters:
+        parser.error(f"{options.name} stores nothing and takes no --target")
     if options.command == "list":
         for name, query in QUERIES.items():
             print(f"{name:30}{query.__doc__.splitlines()[0]}")

@@ -1,26 +1,43 @@
-"""Strict parsing of JSON text.
+"""Reading JSON text strictly as to its syntax and leniently as to its values."""
 
-Spark's parser stops after the first value and ignores what follows. Here the text is parsed as the first
-of two array elements, and the second is found in its place only if nothing trails the first.
-"""
+import re
 
-_END_MARK = "end of the text"
+_TYPED_LEAF = re.compile(r"\b(BIGINT|INT|DOUBLE|BOOLEAN)\b")
+_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
 
 
-def _parse_with_mark(text: str) -> str:
-    return f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
+def with_text_leaves(declared: str) -> str:
+    """The same nesting as the DDL type ``declared``, with every value as the text it was written in."""
+    return _TYPED_LEAF.sub("STRING", declared)
 
 
-def _has_mark(pair: str) -> str:
-    return f"try_variant_get({pair}, '$[1]', 'STRING') <=> '{_END_MARK}'"
+def _read(text: str, declared: str | None = None) -> str:
+    """A struct of the text's value as ``body``, whether it was ``complete``, and a non-null ``misfit`` if any.
 
-
-def parse_whole(text: str) -> str:
-    """``text`` as a VARIANT, or null unless it is exactly one complete JSON value."""
-    value = f"if({_has_mark('pair')}, variant_get(pair, '$[0]'), NULL)"
-    return f"transform(array({_parse_with_mark(text)}), pair -> {value})[0]"
+    Spark's reader stops after the first value and ignores what follows. Here the text is read as the first
+    field of an object, whose last field is reached only if nothing is missing from the text or trails it.
+    """
+    body = f"body: {declared}, " if declared else ""
+    framed = f"""concat('{{"body":', {text}, ',"complete":true}}')"""
+    return f"from_json({framed}, 'STRUCT<{body}complete: BOOLEAN, misfit: STRING>', {_OPTIONS})"
 
 
 def is_broken(text: str) -> str:
-    """Whether there is text and it is not exactly one complete JSON value."""
-    return f"({text} IS NOT NULL AND NOT ({_has_mark(_parse_with_mark(text))}))"
+    """Whether there is text and it is not a complete JSON value. The value is only skimmed, not built."""
+    return f"({text} IS NOT NULL AND {_read(text)}.complete IS NOT TRUE)"
+
+
+def typed_value(text: str, declared: str) -> str:
+    """The value of ``text`` as the DDL type ``declared``, with null for each part that does not fit.
+
+    Reading straight into that type is over twice as fast as going through a VARIANT, but it drops quoted
+    numbers and gives up a whole array for one misshapen element. So that reader goes first, and only the
+    texts that it flags take the tolerant route.
+    """
+    # The detour through text keeps 1.5 and true from being read as the integer 1.
+    as_written = f"try_variant_get(try_parse_json({text}), '$', '{with_text_leaves(declared)}')"
+    value = f"""CASE
+        WHEN attempt.complete AND attempt.misfit IS NULL THEN attempt.body
+        WHEN NOT {is_broken(text)} THEN coalesce(try_cast({as_written} AS {declared}), attempt.body)
+    END"""
+    return f"transform(array({_read(text, declared)}), attempt -> {value})[0]"

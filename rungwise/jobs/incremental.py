@@ -14,7 +14,7 @@ from rungwise.operators.ranking import latest_per_key
 from rungwise.plans.silver import ladder, pro
 from rungwise.plans.silver.frames import fct_balance_frame
 from rungwise.sources.decoding import RECORD_VERSION
-from rungwise.sources.scratch import materialize
+from rungwise.sources.scratch import materialized
 from rungwise.sources.tables import StoredTable, by_id_range, by_week
 from rungwise.sources.upserts import revisions, upsert_latest
 
@@ -75,10 +75,14 @@ class TeamSnapshotTable:
         if not self.store.exists():
             self.store.replace(ladder.versioned_snapshots(documents))
             return
+        listings = ladder.team_observations(documents)
+        with revisions(self.store, listings, ladder.SNAPSHOT_KEY, RECORD_VERSION) as revised:
+            news = revised.select("new.*")
+            with materialized(self._recounts(news), "recounts") as recounts:
+                self._rewrite(news, recounts)
+
+    def _rewrite(self, news: DataFrame, recounts: DataFrame) -> None:
         key = ladder.SNAPSHOT_KEY
-        news = revisions(self.store, ladder.team_observations(documents), key, RECORD_VERSION).select("new.*")
-        news = materialize(news, "snapshots")
-        recounts = materialize(self._recounts(news), "recounts")
         touched = self.store.partitions_of(recounts)
         kept = join_on(self.store.read(touched), news.select(*key), key, "left_anti")
         rows = join_on(kept.unionByName(news, allowMissingColumns=True), recounts, key, "left")

@@ -24,9 +24,9 @@ def exact_percentiles(
 ) -> DataFrame:
     """Per group, its number of rows as ``count`` and one linearly interpolated percentile per fraction.
 
-    Null values count as rows but take no part in percentiles. Spark's own ``percentile`` gathers all
-    distinct values of a group in memory. Here a coarse histogram tells in which bins the wanted ranks
-    lie, and only the distinct values of those bins are sorted.
+    Values are finite or null; nulls count as rows but take no part in percentiles. Spark's own
+    ``percentile`` gathers all distinct values of a group in memory. Here a coarse histogram tells in which
+    bins the wanted ranks lie, and only the distinct values of those bins are sorted.
     """
     binned = [*keys, "_bin"]
     values = (

@@ -1,9 +1,9 @@
 """Suggesting which pro is behind an anonymous high-rated character.
 
-Characters and pros are described by *clues*: rows of a ``kind``, a ``token`` and a ``weight``. Each token
-votes for the pro that it is most typical of, and counts for less the more pros share it. A character thus
-meets one pro per clue, and characters are never compared with all the pros that share a popular opponent
-or syllable. Race and rating then adjust the votes.
+Characters and pros are described by *clues*: rows of a ``kind``, a ``token`` and a ``weight``. A token is
+evidence only if one pro accounts for most of its weight among the pros, and then it votes for that pro. An
+opponent or a syllable that many pros share tells them apart no better than chance, so it needs no pairing
+of characters with all of them. Race and rating then adjust the votes.
 """
 
 from functools import reduce
@@ -35,6 +35,7 @@ _RACE_SCORE = 1.0
 _RATING_PER_POINT = 500
 # From this score on a suggestion rests on more than resemblance.
 _LIKELY_SCORE = 3.0
+_DESCRIPTION = ("character_id", "name", "region", "race", "peak_rating")
 
 
 def _plain(name: str) -> str:
@@ -85,13 +86,50 @@ def _character_clues(characters: DataFrame, profiles: DataFrame, fetches: DataFr
     return counted.join(characters.select(owner, "pro_id"), owner)
 
 
+def _known_pros(characters: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Each pro's nickname and peak rating, and the races that they play on the ladder and in tournaments."""
+    pros = (
+        characters.where("pro_id IS NOT NULL")
+        .groupBy("pro_id")
+        .agg(
+            *exprs(
+                f"{_last_known('pro_nickname', by='last_seen')} AS nickname",
+                "collect_set(substring(race, 1, 1)) AS ladder_races",
+                "max(peak_rating) AS pro_peak",
+            )
+        )
+    )
+    tournament_races = (
+        ratings.where("player_id IS NOT NULL")
+        .groupBy(*exprs("player_id AS rated_player_id"))
+        .agg(*exprs("max_by(race, period_id) AS tournament_race"))
+    )
+    return join_on(with_rated_player(pros, ratings), tournament_races, ["rated_player_id"], "left")
+
+
+def _pro_clues(clues: DataFrame, pros: DataFrame) -> DataFrame:
+    """The clues of each pro's linked characters, and those that follow from the nickname."""
+    nicknames = _clues(pros, "pro_id", "shown_nickname", _plain("nickname"))
+    from_nickname = nicknames.union(_name_clues(pros, "pro_id", "nickname")).selectExpr("*", "1L AS weight")
+    return clues.where("pro_id IS NOT NULL").drop("character_id").unionByName(from_nickname)
+
+
+def _anonymous(characters: DataFrame, pros: DataFrame) -> DataFrame:
+    """The characters that have no pro link and do not go by a pro's nickname either."""
+    unlinked = characters.where("pro_id IS NULL").selectExpr(
+        *_DESCRIPTION, f"{_plain('coalesce(pro_nickname, name)')} AS plain"
+    )
+    return unlinked.join(pros.selectExpr(f"{_plain('nickname')} AS plain"), "plain", "left_anti")
+
+
 def _votes(clues: DataFrame, pro_clues: DataFrame) -> DataFrame:
     """Per unlinked character and pro that some clue points to, the summed ``votes`` and their kinds."""
     verdicts = (
         pro_clues.groupBy("kind", "token", "pro_id")
         .agg(*exprs("sum(weight) AS weight"))
         .groupBy("kind", "token")
-        .agg(*exprs("max(struct(weight, pro_id)).pro_id AS pro_id", "max(weight) / sum(weight) AS certainty"))
+        .agg(*exprs("max_by(pro_id, weight) AS pro_id", "max(weight) / sum(weight) AS certainty"))
+        .where("certainty > 0.5")
     )
     scores = ", ".join(f"'{kind}', {score}D" for kind, score in CLUE_SCORES.items())
     weighted = with_group_totals(clues, ["character_id", "kind"], ["sum(weight) AS kind_weight"])
@@ -118,34 +156,9 @@ def link_unlabelled_pro_accounts(
     relevant = _character_traits(snapshots).where(f"pro_id IS NOT NULL OR peak_rating >= {min_rating}")
     characters = materialize(relevant, "characters")
     clues = materialize(_character_clues(characters, profiles, fetches), "clues")
-
-    pros = (
-        characters.where("pro_id IS NOT NULL")
-        .groupBy("pro_id")
-        .agg(
-            *exprs(
-                f"{_last_known('pro_nickname', by='last_seen')} AS nickname",
-                "collect_set(substring(race, 1, 1)) AS ladder_races",
-                "max(peak_rating) AS pro_peak",
-            )
-        )
-    )
-    tournament_races = (
-        ratings.where("player_id IS NOT NULL")
-        .groupBy(*exprs("player_id AS rated_player_id"))
-        .agg(*exprs("max_by(race, period_id) AS tournament_race"))
-    )
-    pros = materialize(join_on(with_rated_player(pros, ratings), tournament_races, ["rated_player_id"], "left"), "pros")
-
-    from_nicknames = _name_clues(pros, "pro_id", "nickname").union(
-        _clues(pros, "pro_id", "shown_nickname", _plain("nickname"))
-    )
-    pro_clues = clues.where("pro_id IS NOT NULL").drop("character_id")
-    pro_clues = pro_clues.unionByName(from_nicknames.selectExpr("*", "1L AS weight"))
+    pros = materialize(_known_pros(characters, ratings), "pros")
+    pro_clues = _pro_clues(clues, pros)
     rivals = pro_clues.where("kind = 'opponents'").selectExpr("try_cast(token AS BIGINT) AS character_id", "pro_id")
-    anonymous = characters.selectExpr(
-        "character_id", "name", "region", "race", "peak_rating", f"{_plain('name')} AS plain"
-    ).join(pros.selectExpr(f"{_plain('nickname')} AS plain").distinct(), "plain", "left_anti")
 
     plays_race = "array_contains(array_compact(array_append(ladder_races, tournament_race)), substring(race, 1, 1))"
     race_score = f"CASE {plays_race} WHEN true THEN {_RACE_SCORE}D WHEN false THEN {-_RACE_SCORE}D ELSE 0 END"
@@ -154,15 +167,11 @@ def link_unlabelled_pro_accounts(
         _votes(clues.where("pro_id IS NULL").drop("pro_id"), pro_clues)
         .join(rivals, ["character_id", "pro_id"], "left_anti")
         .join(pros, "pro_id")
-        .join(anonymous, "character_id")
+        .join(_anonymous(characters, pros), "character_id")
         .selectExpr("*", f"round(votes + {race_score} - {rating_cost}, 6) AS score")
     )
     return top_per_group(scored, ["character_id"], ["score DESC", "pro_id"], 1, "choice").selectExpr(
-        "character_id",
-        "name",
-        "region",
-        "race",
-        "peak_rating",
+        *_DESCRIPTION,
         "pro_id",
         "nickname",
         "rated_player_id",

@@ -10,16 +10,16 @@ from rungwise.sources.scratch import scratch_path
 from rungwise.sources.tables import StoredTable
 
 
-def validate_raw_documents(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Store the unusable files with their text in the table at ``quarantine``, and list them with reasons."""
-    table = StoredTable(spark, quarantine or scratch_path(spark, "quarantine"))
+def validate_raw_documents(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the unusable files with their text in the table at ``target``, and list them with reasons."""
+    table = StoredTable(spark, target or scratch_path(spark, "quarantine"))
     table.replace(files.rejected_documents(read_deliveries(spark, data_dir)))
     return table.read().drop("payload")
 
 
-def validate_team_records(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
-    """Store the flawed team records in the table at ``report``, and list their problems."""
-    table = StoredTable(spark, report or scratch_path(spark, "team-problems"))
+def validate_team_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the flawed team records in the table at ``target``, and list their problems."""
+    table = StoredTable(spark, target or scratch_path(spark, "team-problems"))
     table.replace(records.team_record_problems(read_documents(spark, data_dir, feeds.TEAMS)))
     return table.read().drop("record")
 

@@ -4,12 +4,13 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from rungwise.functions.json_text import with_text_leaves
 from rungwise.functions.labels import league_name, team_race
 from rungwise.functions.syntax import array_of, struct_of
 from rungwise.operators.sequences import change_history
 from rungwise.plans.silver.pro import match_observations
 from rungwise.sources import feeds
-from rungwise.sources.decoding import RECORD_VERSION, records, with_text_leaves
+from rungwise.sources.decoding import RECORD_VERSION, records
 
 # What can be wrong with a team, in terms of the ``record`` as written and the ``typed`` one.
 TEAM_PROBLEMS = {

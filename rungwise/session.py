@@ -9,7 +9,7 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # JSON lets an object repeat a key; by default Spark would call such a document invalid.
+    # JSON lets an object repeat a key; by default Spark refuses to make a VARIANT of such a document.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike the default encoding, this one has statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

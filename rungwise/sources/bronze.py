@@ -11,7 +11,7 @@ typed columns over twice as fast as it does a VARIANT.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rungwise.functions.json_text import parse_whole
+from rungwise.functions.json_text import typed_value
 from rungwise.functions.syntax import computed_once
 from rungwise.operators.ranking import latest_per_key
 from rungwise.sources.feeds import ALL_FEEDS, Feed
@@ -52,13 +52,13 @@ class Bronze:
         # Should copies of a path differ, one was cut off; the longest is kept, and the same one on a retry.
         once = latest_per_key(landed, ["file_path"], ["octet_length(envelope)", "hash(envelope)"])
         unseen = once.join(self.ledger(), "file_path", "left_anti")
-        parsed = unseen.selectExpr("*", f"{computed_once(parse_whole('envelope'))} AS parsed")
-        rows = parsed.selectExpr(
+        header = computed_once(typed_value("envelope", "STRUCT<ingest_ts: STRING, request_params: STRING>"))
+        rows = unseen.selectExpr("*", f"{header} AS header").selectExpr(
             "file_path",
             "source",
             "endpoint",
-            "try_variant_get(parsed, '$.ingest_ts', 'TIMESTAMP') AS ingest_ts",
-            "try_variant_get(parsed, '$.request_params', 'STRING') AS request_params",
+            "try_cast(header.ingest_ts AS TIMESTAMP) AS ingest_ts",
+            "header.request_params",
             "envelope",
             "ingest_ts IS NULL AS is_quarantined",
         )

@@ -8,59 +8,27 @@ value that does not fit its declared type becomes null and leaves the rest of it
 Numbers count also when they are quoted.
 """
 
-import re
-
 from pyspark.sql import DataFrame
 
-from rungwise.functions.json_text import is_broken
+from rungwise.functions.json_text import typed_value, with_text_leaves
 from rungwise.functions.syntax import computed_once
 from rungwise.sources.feeds import Feed
 
 # Of several copies of a record, the latest is the one that is greatest in these columns.
 RECORD_VERSION = ("ingest_ts", "file_path", "position")
 
-_TYPED_LEAF = re.compile(r"\b(BIGINT|INT|DOUBLE|BOOLEAN)\b")
-_STRICT_JSON = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', 'misfit')"
-)
-
-
-def with_text_leaves(declared: str) -> str:
-    """The same nesting as the DDL type ``declared``, with every value as the text it was written in."""
-    return _TYPED_LEAF.sub("STRING", declared)
-
-
-def _with_value(rows: DataFrame, text: str, declared: str) -> DataFrame:
-    """Add the JSON in the column ``text`` as a ``value`` of the DDL type ``declared``.
-
-    Reading straight into that type is over twice as fast as going through a VARIANT, but it drops quoted
-    numbers and gives up a whole array for one misshapen element. So that reader goes first, and only the
-    documents that it flags take the tolerant route.
-    """
-    framed = f"""concat('{{"body":', {text}, ',"complete":true}}')"""
-    frame_type = f"STRUCT<body: {declared}, complete: BOOLEAN, misfit: STRING>"
-    # The detour through text keeps 1.5 and true from being read as the integer 1.
-    as_written = f"try_variant_get(try_parse_json({text}), '$', '{with_text_leaves(declared)}')"
-    value = f"""CASE
-        WHEN attempt.complete AND attempt.misfit IS NULL THEN attempt.body
-        WHEN NOT {is_broken(text)} THEN try_cast({as_written} AS {declared})
-    END"""
-    attempted = rows.selectExpr("*", f"from_json({framed}, '{frame_type}', {_STRICT_JSON}) AS attempt")
-    return attempted.selectExpr("*", f"{computed_once(value)} AS value")
-
 
 def decode(documents: DataFrame, feed: Feed) -> DataFrame:
     """The documents of ``feed`` as ``ingest_ts``, ``file_path``, typed ``payload`` and typed ``params``."""
-    own = documents.where(f"source = '{feed.source}' AND endpoint = '{feed.endpoint}'")
-    header = ["ingest_ts", "file_path"]
+    if "envelope" in documents.columns:
+        payload = typed_value("envelope", f"STRUCT<payload: {feed.payload}>") + ".payload"
+    else:
+        payload = typed_value("payload", feed.payload)
+    columns = ["ingest_ts", "file_path", f"{computed_once(payload)} AS payload"]
     if feed.params:
         params = f"from_json(request_params, '{with_text_leaves(feed.params)}')"
-        header.append(f"try_cast({params} AS {feed.params}) AS params")
-    if "envelope" in documents.columns:
-        opened = _with_value(own, "envelope", f"STRUCT<payload: {feed.payload}>")
-        return opened.selectExpr(*header, "value.payload")
-    return _with_value(own, "payload", feed.payload).selectExpr(*header, "value AS payload")
+        columns.append(f"try_cast({params} AS {feed.params}) AS params")
+    return documents.where(f"source = '{feed.source}' AND endpoint = '{feed.endpoint}'").selectExpr(*columns)
 
 
 def explode_records(decoded: DataFrame, array: str = "payload") -> DataFrame:

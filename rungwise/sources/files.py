@@ -1,7 +1,8 @@
 """Small metadata operations on any file system that Spark can reach."""
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +46,17 @@ class Folder:
         with closing(self._fs.open(self._locate(name))) as stream:
             return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
 
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[str]:
+        """Create a folder with a new name inside this one, and remove that folder when the block ends."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        created = self._locate(name)
+        self._fs.mkdirs(created)
+        try:
+            yield self.join(name)
+        finally:
+            self._fs.delete(created, True)
+
     def publish_text(self, name: str, text: str, replace: bool = False) -> None:
         """Make a file appear whole or not at all. Unless told to ``replace`` one, the name must be free."""
         if not replace and self.exists(name):

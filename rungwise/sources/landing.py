@@ -19,7 +19,7 @@ from rungwise.operators.ranking import latest_per_key
 from rungwise.sources.archive import ANY_FILE_AGE
 from rungwise.sources.feeds import ALL_FEEDS
 from rungwise.sources.files import Folder
-from rungwise.sources.scratch import materialize
+from rungwise.sources.scratch import materialized
 from rungwise.sources.tables import StoredTable
 
 _IS_HOURLY = one_of("endpoint", [feed.endpoint for feed in ALL_FEEDS if feed.hourly])
@@ -90,17 +90,18 @@ class LandingZone:
         fresh = latest_per_key(dated, ["file_path"], ["ingest_ts"])
         for known in self._known_paths(dated):
             fresh = join_on(fresh, known.select("file_path"), ["file_path"], "left_anti")
-        judged = fresh.selectExpr("*", f"{is_broken('payload')} AS is_broken", "octet_length(payload) AS size")
-        judged = materialize(judged, "responses")
-        self.rejected.append(judged.where("is_broken").select(*columns))
-        self._write(judged.where("NOT is_broken"))
+        verdicts = [f"{is_broken('payload')} AS is_broken", "octet_length(payload) AS size"]
+        with materialized(fresh.selectExpr("*", *verdicts), "responses") as judged:
+            self.rejected.append(judged.where("is_broken").select(*columns))
+            self._write(judged.where("NOT is_broken"))
 
     def _write(self, responses: DataFrame) -> None:
         """Give a small folder one file and a large one many, since a gzip file is read by a single task."""
         sizes = responses.groupBy(*_DAILY_FOLDER).agg(*exprs("sum(size) AS size"))
-        shards = sizes.selectExpr(f"coalesce(max(size), 0) div {_TEXT_BYTES_PER_FILE} + 1").first()[0]
+        largest, total = sizes.selectExpr("coalesce(max(size), 0)", "coalesce(sum(size), 0)").first()
+        shards = largest // _TEXT_BYTES_PER_FILE + 1
         # A small folder still costs a file, so the tasks are not left to be merged by their size.
-        tasks = max(shards, int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+        tasks = total // _TEXT_BYTES_PER_FILE + self._spark.sparkContext.defaultParallelism
         lines = responses.selectExpr(
             *_DAILY_FOLDER,
             f"{hour_label('ingest_ts')} AS hh",

@@ -3,9 +3,13 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rungwise.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -20,9 +24,18 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _working_folder(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark).rstrip('/')}/rungwise"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the cluster's shared folder that nothing else uses."""
-    return f"{_shared_folder(spark).rstrip('/')}/rungwise/{label}-{uuid.uuid4().hex}"
+    return f"{_working_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -31,7 +44,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage and survives the loss of executors. Unlike ``DataFrame.checkpoint`` it also
     gives later plans the true size of the data and lets them read single columns.
     """
+    return _written(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows that are needed only inside the block; their files go when it ends."""
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with Folder(spark, _working_folder(spark)).temporary_child(label) as folder:
+        yield _written(rows, f"{folder}/rows")

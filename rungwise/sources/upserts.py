@@ -1,27 +1,31 @@
 """Changing rows of a stored table by key. The table's partitioning must follow from the key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from rungwise.functions.syntax import struct_of
 from rungwise.operators.joins import join_on
 from rungwise.operators.ranking import latest_per_key
-from rungwise.sources.scratch import materialize
+from rungwise.sources.scratch import materialized
 from rungwise.sources.tables import Partition, StoredTable
 
 
-def revisions(table: StoredTable, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+@contextmanager
+def revisions(table: StoredTable, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Iterator[DataFrame]:
     """The rows that are news to ``table``, as the struct ``new``, each with the ``old`` row that it supersedes.
 
-    Only the partitions that the rows belong to are read. Nothing is changed yet.
+    They are computed once, from only the partitions that the rows belong to. The table is not changed.
     """
-    rows = materialize(latest_per_key(rows, keys, version), "incoming")
-    stored = table.read(table.partitions_of(rows))
-    new, old = rows.selectExpr(*keys, "struct(*) AS new"), stored.selectExpr(*keys, "struct(*) AS old")
-    new_version, old_version = (struct_of(f"{row}.{column}" for column in version) for row in ("new", "old"))
-    # Null fields sort lowest, so a row is also newer than one that is missing.
-    return join_on(new, old, keys, "left").where(f"{new_version} > {old_version}")
+    with materialized(latest_per_key(rows, keys, version), "incoming") as incoming:
+        stored = table.read(table.partitions_of(incoming))
+        new, old = incoming.selectExpr(*keys, "struct(*) AS new"), stored.selectExpr(*keys, "struct(*) AS old")
+        new_version, old_version = (struct_of(f"{row}.{column}" for column in version) for row in ("new", "old"))
+        # Null fields sort lowest, so a row is also newer than one that is missing.
+        newer = join_on(new, old, keys, "left").where(f"{new_version} > {old_version}")
+        with materialized(newer, "revisions") as revised:
+            yield revised
 
 
 def upsert(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -29,21 +33,19 @@ def upsert(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
     if not table.exists():
         table.replace(rows)
         return
-    rows = materialize(rows, "upsert")
-    touched = table.partitions_of(rows)
-    others = join_on(table.read(touched), rows.select(*keys), keys, "left_anti")
-    table.replace_partitions(others.unionByName(rows), touched)
+    with materialized(rows, "incoming") as incoming:
+        touched = table.partitions_of(incoming)
+        others = join_on(table.read(touched), incoming.select(*keys), keys, "left_anti")
+        table.replace_partitions(others.unionByName(incoming), touched)
 
 
-def upsert_latest(
-    table: StoredTable, rows: DataFrame, keys: Sequence[str], version: Sequence[str]
-) -> list[Partition]:
+def upsert_latest(table: StoredTable, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> list[Partition]:
     """Keep for each key the greatest ``version`` among stored and new rows; returns the touched partitions."""
-    rows = latest_per_key(rows, keys, version)
+    latest = latest_per_key(rows, keys, version)
     if not table.exists():
-        table.replace(rows)
+        table.replace(latest)
         return table.partitions()
-    rows = materialize(rows, "upsert")
-    touched = table.partitions_of(rows)
-    table.replace_partitions(latest_per_key(table.read(touched).unionByName(rows), keys, version), touched)
+    with materialized(latest, "incoming") as incoming:
+        touched = table.partitions_of(incoming)
+        table.replace_partitions(latest_per_key(table.read(touched).unionByName(incoming), keys, version), touched)
     return touched

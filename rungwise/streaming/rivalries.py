@@ -7,7 +7,7 @@ from rungwise.operators.joins import join_on
 from rungwise.operators.ranking import latest_per_key
 from rungwise.operators.reshaping import mirror_sides
 from rungwise.plans.opponents.fetches import FETCH_VERSION, meeting_fetches
-from rungwise.sources.scratch import materialize
+from rungwise.sources.scratch import materialized
 from rungwise.sources.tables import by_id_range
 from rungwise.sources.upserts import revisions, upsert
 from rungwise.streaming.live import LiveTable
@@ -62,15 +62,15 @@ class HeadToHead(LiveTable):
         # in between and must not be counted again.
         is_counted = self._records.version() > self._matches.version()
         if self._matches.exists():
-            revised = materialize(revisions(self._matches, batch, ["match_id"], FETCH_VERSION), "revisions")
-            if not is_counted:
-                self._count(revised)
-            upsert(self._matches, revised.select("new.*"), ["match_id"])
+            with revisions(self._matches, batch, ["match_id"], FETCH_VERSION) as revised:
+                if not is_counted:
+                    self._count(revised)
+                upsert(self._matches, revised.select("new.*"), ["match_id"])
         else:
-            matches = materialize(latest_per_key(batch, ["match_id"], FETCH_VERSION), "matches")
-            if not is_counted:
-                self._records.replace(_summed(_tallies(matches)))
-            self._matches.replace(matches)
+            with materialized(latest_per_key(batch, ["match_id"], FETCH_VERSION), "matches") as matches:
+                if not is_counted:
+                    self._records.replace(_summed(_tallies(matches)))
+                self._matches.replace(matches)
 
     def _count(self, revised: DataFrame) -> None:
         new, old = revised.select("new.*"), revised.select("old.*")

@@ -43,6 +43,12 @@ def test_an_unreadable_value_costs_only_itself():
     ]
 
 
+def test_of_a_repeated_field_the_last_counts():
+    pages = ['[{"id": 1, "id": 2}]', '[{"id": 3, "id": 4, "wins": "n/a"}]']
+    files = documents(*(delivery(feeds.TEAMS, page) for page in pages))
+    assert rows_of(ladder.fct_ladder_team_snapshot(files), "team_id") == [(2,), (4,)]
+
+
 def test_games_are_counted_across_gaps_reruns_and_resets():
     pages = [(0, 10), (1, 99), (1, 12), (9, 20), (10, 3)]
     files = documents(*(delivery(feeds.TEAMS, [team(1, wins)], noon(offset)) for offset, wins in pages))
