@@ -98,8 +98,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if options.command == "query" and options.target and "target" not in signature(QUERIES[options.name]).parameters:
         parser.error(f"{options.name} stores nothing and takes no --target")
     if options.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:30}{query.__doc__.splitlines()[0]}")
+        print("\n".join(f"{name:30}{query.__doc__.splitlines()[0]}" for name, query in QUERIES.items()))
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rungwise").setLevel(logging.INFO)

@@ -73,8 +73,8 @@ def backfill_seasons(
     """Refresh the stored frames once per entry of ``runs``: a list of seasons, or None for the current one."""
     table = BalanceFrameTable(spark, target or scratch_path(spark, "frames"))
     reports, calendar = read_documents(spark, data_dir, feeds.BALANCE_REPORTS), silver.dim_season(spark, data_dir)
-    for seasons in runs:
-        table.refresh(reports, calendar, seasons)
+    for run, seasons in enumerate(runs, 1):
+        table.refresh(reports, calendar, seasons, run)
     return table.inventory()
 
 

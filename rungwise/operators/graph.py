@@ -14,8 +14,8 @@ from rungwise.operators.joins import join_on
 from rungwise.operators.reshaping import mirror_sides, with_group_totals
 from rungwise.sources.scratch import materialize
 
-# A search rewrites its stored levels as one table when it has this many, so that its plan stays small.
-_MAX_STORED_LEVELS = 16
+# At this many stored levels a search merges them, and drops the edges that it has no more use for.
+_MAX_STORED_LEVELS = 8
 
 
 def _undirected(edges: DataFrame, first: str, second: str) -> DataFrame:
@@ -74,10 +74,10 @@ def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
     level per step and to any depth. ``edges`` is read in every step and should be a stored table.
     """
     frontier = targets.select("vertex").distinct().selectExpr("vertex", "0 AS hops", "vertex AS target")
-    levels = [frontier]
+    levels, open_edges = [frontier], edges
     while True:
         reached = (
-            edges.join(frontier.withColumnRenamed("vertex", "dst"), "dst")
+            open_edges.join(frontier.withColumnRenamed("vertex", "dst"), "dst")
             .groupBy(*exprs("src AS vertex"))
             .agg(*exprs("min(hops) + 1 AS hops", "min(target) AS target"))
         )
@@ -88,4 +88,6 @@ def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
             return vertices.join(settled, "vertex", "left")
         if len(levels) >= _MAX_STORED_LEVELS:
             levels = [materialize(settled, "settled")]
+            unsettled = open_edges.join(levels[0].withColumnRenamed("vertex", "src"), "src", "left_anti")
+            open_edges = materialize(unsettled, "edges")
         levels.append(frontier)

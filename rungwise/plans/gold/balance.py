@@ -52,12 +52,15 @@ def map_balance_attribution(frames: DataFrame) -> DataFrame:
     )
 
 
-def with_previous_season(rates: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Keep the slices that also existed in the season just before, with its measures in ``previous``."""
+def with_previous_season(rates: DataFrame, measures: Sequence[str], split_by: Sequence[str] = ()) -> DataFrame:
+    """Keep the slices that also existed in the season just before, with its measures in ``previous``.
+
+    ``split_by`` names the further key columns of a table that has several rows per slice.
+    """
     earlier = f"lag(struct(season_bnet_id, {', '.join(measures)}))"
-    timeline = over(["region", "league", "matchup"], ["season_bnet_id"])
+    timeline = over(["region", "league", "matchup", *split_by], ["season_bnet_id"])
     return (
-        rates.dropna(subset=list(SLICE))
+        rates.dropna(subset=[*SLICE, *split_by])
         .selectExpr("*", f"{earlier} {timeline} AS previous")
         .where("previous.season_bnet_id + 1 = season_bnet_id")
     )

@@ -1,8 +1,10 @@
-"""Whether a balance shift holds up across skill levels, regions and sources."""
+"""Whether a balance shift holds up across skill levels, regions, maps and sources."""
 
 from pyspark.sql import DataFrame
 
-from rungwise.domain import ALL_REGIONS, MAIN_MATCHUPS, PATCH_WINDOW_DAYS, PRO_CALENDAR_REGION
+from rungwise.domain import ALL_REGIONS, MAIN_MATCHUPS, PATCH_WINDOW_DAYS, PRO_CALENDAR_REGION, SLICE
+from rungwise.functions.labels import matchup
+from rungwise.functions.stats import winrate, winrate_with_interval
 from rungwise.functions.syntax import exprs, one_of, quoted
 from rungwise.functions.utc import utc_date
 from rungwise.operators.joins import interval_join
@@ -69,6 +71,43 @@ def season_shift_agreement(deltas: DataFrame) -> DataFrame:
     )
 
 
+def season_delta_by_cause(map_attribution: DataFrame) -> DataFrame:
+    """Split each season's win rate change into what happened on the maps that stayed, and the rest.
+
+    ``same_map_effect`` weighs the change on each map of both seasons by its mean share of their games
+    (Kitagawa, 1955). ``map_pool_effect`` is what remains: the work of maps that came, went or were picked
+    more often, which no patch should get the credit for. Slices without a shared map have no row.
+    """
+    maps = map_attribution.groupBy(*SLICE, "map_id").agg(
+        *exprs(
+            f"{winrate('sum(wins)', 'sum(games)')} AS rate", "sum(games_share) AS share", "max(pool_winrate) AS pool"
+        )
+    )
+    return (
+        with_previous_season(maps.where("rate IS NOT NULL"), ["rate", "share", "pool"], split_by=["map_id"])
+        .groupBy(*SLICE)
+        .agg(
+            *exprs(
+                "count(*) AS shared_maps",
+                "max(pool - previous.pool) AS winrate_delta",
+                "sum((share + previous.share) / 2 * (rate - previous.rate)) AS same_map_effect",
+            )
+        )
+        .selectExpr("*", "winrate_delta - same_map_effect AS map_pool_effect")
+    )
+
+
+def pro_balance_by_period(pro_matches: DataFrame) -> DataFrame:
+    """The main matchups' pro win rates with 95% intervals in each rating period, offline and online apart."""
+    return (
+        pro_matches.selectExpr("*", f"{matchup('race', 'versus_race')} AS matchup")
+        .where(f"period_id IS NOT NULL AND {one_of('matchup', MAIN_MATCHUPS)}")
+        .groupBy("period_id", "offline", "matchup")
+        .agg(*exprs("count_if(is_win) AS wins", "count(*) AS games"))
+        .selectExpr("*", *winrate_with_interval("wins", "games"))
+    )
+
+
 def ladder_patch_event_study(
     releases: DataFrame, duels: DataFrame, days: int = PATCH_WINDOW_DAYS, region: str = PRO_CALENDAR_REGION
 ) -> DataFrame:

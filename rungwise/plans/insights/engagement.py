@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from rungwise.functions.syntax import exprs, over, over_earlier
+from rungwise.domain import LEAGUES
+from rungwise.functions.syntax import array_of, exprs, over, over_earlier, quoted
 from rungwise.functions.utc import week_start
 from rungwise.operators.ranking import latest_per_key
 from rungwise.plans.silver.counters import ACTIVITY_SERIES
@@ -27,6 +28,34 @@ def activity_gain(activity: DataFrame) -> DataFrame:
     return gains.where("previous_ts IS NOT NULL").selectExpr("*", f"try_divide(games_gained, {all_gained}) AS share")
 
 
+def player_base_trend(player_base: DataFrame) -> DataFrame:
+    """How fast each season's player count grew since the day counted before, and the share that plays a lot."""
+    timeline = over(["season_bnet_id"], ["snapshot_date"])
+    days_between = f"datediff(snapshot_date, lag(snapshot_date) {timeline})"
+    return player_base.dropna(subset=["season_bnet_id", "player_count"]).selectExpr(
+        "snapshot_date",
+        "season_bnet_id",
+        "player_count",
+        f"try_subtract(player_count, lag(player_count) {timeline}) / {days_between} AS players_gained_per_day",
+        "try_divide(high_activity_cnt, player_count) AS high_activity_share",
+    )
+
+
+def league_moves(snapshots: DataFrame) -> DataFrame:
+    """Per week, region and race, how often a team was listed in a higher or lower league than the time before.
+
+    ``comparisons`` counts the listings that had an earlier one to be compared with.
+    """
+    level = f"array_position({array_of(map(quoted, LEAGUES))}, league)"
+    return (
+        snapshots.dropna(subset=["team_id", "league"])
+        .selectExpr("*", f"{level} - lag({level}) {over(['team_id'], ['snapshot_date'])} AS move")
+        .where("move IS NOT NULL")
+        .groupBy(*exprs(f"{week_start('snapshot_date')} AS week", "region", "race"))
+        .agg(*exprs("count(*) AS comparisons", "count_if(move > 0) AS promotions", "count_if(move < 0) AS demotions"))
+    )
+
+
 def season_league_flow(snapshots: DataFrame) -> DataFrame:
     """How many teams of each race went from which league to which between two adjacent seasons.
 

@@ -10,6 +10,7 @@ from rungwise.plans.opponents.fetches import duels
 from rungwise.plans.serving import queries as serving
 from rungwise.plans.silver import queries as silver
 from rungwise.sources.archive import DEFAULT_AS_OF, read_table
+from rungwise.sources.scratch import materialize
 
 
 def patch_impact_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +27,17 @@ def season_shift_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance.season_shift_agreement(gold.balance_season_delta(spark, data_dir))
 
 
+def season_delta_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a season's win rate change is owed to the map pool."""
+    # Stored first: the filters that follow would keep its two branches from sharing one pass over the reports.
+    return balance.season_delta_by_cause(materialize(gold.map_balance_attribution(spark, data_dir), "maps"))
+
+
+def pro_balance_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pro win rates fortnight by fortnight, at live events and online."""
+    return balance.pro_balance_by_period(silver.fct_pro_match(spark, data_dir))
+
+
 def ladder_patch_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ladder win rates in the four weeks before and after each balance patch."""
     return balance.ladder_patch_event_study(
@@ -55,6 +67,16 @@ def activity_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.activity_gain(silver.fct_activity_snapshot(spark, data_dir))
 
 
+def player_base_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quickly each season gains players, and how many of them play a lot."""
+    return engagement.player_base_trend(silver.fct_player_base(spark, data_dir))
+
+
+def league_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which races are promoted and demoted in each week of a season."""
+    return engagement.league_moves(silver.fct_ladder_team_snapshot(spark, data_dir))
+
+
 def season_league_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promotions, demotions, arrivals and departures between seasons, by race."""
     return engagement.season_league_flow(silver.fct_ladder_team_snapshot(spark, data_dir))

@@ -22,8 +22,8 @@ _WIN_WEIGHT = 1000
 def opponent_table(opponents: DataFrame, lines: DataFrame, race: str | None = None) -> DataFrame:
     """The opponent lists with current ratings, numbered from the most often faced.
 
-    ``d30`` and ``own_d30`` are the rating changes of the opponent and of the player's main team over the
-    span of ``lines``. ``mmr`` falls back to the rating at the last meeting. ``wl`` sorts by record.
+    ``d30`` is the opponent's rating change over the span of ``lines``. Without a line, ``mmr`` falls back to
+    the rating at the last meeting. ``wl`` sorts by record.
     """
     if race is not None:
         opponents = opponents.where(F.col("opponent_race") == race)
@@ -32,11 +32,16 @@ def opponent_table(opponents: DataFrame, lines: DataFrame, race: str | None = No
         f"row_number() {over(['character_id'], ['faced DESC', 'met_order'])} AS position",
         f"wins * {_WIN_WEIGHT} - losses AS wl",
     )
-    form = lines.selectExpr("legacy_uid", f"{rating_change('line')} AS change", f"{last_rating('line')} AS mmr")
-    theirs = form.selectExpr("legacy_uid AS opponent_uid", "mmr", "change AS d30")
-    own = form.selectExpr("legacy_uid AS main_uid", "change AS own_d30")
-    rated = join_on(join_on(numbered, theirs, ["opponent_uid"], "left"), own, ["main_uid"], "left")
-    return rated.withColumn("mmr", F.coalesce("mmr", "match_rating"))
+    form = lines.selectExpr(
+        "legacy_uid AS opponent_uid", f"{last_rating('line')} AS mmr", f"{rating_change('line')} AS d30"
+    )
+    return join_on(numbered, form, ["opponent_uid"], "left").withColumn("mmr", F.coalesce("mmr", "match_rating"))
+
+
+def with_own_form(table: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``own_d30``, the rating change of the player's main team."""
+    form = lines.selectExpr("legacy_uid AS main_uid", f"{rating_change('line')} AS own_d30")
+    return join_on(table, form, ["main_uid"], "left")
 
 
 def sort_opponents(table: DataFrame, orders: Mapping[str, tuple[str, bool]], per_race: bool = True) -> DataFrame:
@@ -100,6 +105,10 @@ class OpponentPage:
     def table(self, race: str | None = None) -> DataFrame:
         return opponent_table(self.opponents, self.lines, race)
 
+    def report(self) -> DataFrame:
+        """The table with the player's own form on every row."""
+        return with_own_form(self.table(), self.lines)
+
     def cards(self) -> DataFrame:
         return race_cards(self.table())
 

@@ -118,8 +118,8 @@ def opponent_report(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days: int = 30
 ) -> DataFrame:
     """Every player's table of recent opponents, with record, current rating and form."""
-    table = _page(spark, data_dir, as_of, days).table()
-    return table.selectExpr(
+    report = _page(spark, data_dir, as_of, days).report()
+    return report.selectExpr(
         "character_id",
         "opponent_uid",
         "position",

@@ -68,4 +68,5 @@ class Folder:
         rename = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE if replace else rename.NONE
-        getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").rename(self._fs, draft, target, options)
+        context = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
+        context.getFileContext(self._fs.getUri(), self._fs.getConf()).rename(draft, target, options)

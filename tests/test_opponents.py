@@ -101,9 +101,10 @@ def test_a_history_of_a_million_points_is_thinned_inside_its_row(spark):
 
 @pytest.mark.parametrize(("days", "change"), [(30, 30), (90, 230)])
 def test_the_table_follows_the_span_and_keeps_opponents_without_history(inputs, days, change):
-    shown = page.opponent_page(*inputs, AS_OF, days).table(race="ZERG").where("character_id = 1")
-    found = rows_of(shown, "position", "opponent_uid", "mmr", "d30", "own_d30")
-    assert found == [(1, "2.3", 230, change, -10), (2, "4.3", 1234, None, -10)]
+    shown = page.opponent_page(*inputs, AS_OF, days)
+    found = rows_of(shown.table(race="ZERG").where("character_id = 1"), "position", "opponent_uid", "mmr", "d30")
+    assert found == [(1, "2.3", 230, change), (2, "4.3", 1234, None)]
+    assert rows_of(shown.report().where("character_id = 1"), "main_uid", "own_d30") == [("1.1", -10)] * 3
 
 
 def test_other_spans_are_refused(inputs):
