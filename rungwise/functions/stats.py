@@ -15,11 +15,10 @@ def winrate(wins: str, games: str) -> str:
 
 
 def _wilson_bound(wins: str, games: str, sign: str) -> str:
-    n = f"double({games})"
-    p = f"(({wins}) / {n})"
-    centre = f"{p} + {Z_SQUARED / 2}D / {n}"
-    deviation = _root(f"{p} * (1 - {p}) / {n} + {Z_SQUARED / 4}D / ({n} * {n})")
-    return f"if({n} > 0, ({centre} {sign} {Z}D * {deviation}) / (1 + {Z_SQUARED}D / {n}), NULL)"
+    """The score interval in counts: add half of z squared to the wins and as much to the losses."""
+    w, n = f"double({wins})", f"double({games})"
+    deviation = _root(f"{w} * ({n} - {w}) / {n} + {Z_SQUARED / 4}D")
+    return f"if({n} > 0, ({w} + {Z_SQUARED / 2}D {sign} {Z}D * {deviation}) / ({n} + {Z_SQUARED}D), NULL)"
 
 
 def wilson_low(wins: str, games: str) -> str:

@@ -73,7 +73,7 @@ def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
     Both are null where no target can be reached. The search runs backwards from all targets at once, one
     level per step and to any depth. ``edges`` is read in every step and should be a stored table.
     """
-    frontier = targets.select("vertex").distinct().selectExpr("vertex", "0 AS hops", "vertex AS target")
+    frontier = materialize(targets.selectExpr("vertex", "0 AS hops", "vertex AS target").distinct(), "frontier")
     levels, open_edges = [frontier], edges
     while True:
         reached = (

@@ -13,12 +13,16 @@ RECOMMENDED = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike the default encoding, this one has statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A refresh or a micro-batch generates more classes than the default cache keeps for the next one.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 SINGLE_MACHINE = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Lets planning and tasks, which share this JVM, also share the code that they generate.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Opening and listing local files is cheap: split small inputs, and list folders without a job.
     "spark.sql.files.openCostInBytes": "131072",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
