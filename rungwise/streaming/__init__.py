@@ -1,7 +1,7 @@
 """Tables that follow their feeds with Structured Streaming.
 
-Nothing is ever too late for them: files arrive weeks late and in any order, and a correction can touch
-any row. Their memory is therefore the stored table itself, which costs nothing between batches, and not a
-state store that no watermark could ever trim. A batch can be applied twice without harm, so a stream
-resumes from its checkpoint without loss or doubles.
+Nothing is too late for them: files arrive weeks late and in any order, and a correction can touch any
+row. Where the keys grow with the players, their memory is therefore the stored table itself, which costs
+nothing between batches, and not a state store that no watermark could trim. A batch can be applied twice
+without harm, so a stream resumes from its checkpoint without loss or doubles.
 """
