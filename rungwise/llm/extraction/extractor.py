@@ -52,7 +52,7 @@ def _labelled_nodes(batch: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def train_extractor(labelled_pages: DataFrame, max_nodes: int = 100_000, **boosting) -> BoostedTrees:
+def train_extractor(labelled_pages: DataFrame, max_nodes: int = 150_000, **boosting) -> BoostedTrees:
     """Fit the node model to pages with their ``html`` and their ``main_text``, which has one block on each line.
 
     At most ``max_nodes`` nodes, chosen by a hash, are gathered for the fit. Without pages the model keeps nothing.

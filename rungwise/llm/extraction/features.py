@@ -54,7 +54,8 @@ def _sibling_features(tree: Tree, chars: np.ndarray, link_density: np.ndarray) -
     elder, younger = place - bounds[family], bounds[family + 1] - 1 - place
     alike = family * len(KINDS) + tree.kinds
     features = {"elder siblings": elder, "younger siblings": younger, "siblings of its kind": np.bincount(alike)[alike]}
-    features["sibling paragraphs"] = np.bincount(family, tree.kinds == list(KINDS).index("paragraph"))[family]
+    for kind in ("paragraph", "title"):
+        features[f"siblings that are a {kind}"] = np.bincount(family, tree.kinds == list(KINDS).index(kind))[family]
     for side, exists, step in (("previous", elder > 0, -1), ("next", younger > 0, 1)):
         sibling = order[place + step * exists]
         features[f"{side} sibling's characters"] = np.where(exists, chars[sibling], -1)
@@ -97,7 +98,7 @@ def node_features(tree: Tree) -> np.ndarray:
     }
 
     # A hint on a node that holds the page's title and most of its nodes, as in class="has-sidebar", describes the page.
-    is_frame = (titles > 0) & (2 * size > size[tree.roots]) | (chars == chars[tree.roots])
+    is_frame = (titles > 0) & (2 * size > size[tree.roots]) | (chars == chars[tree.roots]) & (size > 10)
     hints = np.where(is_frame, tree.hints & _CONTENT, tree.hints)
     features |= {f"under a hint of {part}": tree.above(hints >> bit & 1) for bit, part in enumerate(HINTS)}
     features["under any hint of boilerplate"] = tree.above(hints > _CONTENT)

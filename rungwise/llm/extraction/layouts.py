@@ -4,6 +4,7 @@ The node model reads structure and never words, so the text is filler. What vari
 landmark elements, with telling class names or with neither, and with boilerplate around and inside the article.
 """
 
+from collections.abc import Callable
 from random import Random
 
 import pyarrow as pa
@@ -12,163 +13,218 @@ from pyspark.sql import DataFrame, SparkSession
 from rungwise.llm.batches import map_batches
 from rungwise.llm.extraction.dom import HINTS
 
-_LANDMARKS = {"content": "article", "menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
+_LANDMARKS = dict(content="article", menu="nav", header="header", footer="footer", sidebar="aside", form="form")
 
 # Styles of markup: how often a part gets its landmark element, and how often a telling name.
-_STYLES = ((1, 0.3), (1, 1), (0.9, 0.9), (0, 1), (0, 0.8), (0.5, 0.5), (0, 0), (0, 0))
+_STYLES = ((1, 0.1), (1, 0.4), (1, 1), (0.9, 0.9), (0, 1), (0, 0.8), (0.5, 0.5), (0, 0), (0, 0))
 
 
-class _Page:
-    """One generated page: its ``html`` and the ``blocks`` of its main text."""
+class _Markup:
+    """Random text and elements in the style of one site."""
 
     def __init__(self, seed: int):
-        self._random, self._serial, self.blocks = Random(seed), 0, []
-        self._landmarks, self._names = self._random.choice(_STYLES)
-        self.html = self._layout()
+        self.random, self._serial = Random(seed), 0
+        self.landmarks, self.names = self.pick(*_STYLES)
 
-    def _chance(self, probability: float) -> bool:
-        return self._random.random() < probability
+    def pick(self, *choices):
+        return self.random.choice(choices)
 
-    def _maybe(self, probability: float, make) -> str:
-        return make() if self._chance(probability) else ""
+    def chance(self, probability: float) -> bool:
+        return self.random.random() < probability
 
-    def _several(self, least: int, most: int, make, between: str = "") -> str:
-        return between.join(make() for _ in range(self._random.randint(least, most)))
+    def maybe(self, probability: float, make: Callable[[], str]) -> str:
+        return make() if self.chance(probability) else ""
 
-    def _text(self, typical: float, spread: float = 0.6) -> str:
+    def several(self, least: int, most: int, make: Callable[[], str], between: str = "") -> str:
+        return between.join(make() for _ in range(self.random.randint(least, most)))
+
+    def text(self, typical: float, spread: float = 0.6) -> str:
         """Filler of about ``typical`` characters that no other text of the page equals."""
         self._serial += 1
-        return str(self._serial).ljust(round(typical * self._random.lognormvariate(0, spread)), "x")
-
-    def _link(self, typical: float = 9) -> str:
-        return f'<a href="/">{self._text(typical)}</a>'
+        return str(self._serial).ljust(round(typical * self.random.lognormvariate(0, spread)), "x")
 
-    def _links(self, typical: float = 9) -> str:
-        if self._chance(0.3):
-            return self._several(2, 7, lambda: self._link(typical), self._random.choice([" ", " | "]))
-        return f"<ul>{self._several(1, 6, lambda: f'<li>{self._link(typical)}</li>')}</ul>"
+    def link(self, typical: float = 9) -> str:
+        return f'<a href="/">{self.text(typical)}</a>'
 
-    def _remark(self, typical: float = 70) -> str:
-        text = self._text(typical) + self._maybe(0.3, lambda: " " + self._link())
-        return self._random.choice([text, f"<p>{text}</p>"])
+    def misleading_name(self) -> str:
+        return " has-" + self.pick("sidebar", "ads", "nav", "comments", "header", "author", "tags")
 
-    def _caption(self) -> str:
-        tag = self._random.choice(["h2", "h3", "h4", "div"])
-        return self._maybe(0.6, lambda: f"<{tag}>{self._text(12)}</{tag}>")
-
-    def _part(self, part: str, inner: str, tag: str = "div") -> str:
-        is_landmark = part in _LANDMARKS and self._chance(max(self._landmarks, 0.9 * (part == "form")))
-        is_named = self._chance(self._names if part in _LANDMARKS else max(self._names, 0.9 * self._landmarks))
-        name = self._random.choice(HINTS[part].split()) + self._maybe(0.15, lambda: "-content") if is_named else "x1"
+    def part(self, part: str, inner: str, tag: str = "div") -> str:
+        """An element around one part of the page."""
+        is_landmark = part in _LANDMARKS and self.chance(max(self.landmarks, 0.9 * (part == "form")))
+        is_named = self.chance(self.names if part in _LANDMARKS else max(self.names, 0.95 * self.landmarks))
+        name = self.pick(*HINTS[part].split()) + self.maybe(0.15, lambda: "-content") if is_named else "x1"
         if part == "content" and is_named and "<h1>" in inner:
-            name += self._maybe(0.1, self._misleading_name)
+            name += self.maybe(0.1, self.misleading_name)
+        while self.chance(0.15):
+            inner = f"<div>{inner}</div>"
         tag = _LANDMARKS[part] if is_landmark else tag
-        return f'<{tag} class="{name}">{self._wrapped(inner)}</{tag}>'
+        return f'<{tag} class="{name}">{inner}</{tag}>'
 
-    def _misleading_name(self) -> str:
-        return " has-" + self._random.choice(["sidebar", "ads", "nav", "comments", "header", "author", "tags"])
 
-    def _wrapped(self, inner: str) -> str:
-        return f"<div>{self._wrapped(inner)}</div>" if self._chance(0.15) else inner
+class _Boilerplate(_Markup):
+    """The parts of a site that are not its main text."""
 
-    def _advert(self) -> str:
-        return self._part("advert", self._link(40) if self._chance(0.3) else self._remark(60))
+    def links(self, typical: float = 9) -> str:
+        if self.chance(0.3):
+            return self.several(2, 7, lambda: self.link(typical), self.pick(" ", " | "))
+        return "<ul>" + self.several(1, 6, lambda: f"<li>{self.link(typical)}</li>") + "</ul>"
 
-    def _notice(self) -> str:
-        return self._part("notice", self._remark(120) + self._maybe(0.3, self._link))
+    def remark(self, typical: float = 70) -> str:
+        return self.pick("{}", "<p>{}</p>").format(self.text(typical) + self.maybe(0.3, lambda: " " + self.link()))
 
-    def _related(self) -> str:
-        return self._part("related", self._caption() + self._links(self._random.choice([8, 40])))
+    def caption(self) -> str:
+        return self.maybe(0.6, lambda: "<{0}>{1}</{0}>".format(self.pick("h2", "h3", "h4", "div"), self.text(12)))
 
-    def _form(self) -> str:
-        return self._part("form", f"{self._caption()}{self._remark(35)}<input><button>{self._text(6)}</button>")
+    def menu(self) -> str:
+        return self.part("menu", self.links())
 
-    def _teaser(self) -> str:
-        return f"<div><h3>{self._link(35)}</h3>{self._remark(130)}</div>"
+    def advert(self) -> str:
+        return self.part("advert", self.link(40) if self.chance(0.3) else self.remark(60))
 
-    def _sidebar(self) -> str:
-        widgets = [self._links, self._related, self._advert, self._teaser, lambda: f"<p>{self._text(160)}</p>"]
-        return self._part("sidebar", self._several(1, 3, lambda: self._caption() + self._random.choice(widgets)()))
+    def notice(self) -> str:
+        return self.part("notice", self.remark(120) + self.maybe(0.3, self.link))
 
-    def _comments(self) -> str:
-        signature = self._random.choice(["<div>{}</div>", '<div><a href="/">{}</a></div>', "<b>{}</b> ", ""])
-        body = self._random.choice(["<p>{}</p>", '<div class="text"><p>{}</p></div>' if self._names else "<div>{}</div>", "{}"])
-        has_reply, is_list, is_named, typical = self._chance(0.4), self._chance(0.3), self._chance(0.7), self._random.choice([60, 150, 300])
+    def related(self) -> str:
+        return self.part("related", self.caption() + self.links(self.pick(8, 40)))
 
-        def comment() -> str:
-            inner = signature.format(self._text(12)) + body.format(self._text(typical)) + (self._link(5) if has_reply else "")
-            tag = "li" if is_list else "article" if self._chance(0.3 * self._landmarks) else "div"
-            return self._part("comment", inner, tag) if is_named else f"<{tag}>{inner}</{tag}>"
+    def form(self) -> str:
+        return self.part("form", f"{self.caption()}{self.remark(35)}<input><button>{self.text(6)}</button>")
+
+    def teaser(self) -> str:
+        tag = "article" if self.chance(0.4 * self.landmarks) else "div"
+        return f"<{tag}><h3>{self.link(35)}</h3>{self.remark(130)}</{tag}>"
+
+    def teasers(self) -> str:
+        return self.part("related", self.caption() + self.several(2, 4, self.teaser))
+
+    def sidebar(self) -> str:
+        widgets = (self.links, self.related, self.advert, self.teaser, lambda: f"<p>{self.text(160)}</p>")
+        return self.part("sidebar", self.several(1, 3, lambda: self.caption() + self.pick(*widgets)()))
 
-        thread = self._several(1, 6, comment)
-        return self._part("comment", self._caption() + (f"<ol>{thread}</ol>" if is_list else thread) + self._maybe(0.3, self._form))
+    def comments(self) -> str:
+        signature = self.pick("<div>{}</div>", '<div><a href="/">{}</a></div>', "<b>{}</b> ", "")
+        body = self.pick("{}", "<p>{}</p>", '<div class="text"><p>{}</p></div>' if self.names else "<div>{}</div>")
+        replies, typical = self.pick(0, 0, 1), self.pick(60, 150, 300)
+        tag = self.pick("li", "div", "article" if self.landmarks else "div")
+        is_named = self.chance(0.7)
 
-    def _main(self, typical: float, spread: float = 0.6, link_chance: float = 0) -> str:
-        """A block of the main text."""
-        pieces = [self._text(typical, spread), *([self._text(14), self._text(typical / 4)] if self._chance(link_chance) else [])]
+        def comment() -> str:
+            inner = signature.format(self.text(12)) + body.format(self.text(typical)) + self.maybe(replies, self.link)
+            return self.part("comment", inner, tag) if is_named else f"<{tag}>{inner}</{tag}>"
+
+        thread = ("<ol>{}</ol>" if tag == "li" else "{}").format(self.several(1, 6, comment))
+        return self.part("comment", self.caption() + thread + self.maybe(0.3, self.form))
+
+    def top(self) -> str:
+        menu = self.maybe(0.9, self.menu)
+        brand = self.pick(self.link(12), self.remark(30), self.remark(30), f"<h1>{self.link(12)}</h1>")
+        if self.landmarks + self.names >= 1 and self.chance(0.1):
+            brand = f"<h1>{self.text(15)}</h1>"
+        header = self.pick(menu, self.part("header", brand + menu), self.part("header", brand) + menu)
+        return self.maybe(0.25, self.notice) + header + self.maybe(0.15, self.form) + self.maybe(0.4, self.advert)
+
+    def bottom(self) -> str:
+        footer = self.maybe(0.9, lambda: self.part("footer", self.maybe(0.5, self.links) + self.remark()))
+        return self.maybe(0.15, self.advert) + footer + self.maybe(0.2, self.notice)
+
+
+class _Article:
+    """An article on a ``site``. The ``blocks`` of its main text are noted as its markup is made."""
+
+    def __init__(self, site: _Boilerplate):
+        self._site, self.blocks = site, []
+        self._paragraph_form = site.pick(*["<p>{}</p>"] * 4, "<div>{}</div>", "{}<br><br>")
+        self._typical, self._spread = site.pick(40, 150, 250, 400), site.pick(0.5, 1.0, 1.6)
+        self._linking, self._variety, self._clutter = (site.pick(0, most) for most in (0.4, 0.3, 0.15))
+
+    def _main(self, typical: float, spread: float = 0.6, linking: float = 0) -> str:
+        pieces = [self._site.text(typical, spread)]
+        if self._site.chance(linking):
+            pieces += [self._site.text(14), self._site.text(typical / 4, spread)]
         self.blocks.append(" ".join(pieces))
         return " ".join(f'<a href="/">{piece}</a>' if place == 1 else piece for place, piece in enumerate(pieces))
 
+    def _paragraph(self) -> str:
+        return self._paragraph_form.format(self._main(self._typical, self._spread, self._linking))
+
+    def _section(self) -> str:
+        inner = f"<h2>{self._main(30)}</h2>{self._site.several(1, 3, self._paragraph)}"
+        return self._site.pick("{}", "<section>{}</section>").format(inner)
+
+    def _list(self) -> str:
+        items = self._site.several(1, 5, lambda: "<li>" + self._main(self._typical / 3, 1, self._linking / 2))
+        return f"<ul>{items}</ul>"
+
+    def _quotation(self) -> str:
+        form = self._site.pick("<blockquote><p>{}</p></blockquote>", "<pre>{}</pre>")
+        return form.format(self._main(self._typical, self._spread))
+
+    def _table(self) -> str:
+        rows = self._site.several(1, 3, lambda: f"<tr><td>{self._main(12)}<td>{self._main(20, 1)}")
+        return f"<table>{rows}</table>"
+
+    def _block(self) -> str:
+        site = self._site
+        special = site.pick(self._section, self._section, self._list, self._quotation, self._table)
+        intruders = [site.related, site.form]
+        # Boilerplate with neither links nor hints could not be told from the article's own divisions.
+        if max(site.names, site.landmarks) > 0.8:
+            intruders += [site.advert, site.advert, site.notice, site.sidebar]
+        main = special() if site.chance(self._variety) else self._paragraph()
+        return main + site.maybe(self._clutter, site.pick(*intruders))
+
     def _body(self) -> str:
-        paragraph = self._random.choice(["<p>{}</p>"] * 7 + ["<div>{}</div>", "{}<br><br>"])
-        typical, spread = self._random.choice([60, 150, 250, 400]), self._random.choice([0.5, 1.0, 1.4])
-        link_chance, variety, clutter = (self._random.choice([0, most]) for most in (0.4, 0.3, 0.15))
-        specials = [
-            lambda: f"<h2>{self._main(30)}</h2>{paragraph.format(self._main(typical, spread))}",
-            lambda: f"<section><h2>{self._main(30)}</h2>{self._several(1, 3, lambda: paragraph.format(self._main(typical)))}</section>",
-            lambda: f"<ul>{self._several(1, 5, lambda: f'<li>{self._main(typical / 3, spread, link_chance / 2)}</li>')}</ul>",
-            lambda: self._random.choice(["<blockquote><p>{}</p></blockquote>", "<pre>{}</pre>"]).format(self._main(typical, spread)),
-            lambda: f"<table>{self._several(1, 3, lambda: f'<tr><td>{self._main(12)}<td>{self._main(20, 1)}')}</table>",
-        ]
-
-        def block() -> str:
-            main = self._random.choice(specials)() if self._chance(variety) else paragraph.format(self._main(typical, spread, link_chance))
-            # Boilerplate without links or names could not be told from the article's own divisions.
-            intruders = [self._related, self._form] + [self._advert, self._advert, self._notice, self._sidebar] * (self._names > 0.5 or self._landmarks == 1)
-            return main + self._maybe(clutter, self._random.choice(intruders))
-
-        return self._several(1, self._random.choice([2, 6, 12, 24]), block)
-
-    def _article(self) -> str:
-        title = self._maybe(0.9, lambda: self._random.choice(["<h1>{}</h1>"] * 6 + ["<h2>{}</h2>"]).format(self._main(45)))
-        head = title + self._maybe(0.3 * self._names, lambda: self._part("byline", self._remark(25)))
-        if title and self._chance(0.2):
-            head = self._part("header", head)
+        return self._site.several(1, self._site.pick(2, 2, 6, 6, 12, 12, 40), self._block)
+
+    def fragment(self) -> str:
+        """A few blocks with no site around them."""
+        return self._site.several(1, self._site.pick(1, 4), self._site.pick(self._paragraph, self._block))
+
+    def whole(self) -> str:
+        site = self._site
+        head = site.maybe(0.85, lambda: site.pick(*["<h1>{}</h1>"] * 6, "<h2>{}</h2>").format(self._main(40, 0.8)))
+        head += site.maybe(0.3 * site.names, lambda: site.part("byline", site.remark(25)))
+        if head and site.chance(0.2):
+            head = site.part("header", head)
         body = self._body()
-        if self._chance(0.3):
-            body = f'<div class="{"entry-content" if self._chance(self._names) else "x2"}">{body}</div>'
-            body += self._maybe(0.2, lambda: f"{self._related()}<div>{self._body()}</div>")
-        tail = self._maybe(0.25, self._related) + self._maybe(0.2 * self._names, self._comments)
-        tail += self._maybe(0.15 * self._landmarks, lambda: f"<footer>{self._remark()}</footer>")
-        if self._chance(0.12):
-            return f"<div>{head}{self._part('content', body + tail)}</div>"
-        return self._part("content", head + body + tail)
-
-    def _layout(self) -> str:
-        menu = self._maybe(0.9, lambda: self._part("menu", self._links()))
-        brand = self._random.choice([self._link(12), self._remark(30), f"<h1>{self._link(12)}</h1>"])
-        top = self._random.choice([menu, self._part("header", brand + menu), self._part("header", brand) + menu])
-        top = self._maybe(0.25, self._notice) + top + self._maybe(0.15, self._form) + self._maybe(0.4, self._advert)
-        bottom = self._maybe(0.9, lambda: self._part("footer", self._maybe(0.5, self._links) + self._remark()))
-        bottom = self._maybe(0.15, self._advert) + bottom + self._maybe(0.2, self._notice)
-
-        centre = self._maybe(0.2, lambda: self._part("menu", self._links())) + self._maybe(0.97 if self._names > 0.5 else 1, self._article)
-        centre += self._maybe(0.25, self._related) + self._maybe(0.4, self._comments) + self._maybe(0.1, self._form)
-        if self._chance(0.6):
-            tag = "main" if self._chance(self._landmarks) else "div"
-            centre = f'<{tag} id="{"main" if self._chance(self._names) else "x3"}">{centre}</{tag}>'
-        columns = [self._maybe(0.2, self._sidebar), centre, self._maybe(0.4, self._sidebar)]
-        as_table = "<table><tr>" + "".join(f"<td>{column}</td>" for column in columns if column) + "</tr></table>"
-        middle = self._random.choice(["".join(columns)] * 4 + [f"<div>{''.join(columns)}</div>"] * 3 + [as_table])
-        middle = f'<div class="x4{self._misleading_name()}">{middle}</div>' if self._chance(0.08 * self._names) else middle
-        return self._random.choice(["{}"] * 12 + ["<div>{}</div>"] * 6 + ["<form>{}</form>"]).format(top + middle + bottom)
-
-
-def generated_pages(spark: SparkSession, n_pages: int = 2000, first_seed: int = 0) -> DataFrame:
+        if site.chance(0.3):
+            body = f'<div class="{"entry-content" if site.chance(site.names) else "x2"}">{body}</div>'
+            body += site.maybe(0.2, lambda: f"{site.related()}<div>{self._body()}</div>")
+        body += site.maybe(0.25, site.related) + site.maybe(0.2 * site.names, site.comments)
+        body += site.maybe(0.15 * site.landmarks, lambda: f"<footer>{site.remark()}</footer>")
+        if site.landmarks + site.names >= 1 and site.chance(0.08):
+            return head + body
+        if site.chance(0.12):
+            return site.pick("{}", "<div>{}</div>").format(head + site.part("content", body))
+        return site.part("content", head + body)
+
+
+def generate_page(seed: int) -> dict[str, str]:
+    site = _Boilerplate(seed)
+    article = _Article(site)
+    if site.landmarks + site.names >= 1 and site.chance(0.05):
+        return {"html": site.top() + site.maybe(0.5, site.sidebar) + site.maybe(0.5, site.bottom), "main_text": ""}
+    if site.chance(0.1):
+        return {"html": article.fragment(), "main_text": "\n".join(article.blocks)}
+    centre = site.maybe(0.2, site.menu) + article.whole() + site.maybe(0.25, site.pick(site.related, site.teasers))
+    centre += site.maybe(0.4, site.comments) + site.maybe(0.1, site.form)
+    if site.chance(0.6):
+        tag = "main" if site.chance(site.landmarks) else "div"
+        centre = f'<{tag} id="{"main" if site.chance(site.names) else "x3"}">{centre}</{tag}>'
+    columns = list(filter(None, [site.maybe(0.2, site.sidebar), centre, site.maybe(0.4, site.sidebar)]))
+    frame, between = site.pick(*[("{}", "")] * 4, *[("<div>{}</div>", "")] * 3, ("<table><tr><td>{}</table>", "<td>"))
+    middle = frame.format(between.join(columns))
+    if site.chance(0.08 * site.names):
+        middle = f'<div class="x4{site.misleading_name()}">{middle}</div>'
+    shell = site.pick(*["{}"] * 12, *["<div>{}</div>"] * 6, "<form>{}</form>")
+    return {"html": shell.format(site.top() + middle + site.bottom()), "main_text": "\n".join(article.blocks)}
+
+
+def generated_pages(spark: SparkSession, n_pages: int = 3000, first_seed: int = 0) -> DataFrame:
     """Pages with their ``html`` and ``main_text``; the same seeds always give the same pages."""
 
     def generate(seeds: pa.RecordBatch) -> pa.RecordBatch:
-        pages = list(map(_Page, seeds["id"].to_pylist()))
-        return pa.record_batch({"html": [page.html for page in pages], "main_text": ["\n".join(page.blocks) for page in pages]})
+        return pa.RecordBatch.from_pylist([generate_page(seed) for seed in seeds["id"].to_pylist()])
 
     return map_batches(spark.range(first_seed, first_seed + n_pages), generate, "html STRING, main_text STRING")
