@@ -1,43 +1,113 @@
-"""Reading JSON text strictly as to its syntax and leniently as to its values."""
+"""Reading JSON text strictly as to its syntax and the types of its values, without ever failing.
+
+Types are declared in Spark DDL. There ``VARIANT`` stands for a value of any type, which is read as its text.
+"""
 
 import re
+from functools import cache
+
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType, VariantType
+
+from rungwise.functions.syntax import quoted, struct_of
 
-_TYPED_LEAF = re.compile(r"\b(BIGINT|INT|DOUBLE|BOOLEAN)\b")
+_NUMERIC_LEAF = re.compile(r"\b(BIGINT|INT|DOUBLE)\b")
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
 
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_UP_TO_STRING_VALUE = quoted(rf'\G((?:[^"]++|"{_STRING_REST}\s*+:)*+")({_STRING_REST})')
+_LIKE_ANOTHER_TYPE = quoted(r"\A(?:[\[{]|(?:true|false|-?\d++(?:\.\d++)?(?:[eE][-+]?\d++)?)\z)")
+
+
+def with_numbers_as(leaf: str, declared: str) -> str:
+    """The DDL type ``declared`` with ``leaf`` in the place of every numeric type."""
+    return _NUMERIC_LEAF.sub(leaf, declared)
 
-def with_text_leaves(declared: str) -> str:
-    """The same nesting as the DDL type ``declared``, with every value as the text it was written in."""
-    return _TYPED_LEAF.sub("STRING", declared)
 
+def _seal(text: str) -> str:
+    return f"string(xxhash64({text}))"
 
-def _read(text: str, declared: str | None = None) -> str:
-    """A struct of the text's value as ``body``, whether it was ``complete``, and a non-null ``misfit`` if any.
 
-    Spark's reader stops after the first value and ignores what follows. Here the text is read as the first
-    field of an object, whose last field is reached only if nothing is missing from the text or trails it.
+def _read(text: str, declared: str, frame: str) -> str:
+    """A struct of a map ``frame`` whose first value is that of the text, and a ``misfit`` if some part did not fit.
+
+    Spark's reader stops after the first value and ignores what follows. Here the text stands between two keys that are
+    its own hash. It cannot contain these, so they are the map's only keys exactly if it is one complete value.
     """
-    body = f"body: {declared}, " if declared else ""
-    framed = f"""concat('{{"body":', {text}, ',"complete":true}}')"""
-    return f"from_json({framed}, 'STRUCT<{body}complete: BOOLEAN, misfit: STRING>', {_OPTIONS})"
+    framed = f"""concat('{{"{frame}":{{"', {_seal(text)}, '":', {text}, ',"', {_seal(text)}, '":null}}}}')"""
+    return f"from_json({framed}, 'STRUCT<{frame}: MAP<STRING, {declared}>, misfit: STRING>', {_OPTIONS})"
+
+
+def _is_sealed(frame: str, text: str) -> str:
+    return f"map_keys({frame}) <=> array_repeat({_seal(text)}, 2)"
 
 
 def is_broken(text: str) -> str:
     """Whether there is text and it is not a complete JSON value. The value is only skimmed, not built."""
-    return f"({text} IS NOT NULL AND {_read(text)}.complete IS NOT TRUE)"
+    return f"({text} IS NOT NULL AND NOT {_is_sealed(_read(text, 'STRING', 'skimmed') + '.skimmed', text)})"
+
 
+def with_marked_strings(text: str) -> str:
+    """Valid JSON with a quotation mark added at the start of every string value.
 
+    Read as STRING, each of its values then shows its JSON type by its first character, at any depth.
+    """
+    return rf"""regexp_replace(ltrim(' \t\r\n', {text}), {_UP_TO_STRING_VALUE}, r'$1\\"$2')"""
+
+
+def _converted(marked: str, kind: DataType, depth: int = 0) -> str:
+    """A value with marked strings as the type ``kind``, taken apart level by level; null where the types differ."""
+    part = f"part_{depth}"
+    match kind:
+        case ArrayType():
+            inner = _converted(part, kind.elementType, depth + 1)
+            opening, value = "[", f"transform(from_json({marked}, 'ARRAY<STRING>'), {part} -> {inner})"
+        case MapType():
+            inner = f"(key_{depth}, {part}) -> {_converted(part, kind.valueType, depth + 1)}"
+            opening, value = "{", f"transform_values(from_json({marked}, 'MAP<STRING, STRING>'), {inner})"
+        case StructType():
+            texts = ", ".join(f"{name} STRING" for name in kind.names)
+            inner = struct_of(f"{_converted(f'{part}.{f.name}', f.dataType, depth + 1)} AS {f.name}" for f in kind)
+            opening, value = "{", f"transform(array(from_json({marked}, '{texts}')), {part} -> {inner})[0]"
+        case StringType():
+            opening, value = '"', f"substr({marked}, 2)"
+        case BooleanType():
+            return f"CASE {marked} WHEN 'true' THEN true WHEN 'false' THEN false END"
+        case VariantType():
+            return f"""substr({marked}, if(startswith({marked}, '"'), 2, 1))"""
+        case _:
+            return f"try_cast({_converted(marked, VariantType())} AS {kind.simpleString()})"
+    return f"if(startswith({marked}, '{opening}'), {value}, NULL)"
+
+
+def _may_hide_other_types(value: str, kind: DataType, depth: int = 0) -> str:
+    """Whether some STRING in ``value`` may not have been a string in the JSON; empty if the type holds none."""
+    match kind:
+        case ArrayType():
+            test = _may_hide_other_types(f"item_{depth}", kind.elementType, depth + 1)
+            return test and f"exists({value}, item_{depth} -> {test})"
+        case MapType():
+            return _may_hide_other_types(f"map_values({value})", ArrayType(kind.valueType), depth)
+        case StructType():
+            tests = (_may_hide_other_types(f"{value}.{field.name}", field.dataType, depth) for field in kind)
+            return " OR ".join(filter(None, tests))
+    return f"{value} RLIKE {_LIKE_ANOTHER_TYPE}" if kind == StringType() else ""
+
+
+@cache
 def typed_value(text: str, declared: str) -> str:
-    """The value of ``text`` as the DDL type ``declared``, with null for each part that does not fit.
+    """The value of ``text`` as the DDL type ``declared``, with null for each part that has another type.
+
+    A number may be quoted, and an integer has neither fraction nor exponent. Of a repeated field the last counts.
 
-    Reading straight into that type is over twice as fast as going through a VARIANT, but it drops quoted
-    numbers and gives up a whole array for one misshapen element. So that reader goes first, and only the
-    texts that it flags take the tolerant route.
+    Spark's typed reader is fast, but it drops quoted numbers, gives up a whole array for one misshapen element and
+    takes anything for a string. So it goes first, and only the texts on which it may have erred are read with care.
     """
-    # The detour through text keeps 1.5 and true from being read as the integer 1.
-    as_written = f"try_variant_get(try_parse_json({text}), '$', '{with_text_leaves(declared)}')"
+    kind = DataType.fromDDL(declared)
+    is_doubtful = _may_hide_other_types("attempt.body", MapType(StringType(), kind)) or "false"
+    with_care = f"transform(array({with_marked_strings(text)}), marked -> {_converted('marked', kind)})[0]"
     value = f"""CASE
-        WHEN attempt.complete AND attempt.misfit IS NULL THEN attempt.body
-        WHEN NOT {is_broken(text)} THEN coalesce(try_cast({as_written} AS {declared}), attempt.body)
+        WHEN attempt.misfit IS NULL AND {_is_sealed("attempt.body", text)} AND ({is_doubtful}) IS NOT TRUE
+        THEN map_values(attempt.body)[0]
+        WHEN NOT {is_broken(text)} THEN {with_care}
     END"""
-    return f"transform(array({_read(text, declared)}), attempt -> {value})[0]"
+    return f"transform(array({_read(text, declared.replace('VARIANT', 'STRING'), 'body')}), attempt -> {value})[0]"

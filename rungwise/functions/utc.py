@@ -2,9 +2,15 @@
 
 from datetime import UTC, datetime
 
+from rungwise.functions.syntax import quoted
+
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
+# ISO 8601: a date with perhaps a time, and perhaps an offset.
+_ISO = quoted(r"\A(\d{4}-\d\d-\d\d(?:\z|[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?))(Z|[-+]\d\d(?::?\d\d)?|)\z")
+_COMPLETE_ISO = quoted(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[-+]\d\d:\d\d)\z")
+
 
 def as_utc(moment: datetime) -> datetime:
     """A Python time in UTC; one without a zone is taken to be in UTC already."""
@@ -49,3 +55,16 @@ def iso_instant(instant: str, microseconds: bool = False) -> str:
     if microseconds:
         parts += ["'.'", f"lpad(string(pmod(unix_micros({instant}), 1000000)), 6, '0')"]
     return f"concat({', '.join(parts)}, 'Z')"
+
+
+def parsed_instant(text: str) -> str:
+    """The instant that ISO 8601 text names, in UTC unless it has an offset; null for any other text."""
+    local, offset = (f"regexp_extract({text}, {_ISO}, {group})" for group in (1, 2))
+    completed = f"concat({local}, substr('T00:00:00', length({local}) - 9), if({offset} = '', 'Z', {offset}))"
+    strict = f"CASE WHEN {text} RLIKE {_COMPLETE_ISO} THEN {text} WHEN {text} RLIKE {_ISO} THEN {completed} END"
+    return f"try_cast({strict} AS TIMESTAMP)"
+
+
+def parsed_date(text: str) -> str:
+    """The date that ISO 8601 text begins with; null for any other text."""
+    return f"try_cast(if({text} RLIKE {_ISO}, left({text}, 10), NULL) AS DATE)"

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from rungwise.functions.json_text import with_text_leaves
+from rungwise.functions.json_text import with_numbers_as
 from rungwise.functions.labels import league_name, team_race
 from rungwise.functions.syntax import array_of, struct_of
 from rungwise.operators.sequences import change_history
@@ -32,7 +32,7 @@ def team_record_problems(documents: DataFrame) -> DataFrame:
 
     The silver layer turns such values into nulls without complaint; this report shows what that costs.
     """
-    as_written = replace(feeds.TEAMS, payload=with_text_leaves(feeds.TEAMS.payload))
+    as_written = replace(feeds.TEAMS, payload=with_numbers_as("VARIANT", feeds.TEAMS.payload))
     problems = array_of(f"if({test}, '{problem}', NULL)" for problem, test in TEAM_PROBLEMS.items())
     return (
         records(documents, as_written)

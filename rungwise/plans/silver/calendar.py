@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rungwise.domain import REGIONS
+from rungwise.functions.utc import parsed_instant
 from rungwise.operators.ranking import latest_per_key
 from rungwise.sources import feeds
 from rungwise.sources.decoding import RECORD_VERSION, records
@@ -16,8 +17,8 @@ def dim_season(documents: DataFrame) -> DataFrame:
         "record.id AS source_season_id",
         "record.number AS season_number",
         "record.year AS season_year",
-        "try_cast(record.start AS TIMESTAMP) AS start_ts",
-        "try_cast(record.end AS TIMESTAMP) AS end_ts",
+        f"{parsed_instant('record.start')} AS start_ts",
+        f"{parsed_instant('record.end')} AS end_ts",
         *RECORD_VERSION,
     )
     return latest_per_key(listed, ["season_bnet_id", "region"], RECORD_VERSION).drop(*RECORD_VERSION)
@@ -30,7 +31,7 @@ def dim_patch(documents: DataFrame) -> DataFrame:
         "record.patch.build",
         "record.patch.version",
         "record.patch.versus AS is_versus",
-        *(f"try_cast(record.releases.{region} AS TIMESTAMP) AS release_{region.lower()}" for region in REGIONS),
+        *(f"{parsed_instant(f'record.releases.{region}')} AS release_{region.lower()}" for region in REGIONS),
         *RECORD_VERSION,
     )
     return latest_per_key(listed, ["patch_id"], RECORD_VERSION).drop(*RECORD_VERSION)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from rungwise.functions.labels import league_name, team_race
-from rungwise.functions.syntax import exprs
-from rungwise.functions.utc import utc_date
+from rungwise.functions.syntax import exprs, over
+from rungwise.functions.utc import parsed_instant, utc_date
 from rungwise.operators.ranking import latest_per_key
 from rungwise.operators.reshaping import with_counter_delta
 from rungwise.sources import feeds
@@ -40,7 +40,7 @@ def team_observations(documents: DataFrame) -> DataFrame:
         f"{member}.proId AS pro_id",
         f"{member}.proNickname AS pro_nickname",
         f"{team_race('record.legacyUid')} AS race",
-        "try_cast(record.lastPlayed AS TIMESTAMP) AS last_played",
+        f"{parsed_instant('record.lastPlayed')} AS last_played",
         "record.globalRank AS global_rank",
         "record.regionRank AS region_rank",
         *SOURCE_COLUMNS,
@@ -85,3 +85,30 @@ def dim_character(snapshots: DataFrame, **extras: str) -> DataFrame:
         "newest.snapshot_date AS last_seen",
         *extras,
     )
+
+
+def character_history(snapshots: DataFrame) -> DataFrame:
+    """Every name and pro link that each character has had, as versions that follow each other without gaps.
+
+    A day's state is that of the character's team with the greatest id. A version lasts from ``valid_from`` until
+    before ``valid_to``, over days without a listing too. The windows see one row per character and day.
+    """
+    timeline = over(["character_id"], ["snapshot_date"])
+    state = "struct(character_name AS name, pro_id, pro_nickname)"
+    return (
+        snapshots.where("character_id IS NOT NULL")
+        .groupBy("character_id", "snapshot_date")
+        .agg(*exprs(f"max(struct(team_id, {state} AS state)).state AS state"))
+        .selectExpr("*", f"NOT (state <=> lag(state) {timeline}) AS has_changed")
+        .selectExpr("*", f"int(count_if(has_changed) {timeline}) AS version_no")
+        .groupBy("character_id", "version_no", "state")
+        .agg(*exprs("min(snapshot_date) AS valid_from", "max(snapshot_date) AS last_seen"))
+        .selectExpr(
+            "character_id",
+            "version_no",
+            "state.*",
+            "valid_from",
+            f"lead(valid_from) {over(['character_id'], ['version_no'])} AS valid_to",
+            "last_seen",
+        )
+    )

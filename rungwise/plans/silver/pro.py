@@ -7,6 +7,7 @@ from rungwise.domain import PRO_RACES
 from rungwise.functions.labels import trailing_id
 from rungwise.functions.stats import finite
 from rungwise.functions.syntax import one_of
+from rungwise.functions.utc import parsed_date
 from rungwise.operators.ranking import latest_per_key
 from rungwise.operators.reshaping import mirror_sides
 from rungwise.sources import feeds
@@ -20,7 +21,7 @@ def match_observations(documents: DataFrame) -> DataFrame:
     """Every fetched copy of a pro match, with both sides in one row and with its version."""
     return records(documents, feeds.PRO_MATCHES).selectExpr(
         "record.id AS match_id",
-        "try_cast(record.date AS DATE) AS match_date",
+        f"{parsed_date('record.date')} AS match_date",
         "record.period AS period_uri",
         "record.pla.id AS player_a",
         "record.plb.id AS player_b",

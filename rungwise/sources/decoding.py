@@ -10,7 +10,7 @@ Numbers count also when they are quoted.
 
 from pyspark.sql import DataFrame
 
-from rungwise.functions.json_text import typed_value, with_text_leaves
+from rungwise.functions.json_text import typed_value, with_numbers_as
 from rungwise.functions.syntax import computed_once
 from rungwise.sources.feeds import Feed
 
@@ -26,7 +26,7 @@ def decode(documents: DataFrame, feed: Feed) -> DataFrame:
         payload = typed_value("payload", feed.payload)
     columns = ["ingest_ts", "file_path", f"{computed_once(payload)} AS payload"]
     if feed.params:
-        params = f"from_json(request_params, '{with_text_leaves(feed.params)}')"
+        params = f"from_json(request_params, '{with_numbers_as('STRING', feed.params)}')"
         columns.append(f"try_cast({params} AS {feed.params}) AS params")
     return documents.where(f"source = '{feed.source}' AND endpoint = '{feed.endpoint}'").selectExpr(*columns)
 

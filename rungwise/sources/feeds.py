@@ -8,8 +8,8 @@ class Feed:
     """One endpoint of one source.
 
     ``payload`` and ``params`` are the declared types of a response and of its request parameters, in
-    Spark DDL with type names in capitals. Times and dates are strings, as they are in JSON. Responses may
-    hold further fields.
+    Spark DDL with type names in capitals. Times and dates are strings, as they are in JSON. A VARIANT is a
+    code that may be a number or a name. Responses may hold further fields.
     """
 
     source: str
@@ -79,8 +79,8 @@ BALANCE_REPORTS = Feed(
     "raw_balance_reports",
     """STRUCT<
         frames: ARRAY<STRUCT<mapStatsFilmId: BIGINT, number: INT, wins: BIGINT, games: BIGINT>>,
-        films: MAP<STRING, STRUCT<mapId: STRING, mapStatsFilmSpecId: STRING>>,
-        specs: MAP<STRING, STRUCT<race: STRING, versusRace: STRING, frameDuration: STRING>>,
+        films: MAP<STRING, STRUCT<mapId: VARIANT, mapStatsFilmSpecId: VARIANT>>,
+        specs: MAP<STRING, STRUCT<race: VARIANT, versusRace: VARIANT, frameDuration: STRING>>,
         maps: MAP<STRING, STRUCT<name: STRING>>
     >""",
     params="STRUCT<season: INT, region: STRING, league: STRING, tier: STRING>",
@@ -128,7 +128,7 @@ OFFICIAL_LEAGUE = Feed(
     >>>""",
     params="STRUCT<region: STRING, seasonId: INT, leagueId: INT>",
 )
-OFFICIAL_GM_LADDER = Feed("official", "gm-ladder", "raw_official", "MAP<STRING, STRING>")
+OFFICIAL_GM_LADDER = Feed("official", "gm-ladder", "raw_official", "MAP<STRING, VARIANT>")
 
 ALL_FEEDS = (
     SEASONS,

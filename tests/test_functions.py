@@ -74,6 +74,8 @@ def test_only_one_complete_value_is_valid_json(evaluate):
     # Made-up damage.
     broken = ["", "[1", "[1] x", "[1]]", '{"a":1}}', "[1],[2]", "{'a':1}", "[NaN]", "[1,]", "[01]"]
     broken += ["[1][2]", '["a\tb"]', r'["\x"]', '[{"a":1]}', "nul", '"open']
+    # Texts that try to extend or close whatever they are embedded in.
+    broken += ['[{"id":1}],"x":2', '[{"id":1}],"complete":true} junk', '1},"body":{"a":2', "1}} junk", " "]
     texts = list(map(quoted, sound + broken))
     expected = [False] * len(sound) + [True] * len(broken)
     assert evaluate(*map(json_text.is_broken, texts)) == expected

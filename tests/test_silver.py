@@ -43,6 +43,65 @@ def test_an_unreadable_value_costs_only_itself():
     ]
 
 
+@pytest.fixture(params=[("UTC", "true"), ("Asia/Kathmandu", "false")])
+def any_session(request, settings):
+    settings(dict(zip(["spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys"], request.param)))
+
+
+def teams_in(*pages: str, columns=("rating", "wins")):
+    files = documents(*(delivery(feeds.TEAMS, page) for page in pages))
+    return rows_of(ladder.fct_ladder_team_snapshot(files), "team_id", *columns)
+
+
+def test_values_of_another_json_type_are_unreadable(any_session):
+    pages = ['[{"id":1,"region":{"a":1}}]', '[{"id":2,"legacyUid":7.1}]', '[{"id":3,"region":true,"legacyUid":"7.1"}]']
+    pages += [r' [{"id" : 4, "region" : "[\"E\\:\u00e9", "members": "[{\"proId\": 1}]"}, "{\"id\": 5}"]']
+    assert teams_in(*pages, columns=("region", "race", "pro_id")) == [
+        (None, None, None, None),
+        (1, None, None, None),
+        (2, None, None, None),
+        (3, None, "TERRAN", None),
+        (4, '["E\\:é', None, None),
+    ]
+    assert teams_in('[{"id":1,"rating":4200.0,"wins":1e2}]') == [(1, None, None)]
+    flags = [{"patch": {"id": n, "versus": flag}} for n, flag in enumerate([True, False, 1, "yes", "true"])]
+    patches = calendar.dim_patch(documents(delivery(feeds.PATCHES, flags)))
+    assert rows_of(patches, "patch_id", "is_versus") == [(0, True), (1, False), (2, None), (3, None), (4, None)]
+
+
+def test_times_are_iso_and_utc_unless_they_have_an_offset(any_session):
+    sound = ["2025-04-01T12:00:00Z", "2025-04-01T14:00:00.000+02:00", "2025-04-01T12:00", "2025-04-01 09:00:00-0300"]
+    odd = [2025, "2025", "12:30", "now", "2025-04", "2025-02-30T00:00:00Z", "2025-04-01T12:00:00 CET"]
+    releases = [{"patch": {"id": n}, "releases": {"EU": text}} for n, text in enumerate(sound + odd)]
+    found = rows_of(calendar.dim_patch(documents(delivery(feeds.PATCHES, releases))), "patch_id", "release_eu")
+    assert found == list(enumerate([noon(0)] * len(sound) + [None] * len(odd)))
+    matches = [pro_match(n, date=text, offline="no") for n, text in enumerate(["2025-04-01", 2025, "2025", "2025-04"])]
+    sides = pro.fct_pro_match(documents(delivery(feeds.PRO_MATCHES, matches))).where("side = 'a'")
+    assert rows_of(sides, "match_date", "offline") == [(None, None)] * 3 + [(day(0), None)]
+
+
+def test_a_repeated_key_does_not_cost_the_quoted_numbers_of_its_page(any_session):
+    assert teams_in('[{"id":1,"rating":"4200"},{"id":"2","note":1,"note":2}]') == [(1, 4200, None), (2, None, None)]
+
+
+def test_text_after_a_complete_page_damages_it():
+    # Made-up damage.
+    assert teams_in('[{"id":1}],"x":2', '[{"id":1}],"complete":true} junk', '[]},"body":{"a":[{"id":1}]') == []
+
+
+def test_a_character_history_has_one_version_for_each_run_of_a_state():
+    schema = "character_id INT, snapshot_date DATE, team_id INT, character_name STRING, pro_id INT, pro_nickname STRING"
+    days = [(0, 1, None), (2, 1, None), (3, 1, "Ann"), (3, None, "Zed"), (9, 2, "Ann"), (10, 1, "ann"), (11, 1, "Ann")]
+    snapshots = table(schema, [(7, day(offset), team_id, name, None, None) for offset, team_id, name in days])
+    history = ladder.character_history(snapshots)
+    assert rows_of(history, "version_no", "name", "valid_from", "valid_to", "last_seen") == [
+        (1, None, day(0), day(3), day(2)),
+        (2, "Ann", day(3), day(10), day(9)),
+        (3, "ann", day(10), day(11), day(10)),
+        (4, "Ann", day(11), None, day(11)),
+    ]
+
+
 def test_of_a_repeated_field_the_last_counts():
     pages = ['[{"id": 1, "id": 2}]', '[{"id": 3, "id": 4, "wins": "n/a"}]']
     files = documents(*(delivery(feeds.TEAMS, page) for page in pages))
