@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rungwise.sources.feeds import ALL_FEEDS, Feed
-from rungwise.sources.files import Folder
+from rungwise.sources.layers import Source, StoredLayers
 
 # The time at which queries over the archive take their view, unless the caller names another.
 DEFAULT_AS_OF = datetime(2025, 7, 1, tzinfo=UTC)
@@ -36,44 +36,39 @@ SCHEMAS = {
         legacy_uid STRING, fetched_ts TIMESTAMP, epoch_seconds ARRAY<BIGINT>, ratings ARRAY<INT>""",
 }
 
+# A separate crawl of the top of the ladder, and the table whose columns each of its own has.
+SCENE_TABLES = {"scene_teams": "raw_teams", "scene_characters": "ladder_characters", "scene_matches": "ladder_matches"}
+
 # Spark's file streams skip files that are a week older than the newest one, which would lose backfills.
 ANY_FILE_AGE = "36500d"
 
-# Compressed sizes at which one file holds seconds of JSON decoding, yet may be read by a single task.
-_NARROW_FILE_BYTES = range(512 * 1024, 64 * 1024 * 1024)
 
+def _path(source: Source, table: str) -> str:
+    if isinstance(source, StoredLayers):
+        raise ValueError(f"This query reads {table}, which is in the archive and not in a warehouse")
+    return f"{source}/{table}.parquet"
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
+def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[SCENE_TABLES.get(table, table)]).parquet(_path(source, table))
 
-def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deliveries of all feeds, in one scan."""
-    paths = [f"{data_dir}/{table}.parquet" for table in DELIVERY_TABLES]
-    return spark.read.schema(DELIVERY_SCHEMA).parquet(*paths)
 
+def read_deliveries(spark: SparkSession, source: Source) -> DataFrame:
+    """The deliveries of all feeds, in one scan."""
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(*(_path(source, table) for table in DELIVERY_TABLES))
 
-def read_documents(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """The table that holds the documents of ``feed``, in enough partitions to decode them on all cores.
 
-    JSON compresses so well that Spark, which splits by stored size, gives a small file too few tasks.
-    Folders and large files are read as they are, without a shuffle.
-    """
-    documents = read_table(spark, data_dir, feed.archive_table)
-    size = Folder(spark, data_dir).file_size(f"{feed.archive_table}.parquet")
-    if size is not None and size in _NARROW_FILE_BYTES:
-        cores = spark.sparkContext.defaultParallelism
-        if documents.rdd.getNumPartitions() < 0.75 * cores:
-            return documents.repartition(cores, "file_path")
-    return documents
+def read_documents(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
+    """The table that holds the documents of ``feed``."""
+    return read_table(spark, source, feed.archive_table)
 
 
 def stream_tables(
-    spark: SparkSession, data_dir: str, tables: Sequence[str], files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, tables: Sequence[str], bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """Tables of one schema as a single stream that follows new files."""
+    """Tables of one schema as a single stream that follows new files. A batch takes at least one file."""
     reader = spark.readStream.schema(SCHEMAS[tables[0]]).option("maxFileAge", ANY_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # A stream refuses the plain path of a file, but takes a pattern that matches files or folders.
     return reader.parquet(f"{data_dir}/{{{','.join(tables)}}}.parquet")

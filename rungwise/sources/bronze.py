@@ -1,22 +1,28 @@
 """The bronze layer: every landed envelope, checked and stored once, in an append-only table per feed.
 
-The feeds' tables and the quarantine are partitions of one stored table. A load therefore reads the new
-files in a single pass and appears in all of them at once.
+Each feed's weeks and the quarantine are partitions of one stored table. A load therefore reads the new files in a
+single pass, compares them only with their own weeks, and appears in all tables at once.
 
 A row holds the parsed ingest time and parameters beside the envelope's exact text. That text is the
 stored form of the payload, because every silver rebuild reads all of bronze, and Spark turns text into
 typed columns over twice as fast as it does a VARIANT.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rungwise.functions.json_text import typed_value
 from rungwise.functions.syntax import computed_once
+from rungwise.functions.utc import parsed_date, parsed_instant, utc_date
 from rungwise.operators.ranking import latest_per_key
-from rungwise.sources.feeds import ALL_FEEDS, Feed
+from rungwise.sources.feeds import Feed
 from rungwise.sources.landing import LandingZone
-from rungwise.sources.tables import StoredTable
+from rungwise.sources.scratch import materialized
+from rungwise.sources.tables import StoredTable, by_week
+
+FILES_PER_BATCH = 100_000
 
 _QUARANTINE = "quarantine"
 _SCHEMA = """
@@ -24,55 +30,77 @@ _SCHEMA = """
     envelope STRING, is_quarantined BOOLEAN"""
 
 
-def _partition(feed: Feed) -> str:
-    return f"{feed.source}.{feed.endpoint}"
+def _feed_week(date: str) -> str:
+    return f"concat(source, '.', endpoint, '.', {by_week(date)})"
+
+
+def _judged(envelopes: DataFrame) -> DataFrame:
+    header = computed_once(typed_value("envelope", "STRUCT<ingest_ts: STRING, request_params: VARIANT>"))
+    return envelopes.selectExpr("*", f"{header} AS header").selectExpr(
+        "file_path",
+        "source",
+        "endpoint",
+        f"{parsed_instant('header.ingest_ts')} AS ingest_ts",
+        "header.request_params",
+        "envelope",
+        "ingest_ts IS NULL AS is_quarantined",
+        "landed_as",
+    )
 
 
 class Bronze:
-    """The bronze tables and the quarantine stored at ``path``."""
+    """The bronze tables and the quarantine stored at ``path``, and the names of the landed files ``opened`` so far."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._progress = f"{path}/progress"
-        partitioning = f"if(is_quarantined, '{_QUARANTINE}', concat(source, '.', endpoint))"
-        self._store = StoredTable(spark, path, partitioning, rebalance=False)
+        self.store = StoredTable(spark, path, f"coalesce({_feed_week(utc_date('ingest_ts'))}, '{_QUARANTINE}')")
+        self.opened = StoredTable(spark, f"{path}/opened")
 
-    def load(self, landing: LandingZone, whole_files: bool = False, bytes_per_batch: int | None = None) -> None:
-        """Append the envelopes not loaded before, and quarantine those that are invalid JSON or undated.
+    def load(self, landing: LandingZone, files_per_batch: int = FILES_PER_BATCH) -> None:
+        """Append the envelopes not loaded before, and quarantine what is unreadable, invalid JSON or undated.
 
-        The file stream's checkpoint keeps old files from being opened again. The stored paths are what
-        keeps an envelope from being loaded twice, also after a stop or the loss of that checkpoint.
+        Every landed file ends up in one or the other. Each batch commits on its own, so a backlog that is stopped
+        keeps its progress. The list of opened files only saves work: it is the stored paths that keep an envelope from
+        being loaded twice, also after a stop.
         """
-        self._store.create(StructType.fromDDL(_SCHEMA), [_QUARANTINE, *map(_partition, ALL_FEEDS)])
-        if landing.is_empty():
-            return
-        writer = landing.stream(whole_files, bytes_per_batch).writeStream.foreachBatch(self._append_unseen)
-        writer.trigger(availableNow=True).start(checkpointLocation=self._progress).awaitTermination()
-
-    def _append_unseen(self, landed: DataFrame, _batch_id: int) -> None:
-        # Should copies of a path differ, one was cut off; the longest is kept, and the same one on a retry.
-        once = latest_per_key(landed, ["file_path"], ["octet_length(envelope)", "hash(envelope)"])
-        unseen = once.join(self.ledger(), "file_path", "left_anti")
-        header = computed_once(typed_value("envelope", "STRUCT<ingest_ts: STRING, request_params: STRING>"))
-        rows = unseen.selectExpr("*", f"{header} AS header").selectExpr(
-            "file_path",
-            "source",
-            "endpoint",
-            "try_cast(header.ingest_ts AS TIMESTAMP) AS ingest_ts",
-            "header.request_params",
-            "envelope",
-            "ingest_ts IS NULL AS is_quarantined",
-        )
-        self._store.append(rows)
+        self.store.create(StructType.fromDDL(_SCHEMA))
+        for listed in landing.listings():
+            if self.opened.exists():
+                unopened = landing.described(listed).join(self.opened.read(), "landed_as", "left_anti")
+                listed = sorted(row.uri for row in unopened.select("uri").collect())
+            for start in range(0, len(listed), files_per_batch):
+                self._load_files(landing, listed[start : start + files_per_batch])
+
+    def _load_files(self, landing: LandingZone, uris: Sequence[str]) -> None:
+        files = landing.described(uris)
+        with materialized(_judged(landing.read(uris)), "envelopes") as judged:
+            unreadable = files.join(judged.select("landed_as").distinct(), "landed_as", "left_anti").selectExpr(
+                "landed_as AS file_path", "source", "endpoint", "true AS is_quarantined"
+            )
+            rows = judged.drop("landed_as").unionByName(unreadable, allowMissingColumns=True)
+            # An envelope may come in several bundles. Should its copies differ, a sound one wins, the same on a retry.
+            once = latest_per_key(rows, ["file_path"], ["ingest_ts", "hash(envelope)"])
+            known = self.store.read(self._places_of_copies(rows)).select("file_path")
+            self.store.append(once.join(known, "file_path", "left_anti"))
+        self.opened.append(files.select("landed_as").coalesce(1))
+
+    @staticmethod
+    def _places_of_copies(rows: DataFrame) -> list[str]:
+        """The partitions that may hold these paths. A damaged copy shows its week only in its path."""
+        days = [utc_date("ingest_ts"), parsed_date("regexp_extract(file_path, '/dt=([^/]*)/')")]
+        weeks = rows.selectExpr(f"explode(array({', '.join(map(_feed_week, days))})) AS part").dropna().distinct()
+        return [_QUARANTINE, *(row.part for row in weeks.collect())]
 
     def table(self, feed: Feed) -> DataFrame:
         """A feed's documents, one per file. For ad hoc queries they also offer the ``payload`` as a VARIANT."""
-        stored = self._store.read([_partition(feed)]).drop("is_quarantined")
+        weeks = [label for label in self.store.partitions() if label.startswith(f"{feed.source}.{feed.endpoint}.")]
+        stored = self.store.read(weeks).drop("is_quarantined")
         return stored.selectExpr("*", "try_variant_get(try_parse_json(envelope), '$.payload') AS payload")
 
     def quarantine(self) -> DataFrame:
-        """The files that could not be loaded, with their text."""
-        return self._store.read([_QUARANTINE]).select("file_path", "source", "endpoint", "envelope")
+        """The files that could not be loaded, with their text; that is null if they could not even be unpacked."""
+        return self.store.read([_QUARANTINE]).select("file_path", "source", "endpoint", "envelope")
 
     def ledger(self) -> DataFrame:
-        """Every file seen so far, loaded or quarantined."""
-        return self._store.read().select("file_path", "source", "endpoint", "is_quarantined")
+        """Every file seen so far, loaded or quarantined, and the ``data_file`` that holds its row."""
+        columns = ["file_path", "source", "endpoint", "ingest_ts", "is_quarantined"]
+        return self.store.read().selectExpr(*columns, "_metadata.file_path AS data_file")

@@ -1,15 +1,13 @@
 """JSON datasets for the dashboard, in which every value is a string or an explicit null."""
 
 import codecs
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rungwise.functions.utc import iso_instant
-from rungwise.sources.files import Folder
-
-# Enough of a file to get past any white space in front of its first bracket.
-_PEEK_BYTES = 65536
+from rungwise.sources.files import Folder, literally
 
 
 def write_dataset(rows: DataFrame, path: str) -> None:
@@ -21,26 +19,26 @@ def write_dataset(rows: DataFrame, path: str) -> None:
     rows.selectExpr(*as_text).write.json(path, encoding="UTF-8", ignoreNullFields=False)
 
 
-def _holds_arrays(location: Folder) -> bool:
-    """Whether the dataset's files are JSON arrays, going by the first one that is not empty."""
-    names = [""] if location.file_size() is not None else location.children()
-    heads = (location.read_bytes(name, _PEEK_BYTES).removeprefix(codecs.BOM_UTF8).lstrip() for name in names)
-    return next(filter(None, heads), b"").startswith(b"[")
+def _is_array(location: Folder, name: str) -> bool:
+    """Whether the first thing in a file, after any amount of white space, opens a JSON array."""
+    with closing(location.read_blocks(name, 4096)) as blocks:
+        heads = (block.removeprefix(codecs.BOM_UTF8).lstrip() for block in blocks)
+        return next(filter(None, heads), b"").startswith(b"[")
 
 
 def read_dataset(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a dataset back into the types of the DDL ``schema``.
 
-    ``path`` is a file or a folder, and holds an array or one object per line. A dataset that has not been
+    ``path`` is a file or a folder of files, each an array or one object per line. A dataset that has not been
     published is empty. One that is not valid JSON raises an error, rather than showing as rows of nulls.
     """
     fields = StructType.fromDDL(schema).fields
     location = Folder(spark, path)
     reader = spark.read.schema(", ".join(f"{field.name} STRING" for field in fields))
-    if location.exists():
-        text = reader.json(location.path, multiLine=_holds_arrays(location), mode="FAILFAST")
-    else:
-        text = reader.json([])
-    return text.selectExpr(
+    files = {True: [], False: []}
+    for name in [""] if location.exists() and location.is_file() else location.children():
+        files[_is_array(location, name)].append(literally(location.join(name)))
+    arrays, lines = (reader.json(paths, multiLine=is_array, mode="FAILFAST") for is_array, paths in files.items())
+    return arrays.union(lines).selectExpr(
         *(f"try_cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in fields)
     )

@@ -1,11 +1,21 @@
 """Small metadata operations on any file system that Spark can reach."""
 
+import posixpath
+import re
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has named for its own writes. Nothing outside them is ever removed.
+_OWN_FOLDERS: set[str] = set()
+
+
+def literally(path: str) -> str:
+    """A path as the pattern that matches only itself, since Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
 
 class Folder:
     """A location on a Hadoop-compatible file system. Names passed to its methods are relative to it."""
@@ -30,10 +40,11 @@ class Folder:
         """Whether anything matches a glob pattern."""
         return bool(self._fs.globStatus(self._locate(pattern)))
 
-    def file_size(self, name: str = "") -> int | None:
-        """The length of a file in bytes; None for a folder."""
-        status = self._fs.getFileStatus(self._locate(name))
-        return status.getLen() if status.isFile() else None
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._locate("")).isFile()
+
+    def total_bytes(self, name: str) -> int:
+        return self._fs.getContentSummary(self._locate(name)).getLength()
 
     def children(self, name: str = "") -> list[str]:
         """The sorted names in a folder, without the hidden ones; none if the folder is missing."""
@@ -42,20 +53,27 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._locate(name)))
         return sorted(child for child in names if not child.startswith(("_", ".")))
 
-    def read_bytes(self, name: str, limit: int | None = None) -> bytes:
+    def read_blocks(self, name: str, size: int = 2**20) -> Iterator[bytes]:
         with closing(self._fs.open(self._locate(name))) as stream:
-            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
-
-    @contextmanager
-    def temporary_child(self, prefix: str) -> Iterator[str]:
-        """Create a folder with a new name inside this one, and remove that folder when the block ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        created = self._locate(name)
-        self._fs.mkdirs(created)
-        try:
-            yield self.join(name)
-        finally:
-            self._fs.delete(created, True)
+            while block := stream.readNBytes(size):
+                yield bytes(block)
+
+    def read_bytes(self, name: str) -> bytes:
+        return b"".join(self.read_blocks(name))
+
+    def new_name(self, prefix: str) -> str:
+        """A name that nothing has yet, for a folder that this process is about to write."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        _OWN_FOLDERS.add(self.join(name))
+        return name
+
+    def remove_if_own(self, name: str) -> bool:
+        """Remove a folder, but only if this process got its name, or that of its parent, from ``new_name``."""
+        is_own = not _OWN_FOLDERS.isdisjoint([self.join(name), posixpath.dirname(self.join(name))])
+        if is_own:
+            self._fs.delete(self._locate(name), True)
+            _OWN_FOLDERS.discard(self.join(name))
+        return is_own
 
     def publish_text(self, name: str, text: str, replace: bool = False) -> None:
         """Make a file appear whole or not at all. Unless told to ``replace`` one, the name must be free."""

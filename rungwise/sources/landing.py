@@ -2,29 +2,35 @@
 
     ROOT/raw/source=SOURCE/endpoint=ENDPOINT/dt=YYYY-MM-DD[/hh=HH]/NAME.gz
 
-An envelope is one line of JSON with ``ingest_ts``, ``request_params`` and ``payload``. A collector writes
-one per file, and the file's path identifies it. Spark writes many per file, so those begin with a further
-field, ``file_path``, that identifies each.
+An envelope is a JSON object with ``ingest_ts``, ``request_params`` and ``payload``. A collector writes one per
+file, over any number of lines, and the file's path identifies it. Spark writes *bundles* with one on each line;
+those begin with a further field, ``file_path``, that identifies each.
 """
 
 import secrets
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rungwise.functions.json_text import is_broken
 from rungwise.functions.syntax import exprs, one_of, struct_of
-from rungwise.functions.utc import hour_label, iso_instant, utc_date
+from rungwise.functions.utc import hour_label, iso_instant, parsed_instant, utc_date
 from rungwise.operators.joins import join_on
 from rungwise.operators.ranking import latest_per_key
-from rungwise.sources.archive import ANY_FILE_AGE
 from rungwise.sources.feeds import ALL_FEEDS
-from rungwise.sources.files import Folder
+from rungwise.sources.files import Folder, literally
 from rungwise.sources.scratch import materialized
 from rungwise.sources.tables import StoredTable
 
 _IS_HOURLY = one_of("endpoint", [feed.endpoint for feed in ALL_FEEDS if feed.hourly])
 _DAILY_FOLDER = ("source", "endpoint", "dt")
-_TEXT_BYTES_PER_FILE = 256 * 1024 * 1024
+_FOLDERS_PER_LISTING = 2000
+
+# A file is read in one piece, so that a damaged one can be set aside whole.
+BUNDLE_BYTES = 16 * 1024 * 1024
 
 
 def envelope() -> str:
@@ -37,21 +43,29 @@ def envelope() -> str:
     return f"concat({opening}, coalesce({one_line}, 'null'), '}}')"
 
 
-def _identified(lines: DataFrame) -> DataFrame:
-    """Lines of landed text with the ``folder`` and feed that they lie in and their ``file_path``.
-
-    The identity is read off the start of the line, so that it is known even if the rest is cut off.
-    """
-    decoded_path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    own_name = r"""regexp_extract(envelope, r'^\{"file_path":"(?:[^"\\]++|\\.)*+"', 0)"""
-    return lines.selectExpr(
-        "value AS envelope", f"regexp_extract({decoded_path}, '.*/(raw/.*)') AS landed_as"
-    ).selectExpr(
-        f"coalesce(get_json_object(concat({own_name}, '}}'), '$.file_path'), landed_as) AS file_path",
+def _placed(files: DataFrame, uri: str) -> DataFrame:
+    """Add where in the landing zone a file was ``landed_as``, and the ``folder`` and feed that this tells."""
+    return files.selectExpr(
+        "*",
+        f"regexp_extract(url_decode(replace({uri}, '+', '%2B')), '(?s).*/(raw/.*)') AS landed_as",
         "regexp_extract(landed_as, '/source=([^/]*)/') AS source",
         "regexp_extract(landed_as, '/endpoint=([^/]*)/') AS endpoint",
         "regexp_replace(landed_as, '/[^/]*$', '') AS folder",
-        "envelope",
+    )
+
+
+def _envelopes(texts: DataFrame) -> DataFrame:
+    """Each file's text as one ``envelope``, or a bundle's as many, with the ``file_path`` that identifies it.
+
+    The identity is read off the start of the text, so that it is known even if the rest is damaged.
+    """
+    lines = r"""split(rtrim('\n', value), r'\n(?=\{"file_path":")')"""
+    parts = f"""if(startswith(value, '{{"file_path":"'), {lines}, array(value))"""
+    own_name = r"""regexp_extract(envelope, r'^\{"file_path":"(?:[^"\\]++|\\.)*+"', 0)"""
+    return (
+        _placed(texts, "_metadata.file_path")
+        .selectExpr("* EXCEPT (value)", f"explode({parts}) AS envelope")
+        .selectExpr(f"coalesce(get_json_object(concat({own_name}, '}}'), '$.file_path'), landed_as) AS file_path", "*")
     )
 
 
@@ -66,24 +80,35 @@ class LandingZone:
     def is_empty(self) -> bool:
         return not self._root.children("raw")
 
-    def scan(self, *patterns: str, whole_files: bool = False) -> DataFrame:
-        """The envelopes in the folders that match any of ``patterns``, or all of them.
-
-        With ``whole_files`` each file is one envelope, which may then span lines.
-        """
-        found = [self._root.join(pattern) for pattern in patterns or ["raw"] if self._root.has_match(pattern)]
+    def _texts(self, patterns: Sequence[str]) -> DataFrame:
+        """The whole text of each file that can be unpacked."""
+        reader = self._spark.read.schema("value STRING").option("ignoreCorruptFiles", True)
         # Daily and hourly folders differ in depth, which Spark's partition discovery would reject.
-        reader = self._spark.read.schema("value STRING")
-        return _identified(reader.text(found, wholetext=whole_files, recursiveFileLookup=True))
-
-    def stream(self, whole_files: bool = False, bytes_per_batch: int | None = None) -> DataFrame:
-        """The envelopes of all feeds as a stream that opens each file once, however late it lands."""
-        reader = self._spark.readStream.option("maxFileAge", ANY_FILE_AGE)
-        if bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-        return _identified(reader.text(self._root.join("raw"), wholetext=whole_files, recursiveFileLookup=True))
+        return reader.text(list(patterns), wholetext=True, recursiveFileLookup=True)
 
-    def land(self, responses: DataFrame) -> None:
+    def scan(self, *patterns: str) -> DataFrame:
+        """The envelopes in the readable files of the folders that match any of ``patterns``, or of all folders."""
+        found = [self._root.join(pattern) for pattern in patterns or ["raw"] if self._root.has_match(pattern)]
+        return _envelopes(self._texts(found))
+
+    def listings(self) -> Iterator[list[str]]:
+        """The URIs of all files of all feeds, empty ones included, for a bounded number of days at a time."""
+        names = ["raw"]
+        for level in ("source=", "endpoint=", ""):
+            names = [f"{name}/{one}" for name in names for one in self._root.children(name) if one.startswith(level)]
+        for start in range(0, len(names), _FOLDERS_PER_LISTING):
+            folders = [literally(self._root.join(name)) for name in names[start : start + _FOLDERS_PER_LISTING]]
+            yield sorted(self._texts(folders).inputFiles())
+
+    def described(self, uris: Sequence[str]) -> DataFrame:
+        """Listed files as rows, without opening them."""
+        return _placed(self._spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())})), "uri")
+
+    def read(self, uris: Sequence[str]) -> DataFrame:
+        """The envelopes in listed files. A file that is empty or cannot be unpacked has none."""
+        return _envelopes(self._texts([literally(unquote(uri)) for uri in uris]))
+
+    def land(self, responses: DataFrame, bundle_bytes: int = BUNDLE_BYTES) -> None:
         """Write the responses that have not landed yet. Those that are not valid JSON go to ``rejected``."""
         columns = ["file_path", "source", "endpoint", "ingest_ts", "request_params", "payload"]
         dated = responses.selectExpr(*columns, f"{utc_date('ingest_ts')} AS dt")
@@ -93,19 +118,19 @@ class LandingZone:
         verdicts = [f"{is_broken('payload')} AS is_broken", "octet_length(payload) AS size"]
         with materialized(fresh.selectExpr("*", *verdicts), "responses") as judged:
             self.rejected.append(judged.where("is_broken").select(*columns))
-            self._write(judged.where("NOT is_broken"))
+            self._write(judged.where("NOT is_broken"), bundle_bytes)
 
-    def _write(self, responses: DataFrame) -> None:
+    def _write(self, responses: DataFrame, bundle_bytes: int) -> None:
         """Give a small folder one file and a large one many, since a gzip file is read by a single task."""
-        sizes = responses.groupBy(*_DAILY_FOLDER).agg(*exprs("sum(size) AS size"))
-        largest, total = sizes.selectExpr("coalesce(max(size), 0)", "coalesce(sum(size), 0)").first()
-        shards = largest // _TEXT_BYTES_PER_FILE + 1
+        # One row for each feed and day.
+        shards = responses.groupBy(*_DAILY_FOLDER).agg(*exprs(f"sum(size) div {bundle_bytes} + 1 AS shards"))
         # A small folder still costs a file, so the tasks are not left to be merged by their size.
-        tasks = total // _TEXT_BYTES_PER_FILE + self._spark.sparkContext.defaultParallelism
-        lines = responses.selectExpr(
+        total = responses.selectExpr("coalesce(sum(size), 0)").first()[0]
+        tasks = total // bundle_bytes + self._spark.sparkContext.defaultParallelism
+        lines = join_on(responses, F.broadcast(shards), _DAILY_FOLDER).selectExpr(
             *_DAILY_FOLDER,
             f"{hour_label('ingest_ts')} AS hh",
-            f"pmod(hash(file_path), {shards}) AS shard",
+            "pmod(hash(file_path), shards) AS shard",
             f"{envelope()} AS line",
         )
         for belongs, folder in ((f"NOT {_IS_HOURLY}", _DAILY_FOLDER), (_IS_HOURLY, (*_DAILY_FOLDER, "hh"))):
@@ -137,8 +162,8 @@ def folder_inventory(envelopes: DataFrame) -> DataFrame:
             *exprs(
                 "count(*) AS documents",
                 "count_if(cardinality(request_params) = 0) AS without_params",
-                "min(try_cast(ingest_ts AS TIMESTAMP)) AS first_ingest_ts",
-                "max(try_cast(ingest_ts AS TIMESTAMP)) AS last_ingest_ts",
+                f"min({parsed_instant('ingest_ts')}) AS first_ingest_ts",
+                f"max({parsed_instant('ingest_ts')}) AS last_ingest_ts",
             )
         )
     )

@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,9 +47,31 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _written(rows, scratch_path(rows.sparkSession, label))
 
 
+class WorkingTables(AbstractContextManager):
+    """Tables like those of ``materialize`` that are needed only inside a block, such as the steps of a loop."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, _working_folder(spark))
+        self._tables: dict[str, DataFrame | None] = {}
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        name = self._folder.new_name(f"{label}-")
+        self._tables[name] = None
+        self._tables[name] = _written(rows, self._folder.join(name))
+        return self._tables[name]
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Remove the files of all other tables stored here."""
+        for name in [name for name, table in self._tables.items() if not any(table is one for one in needed)]:
+            self._folder.remove_if_own(name)
+            del self._tables[name]
+
+    def __exit__(self, *_outcome) -> None:
+        self.keep_only()
+
+
 @contextmanager
 def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like ``materialize``, for rows that are needed only inside the block; their files go when it ends."""
-    spark = rows.sparkSession
-    with Folder(spark, _working_folder(spark)).temporary_child(label) as folder:
-        yield _written(rows, f"{folder}/rows")
+    with WorkingTables(rows.sparkSession) as tables:
+        yield tables.store(rows, label)

@@ -7,23 +7,24 @@ the folders that make up the table::
     TABLE/data/WRITE_ID[/part=VALUE]/*.parquet
     TABLE/versions/0000000007.json
 
-Nothing is ever deleted; ``superseded_folders`` tells a retention job what it may remove. A table takes
-one writer at a time.
+Earlier versions stay readable until ``expire`` is called. A table takes one writer at a time.
 """
 
 import json
-import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rungwise.functions.syntax import quoted
 from rungwise.sources.files import Folder
 
 # Spark's name for the partition of null values. An unpartitioned table keeps all its rows under it.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+FILE_BYTES = 256 * 1024 * 1024
+
 Partition = str | int | None
 
 
@@ -44,15 +45,13 @@ def _label(partition: Partition) -> str:
 class StoredTable:
     """A table at ``path``, optionally partitioned by the value of the expression ``partitioning``.
 
-    With ``rebalance``, a partitioned write is shuffled so that a small partition gets one file and a large
-    one is split among tasks. Without it, every task writes a file to each partition that it has rows for.
+    A partitioned write is shuffled so that a small partition gets one file and a large one is split among tasks.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: str | None = None, rebalance: bool = True):
+    def __init__(self, spark: SparkSession, path: str, partitioning: str | None = None):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partitioning = partitioning
-        self._rebalance = rebalance
 
     def version(self) -> int:
         """The number of changes so far; 0 if the table does not exist."""
@@ -80,8 +79,7 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions to which ``rows`` belong."""
-        found = rows.selectExpr(f"string({self._partitioning}) AS part").distinct().collect()
-        return [row.part for row in found]
+        return [row.part for row in self._labelled(rows).select("part").distinct().collect()]
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -97,16 +95,44 @@ class StoredTable:
         version = self.version()
         self._commit(version, rows, kept=self._folders(version))
 
-    def create(self, schema: StructType, partitions: Iterable[Partition] = ()) -> None:
-        """Create the table, with empty ``partitions``, unless it exists."""
+    def create(self, schema: StructType) -> None:
+        """Create the table without rows, unless it exists."""
         if not self.exists():
-            self._publish(1, schema, {_label(partition): [] for partition in partitions})
+            self._publish(1, schema, {})
+
+    def compact(self, thin: Callable[[DataFrame], DataFrame] | None = None, file_bytes: int = FILE_BYTES) -> None:
+        """Rewrite the partitions that consist of several small files as files of about ``file_bytes``.
+
+        ``thin`` may drop rows of them that no longer count. With no such partition nothing is written.
+        """
+        version = self.version()
+        folders, n_files = self._folders(version), {}
+        for label, names in folders.items():
+            files = sum(len(self._folder.children(name)) for name in names)
+            if files > 1 and (size := sum(map(self._folder.total_bytes, names))) < files * file_bytes / 8:
+                n_files[label] = size // file_bytes + 1
+        if n_files:
+            rows = self.read(n_files, version)
+            self._commit(version, thin(rows) if thin else rows, folders | dict.fromkeys(n_files, []), n_files)
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier versions and unfinished writes, which the current version does not use."""
+        return list(map(self._folder.join, self._superseded()))
+
+    def expire(self) -> list[str]:
+        """Remove the superseded folders that this process wrote, and return the others for a retention job."""
+        return [self._folder.join(name) for name in self._superseded() if not self._folder.remove_if_own(name)]
+
+    def _superseded(self) -> list[str]:
         live = {name for names in self._folders(self.version()).values() for name in names}
-        written = (self._written(f"data/{write}").values() for write in self._folder.children("data"))
-        return [self._folder.join(name) for names in written for name in names if name not in live]
+        found = []
+        for write in (f"data/{child}" for child in self._folder.children("data")):
+            written = set(self._written(write).values())
+            found += sorted(written - live) if written & live else [write]
+        return found
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"string({self._partitioning or 'NULL'}) AS part")
 
     @staticmethod
     def _manifest_name(version: int) -> str:
@@ -127,13 +153,20 @@ class StoredTable:
         children = self._folder.children(write)
         return {unquote(child.removeprefix("part=")): f"{write}/{child}" for child in children}
 
-    def _commit(self, version: int, rows: DataFrame, kept: dict[str, list[str]]) -> None:
-        write = f"data/{uuid.uuid4().hex}"
-        if self._partitioning is None:
-            writer = rows.write
-        else:
-            labelled = rows.selectExpr("*", f"string({self._partitioning}) AS part")
-            writer = (labelled.hint("rebalance", "part") if self._rebalance else labelled).write.partitionBy("part")
+    def _spread(self, rows: DataFrame, n_files: dict[str, int] | None) -> DataFrame:
+        """The rows with their ``part``, dealt to tasks by size or so that each partition gets its ``n_files``."""
+        labelled = self._labelled(rows)
+        if not n_files:
+            return labelled.hint("rebalance", "part") if self._partitioning else labelled
+        counts = ", ".join(f"{quoted(label)}, {count}" for label, count in n_files.items())
+        file = f"pmod(hash(*), map({counts})[coalesce(part, '{_NULL_PARTITION}')]) AS _file"
+        return labelled.selectExpr("*", file).repartition("part", "_file").drop("_file")
+
+    def _commit(
+        self, version: int, rows: DataFrame, kept: dict[str, list[str]], n_files: dict[str, int] | None = None
+    ) -> None:
+        write, spread = self._folder.new_name("data/"), self._spread(rows, n_files)
+        writer = spread.write.partitionBy("part") if self._partitioning else spread.drop("part").write
         writer.parquet(self._folder.join(write))
         added = {label: [*kept.get(label, []), name] for label, name in self._written(write).items()}
         self._publish(version + 1, rows.schema, {**kept, **added})

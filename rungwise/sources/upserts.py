@@ -16,10 +16,12 @@ from rungwise.sources.tables import Partition, StoredTable
 def revisions(table: StoredTable, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Iterator[DataFrame]:
     """The rows that are news to ``table``, as the struct ``new``, each with the ``old`` row that it supersedes.
 
-    They are computed once, from only the partitions that the rows belong to. The table is not changed.
+    They are computed once, from only the partitions that the rows belong to. The table is not changed, and may hold
+    older versions of a key beside the latest.
     """
     with materialized(latest_per_key(rows, keys, version), "incoming") as incoming:
-        stored = table.read(table.partitions_of(incoming))
+        copies = join_on(table.read(table.partitions_of(incoming)), incoming.select(*keys), keys, "left_semi")
+        stored = latest_per_key(copies, keys, version)
         new, old = incoming.selectExpr(*keys, "struct(*) AS new"), stored.selectExpr(*keys, "struct(*) AS old")
         new_version, old_version = (struct_of(f"{row}.{column}" for column in version) for row in ("new", "old"))
         # Null fields sort lowest, so a row is also newer than one that is missing.
@@ -28,17 +30,6 @@ def revisions(table: StoredTable, rows: DataFrame, keys: Sequence[str], version:
             yield revised
 
 
-def upsert(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Put ``rows``, one per key, in the place of the stored rows with their keys."""
-    if not table.exists():
-        table.replace(rows)
-        return
-    with materialized(rows, "incoming") as incoming:
-        touched = table.partitions_of(incoming)
-        others = join_on(table.read(touched), incoming.select(*keys), keys, "left_anti")
-        table.replace_partitions(others.unionByName(incoming), touched)
-
-
 def upsert_latest(table: StoredTable, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> list[Partition]:
     """Keep for each key the greatest ``version`` among stored and new rows; returns the touched partitions."""
     latest = latest_per_key(rows, keys, version)

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rungwise.functions.syntax import exprs, struct_of
-from rungwise.functions.utc import utc_date
+from rungwise.functions.utc import hour_start, utc_date
 from rungwise.jobs.incremental import ProMatchTable
 from rungwise.plans.silver import counters, ladder
 from rungwise.sources.decoding import RECORD_VERSION
 from rungwise.sources.tables import by_week
-from rungwise.sources.upserts import upsert, upsert_latest
+from rungwise.sources.upserts import upsert_latest
 from rungwise.streaming.live import LiveTable
 
 
@@ -47,33 +46,20 @@ class DailyTeamSnapshots(LiveTable):
 
 
 class HourlyActivity(LiveTable):
-    """The last activity observation of every clock hour, the running one included.
-
-    This feed adds a few dozen keys per hour whatever the number of players, so here the winners are held
-    in Spark's state store. A ``lateness`` such as ``30 days`` trims that state, and drops later files.
-    """
+    """The last activity observation of every clock hour, the running one included."""
 
     _KEY = ("hour_start", *counters.ACTIVITY_SERIES)
 
-    def __init__(self, spark: SparkSession, root: str, lateness: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._lateness = lateness
         self._hours = self._table("hours", by_week(utc_date("hour_start")))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        observations = counters.activity_observations(stream)
-        if self._lateness:
-            observations = observations.withWatermark("snapshot_ts", self._lateness)
-        observation = struct_of([*counters.OBSERVATION_VERSION, "team_count", "games_played"])
-        return (
-            observations.groupBy(*exprs("window(snapshot_ts, '1 hour')", *counters.ACTIVITY_SERIES))
-            .agg(*exprs(f"max({observation}) AS newest"))
-            .selectExpr("window.start AS hour_start", *counters.ACTIVITY_SERIES, "newest.*")
-            .drop("file_path")
-        )
+        timed = counters.activity_observations(stream).selectExpr("*", f"{hour_start('snapshot_ts')} AS hour_start")
+        return timed.select(*self._KEY, *counters.OBSERVATION_VERSION, "team_count", "games_played")
 
     def absorb(self, batch: DataFrame) -> None:
-        upsert(self._hours, batch, self._KEY)
+        upsert_latest(self._hours, batch, self._KEY, counters.OBSERVATION_VERSION)
 
     def read(self) -> DataFrame:
-        return self._hours.read()
+        return self._hours.read().drop("file_path")

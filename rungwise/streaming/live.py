@@ -14,9 +14,16 @@ class LiveTable(ABC):
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = root
+        self._tables: list[StoredTable] = []
 
     def _table(self, name: str, partitioning: str) -> StoredTable:
-        return StoredTable(self._spark, f"{self._root}/{name}", partitioning)
+        self._tables.append(StoredTable(self._spark, f"{self._root}/{name}", partitioning))
+        return self._tables[-1]
+
+    def _compact(self) -> None:
+        """Merge what the batches have appended. No batch is under way or half done when this is called."""
+        for table in self._tables:
+            table.compact()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the work, whose updates ``absorb`` receives."""
@@ -37,7 +44,9 @@ class LiveTable(ABC):
         writer = writer.foreachBatch(lambda batch, _batch_id: self.absorb(batch))
         return writer.option("checkpointLocation", f"{self._root}/checkpoint").start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Absorb all that has arrived since the last run, and return the result."""
+    def catch_up(self, stream: DataFrame, compact: bool = False) -> DataFrame:
+        """Absorb all that has arrived since the last run, perhaps ``compact`` the tables, and return the result."""
         self.follow(stream).awaitTermination()
+        if compact:
+            self._compact()
         return self.read()

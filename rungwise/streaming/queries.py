@@ -1,7 +1,8 @@
 """The streams, run over the archive in ``data_dir`` until they have caught up.
 
-Calling one again with the same ``target`` resumes it and reads only the files added since. Without a
-target it starts afresh in the cluster's shared working space.
+All take the same options. Calling one again with the same ``target`` resumes it and reads only the files added since;
+without a target it starts afresh in the cluster's shared working space. ``bytes_per_batch`` cuts a backlog into batches
+that commit one by one. ``compact`` afterwards merges what the batches have appended.
 """
 
 from collections.abc import Sequence
@@ -18,41 +19,48 @@ from rungwise.streaming.rollups import GamesPlayed, LiveBalanceProfile
 
 
 def _catch_up(
-    kind: type[LiveTable], tables: Sequence[str], spark: SparkSession, data_dir: str, target: str | None
+    kind: type[LiveTable],
+    tables: Sequence[str],
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    bytes_per_batch: int | None = None,
+    compact: bool = False,
 ) -> DataFrame:
-    return kind(spark, target or scratch_path(spark, "stream")).catch_up(stream_tables(spark, data_dir, tables))
+    live = kind(spark, target or scratch_path(spark, "stream"))
+    return live.catch_up(stream_tables(spark, data_dir, tables, bytes_per_batch), compact)
 
 
-def stream_raw_pickup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_raw_pickup(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Mirror the files of all feeds as they arrive, and report the mirrored volume per feed and day."""
-    return daily_volume(_catch_up(RawMirror, DELIVERY_TABLES, spark, data_dir, target))
+    return daily_volume(_catch_up(RawMirror, DELIVERY_TABLES, spark, data_dir, **options))
 
 
-def stream_latest_pro_matches(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_latest_pro_matches(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Every pro match as last reported."""
-    return _catch_up(LatestProMatches, ["raw_pro_matches"], spark, data_dir, target)
+    return _catch_up(LatestProMatches, ["raw_pro_matches"], spark, data_dir, **options)
 
 
-def stream_balance_profile(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_balance_profile(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The ladder win rates as of the newest reports."""
-    return _catch_up(LiveBalanceProfile, ["raw_balance_reports"], spark, data_dir, target)
+    return _catch_up(LiveBalanceProfile, ["raw_balance_reports"], spark, data_dir, **options)
 
 
-def stream_hourly_activity(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_hourly_activity(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The activity counters at the end of every hour."""
-    return _catch_up(HourlyActivity, ["raw_stats"], spark, data_dir, target)
+    return _catch_up(HourlyActivity, ["raw_stats"], spark, data_dir, **options)
 
 
-def stream_daily_team_snapshots(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_daily_team_snapshots(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Every team's standing at the end of every day."""
-    return _catch_up(DailyTeamSnapshots, ["raw_teams"], spark, data_dir, target)
+    return _catch_up(DailyTeamSnapshots, ["raw_teams"], spark, data_dir, **options)
 
 
-def stream_games_delta(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_games_delta(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """How many games every team has played, through counter resets and late pages."""
-    return _catch_up(GamesPlayed, ["raw_teams"], spark, data_dir, target)
+    return _catch_up(GamesPlayed, ["raw_teams"], spark, data_dir, **options)
 
 
-def stream_head_to_head(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_head_to_head(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Every ladder rivalry's all-time score."""
-    return _catch_up(HeadToHead, ["ladder_matches"], spark, data_dir, target)
+    return _catch_up(HeadToHead, ["ladder_matches"], spark, data_dir, **options)

@@ -9,9 +9,11 @@ from rungwise.operators.reshaping import mirror_sides
 from rungwise.plans.opponents.fetches import FETCH_VERSION, meeting_fetches
 from rungwise.sources.scratch import materialized
 from rungwise.sources.tables import by_id_range
-from rungwise.sources.upserts import revisions, upsert
+from rungwise.sources.upserts import revisions
 from rungwise.streaming.live import LiveTable
 
+# Every batch may add a file to each of these.
+_PARTITIONS = 64
 _PAIR = ("character_id", "opponent_character_id")
 # What must stay the same for a newer copy of a match to leave its pair's last match time valid.
 _OCCASION = ("is_meeting", "character_a", "character_b", "match_ts")
@@ -42,49 +44,73 @@ def _summed(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy(*_PAIR).agg(*exprs(*sums, "max(last_match_ts) AS last_match_ts"))
 
 
+def _latest_copies(matches: DataFrame) -> DataFrame:
+    return latest_per_key(matches, ["match_id"], FETCH_VERSION)
+
+
+def _standing(records: DataFrame) -> DataFrame:
+    return latest_per_key(records, _PAIR, ["revision"]).where("faced > 0")
+
+
 class HeadToHead(LiveTable):
     """Every character's record against every character that it met, with each match counted once.
 
-    A batch adds its new copies to the records and takes back the copies that they supersede. A latest time
-    cannot be taken back, so the rare pairs that lose a match, or see one redated, are counted afresh.
+    Match ids are in no order of time, so rewriting the partitions of a batch would rewrite all. Instead a batch only
+    appends: its new copies of matches, and a new revision of each record that they change. Compaction drops what these
+    supersede. A latest time cannot be taken back, so the rare pairs that lose a match, or see one redated, are counted
+    afresh.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._matches = self._table("matches", by_id_range("match_id"))
-        self._records = self._table("records", by_id_range("character_id"))
+        self._matches = self._table("matches", by_id_range("match_id", partitions=_PARTITIONS))
+        self._records = self._table("records", by_id_range("character_id", partitions=_PARTITIONS))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return meeting_fetches(stream)
 
     def absorb(self, batch: DataFrame) -> None:
-        # Each batch commits once to each table, records first. If they are ahead, this batch was stopped
-        # in between and must not be counted again.
-        is_counted = self._records.version() > self._matches.version()
+        # Records commit first, as the revision that the matches are about to have. A batch that was stopped in between
+        # starts from the earlier revisions again, and appends the same rows once more.
+        revision = self._matches.version() + 1
+        stamp = f"{revision}L AS revision"
         if self._matches.exists():
             with revisions(self._matches, batch, ["match_id"], FETCH_VERSION) as revised:
-                if not is_counted:
-                    self._count(revised)
-                upsert(self._matches, revised.select("new.*"), ["match_id"])
+                self._records.append(self._changed_records(revised, revision).selectExpr("*", stamp))
+                self._matches.append(revised.select("new.*"))
         else:
-            with materialized(latest_per_key(batch, ["match_id"], FETCH_VERSION), "matches") as matches:
-                if not is_counted:
-                    self._records.replace(_summed(_tallies(matches)))
+            with materialized(_latest_copies(batch), "matches") as matches:
+                self._records.replace(_summed(_tallies(matches)).selectExpr("*", stamp))
                 self._matches.replace(matches)
 
-    def _count(self, revised: DataFrame) -> None:
+    def _changed_records(self, revised: DataFrame, revision: int) -> DataFrame:
         new, old = revised.select("new.*"), revised.select("old.*")
         changes = _tallies(new).unionByName(_tallies(old, sign=-1))
-        touched = self._records.partitions_of(changes)
-        tallies = self._records.read(touched).unionByName(changes)
+        earlier = self._records.read(self._records.partitions_of(changes)).where(f"revision < {revision}")
+        before = _standing(join_on(earlier, changes.select(*_PAIR).distinct(), _PAIR, "left_semi"))
+        tallies = before.drop("revision").unionByName(changes)
 
         moved = " OR ".join(f"NOT (old.{field} <=> new.{field})" for field in _OCCASION)
-        stale = _tallies(revised.where(moved).select("old.*")).select(*_PAIR)
-        if not stale.isEmpty():
-            current = self._matches.read().join(revised, "match_id", "left_anti").unionByName(new)
-            recounted = join_on(_tallies(current), stale.distinct(), _PAIR, "left_semi")
-            tallies = join_on(tallies, stale.distinct(), _PAIR, "left_anti").unionByName(recounted)
-        self._records.replace_partitions(_summed(tallies), touched)
+        stale = _tallies(revised.where(moved).select("old.*")).select(*_PAIR).distinct()
+        if stale.isEmpty():
+            return _summed(tallies)
+        times = self._last_meetings(self._matches.read().unionByName(new), stale)
+        return join_on(_summed(tallies), times, _PAIR, "left").selectExpr(
+            *_PAIR, "faced", "wins", "losses", "if(is_recounted, recounted_ts, last_match_ts) AS last_match_ts"
+        )
+
+    @staticmethod
+    def _last_meetings(copies: DataFrame, pairs: DataFrame) -> DataFrame:
+        """When some pairs last met. Only the matches of which a copy names such a pair are compared."""
+        seats = ["character_a", "character_b"]
+        named = copies.join(pairs.toDF(*seats), seats, "left_semi").select("match_id")
+        current = _tallies(_latest_copies(copies.join(named, "match_id", "left_semi")))
+        recounted = _summed(join_on(current, pairs, _PAIR, "left_semi"))
+        return recounted.selectExpr(*_PAIR, "last_match_ts AS recounted_ts", "true AS is_recounted")
+
+    def _compact(self) -> None:
+        self._records.compact(_standing)
+        self._matches.compact(_latest_copies)
 
     def read(self) -> DataFrame:
-        return self._records.read()
+        return _standing(self._records.read()).drop("revision")

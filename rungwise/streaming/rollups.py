@@ -1,17 +1,19 @@
 """Streamed summaries of rows that later files replace.
 
-A streaming aggregation can only add. These tables keep the latest detail rows, partitioned like the
-summary, and after each batch summarise again just the partitions that it touched.
+A streaming aggregation can only add. These tables keep the latest detail rows, and after each batch
+summarise again just what it touched.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rungwise.functions.syntax import exprs, over
+from rungwise.operators.ranking import latest_per_key
 from rungwise.operators.reshaping import with_counter_delta
 from rungwise.plans.gold.balance import balance_profile
 from rungwise.plans.silver import frames, ladder
 from rungwise.sources.decoding import RECORD_VERSION
-from rungwise.sources.tables import by_id_range
+from rungwise.sources.scratch import materialized
+from rungwise.sources.tables import by_id_range, by_week
 from rungwise.sources.upserts import upsert_latest
 from rungwise.streaming.live import LiveTable
 
@@ -36,33 +38,42 @@ class LiveBalanceProfile(LiveTable):
 
 
 def games_per_team(daily_totals: DataFrame) -> DataFrame:
-    """Each team's days, games and counter resets, and its last day, from its cumulative ``total`` per day."""
+    """Each team's days, games and counter resets, and its first and last day, from its cumulative ``total`` per day.
+
+    A team's first row may stand for all its days so far, and then has their summary as ``so_far``.
+    """
     days = with_counter_delta(daily_totals, ["team_id"], "snapshot_date", "total", "played").selectExpr(
         "*", f"total < lag(total) {over(['team_id'], ['snapshot_date'])} AS was_reset"
     )
     return days.groupBy("team_id").agg(
         *exprs(
-            "count(*) AS days",
-            "coalesce(sum(played), 0) AS games",
-            "count_if(was_reset) AS resets",
+            "sum(coalesce(so_far.days, 1)) AS days",
+            "sum(coalesce(so_far.games, played, 0)) AS games",
+            "sum(coalesce(so_far.resets, int(was_reset), 0)) AS resets",
             "max(snapshot_date) AS last_date",
             "max_by(total, snapshot_date) AS last_total",
             "max_by(played, snapshot_date) AS last_delta",
+            "min(coalesce(so_far.first_date, snapshot_date)) AS first_date",
         )
     )
 
 
+def _single_days(counters: DataFrame) -> DataFrame:
+    nothing = "CAST(NULL AS STRUCT<days: BIGINT, games: BIGINT, resets: BIGINT, first_date: DATE>)"
+    return counters.selectExpr(*ladder.SNAPSHOT_KEY, "total", f"{nothing} AS so_far")
+
+
 class GamesPlayed(LiveTable):
     """Each team's games played, from its cumulative counters.
 
-    A late day changes how much the day after it added, so a team's total of every day is carried from
-    batch to batch and not only its newest. Teams get new ids each season, which lets the partitions of
-    finished seasons rest.
+    A team whose news all follow its last day goes on from its summary. A late or replaced day changes how much the day
+    after it added, so the totals of all days are kept too, by week, and such a team alone is counted afresh from them.
+    Teams get new ids each season, which lets the partitions of finished seasons rest.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._counters = self._table("counters", by_id_range("team_id"))
+        self._counters = self._table("counters", by_week("snapshot_date"))
         self._teams = self._table("teams", by_id_range("team_id"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -70,8 +81,28 @@ class GamesPlayed(LiveTable):
         return teams.selectExpr(*ladder.SNAPSHOT_KEY, f"{ladder.TOTAL_GAMES} AS total", *RECORD_VERSION)
 
     def absorb(self, batch: DataFrame) -> None:
-        touched = upsert_latest(self._counters, batch, ladder.SNAPSHOT_KEY, RECORD_VERSION)
-        self._teams.replace_partitions(games_per_team(self._counters.read(touched)), touched)
+        with materialized(latest_per_key(batch, ladder.SNAPSHOT_KEY, RECORD_VERSION), "days") as news:
+            upsert_latest(self._counters, news, ladder.SNAPSHOT_KEY, RECORD_VERSION)
+            if self._teams.exists():
+                self._update_teams(news)
+            else:
+                self._teams.replace(games_per_team(_single_days(news)))
+
+    def _update_teams(self, news: DataFrame) -> None:
+        """A repeated batch finds all its teams late, and so counts nothing twice."""
+        touched = self._teams.partitions_of(news)
+        arrivals = news.groupBy("team_id").agg(*exprs("min(snapshot_date) AS news_from"))
+        with materialized(self._teams.read(touched).join(arrivals, "team_id", "full"), "teams") as teams:
+            late = teams.where("news_from <= last_date")
+            since = late.selectExpr(f"string({by_week('min(least(first_date, news_from))')})").first()[0]
+            history = self._counters.read(week for week in self._counters.partitions() if since and week >= since)
+            summaries = teams.where("news_from > last_date").selectExpr(
+                "team_id", "last_date", "last_total", "struct(days, games, resets, first_date)"
+            )
+            days = history.join(late, "team_id", "left_semi").unionByName(news.join(late, "team_id", "left_anti"))
+            counted = games_per_team(_single_days(days).union(summaries))
+            unchanged = teams.where("news_from IS NULL").drop("news_from")
+            self._teams.replace_partitions(counted.unionByName(unchanged), touched)
 
     def read(self) -> DataFrame:
-        return self._teams.read()
+        return self._teams.read().drop("first_date")

@@ -5,16 +5,16 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from rungwise.sources import feeds
 from rungwise.sources.archive import read_deliveries
 from rungwise.sources.bronze import Bronze
 from rungwise.sources.exports import read_dataset, write_dataset
+from rungwise.sources.files import Folder
 from rungwise.sources.landing import LandingZone
-from rungwise.sources.scratch import scratch_path
+from rungwise.sources.scratch import WorkingTables, scratch_path
 from rungwise.sources.tables import StoredTable
-from tests.building import at, delivery, documents, table
+from tests.building import at, delivery, documents, noon, table
 from tests.comparing import assert_same_rows, rows_of
 
 TEAMS_FOLDER = "raw/source=ladder/endpoint=teams/dt=2025-04-01"
@@ -62,6 +62,36 @@ def test_a_failed_write_changes_nothing(spark, tmp_path):
     assert rows_of(stored.read()) == [(0,), (1,)]
 
 
+@pytest.mark.parametrize("partitioning", [None, "k"])
+def test_compaction_merges_small_files_once(spark, tmp_path, partitioning):
+    stored, rows = StoredTable(spark, str(tmp_path), partitioning), [(None, 1), ("a", 2)]
+    for _ in range(3):
+        stored.append(table("k STRING, v INT", rows))
+    for _ in range(2):
+        stored.compact()
+        assert stored.expire() == [] and stored.version() == 4
+    assert rows_of(stored.read()) == [rows[0]] * 3 + [rows[1]] * 3
+    assert len(list(tmp_path.rglob("*.parquet"))) == (2 if partitioning else 1)
+
+
+def test_only_folders_that_this_process_wrote_are_ever_removed(spark, tmp_path):
+    earlier = tmp_path / "data" / "of-an-earlier-run"
+    earlier.mkdir(parents=True)
+    stored = StoredTable(spark, str(tmp_path))
+    stored.replace(spark.range(1))
+    assert stored.expire() == [str(earlier)]
+    assert not Folder(spark, str(tmp_path)).remove_if_own("data") and earlier.exists()
+
+
+def test_working_tables_go_as_soon_as_they_are_not_needed(spark):
+    with WorkingTables(spark) as tables:
+        steps = [tables.store(spark.range(1, numPartitions=1), "step") for _ in range(2)]
+        files = [Path(step.inputFiles()[0].removeprefix("file://")) for step in steps]
+        tables.keep_only(steps[1])
+        assert [path.exists() for path in files] == [False, True]
+    assert not files[1].exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(folder):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -92,6 +122,21 @@ def test_responses_land_once_in_daily_and_hourly_folders(spark, tmp_path):
     assert rows_of(zone.rejected.read(), "payload") == [("[1",)]
 
 
+def test_a_payload_cannot_redate_its_envelope(spark, tmp_path):
+    # Made-up damage.
+    zone = LandingZone(spark, str(tmp_path))
+    zone.land(documents(delivery(feeds.TEAMS, '[{"id":1}],"ingest_ts":"2099-01-01T00:00:00Z"')))
+    assert landed(tmp_path) == [] and zone.rejected.read().count() == 1
+
+
+def test_a_small_folder_beside_a_large_one_gets_one_file(spark, tmp_path):
+    large = [delivery(feeds.TEAMS, ["x" * 500]) for _ in range(40)]
+    small = [delivery(feeds.PATCHES, []) for _ in range(20)]
+    LandingZone(spark, str(tmp_path)).land(documents(*large, *small), bundle_bytes=2000)
+    teams, patches = (len(list(tmp_path.glob(f"raw/*/endpoint={name}/*/*.gz"))) for name in ("teams", "patches"))
+    assert teams > 3 and patches == 1
+
+
 def test_the_leftovers_of_a_killed_landing_are_not_landed(spark, tmp_path):
     leftover = tmp_path / "raw/_temporary/0/task_1_0001_m_000000" / TEAMS_FOLDER.removeprefix("raw/")
     leftover.mkdir(parents=True)
@@ -135,10 +180,46 @@ def test_bronze_loads_each_path_once_however_old_or_rewritten(spark, tmp_path):
 def test_bronze_reads_envelopes_that_span_lines(spark, tmp_path):
     collect(tmp_path, "pretty", "[\n1\n]")
     bronze = Bronze(spark, str(tmp_path / "bronze"))
-    bronze.load(LandingZone(spark, str(tmp_path)), whole_files=True)
+    bronze.load(LandingZone(spark, str(tmp_path)))
     assert loaded(bronze) == [("pretty.json.gz", "[1]")]
 
 
+def test_bronze_accounts_for_every_file(spark, tmp_path):
+    whole = collect(tmp_path, "good [1] {a,b} 100%", "[1]").read_bytes()
+    collect(tmp_path, "pretty", "[\n2\n]")
+    # Made-up damage.
+    damaged = {
+        "cut off": whole[:-12],
+        "empty": gzip.compress(b""),
+        "no bytes": b"",
+        "not packed": b"plain text",
+        "two": gzip.compress(gzip.decompress(whole) + b"\n" + gzip.decompress(whole)),
+    }
+    for name, content in damaged.items():
+        collect(tmp_path, name).write_bytes(content)
+    zone, bronze = LandingZone(spark, str(tmp_path)), Bronze(spark, str(tmp_path / "bronze"))
+    for _ in range(2):
+        bronze.load(zone, files_per_batch=4)
+
+    assert loaded(bronze) == [("good [1] {a,b} 100%.json.gz", "[1]"), ("pretty.json.gz", "[2]")]
+    set_aside = rows_of(bronze.quarantine(), "file_path", "endpoint", "envelope")
+    assert [row[:2] for row in set_aside] == [(f"{TEAMS_FOLDER}/{name}.json.gz", "teams") for name in damaged]
+    assert set_aside[-1][2] == gzip.decompress(damaged["two"]).decode()
+    assert bronze.opened.version() == 2
+
+
+def test_a_load_of_one_day_opens_only_its_own_week(spark, tmp_path):
+    zone, bronze = LandingZone(spark, str(tmp_path)), Bronze(spark, str(tmp_path / "bronze"))
+    zone.land(documents(*(delivery(feeds.TEAMS, [], noon(offset)) for offset in (0, 7, 14))))
+    bronze.load(zone)
+    for path in tmp_path.glob("bronze/data/*/*/*.parquet"):
+        if path.parent.name != "part=ladder.teams.2025-04-14":
+            path.write_bytes(b"spoilt for the test, so that opening it would fail")
+    zone.land(documents(delivery(feeds.TEAMS, [], noon(15))))
+    bronze.load(zone)
+    assert bronze.store.read(["ladder.teams.2025-04-14"]).count() == 2
+
+
 @pytest.mark.parametrize("has_committed", [False, True])
 def test_bronze_resumes_after_a_stop(spark, tmp_path, monkeypatch, has_committed):
     append = StoredTable.append
@@ -150,7 +231,7 @@ def test_bronze_resumes_after_a_stop(spark, tmp_path, monkeypatch, has_committed
 
     collect(tmp_path, "a")
     zone, bronze = LandingZone(spark, str(tmp_path)), Bronze(spark, str(tmp_path / "bronze"))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(StoredTable, "append", stopping)
         bronze.load(zone)
     collect(tmp_path, "b")
@@ -171,3 +252,10 @@ def test_exports_hold_only_strings_and_read_back_unchanged(spark, tmp_path):
     for layout in ("lines", "array.json"):
         assert rows_of(read_dataset(spark, str(tmp_path / layout), schema)) == rows_of(rows)
     assert_same_rows(read_dataset(spark, str(tmp_path / "missing"), schema), rows.limit(0))
+
+
+def test_a_folder_of_mixed_layouts_is_read_whole(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"n": "1"}\n{"n": "2"}\n')
+    (tmp_path / "b.json").write_text(" " * 100_000 + '[\n{"n": "3"},\n{"n": "4"}\n]')
+    (tmp_path / "c.json").write_text("")
+    assert rows_of(read_dataset(spark, str(tmp_path), "n INT")) == [(1,), (2,), (3,), (4,)]

@@ -13,7 +13,8 @@ from rungwise.streaming import queries
 from rungwise.streaming.latest import HourlyActivity
 from rungwise.streaming.mirror import RawMirror
 from rungwise.streaming.rivalries import HeadToHead
-from tests.building import add_to_archive, delivery, fetch, fetches, noon, seat
+from rungwise.streaming.rollups import GamesPlayed
+from tests.building import add_to_archive, day, delivery, documents, fetch, fetches, noon, seat, team
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
@@ -37,7 +38,7 @@ def test_shuffled_overlapping_batches_with_a_stop(
         for name in tables:
             rows = pq.read_table(Path(damaged_archive) / f"{name}.parquet")
             add_to_archive(tmp_path / "in", name, rows.slice(third * len(rows) // 3, len(rows) // 2))
-        return query(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        return query(spark, str(tmp_path / "in"), target=str(tmp_path / "out"), compact=third == 1)
 
     deliver(2)
     stop_at_commit(commits_per_batch)
@@ -69,21 +70,20 @@ def test_a_refetch_takes_back_what_the_earlier_copy_gave(spark, tmp_path):
     ) == [(1, 2, 1, 0, 1, noon(1)), (1, 10**9, 1, 1, 0, noon(5))]
 
 
-@pytest.mark.parametrize(("lateness", "games"), [(None, [1, 2, 3]), ("2 days", [2, 3])])
-def test_a_late_activity_file_is_dropped_only_on_request(spark, tmp_path, lateness, games):
-    hours = HourlyActivity(spark, str(tmp_path / "out"), lateness)
+def test_no_activity_file_is_too_late(spark, tmp_path):
+    hours = HourlyActivity(spark, str(tmp_path / "out"))
     for offset, count in ((30, 2), (31, 3), (0, 1)):
         counts = {"35": {"regionGamesPlayed": {"EU": count}}}
         add_to_archive(tmp_path, "raw_stats", [delivery(feeds.ACTIVITY, counts, noon(offset))])
         hours.catch_up(stream_tables(spark, str(tmp_path), ["raw_stats"]))
-    assert [count for (count,) in rows_of(hours.read(), "games_played")] == games
+    assert [count for (count,) in rows_of(hours.read(), "games_played")] == [1, 2, 3]
 
 
 def test_a_running_mirror_follows_new_files_and_ignores_other_paths(spark, tmp_path):
     first, second = delivery(feeds.TEAMS, "[]"), delivery(feeds.TEAMS, None)
     add_to_archive(tmp_path, "raw_teams", [first, second | {"file_path": "logs/raw/run.txt"}])
     mirror = RawMirror(spark, str(tmp_path / "out"))
-    running = mirror.follow(stream_tables(spark, str(tmp_path), ["raw_teams"], files_per_batch=1), every="1 second")
+    running = mirror.follow(stream_tables(spark, str(tmp_path), ["raw_teams"], bytes_per_batch=1), every="1 second")
     try:
         running.processAllAvailable()
         add_to_archive(tmp_path, "raw_teams", [first, second])
@@ -91,3 +91,36 @@ def test_a_running_mirror_follows_new_files_and_ignores_other_paths(spark, tmp_p
     finally:
         running.stop()
     assert rows_of(mirror.read()) == [tuple(first.values()), tuple(second.values())]
+
+
+def rows_written(live, root: Path, batch) -> int:
+    before = set(root.rglob("*.parquet"))
+    live.absorb(live.prepare(batch))
+    return sum(pq.read_metadata(path).num_rows for path in set(root.rglob("*.parquet")) - before)
+
+
+def test_a_new_match_writes_only_itself_and_its_two_records(spark, tmp_path):
+    rivalries = HeadToHead(spark, str(tmp_path))
+    rows_written(rivalries, tmp_path, fetches(*(fetch(n, seat(1), seat(2 + n % 50)) for n in range(1, 200))))
+    assert rows_written(rivalries, tmp_path, fetches(fetch(0, seat(1), seat(2)))) == 3
+
+
+def test_a_new_day_writes_only_its_week_and_its_teams(spark, tmp_path):
+    def pages(*days):
+        return documents(*(delivery(feeds.TEAMS, [team(1, wins)], noon(offset)) for offset, wins in days))
+
+    games = GamesPlayed(spark, str(tmp_path))
+    rows_written(games, tmp_path, pages(*((offset, offset) for offset in range(1, 62))))
+    # Day 62 is a Monday.
+    assert rows_written(games, tmp_path, pages((62, 5))) == 2
+    assert rows_of(games.read()) == [(1, 62, 66, 1, day(62), 5, 5)]
+    for _repeat in range(2):
+        rows_written(games, tmp_path, pages((0, 3), (63, 9)))
+        assert rows_of(games.read()) == [(1, 64, 73, 2, day(63), 9, 4)]
+
+
+def test_a_backlog_is_cut_into_batches(spark, tmp_path):
+    for _ in range(3):
+        add_to_archive(tmp_path, "raw_teams", [delivery(feeds.TEAMS, "[]")])
+    volume = queries.stream_raw_pickup(spark, str(tmp_path), target=str(tmp_path / "out"), bytes_per_batch=1)
+    assert rows_of(volume, "files") == [(3,)] and len(list(tmp_path.glob("out/files/versions/0*"))) == 3
