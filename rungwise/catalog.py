@@ -1,23 +1,7 @@
-"""Every query over the archive, by name."""
-
-import inspect
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+"""Every query over the archive, by name: the analyses, the jobs and the streams."""
 
 from rungwise.jobs import queries as jobs
-from rungwise.plans.gold import queries as gold
-from rungwise.plans.insights import queries as insights
-from rungwise.plans.models import queries as models
-from rungwise.plans.opponents import queries as opponents
-from rungwise.plans.quality import queries as quality
-from rungwise.plans.serving import queries as serving
-from rungwise.plans.silver import queries as silver
+from rungwise.plans.catalog import ANALYSES, queries_in
 from rungwise.streaming import queries as streaming
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: query
-    for module in (silver, gold, serving, opponents, quality, insights, models, jobs, streaming)
-    for name, query in vars(module).items()
-    if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
-}
+QUERIES = ANALYSES | queries_in(jobs, streaming)

@@ -11,18 +11,39 @@ from pyspark.sql import DataFrame, SparkSession
 from rungwise.catalog import QUERIES
 from rungwise.jobs.incremental import BalanceFrameTable
 from rungwise.jobs.publishing import Dashboard, publish_dashboard
+from rungwise.jobs.upkeep import upkeep
 from rungwise.jobs.warehouse import LAYERS, Warehouse, daily_refresh
+from rungwise.plans.catalog import query_warehouse
+from rungwise.plans.opponents import lookup
+from rungwise.plans.opponents.page import SPANS
 from rungwise.session import build_session
 from rungwise.sources import feeds
+from rungwise.sources.archive import read_table
+from rungwise.sources.bronze import FILES_PER_BATCH
+
+# The parameters of queries that the command line can set.
+_QUERY_OPTIONS = {
+    "terms": {"nargs": "+", "help": "what to search for"},
+    "as_of": {"type": datetime.fromisoformat, "help": "the end of the rating span or of the lookback"},
+    "days": {"type": int, "help": "the length of the rating span"},
+    "target": {"help": "where a job, stream or validation keeps what it stores"},
+    "bytes_per_batch": {"type": int, "help": "the size of a stream's batches"},
+    "compact": {"action": "store_const", "const": True, "help": "compact a stream's tables when it has caught up"},
+}
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = daily_refresh(spark, options.landing, options.warehouse)
+    warehouse = daily_refresh(spark, options.landing, options.warehouse, options.files_per_batch)
     for layer in LAYERS:
         print(layer)
         warehouse.row_counts(layer).orderBy("table_name").show(truncate=False)
 
 
+def _upkeep(spark: SparkSession, options: argparse.Namespace) -> None:
+    left = upkeep(spark, options.warehouse, options.dashboard)
+    print(f"{len(left)} superseded folders of earlier runs may be removed:", *left, sep="\n")
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     gold = Warehouse(spark, options.warehouse).tables("gold")
     publish_dashboard(spark, gold, options.out, options.generated_at or datetime.now(UTC))
@@ -44,9 +65,23 @@ def _deliver(result: DataFrame, out: str | None) -> None:
         result.show(truncate=False)
 
 
+def _query_options(options: argparse.Namespace) -> dict:
+    return {name: value for name in _QUERY_OPTIONS if (value := getattr(options, name)) is not None}
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    storage = {"target": options.target} if options.target else {}
-    _deliver(QUERIES[options.name](spark, options.archive, **storage), options.out)
+    if options.warehouse:
+        result = query_warehouse(spark, options.warehouse, options.name, **_query_options(options))
+    else:
+        result = QUERIES[options.name](spark, options.archive, **_query_options(options))
+    _deliver(result, options.out)
+
+
+def _page(spark: SparkSession, options: argparse.Namespace) -> None:
+    request = lookup.PageRequest(options.as_of or datetime.now(UTC), options.days, options.ids or (), options.term)
+    page = lookup.look_up(request, *(read_table(spark, options.archive, table) for table in lookup.TABLES))
+    for name, part in {"table": page.report(), "cards": page.cards(), "chart": page.chart()}.items():
+        _deliver(part, options.out and f"{options.out}/{name}")
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -62,8 +97,14 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("refresh", help="load new landed files and rebuild silver and gold")
     refresh.add_argument("--landing", required=True, help="the folder that holds raw/")
     refresh.add_argument("--warehouse", required=True)
+    refresh.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="how many files one commit loads")
     refresh.set_defaults(run=_refresh)
 
+    tidy = commands.add_parser("upkeep", help="merge small files and expire superseded versions and releases")
+    tidy.add_argument("--warehouse", required=True)
+    tidy.add_argument("--dashboard", help="the folder that publish writes to")
+    tidy.set_defaults(run=_upkeep)
+
     publish = commands.add_parser("publish", help="export the dashboard's datasets from the gold layer")
     publish.add_argument("--warehouse", required=True)
     publish.add_argument("--out", required=True)
@@ -76,18 +117,30 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--seasons", type=int, nargs="+", help="default: the current season")
     backfill.set_defaults(run=_backfill)
 
-    query = commands.add_parser("query", help="run one query over an archive")
+    query = commands.add_parser("query", help="run one query over an archive or a warehouse")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
-    query.add_argument("--archive", required=True, help="the folder of Parquet tables")
-    query.add_argument("--target", help="where a job, stream or validation keeps what it stores")
+    source = query.add_mutually_exclusive_group(required=True)
+    source.add_argument("--archive", help="the folder of Parquet tables")
+    source.add_argument("--warehouse", help="answer from its stored silver and gold tables")
+    for name, settings in _QUERY_OPTIONS.items():
+        query.add_argument(f"--{name.replace('_', '-')}", **settings)
     query.set_defaults(run=_query)
 
+    page = commands.add_parser("page", help="the opponent table, race cards and chart of some players")
+    page.add_argument("--archive", required=True)
+    players = page.add_mutually_exclusive_group(required=True)
+    players.add_argument("--ids", type=int, nargs="+", help="character ids")
+    players.add_argument("--term", help="a piece of a name or account tag")
+    page.add_argument("--as-of", type=datetime.fromisoformat, help="default: now")
+    page.add_argument("--days", type=int, choices=SPANS, default=SPANS[0])
+    page.set_defaults(run=_page)
+
     sql = commands.add_parser("sql", help="run Spark SQL over the warehouse's tables, named LAYER_TABLE")
     sql.add_argument("statement")
     sql.add_argument("--warehouse", required=True)
     sql.set_defaults(run=_sql)
 
-    for command in (query, sql):
+    for command in (query, page, sql):
         command.add_argument("--out", help="a new folder for the whole result; default: show the first rows")
     return parser
 
@@ -95,8 +148,11 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
-    if options.command == "query" and options.target and "target" not in signature(QUERIES[options.name]).parameters:
-        parser.error(f"{options.name} stores nothing and takes no --target")
+    if options.command == "query":
+        try:
+            signature(QUERIES[options.name]).bind_partial(**_query_options(options))
+        except TypeError as misfit:
+            parser.error(f"{options.name} {misfit}")
     if options.command == "list":
         print("\n".join(f"{name:30}{query.__doc__.splitlines()[0]}" for name, query in QUERIES.items()))
         return

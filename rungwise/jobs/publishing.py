@@ -8,7 +8,6 @@ cannot discover by itself. It is written last, so readers switch from one comple
 """
 
 import json
-import uuid
 from collections.abc import Mapping
 from datetime import datetime
 from functools import partial, reduce
@@ -40,7 +39,7 @@ def publish_dashboard(
 ) -> None:
     """Replace the datasets published at ``out``. ``gold`` holds the gold tables by name."""
     site = Folder(spark, out)
-    release = f"releases/{uuid.uuid4().hex}"
+    release = site.new_name("releases/")
 
     def export(name: str) -> None:
         table, serve = _DATASETS[name]
@@ -55,13 +54,30 @@ def publish_dashboard(
     site.publish_text(_META, json.dumps(meta, indent=2), replace=True)
 
 
+def _read_meta(site: Folder) -> dict:
+    return json.loads(site.read_bytes(_META)) if site.exists(_META) else {}
+
+
+def expire_releases(spark: SparkSession, out: str) -> list[str]:
+    """Remove the superseded releases that this process wrote, and return the others for a retention job."""
+    site = Folder(spark, out)
+    superseded = {f"releases/{name}" for name in site.children("releases")} - {_read_meta(site).get("release")}
+    return [site.join(name) for name in sorted(superseded) if not site.remove_if_own(name)]
+
+
+def size_and_nulls(rows: DataFrame) -> DataFrame:
+    """One row with the ``row_count`` of a table and its number of ``null_values``."""
+    nulls = " + ".join(f"count_if({column} IS NULL)" for column in rows.columns)
+    return rows.selectExpr("count(*) AS row_count", f"{nulls} AS null_values")
+
+
 class Dashboard:
     """The release that was current at ``out`` when this was created. Before the first, all is empty."""
 
     def __init__(self, spark: SparkSession, out: str):
         self._spark = spark
         site = Folder(spark, out)
-        meta = json.loads(site.read_bytes(_META)) if site.exists(_META) else {}
+        meta = _read_meta(site)
         self.generated_at: str | None = meta.get("generated_at")
         # A site that was exported by other means has no releases, but one file per dataset.
         layout = f"{meta['release']}/{{}}" if "release" in meta else "{}.json"
@@ -75,10 +91,6 @@ class Dashboard:
         stamp = quoted(self.generated_at) if self.generated_at else "string(NULL)"
 
         def summary(name: str) -> DataFrame:
-            rows = self.dataset(name)
-            nulls = " + ".join(f"count_if({column} IS NULL)" for column in rows.columns)
-            return rows.selectExpr(
-                f"'{name}' AS dataset", "count(*) AS row_count", f"{nulls} AS null_values", f"{stamp} AS generated_at"
-            )
+            return size_and_nulls(self.dataset(name)).selectExpr(f"'{name}' AS dataset", "*", f"{stamp} generated_at")
 
         return reduce(DataFrame.union, map(summary, _DATASETS))

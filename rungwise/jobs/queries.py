@@ -5,15 +5,17 @@ Unless ``target`` names a place, they store in a new folder in the cluster's sha
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rungwise.functions.utc import as_utc
+from rungwise.jobs.concurrency import side_by_side
 from rungwise.jobs.incremental import BalanceFrameTable, ProMatchTable, TeamSnapshotTable
-from rungwise.jobs.publishing import Dashboard, publish_dashboard
+from rungwise.jobs.publishing import Dashboard, publish_dashboard, size_and_nulls
 from rungwise.jobs.warehouse import GOLD_INPUTS, Warehouse, rebuild_gold, rebuild_silver
+from rungwise.plans.catalog import query_warehouse
 from rungwise.plans.gold import balance
 from rungwise.plans.gold import queries as gold
 from rungwise.plans.silver import queries as silver
@@ -22,6 +24,18 @@ from rungwise.sources.archive import DEFAULT_AS_OF, read_deliveries, read_docume
 from rungwise.sources.landing import LandingZone, folder_inventory
 from rungwise.sources.scratch import materialize, scratch_path
 
+# The analyses that are run on a fresh warehouse unless the caller names others.
+STANDARD_REPORTS = (
+    "reconcile_population",
+    "tier_placement",
+    "season_ladder_ranking",
+    "character_retention",
+    "pro_player_profile",
+    "pro_strength_fit",
+    "patch_impact_by_skill",
+    "serve_game_length",
+)
+
 
 def land_raw_envelopes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write every archived response into a landing zone, and report what each folder holds."""
@@ -38,18 +52,38 @@ def silver_rebuild(spark: SparkSession, data_dir: str, target: str | None = None
 
 
 def gold_rebuild(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the silver tables that gold needs and then all nine gold tables, and count the gold rows."""
+    """Store all nine gold tables and count their rows, after storing those of their inputs that are missing."""
     warehouse = Warehouse(spark, target or scratch_path(spark, "warehouse"))
-    rebuild_silver(warehouse, partial(read_documents, spark, data_dir), GOLD_INPUTS)
+    missing = [name for name in GOLD_INPUTS if not warehouse.silver(name).exists()]
+    rebuild_silver(warehouse, partial(read_documents, spark, data_dir), missing)
     rebuild_gold(warehouse)
     return warehouse.row_counts("gold")
 
 
+def query_stored_warehouse(
+    spark: SparkSession, data_dir: str, target: str | None = None, reports: Sequence[str] = STANDARD_REPORTS
+) -> DataFrame:
+    """Store silver and gold once, write named analyses from those tables alone, and report the size of each."""
+    root, out = target or scratch_path(spark, "warehouse"), scratch_path(spark, "reports")
+    warehouse = Warehouse(spark, root)
+    rebuild_silver(warehouse, partial(read_documents, spark, data_dir))
+    rebuild_gold(warehouse)
+
+    def write(name: str) -> None:
+        query_warehouse(spark, root, name).write.parquet(f"{out}/{name}")
+
+    def read_back(name: str) -> DataFrame:
+        return size_and_nulls(spark.read.parquet(f"{out}/{name}")).selectExpr(f"'{name}' AS query_name", "*")
+
+    side_by_side(spark, [partial(write, name) for name in reports])
+    return reduce(DataFrame.union, map(read_back, reports))
+
+
 def export_dashboard_datasets(
     spark: SparkSession, data_dir: str, target: str | None = None, generated_at: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Publish the dashboard without a warehouse, and report what each dataset holds."""
-    frames = materialize(silver.fct_balance_frame(spark, data_dir), "frames")
+    frames = materialize(balance.pooled_over_maps(silver.fct_balance_frame(spark, data_dir)), "frames")
     profile = balance.balance_profile(frames)
     tables = {
         "balance_profile": profile,

@@ -12,8 +12,9 @@ from rungwise.jobs.concurrency import side_by_side
 from rungwise.plans.gold import balance, patches, population
 from rungwise.plans.silver import calendar, counters, frames, ladder, pro
 from rungwise.sources import feeds
-from rungwise.sources.bronze import Bronze
+from rungwise.sources.bronze import FILES_PER_BATCH, Bronze
 from rungwise.sources.landing import LandingZone
+from rungwise.sources.layers import StoredLayers
 from rungwise.sources.tables import StoredTable
 
 LAYERS = ("bronze", "silver", "gold")
@@ -52,14 +53,14 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._root = root
+        self._layers = StoredLayers(root)
         self.bronze = Bronze(spark, f"{root}/bronze")
 
     def silver(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self._root}/silver/{name}")
+        return self._layers.table(self.spark, "silver", name)
 
     def gold(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self._root}/gold/{name}")
+        return self._layers.table(self.spark, "gold", name)
 
     def tables(self, layer: str) -> dict[str, DataFrame]:
         """The stored rows of every table of a layer, by name."""
@@ -137,14 +138,16 @@ def rebuild_gold(warehouse: Warehouse) -> None:
     side_by_side(warehouse.spark, independent)
 
 
-def daily_refresh(spark: SparkSession, landing_root: str, warehouse_root: str) -> Warehouse:
+def daily_refresh(
+    spark: SparkSession, landing_root: str, warehouse_root: str, files_per_batch: int = FILES_PER_BATCH
+) -> Warehouse:
     """Load new landed files into bronze, then rebuild silver from bronze and gold from silver.
 
     A layer starts only when the one before it has succeeded. Every table changes atomically, so readers
     always find a complete one, and after a stop it is enough to run the job again.
     """
     warehouse = Warehouse(spark, warehouse_root)
-    warehouse.bronze.load(LandingZone(spark, landing_root))
+    warehouse.bronze.load(LandingZone(spark, landing_root), files_per_batch)
     rebuild_silver(warehouse, warehouse.bronze.table)
     rebuild_gold(warehouse)
     return warehouse

@@ -1,6 +1,6 @@
 """Graph searches as repeated joins.
 
-Edges are rows of non-null BIGINT ``src`` and ``dst``. Each step is stored in the shared folder, so plans
+Edges are rows of non-null ``src`` and ``dst``. Each step is stored in the shared folder while it is needed, so plans
 stay short and a lost executor costs at most one step. A vertex's neighbours are never gathered: hubs are
 reduced by map-side aggregation and split by Spark's skew join.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from rungwise.functions.syntax import exprs
 from rungwise.operators.joins import join_on
 from rungwise.operators.reshaping import mirror_sides, with_group_totals
-from rungwise.sources.scratch import materialize
+from rungwise.sources.scratch import WorkingTables, materialize
 
 # At this many stored levels a search merges them, and drops the edges that it has no more use for.
 _MAX_STORED_LEVELS = 8
@@ -47,22 +47,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merge, until no edge is left. Each step removes a constant share of the vertices in expectation, so
     even a long chain takes a logarithmic number of steps, on an ever smaller graph.
     """
-    steps: list[DataFrame] = []
-    remaining = materialize(_undirected(edges, "src", "dst"), "edges")
-    while not steps or not remaining.isEmpty():
-        leaders = materialize(_choose_leaders(remaining, seed=len(steps)), "leaders")
-        steps.append(leaders)
-        for end in ("src", "dst"):
-            remaining = remaining.join(leaders.selectExpr(f"vertex AS {end}", f"leader AS {end}_leader"), end)
-        remaining = materialize(_undirected(remaining, "src_leader", "dst_leader"), "edges")
-
-    # Going backwards, each step is joined once and only with the smaller one after it.
-    merged = steps.pop()
-    for leaders in reversed(steps):
-        later = merged.selectExpr("vertex AS leader", "leader AS last_leader")
-        merged = leaders.join(later, "leader", "left").selectExpr(
-            "vertex", "coalesce(last_leader, leader) AS leader", "degree"
-        )
+    with WorkingTables(edges.sparkSession) as tables:
+        steps: list[DataFrame] = []
+        remaining = tables.store(_undirected(edges, "src", "dst"), "edges")
+        while not steps or not remaining.isEmpty():
+            leaders = tables.store(_choose_leaders(remaining, seed=len(steps)), "leaders")
+            steps.append(leaders)
+            for end in ("src", "dst"):
+                remaining = remaining.join(leaders.selectExpr(f"vertex AS {end}", f"leader AS {end}_leader"), end)
+            remaining = tables.store(_undirected(remaining, "src_leader", "dst_leader"), "edges")
+            tables.keep_only(remaining, *steps)
+
+        # Going backwards, each step is joined once and only with the smaller one after it.
+        merged = steps.pop()
+        for leaders in reversed(steps):
+            later = merged.selectExpr("vertex AS leader", "leader AS last_leader")
+            merged = leaders.join(later, "leader", "left").selectExpr(
+                "vertex", "coalesce(last_leader, leader) AS leader", "degree"
+            )
+        merged = materialize(merged, "components")
     totals = ["min(vertex) AS component", "count(*) AS component_size"]
     return with_group_totals(merged, ["leader"], totals).drop("leader")
 
@@ -73,21 +76,23 @@ def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
     Both are null where no target can be reached. The search runs backwards from all targets at once, one
     level per step and to any depth. ``edges`` is read in every step and should be a stored table.
     """
-    frontier = materialize(targets.selectExpr("vertex", "0 AS hops", "vertex AS target").distinct(), "frontier")
-    levels, open_edges = [frontier], edges
-    while True:
-        reached = (
-            open_edges.join(frontier.withColumnRenamed("vertex", "dst"), "dst")
-            .groupBy(*exprs("src AS vertex"))
-            .agg(*exprs("min(hops) + 1 AS hops", "min(target) AS target"))
-        )
-        settled = reduce(DataFrame.unionByName, levels)
-        frontier = materialize(reached.join(settled, "vertex", "left_anti"), "frontier")
-        if frontier.isEmpty():
-            vertices = edges.selectExpr("explode(array(src, dst)) AS vertex").distinct()
-            return vertices.join(settled, "vertex", "left")
-        if len(levels) >= _MAX_STORED_LEVELS:
-            levels = [materialize(settled, "settled")]
-            unsettled = open_edges.join(levels[0].withColumnRenamed("vertex", "src"), "src", "left_anti")
-            open_edges = materialize(unsettled, "edges")
-        levels.append(frontier)
+    with WorkingTables(edges.sparkSession) as tables:
+        frontier = tables.store(targets.selectExpr("vertex", "0 AS hops", "vertex AS target").distinct(), "frontier")
+        levels, open_edges = [frontier], edges
+        while True:
+            reached = (
+                open_edges.join(frontier.withColumnRenamed("vertex", "dst"), "dst")
+                .groupBy(*exprs("src AS vertex"))
+                .agg(*exprs("min(hops) + 1 AS hops", "min(target) AS target"))
+            )
+            settled = reduce(DataFrame.unionByName, levels)
+            frontier = tables.store(reached.join(settled, "vertex", "left_anti"), "frontier")
+            if frontier.isEmpty():
+                vertices = edges.selectExpr("explode(array(src, dst)) AS vertex").distinct()
+                return vertices.join(materialize(settled, "distances"), "vertex", "left")
+            if len(levels) >= _MAX_STORED_LEVELS:
+                levels = [tables.store(settled, "settled")]
+                unsettled = open_edges.join(levels[0].withColumnRenamed("vertex", "src"), "src", "left_anti")
+                open_edges = tables.store(unsettled, "edges")
+            levels.append(frontier)
+            tables.keep_only(open_edges, *levels)

@@ -28,6 +28,12 @@ def _pooled(frames: DataFrame, keys: Sequence[str]) -> DataFrame:
     return matchup_frames(frames).groupBy(*keys).agg(*exprs(*_COUNTS))
 
 
+def pooled_over_maps(frames: DataFrame) -> DataFrame:
+    """Frames summed over tiers and maps: a small table that gives the same profile and game lengths."""
+    keys = ["season_bnet_id", "region", "league", "race", "versus_race", "frame_number"]
+    return frames.groupBy(*keys).agg(*exprs(*_COUNTS))
+
+
 def balance_profile(frames: DataFrame) -> DataFrame:
     """Each matchup's win rate and 95% interval per season, region and league."""
     return _pooled(frames, SLICE).selectExpr("*", *winrate_with_interval("wins", "games"))

@@ -1,69 +1,80 @@
-"""The gold tables, computed straight from the archive in ``data_dir``."""
+"""The gold tables, from the archive or the warehouse ``source``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rungwise.plans.gold import balance, patches, population
 from rungwise.plans.silver import queries as silver
+from rungwise.sources.layers import Source, stored_in
 
 
-def matchup_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+def matchup_frames(spark: SparkSession, source: Source) -> DataFrame:
     """The frames that balance analyses rest on, labelled by matchup, for slicing by tier or map."""
-    return balance.matchup_frames(silver.fct_balance_frame(spark, data_dir))
+    return balance.matchup_frames(silver.fct_balance_frame(spark, source))
 
 
-def balance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+@stored_in("gold")
+def balance_profile(spark: SparkSession, source: Source) -> DataFrame:
     """How often each race beats each other on the ladder, with a 95% interval."""
-    return balance.balance_profile(silver.fct_balance_frame(spark, data_dir))
+    return balance.balance_profile(silver.fct_balance_frame(spark, source))
 
 
-def balance_by_game_length(spark: SparkSession, data_dir: str) -> DataFrame:
+@stored_in("gold")
+def balance_by_game_length(spark: SparkSession, source: Source) -> DataFrame:
     """How each matchup's win rate shifts from short games to long ones."""
-    return balance.balance_by_game_length(silver.fct_balance_frame(spark, data_dir))
+    return balance.balance_by_game_length(silver.fct_balance_frame(spark, source))
 
 
-def map_balance_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+@stored_in("gold")
+def map_balance_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """Which maps pull a matchup away from its overall win rate."""
-    return balance.map_balance_attribution(silver.fct_balance_frame(spark, data_dir))
+    return balance.map_balance_attribution(silver.fct_balance_frame(spark, source))
 
 
-def patch_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+@stored_in("gold")
+def patch_releases(spark: SparkSession, source: Source) -> DataFrame:
     """When each balance patch reached each region."""
-    return patches.patch_releases(silver.dim_patch(spark, data_dir))
+    return patches.patch_releases(silver.dim_patch(spark, source))
 
 
-def balance_season_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+@stored_in("gold")
+def balance_season_delta(spark: SparkSession, source: Source) -> DataFrame:
     """How each win rate moved from one season to the next, and which patches came with it."""
     return balance.balance_season_delta(
-        balance_profile(spark, data_dir), silver.dim_season(spark, data_dir), patch_releases(spark, data_dir)
+        balance_profile(spark, source), silver.dim_season(spark, source), patch_releases(spark, source)
     )
 
 
-def patch_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+@stored_in("gold")
+def patch_event_study(spark: SparkSession, source: Source) -> DataFrame:
     """Pro win rates in the four weeks before and after each balance patch."""
-    return patches.patch_event_study(patch_releases(spark, data_dir), silver.fct_pro_match(spark, data_dir))
+    return patches.patch_event_study(patch_releases(spark, source), silver.fct_pro_match(spark, source))
 
 
-def race_migration_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+@stored_in("gold")
+def race_migration_flow(spark: SparkSession, source: Source) -> DataFrame:
     """How many characters switched race, arrived or left around each balance patch."""
     return patches.race_migration_flow(
-        patch_releases(spark, data_dir), silver.fct_ladder_team_snapshot(spark, data_dir)
+        patch_releases(spark, source), silver.fct_ladder_team_snapshot(spark, source)
     )
 
 
-def climb_rate_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
+@stored_in("gold")
+def climb_rate_by_race(spark: SparkSession, source: Source) -> DataFrame:
     """How much rating teams of each race gain per 30 games, as quartiles."""
-    return population.climb_rate_by_race(silver.fct_ladder_team_snapshot(spark, data_dir))
+    return population.climb_rate_by_race(silver.fct_ladder_team_snapshot(spark, source))
 
 
-def population_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+@stored_in("gold")
+def population_trend(spark: SparkSession, source: Source) -> DataFrame:
     """How many characters play each day, how many are new, and how much they play."""
-    return population.population_trend(silver.fct_ladder_team_snapshot(spark, data_dir))
+    return population.population_trend(silver.fct_ladder_team_snapshot(spark, source))
 
 
-def pro_vs_ladder_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+@stored_in("gold")
+def pro_vs_ladder_gap(spark: SparkSession, source: Source) -> DataFrame:
     """Whether a matchup looks the same among pros as in the top ladder leagues."""
     return balance.pro_vs_ladder_gap(
-        silver.dim_season(spark, data_dir),
-        silver.fct_pro_match(spark, data_dir),
-        balance_profile(spark, data_dir),
+        silver.dim_season(spark, source),
+        silver.fct_pro_match(spark, source),
+        balance_profile(spark, source),
     )

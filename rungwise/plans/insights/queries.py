@@ -1,4 +1,4 @@
-"""The further analyses, computed straight from the archive in ``data_dir``."""
+"""The further analyses, from the archive or the warehouse ``source``."""
 
 from datetime import date
 
@@ -10,125 +10,127 @@ from rungwise.plans.opponents.fetches import duels
 from rungwise.plans.serving import queries as serving
 from rungwise.plans.silver import queries as silver
 from rungwise.sources.archive import DEFAULT_AS_OF, read_table
+from rungwise.sources.layers import Source
 from rungwise.sources.scratch import materialize
 
 
-def patch_impact_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+def patch_impact_by_skill(spark: SparkSession, source: Source) -> DataFrame:
     """Whether a patch hit harder the better the players are."""
     return balance.patch_impact_by_skill(
-        gold.patch_event_study(spark, data_dir),
-        silver.dim_season(spark, data_dir),
-        serving.serve_profile(spark, data_dir),
+        gold.patch_event_study(spark, source),
+        silver.dim_season(spark, source),
+        serving.serve_profile(spark, source),
     )
 
 
-def season_shift_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_shift_agreement(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the regions and leagues agree on the way that a matchup moved."""
-    return balance.season_shift_agreement(gold.balance_season_delta(spark, data_dir))
+    return balance.season_shift_agreement(gold.balance_season_delta(spark, source))
 
 
-def season_delta_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_delta_by_cause(spark: SparkSession, source: Source) -> DataFrame:
     """How much of a season's win rate change is owed to the map pool."""
     # Stored first: the filters that follow would keep its two branches from sharing one pass over the reports.
-    return balance.season_delta_by_cause(materialize(gold.map_balance_attribution(spark, data_dir), "maps"))
+    return balance.season_delta_by_cause(materialize(gold.map_balance_attribution(spark, source), "maps"))
 
 
-def pro_balance_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def pro_balance_by_period(spark: SparkSession, source: Source) -> DataFrame:
     """Pro win rates fortnight by fortnight, at live events and online."""
-    return balance.pro_balance_by_period(silver.fct_pro_match(spark, data_dir))
+    return balance.pro_balance_by_period(silver.fct_pro_match(spark, source))
 
 
-def ladder_patch_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def ladder_patch_event_study(spark: SparkSession, source: Source) -> DataFrame:
     """Ladder win rates in the four weeks before and after each balance patch."""
     return balance.ladder_patch_event_study(
-        gold.patch_releases(spark, data_dir), duels(read_table(spark, data_dir, "ladder_matches"))
+        gold.patch_releases(spark, source), duels(read_table(spark, source, "ladder_matches"))
     )
 
 
-def season_ladder_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_ladder_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """Each season's final standings from Diamond up, overall and per region."""
-    return standings.season_ladder_ranking(silver.fct_ladder_team_snapshot(spark, data_dir))
+    return standings.season_ladder_ranking(silver.fct_ladder_team_snapshot(spark, source))
 
 
-def team_winrate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_winrate_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """Which teams win significantly more or less than their peers."""
-    return standings.team_winrate_outliers(silver.fct_ladder_team_snapshot(spark, data_dir))
+    return standings.team_winrate_outliers(silver.fct_ladder_team_snapshot(spark, source))
 
 
-def tier_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_placement(spark: SparkSession, source: Source) -> DataFrame:
     """How many teams sit in a tier that their rating no longer fits."""
     return standings.tier_placement(
-        silver.fct_ladder_team_snapshot(spark, data_dir), silver.fct_tier_threshold_snapshot(spark, data_dir)
+        silver.fct_ladder_team_snapshot(spark, source), silver.fct_tier_threshold_snapshot(spark, source)
     )
 
 
-def activity_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_gain(spark: SparkSession, source: Source) -> DataFrame:
     """How many games were played between two activity snapshots, and where."""
-    return engagement.activity_gain(silver.fct_activity_snapshot(spark, data_dir))
+    return engagement.activity_gain(silver.fct_activity_snapshot(spark, source))
 
 
-def player_base_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_base_trend(spark: SparkSession, source: Source) -> DataFrame:
     """How quickly each season gains players, and how many of them play a lot."""
-    return engagement.player_base_trend(silver.fct_player_base(spark, data_dir))
+    return engagement.player_base_trend(silver.fct_player_base(spark, source))
 
 
-def league_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def league_moves(spark: SparkSession, source: Source) -> DataFrame:
     """Which races are promoted and demoted in each week of a season."""
-    return engagement.league_moves(silver.fct_ladder_team_snapshot(spark, data_dir))
+    return engagement.league_moves(silver.fct_ladder_team_snapshot(spark, source))
 
 
-def season_league_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_league_flow(spark: SparkSession, source: Source) -> DataFrame:
     """Promotions, demotions, arrivals and departures between seasons, by race."""
-    return engagement.season_league_flow(silver.fct_ladder_team_snapshot(spark, data_dir))
+    return engagement.season_league_flow(silver.fct_ladder_team_snapshot(spark, source))
 
 
-def character_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def character_retention(spark: SparkSession, source: Source) -> DataFrame:
     """How many of each week's newcomers still play in the weeks after."""
-    return engagement.character_retention(silver.fct_ladder_team_snapshot(spark, data_dir))
+    return engagement.character_retention(silver.fct_ladder_team_snapshot(spark, source))
 
 
 def select_recent_pro_matches(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     as_of: date = DEFAULT_AS_OF.date(),
     backfill_since: date = date(2025, 4, 20),
 ) -> DataFrame:
     """The pro matches that the daily lookback covers, and those that a backfill would."""
-    matches = silver.fct_pro_match(spark, data_dir)
+    matches = silver.fct_pro_match(spark, source)
     lookback = pros.select_matches(matches, as_of).selectExpr("'lookback' AS selection", "*")
     backfill = pros.select_matches(matches, as_of, backfill_since).selectExpr("'backfill' AS selection", "*")
     return lookback.unionByName(backfill)
 
 
-def top_rated_pros(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_rated_pros(spark: SparkSession, source: Source) -> DataFrame:
     """The current top 1,000 of the pro ratings."""
-    return pros.top_rated_pros(silver.fct_pro_rating(spark, data_dir))
+    return pros.top_rated_pros(silver.fct_pro_rating(spark, source))
 
 
-def pro_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+def pro_head_to_head(spark: SparkSession, source: Source) -> DataFrame:
     """Every pro rivalry's all-time score."""
-    return pros.pro_head_to_head(silver.fct_pro_match(spark, data_dir))
+    return pros.pro_head_to_head(silver.fct_pro_match(spark, source))
 
 
-def pro_player_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def pro_player_profile(spark: SparkSession, source: Source) -> DataFrame:
     """What the ladder and the pro scene together know about each pro."""
     return pros.pro_player_profile(
-        silver.fct_ladder_team_snapshot(spark, data_dir),
-        silver.fct_pro_rating(spark, data_dir),
-        silver.fct_pro_match(spark, data_dir),
+        silver.fct_ladder_team_snapshot(spark, source),
+        # Stored first, because both the link by nickname and the latest rating read it.
+        materialize(silver.fct_pro_rating(spark, source), "ratings"),
+        silver.fct_pro_match(spark, source),
     )
 
 
-def approx_climb_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_climb_quartiles(spark: SparkSession, source: Source) -> DataFrame:
     """The climb rate quartiles from a sketch."""
-    return sketches.approx_climb_quartiles(silver.fct_ladder_team_snapshot(spark, data_dir))
+    return sketches.approx_climb_quartiles(silver.fct_ladder_team_snapshot(spark, source))
 
 
-def approx_active_characters(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_characters(spark: SparkSession, source: Source) -> DataFrame:
     """Daily, weekly and four-weekly active characters."""
-    return sketches.approx_active_characters(silver.fct_ladder_team_snapshot(spark, data_dir))
+    return sketches.approx_active_characters(silver.fct_ladder_team_snapshot(spark, source))
 
 
-def approx_rating_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rating_gap_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """How evenly the matchmaker pairs each matchup."""
-    return sketches.approx_rating_gap_quantiles(duels(read_table(spark, data_dir, "ladder_matches")))
+    return sketches.approx_rating_gap_quantiles(duels(read_table(spark, source, "ladder_matches")))

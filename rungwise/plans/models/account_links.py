@@ -1,11 +1,12 @@
 """Suggesting which pro is behind an anonymous high-rated character.
 
-Characters and pros are described by *clues*: rows of a ``kind``, a ``token`` and a ``weight``. A token is
-evidence only if one pro accounts for most of its weight among the pros, and then it votes for that pro. An
-opponent or a syllable that many pros share tells them apart no better than chance, so it needs no pairing
-of characters with all of them. Race and rating then adjust the votes.
+Characters and pros are described by *clues*: rows of a ``kind``, a ``token`` and a ``weight``. A token votes for
+a pro by that pro's share of its weight among all pros, less the share that chance explains. An opponent or a syllable
+that many pros have thus says nothing, and needs no pairing of characters with all of them. Race and rating then adjust
+the votes. The weights are set by hand; the tests measure them on links that were made later.
 """
 
+import unicodedata
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,28 +16,31 @@ from rungwise.functions.syntax import exprs
 from rungwise.operators.joins import join_on
 from rungwise.operators.ranking import top_per_group
 from rungwise.operators.reshaping import mirror_sides, with_group_totals
-from rungwise.plans.opponents.fetches import meetings
+from rungwise.plans.opponents.fetches import IS_RANKED, latest_fetch
 from rungwise.plans.silver.ladder import dim_character
 from rungwise.plans.silver.pro import with_rated_player
 from rungwise.sources.scratch import materialize
 
-# The score that a pro gets if all of a character's clues of one kind point to that pro alone.
-CLUE_SCORES = {
-    "former_link": 8.0,
-    "shown_nickname": 8.0,
-    "account": 6.0,
-    "name": 4.0,
-    "opponents": 4.0,
-    "bracket": 0.5,
-}
+# The score for a clue that points to one pro alone. Of each of these kinds, a character's best clue counts.
+IDENTITY_SCORES = {"former_link": 8.0, "shown_nickname": 8.0, "account": 8.0, "name": 4.0}
+# The score if all of a character's clues of one of these kinds point to one pro alone.
+HABIT_SCORES = {"practice": 12.0, "opponents": 8.0}
+# A habit is judged as if this many more games had said nothing, so that a single game shows none.
+_DOUBTED_GAMES = 3
+# A pro needs more than this share of a token to get any of its vote.
+_CHANCE_SHARE = 0.1
 # Added when the pro plays the character's main race, and taken off when not.
-_RACE_SCORE = 1.0
+_RACE_SCORE = 0.75
 # The difference in peak rating that costs one point.
-_RATING_PER_POINT = 500
-# From this score on a suggestion rests on more than resemblance.
-_LIKELY_SCORE = 3.0
+_RATING_PER_POINT = 400
+# Below this score nobody is suggested.
+_LIKELY_SCORE = 3.5
+_STEM_LETTERS = 7
 _DESCRIPTION = ("character_id", "name", "region", "race", "peak_rating")
 
+_ACCENTED = "".join(letter for letter in map(chr, range(0xE0, 0x180)) if unicodedata.normalize("NFD", letter) != letter)
+_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+
 
 def _plain(name: str) -> str:
     return f"nullif(lower(trim({without_discriminator(name)})), '')"
@@ -52,9 +56,11 @@ def _clues(rows: DataFrame, owner: str, kind: str, token: str) -> DataFrame:
 
 
 def _name_clues(rows: DataFrame, owner: str, name: str) -> DataFrame:
-    """Every run of four characters in a name."""
-    names = rows.selectExpr(owner, f"{_plain(name)} AS plain").where("length(plain) >= 4")
-    return _clues(names, owner, "name", "explode(regexp_extract_all(plain, '(?=(.{4}))'))")
+    """Every stem in a name without accents and digits, or all of a shorter one. Names like IlIlI have none."""
+    letters = f"translate({_plain(name)}, '{_ACCENTED}0123456789', '{_UNACCENTED}')"
+    names = rows.selectExpr(owner, f"{letters} AS plain").where("plain RLIKE '[^il]'")
+    stem = f"(?=(.{{{_STEM_LETTERS}}}|^.+))"
+    return _clues(names, owner, "name", f"explode(regexp_extract_all(plain, '{stem}'))")
 
 
 def _character_traits(snapshots: DataFrame) -> DataFrame:
@@ -71,16 +77,19 @@ def _character_clues(characters: DataFrame, profiles: DataFrame, fetches: DataFr
     """The clues of the given characters. Old names and tags count like current ones."""
     owner = "character_id"
     rosters = fetches.selectExpr("explode(participants.team.members) AS roster").selectExpr("inline(roster)")
-    sides = {owner: ("character_a", "character_b"), "opponent": ("character_b", "character_a")}
-    bracket = f"concat_ws('/', region, race, peak_rating div {_RATING_PER_POINT})"
+    games = latest_fetch(fetches, "match_type", "participants.character_id AS seats").where("size(seats) = 2")
+    sides = mirror_sides(games, ["match_type"], {owner: ("seats[0]", "seats[1]"), "other": ("seats[1]", "seats[0]")})
+    # People practise with the same partners on any of their characters.
+    owners = characters.selectExpr(f"{owner} AS other", "pro_id")
+    partners = sides.where("match_type = 'CUSTOM'").join(owners, "other", "left")
     sightings = [
         _clues(characters, owner, "former_link", "string(last_link)"),
         _clues(rosters, owner, "shown_nickname", _plain("pro_nickname")),
         _clues(profiles, owner, "account", "nullif(battle_tag, '')"),
         _name_clues(characters, owner, "name"),
         _name_clues(profiles.selectExpr(owner, "explode(array(name, battle_tag)) AS name"), owner, "name"),
-        _clues(mirror_sides(meetings(fetches), [], sides), owner, "opponents", "string(opponent)"),
-        _clues(characters, owner, "bracket", bracket),
+        _clues(sides.where(IS_RANKED), owner, "opponents", "string(other)"),
+        _clues(partners, owner, "practice", "coalesce('pro ' || pro_id, string(other))"),
     ]
     counted = reduce(DataFrame.union, sightings).groupBy(owner, "kind", "token").agg(*exprs("count(*) AS weight"))
     return counted.join(characters.select(owner, "pro_id"), owner)
@@ -124,34 +133,32 @@ def _anonymous(characters: DataFrame, pros: DataFrame) -> DataFrame:
 
 def _votes(clues: DataFrame, pro_clues: DataFrame) -> DataFrame:
     """Per unlinked character and pro that some clue points to, the summed ``votes`` and their kinds."""
-    verdicts = (
-        pro_clues.groupBy("kind", "token", "pro_id")
-        .agg(*exprs("sum(weight) AS weight"))
-        .groupBy("kind", "token")
-        .agg(*exprs("max_by(pro_id, weight) AS pro_id", "max(weight) / sum(weight) AS certainty"))
-        .where("certainty > 0.5")
+    token = ["kind", "token"]
+    per_pro = pro_clues.groupBy(*token, "pro_id").agg(*exprs("sum(weight) AS weight"))
+    verdicts = with_group_totals(per_pro, token, ["sum(weight) AS total"]).selectExpr(
+        *token, "pro_id", f"(weight / total - {_CHANCE_SHARE}) / {1 - _CHANCE_SHARE} AS certainty"
+    )
+    identity, habit = (
+        f"""map({", ".join(f"'{kind}', {score}D" for kind, score in scores.items())})[kind]"""
+        for scores in (IDENTITY_SCORES, HABIT_SCORES)
     )
-    scores = ", ".join(f"'{kind}', {score}D" for kind, score in CLUE_SCORES.items())
-    weighted = with_group_totals(clues, ["character_id", "kind"], ["sum(weight) AS kind_weight"])
+    weighted = with_group_totals(clues, ["character_id", "kind"], [f"sum(weight) + {_DOUBTED_GAMES} AS kind_weight"])
     return (
-        join_on(weighted, verdicts, ["kind", "token"])
+        join_on(weighted, verdicts.where("certainty > 0"), token)
+        .groupBy("character_id", "pro_id", "kind")
+        .agg(*exprs(f"coalesce({identity} * max(certainty), {habit} * sum(certainty * weight / kind_weight)) AS votes"))
         .groupBy("character_id", "pro_id")
-        .agg(
-            *exprs(
-                f"sum(map({scores})[kind] * certainty * weight / kind_weight) AS votes",
-                "array_join(sort_array(collect_set(kind)), ', ') AS evidence",
-            )
-        )
+        .agg(*exprs("sum(votes) AS votes", "array_join(sort_array(collect_list(kind)), ', ') AS evidence"))
     )
 
 
 def link_unlabelled_pro_accounts(
     snapshots: DataFrame, ratings: DataFrame, profiles: DataFrame, fetches: DataFrame, min_rating: int = 4500
 ) -> DataFrame:
-    """The most likely owner of each character that peaked at ``min_rating`` or more and is not known as a pro.
+    """One row for each character that peaked at ``min_rating`` or more and is not known as a pro, with its owner.
 
-    ``evidence`` lists the kinds of clue behind the ``score``, and ``is_likely`` marks the suggestions that
-    are worth checking first. A pro whose own characters have played against the character is ruled out.
+    ``evidence`` lists the kinds of clue behind the ``score``. Where it is too weak for any pro, ``is_likely`` is false
+    and the pro's columns are null. A pro whose own characters have played against the character is ruled out.
     """
     relevant = _character_traits(snapshots).where(f"pro_id IS NOT NULL OR peak_rating >= {min_rating}")
     characters = materialize(relevant, "characters")
@@ -163,19 +170,17 @@ def link_unlabelled_pro_accounts(
     plays_race = "array_contains(array_compact(array_append(ladder_races, tournament_race)), substring(race, 1, 1))"
     race_score = f"CASE {plays_race} WHEN true THEN {_RACE_SCORE}D WHEN false THEN {-_RACE_SCORE}D ELSE 0 END"
     rating_cost = f"coalesce(abs(double(peak_rating) - pro_peak) / {_RATING_PER_POINT}, 0)"
+    candidates = _anonymous(characters, pros)
     scored = (
         _votes(clues.where("pro_id IS NULL").drop("pro_id"), pro_clues)
         .join(rivals, ["character_id", "pro_id"], "left_anti")
         .join(pros, "pro_id")
-        .join(_anonymous(characters, pros), "character_id")
+        .join(candidates, "character_id")
         .selectExpr("*", f"round(votes + {race_score} - {rating_cost}, 6) AS score")
+        .where(f"score >= {_LIKELY_SCORE}")
     )
-    return top_per_group(scored, ["character_id"], ["score DESC", "pro_id"], 1, "choice").selectExpr(
-        *_DESCRIPTION,
-        "pro_id",
-        "nickname",
-        "rated_player_id",
-        "score",
-        f"score >= {_LIKELY_SCORE} AS is_likely",
-        "evidence",
+    suggestion = ["pro_id", "nickname", "rated_player_id", "score"]
+    best = top_per_group(scored, ["character_id"], ["score DESC", "pro_id"], 1, "choice")
+    return candidates.join(best.select("character_id", *suggestion, "evidence"), "character_id", "left").selectExpr(
+        *_DESCRIPTION, *suggestion, "pro_id IS NOT NULL AS is_likely", "evidence"
     )

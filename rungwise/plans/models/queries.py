@@ -1,42 +1,65 @@
-"""The models, fitted to the archive in ``data_dir``."""
+"""The models, fitted to the archive or the warehouse ``source``."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rungwise.plans.models import account_links, churn, match_winner, race_advantage, strength
+from rungwise.plans.models import account_links, churn, logistic, match_winner, race_advantage, strength
 from rungwise.plans.opponents.fetches import duels
+from rungwise.plans.silver import ladder
 from rungwise.plans.silver import queries as silver
 from rungwise.sources.archive import read_table
+from rungwise.sources.layers import Source
 
 
-def pro_strength_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def pro_strength_fit(spark: SparkSession, source: Source) -> DataFrame:
     """How strong each pro is, given whom they beat and lost to."""
-    return strength.pro_strength_fit(silver.fct_pro_match(spark, data_dir))
+    return strength.pro_strength_fit(silver.fct_pro_match(spark, source))
 
 
-def skill_adjusted_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_adjusted_balance(spark: SparkSession, source: Source) -> DataFrame:
     """How much of a matchup's monthly win rate is left when rating differences are taken out."""
-    return race_advantage.skill_adjusted_balance(duels(read_table(spark, data_dir, "ladder_matches")))
+    return race_advantage.skill_adjusted_balance(duels(read_table(spark, source, "ladder_matches")))
 
 
-def pro_win_model(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 6, 1)) -> DataFrame:
+def pro_win_model(spark: SparkSession, source: Source, cutoff: date = date(2025, 6, 1)) -> DataFrame:
     """The chance of side a in every pro match from ``cutoff`` on, learnt from those before."""
     return match_winner.pro_win_model(
-        silver.fct_pro_match(spark, data_dir), silver.fct_pro_rating(spark, data_dir), cutoff
+        silver.fct_pro_match(spark, source), silver.fct_pro_rating(spark, source), cutoff
     )
 
 
-def churn_model(spark: SparkSession, data_dir: str, scored_on: date = date(2025, 6, 3)) -> DataFrame:
+def churn_model(spark: SparkSession, source: Source, scored_on: date = date(2025, 6, 3)) -> DataFrame:
     """The chance that each character active before ``scored_on`` does not play in the four weeks after."""
-    return churn.churn_model(silver.fct_ladder_team_snapshot(spark, data_dir), scored_on)
+    return churn.churn_model(silver.fct_ladder_team_snapshot(spark, source), scored_on)
 
 
-def link_unlabelled_pro_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_quality(spark: SparkSession, source: Source) -> DataFrame:
+    """How well the two predictive models did on outcomes that they had not seen, beside what a coin would score."""
+    loss = logistic.log_loss(pro_win_model(spark, source), "a_win_probability", "a_won")
+    area = logistic.area_under_roc(churn_model(spark, source), "churn_probability", "churned")
+    return spark.sql(
+        """VALUES ('pro_win_model', 'log_loss', double(:loss), ln(2)), ('churn_model', 'area_under_roc', :area, 0.5)
+        AS quality (model, measure, value, by_chance)""",
+        {"loss": loss, "area": area},
+    )
+
+
+def link_unlabelled_pro_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Which pro may own each anonymous character at the top of the ladder, and on what evidence."""
     return account_links.link_unlabelled_pro_accounts(
-        silver.fct_ladder_team_snapshot(spark, data_dir),
-        silver.fct_pro_rating(spark, data_dir),
-        read_table(spark, data_dir, "ladder_characters"),
-        read_table(spark, data_dir, "ladder_matches"),
+        silver.fct_ladder_team_snapshot(spark, source),
+        silver.fct_pro_rating(spark, source),
+        read_table(spark, source, "ladder_characters"),
+        read_table(spark, source, "ladder_matches"),
+    )
+
+
+def link_scene_accounts(spark: SparkSession, source: Source) -> DataFrame:
+    """The same suggestions for the separate crawl of the scene, where one person often owns several characters."""
+    return account_links.link_unlabelled_pro_accounts(
+        ladder.fct_ladder_team_snapshot(read_table(spark, source, "scene_teams")),
+        silver.fct_pro_rating(spark, source),
+        read_table(spark, source, "scene_characters"),
+        read_table(spark, source, "scene_matches"),
     )

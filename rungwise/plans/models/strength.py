@@ -14,7 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from rungwise.functions.syntax import array_of, exprs
-from rungwise.sources.scratch import materialize
+from rungwise.operators.joins import join_on
+from rungwise.sources.scratch import WorkingTables, materialize
 
 # How many earlier passes the extrapolation draws on.
 _MEMORY = 12
@@ -43,12 +44,11 @@ class _Pass:
     overlaps: list[float]
 
 
-def _evaluate(records: DataFrame, players: DataFrame, level: str) -> _Pass:
-    """Run one pass at the levels that the expression ``level`` gives for ``players``."""
-    current = players.selectExpr("player_id", "matches", "wins", "steps", "targets", f"{level} AS level")
-    evidence = (
-        records.join(current.selectExpr("player_id AS opponent_id", "level AS opposition"), "opponent_id")
-        .join(current.selectExpr("player_id", "level"), "player_id")
+def weigh_results(records: DataFrame, levels: DataFrame) -> DataFrame:
+    """How surprising each player's wins and losses are at the given ``levels``. Both joins can split a busy player."""
+    opposed = records.join(levels.selectExpr("player_id AS opponent_id", "level AS opposition"), "opponent_id")
+    return (
+        join_on(opposed, levels.select("player_id", "level"), ["player_id"])
         .groupBy("player_id")
         .agg(
             *exprs(
@@ -58,9 +58,14 @@ def _evaluate(records: DataFrame, players: DataFrame, level: str) -> _Pass:
             )
         )
     )
+
+
+def _evaluate(tables: WorkingTables, records: DataFrame, players: DataFrame, level: str) -> _Pass:
+    """Run one pass at the levels that the expression ``level`` gives for ``players``."""
+    current = players.selectExpr("player_id", "matches", "wins", "steps", "targets", f"{level} AS level")
     up, down = f"(surprise_of_wins + {_win_chance('-level')})", f"(surprise_of_losses + {_win_chance('level')})"
     imaginary_games = f"({_win_chance('level')} * {_win_chance('-level')})"
-    updated = current.join(evidence, "player_id").selectExpr(
+    updated = current.join(weigh_results(records, current), "player_id").selectExpr(
         "player_id",
         "matches",
         "wins",
@@ -70,7 +75,7 @@ def _evaluate(records: DataFrame, players: DataFrame, level: str) -> _Pass:
         "log_likelihood - log1p(exp(level)) - log1p(exp(-level)) AS log_likelihood",
         f"coalesce(try_divide(abs({up} - {down}), 2 * {imaginary_games}), double('inf')) AS error_bound",
     )
-    updated = materialize(updated, "strengths")
+    updated = tables.store(updated, "strengths")
     chance = _win_chance("targets[0]")
     sums = updated.selectExpr(
         "coalesce(sum(log_likelihood), 0)",
@@ -94,30 +99,35 @@ def _extrapolated(history: list[_Pass]) -> str:
     return f"aggregate({weighted}, {shift}D, (total, term) -> total + term)"
 
 
-def pro_strength_fit(pro_matches: DataFrame, tolerance: float = 0.008, max_passes: int = 1000) -> DataFrame:
-    """Each player's decided matches, wins and strength, the last provably within about ``tolerance``."""
-    records = (
-        pro_matches.where("player_id != opponent_id AND score != opponent_score")
-        .groupBy("player_id", "opponent_id")
-        .agg(*exprs("count_if(is_win) AS won", "count_if(NOT is_win) AS lost"))
-    )
-    records = materialize(records, "pair-records")
+def _converge(tables: WorkingTables, records: DataFrame, tolerance: float, max_passes: int) -> DataFrame:
     no_history = "CAST(array() AS ARRAY<DOUBLE>)"
     players = records.groupBy("player_id").agg(
         *exprs("sum(won + lost) AS matches", "sum(won) AS wins", f"{no_history} AS steps", f"{no_history} AS targets")
     )
-
-    history = [_evaluate(records, players, "ln((wins + 1) / (matches - wins + 1))")]
+    history = [_evaluate(tables, records, players, "ln((wins + 1) / (matches - wins + 1))")]
     setbacks = 0
     for _ in range(max_passes):
         best = history[0]
         if best.error_bound < tolerance:
-            return best.players.selectExpr("player_id", "matches", "wins", "exp(level) AS strength")
+            return best.players
+        tables.keep_only(records, best.players)
         # Extrapolation can overshoot. A short enough part of the plain step always improves the fit.
         level = f"level + {0.5**setbacks}D * steps[0]" if setbacks else _extrapolated(history)
-        attempt = _evaluate(records, best.players, level)
+        attempt = _evaluate(tables, records, best.players, level)
         if attempt.log_likelihood >= best.log_likelihood * (1 + 1e-12):
             history, setbacks = [attempt, *history][:_MEMORY], 0
         else:
             setbacks += 1
     raise RuntimeError(f"The strengths have not converged after {max_passes} passes")
+
+
+def pro_strength_fit(pro_matches: DataFrame, tolerance: float = 0.008, max_passes: int = 1000) -> DataFrame:
+    """Each player's decided matches, wins and strength, the last provably within about ``tolerance``."""
+    records = (
+        pro_matches.where("player_id != opponent_id AND score != opponent_score")
+        .groupBy("player_id", "opponent_id")
+        .agg(*exprs("count_if(is_win) AS won", "count_if(NOT is_win) AS lost"))
+    )
+    with WorkingTables(records.sparkSession) as tables:
+        players = _converge(tables, tables.store(records, "pair-records"), tolerance, max_passes)
+        return materialize(players.selectExpr("player_id", "matches", "wins", "exp(level) AS strength"), "strengths")

@@ -116,8 +116,12 @@ class OpponentPage:
         return comparison_series(self.opponents, self.lines, race, solo)
 
 
-def opponent_page(fetches: DataFrame, histories: DataFrame, as_of: datetime, days: int = 30) -> OpponentPage:
-    """The opponent page from fetched matches and histories, with ratings of the ``days`` before ``as_of``."""
+def check_span(days: int) -> None:
     if days not in SPANS:
         raise ValueError(f"The page covers {' or '.join(map(str, SPANS))} days, not {days}")
+
+
+def opponent_page(fetches: DataFrame, histories: DataFrame, as_of: datetime, days: int = 30) -> OpponentPage:
+    """The opponent page from fetched matches and histories, with ratings of the ``days`` before ``as_of``."""
+    check_span(days)
     return OpponentPage(opponent_lists(fetches), rating_lines(histories, as_of, days))

@@ -1,15 +1,22 @@
 """The opponent page and its steps for every player, computed straight from the archive in ``data_dir``."""
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rungwise.plans.opponents import network, page, ratings, records, search
+from rungwise.functions.syntax import quoted
+from rungwise.plans.opponents import lookup, network, page, ratings, records, search
 from rungwise.sources.archive import DEFAULT_AS_OF, read_table
 
 # What is looked up when the caller names no terms.
 EXAMPLE_TERMS = ("vel", " QUA ", "ÉL", "#12", "r.x", " ")
+# The pages that are built when the caller asks for none.
+EXAMPLE_REQUESTS = {
+    "by_id": lookup.PageRequest(DEFAULT_AS_OF, 30, character_ids=(7000000001, 42)),
+    "by_term": lookup.PageRequest(datetime(2025, 6, 15, tzinfo=UTC), 90, term="vel"),
+}
 
 
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,6 +171,18 @@ def sort_opponents(
     return numbered.selectExpr("character_id", "opponent_uid", "opponent_race", "name", "mmr", "d30", *orders)
 
 
+def lookup_player_page(
+    spark: SparkSession, data_dir: str, requests: Mapping[str, lookup.PageRequest] = EXAMPLE_REQUESTS
+) -> DataFrame:
+    """The whole opponent pages of just the players that each named request chooses."""
+    tables = [read_table(spark, data_dir, table) for table in lookup.TABLES]
+    pages = (
+        lookup.page_rows(lookup.look_up(request, *tables)).selectExpr(f"{quoted(name)} AS request", "*")
+        for name, request in requests.items()
+    )
+    return reduce(DataFrame.union, pages)
+
+
 def opponent_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of players that never meet anyone outside their group."""
     return network.opponent_pools(_fetches(spark, data_dir))

@@ -1,41 +1,47 @@
-"""The data checks, run over the archive in ``data_dir``."""
+"""The data checks, run over the archive or the warehouse ``source``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rungwise.plans.quality import files, reconciliation, records
+from rungwise.plans.quality import drift, files, reconciliation, records
 from rungwise.plans.silver import queries as silver
 from rungwise.sources import feeds
 from rungwise.sources.archive import read_deliveries, read_documents
+from rungwise.sources.layers import Source
 from rungwise.sources.scratch import scratch_path
 from rungwise.sources.tables import StoredTable
 
 
-def validate_raw_documents(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def validate_raw_documents(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store the unusable files with their text in the table at ``target``, and list them with reasons."""
     table = StoredTable(spark, target or scratch_path(spark, "quarantine"))
-    table.replace(files.rejected_documents(read_deliveries(spark, data_dir)))
+    table.replace(files.rejected_documents(read_deliveries(spark, source)))
     return table.read().drop("payload")
 
 
-def validate_team_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def validate_team_records(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store the flawed team records in the table at ``target``, and list their problems."""
     table = StoredTable(spark, target or scratch_path(spark, "team-problems"))
-    table.replace(records.team_record_problems(read_documents(spark, data_dir, feeds.TEAMS)))
+    table.replace(records.team_record_problems(read_documents(spark, source, feeds.TEAMS)))
     return table.read().drop("record")
 
 
-def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Which days each feed missed or delivered late, and so what is worth backfilling."""
-    return files.feed_coverage(read_deliveries(spark, data_dir))
+    return files.feed_coverage(read_deliveries(spark, source))
 
 
-def pro_match_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
+    """Every JSON field and type that each feed has delivered, and when, to notice that a source has changed."""
+    return drift.feed_schema_drift(read_deliveries(spark, source))
+
+
+def pro_match_corrections(spark: SparkSession, source: Source) -> DataFrame:
     """Which pro results were changed after they were first reported, and when."""
-    return records.pro_match_corrections(read_documents(spark, data_dir, feeds.PRO_MATCHES))
+    return records.pro_match_corrections(read_documents(spark, source, feeds.PRO_MATCHES))
 
 
-def reconcile_population(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_population(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the collected ladder is within 5% of its official size."""
     return reconciliation.reconcile_population(
-        silver.fct_ladder_team_snapshot(spark, data_dir), silver.fct_league_composition(spark, data_dir)
+        silver.fct_ladder_team_snapshot(spark, source), silver.fct_league_composition(spark, source)
     )

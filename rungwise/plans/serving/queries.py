@@ -1,59 +1,60 @@
-"""The dashboard's datasets and views, computed straight from the archive in ``data_dir``."""
+"""The dashboard's datasets and views, from the archive or the warehouse ``source``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rungwise.plans.gold import queries as gold
 from rungwise.plans.serving import datasets, views
+from rungwise.sources.layers import Source
 
 
-def serve_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The dataset behind the heatmap: win rates per region and overall."""
-    return datasets.serve_profile(gold.balance_profile(spark, data_dir))
+    return datasets.serve_profile(gold.balance_profile(spark, source))
 
 
-def serve_game_length(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_game_length(spark: SparkSession, source: Source) -> DataFrame:
     """The dataset behind the game length curves, without small samples."""
-    return datasets.serve_game_length(gold.balance_by_game_length(spark, data_dir))
+    return datasets.serve_game_length(gold.balance_by_game_length(spark, source))
 
 
-def serve_season_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_season_delta(spark: SparkSession, source: Source) -> DataFrame:
     """The dataset behind the table of season changes, in percent."""
-    return datasets.serve_season_delta(gold.balance_season_delta(spark, data_dir))
+    return datasets.serve_season_delta(gold.balance_season_delta(spark, source))
 
 
-def serve_patch_event(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_patch_event(spark: SparkSession, source: Source) -> DataFrame:
     """The dataset behind the patch chart: pro win rate shifts that rest on enough matches."""
-    return datasets.serve_patch_event(gold.patch_event_study(spark, data_dir))
+    return datasets.serve_patch_event(gold.patch_event_study(spark, source))
 
 
-def list_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_seasons(spark: SparkSession, source: Source) -> DataFrame:
     """The entries of the season picker."""
-    return views.list_seasons(serve_profile(spark, data_dir))
+    return views.list_seasons(serve_profile(spark, source))
 
 
-def winrate_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def winrate_heatmap(spark: SparkSession, source: Source) -> DataFrame:
     """The win rate grid of every season and region choice."""
-    return views.winrate_heatmap(serve_profile(spark, data_dir))
+    return views.winrate_heatmap(serve_profile(spark, source))
 
 
-def game_length_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def game_length_series(spark: SparkSession, source: Source) -> DataFrame:
     """The game length curves of every season, region and league choice."""
-    return views.game_length_series(serve_game_length(spark, data_dir))
+    return views.game_length_series(serve_game_length(spark, source))
 
 
-def rank_season_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_season_deltas(spark: SparkSession, source: Source) -> DataFrame:
     """The season changes most worth a look, for every league and region choice."""
-    ranked = views.rank_season_deltas(serve_season_delta(spark, data_dir))
+    ranked = views.rank_season_deltas(serve_season_delta(spark, source))
     return ranked.drop("winrate_prev_pct", "winrate_cur_pct", "games_prev", "games_cur")
 
 
 def sort_season_deltas(
-    spark: SparkSession, data_dir: str, column: str = "winrate_cur_pct", descending: bool = True
+    spark: SparkSession, source: Source, column: str = "winrate_cur_pct", descending: bool = True
 ) -> DataFrame:
     """The whole table of season changes in the order of a chosen column, for every league and region choice."""
-    return views.rank_season_deltas(serve_season_delta(spark, data_dir), column, descending)
+    return views.rank_season_deltas(serve_season_delta(spark, source), column, descending)
 
 
-def patch_impact_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def patch_impact_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """What each version did to each matchup in pro play."""
-    return views.patch_impact_matrix(serve_patch_event(spark, data_dir))
+    return views.patch_impact_matrix(serve_patch_event(spark, source))

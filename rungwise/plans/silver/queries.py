@@ -1,67 +1,85 @@
-"""The silver tables, computed straight from the archive in ``data_dir``."""
+"""The silver tables, from the archive or the warehouse ``source``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rungwise.plans.silver import calendar, counters, frames, ladder, pro
 from rungwise.sources import feeds
 from rungwise.sources.archive import read_documents
+from rungwise.sources.layers import Source, stored_in
 
 
-def dim_season(spark: SparkSession, data_dir: str) -> DataFrame:
+@stored_in("silver")
+def dim_season(spark: SparkSession, source: Source) -> DataFrame:
     """When each season starts and ends in each region."""
-    return calendar.dim_season(read_documents(spark, data_dir, feeds.SEASONS))
+    return calendar.dim_season(read_documents(spark, source, feeds.SEASONS))
 
 
-def dim_patch(spark: SparkSession, data_dir: str) -> DataFrame:
+@stored_in("silver")
+def dim_patch(spark: SparkSession, source: Source) -> DataFrame:
     """Every patch with its version, balance flag and regional release times."""
-    return calendar.dim_patch(read_documents(spark, data_dir, feeds.PATCHES))
+    return calendar.dim_patch(read_documents(spark, source, feeds.PATCHES))
 
 
-def fct_balance_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+@stored_in("silver")
+def fct_balance_frame(spark: SparkSession, source: Source) -> DataFrame:
     """Current ladder wins and games by map, race pair and game minute."""
-    return frames.fct_balance_frame(read_documents(spark, data_dir, feeds.BALANCE_REPORTS))
+    return frames.fct_balance_frame(read_documents(spark, source, feeds.BALANCE_REPORTS))
 
 
-def fct_ladder_team_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+@stored_in("silver")
+def fct_ladder_team_snapshot(spark: SparkSession, source: Source) -> DataFrame:
     """Every ladder team on every day, with the games that it played since its last listing."""
-    return ladder.fct_ladder_team_snapshot(read_documents(spark, data_dir, feeds.TEAMS))
+    return ladder.fct_ladder_team_snapshot(read_documents(spark, source, feeds.TEAMS))
 
 
-def dim_character(spark: SparkSession, data_dir: str) -> DataFrame:
+@stored_in("silver")
+def dim_character(spark: SparkSession, source: Source) -> DataFrame:
     """Every ladder character with its current name and pro link."""
-    return ladder.dim_character(fct_ladder_team_snapshot(spark, data_dir))
+    return ladder.dim_character(fct_ladder_team_snapshot(spark, source))
 
 
-def fct_activity_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+@stored_in("silver")
+def fct_activity_snapshot(spark: SparkSession, source: Source) -> DataFrame:
     """Hourly game and team counts by region, league and race."""
-    return counters.fct_activity_snapshot(read_documents(spark, data_dir, feeds.ACTIVITY))
+    return counters.fct_activity_snapshot(read_documents(spark, source, feeds.ACTIVITY))
 
 
-def fct_tier_threshold_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+@stored_in("silver")
+def fct_tier_threshold_snapshot(spark: SparkSession, source: Source) -> DataFrame:
     """Hourly rating bounds of every tier."""
-    return counters.fct_tier_threshold_snapshot(read_documents(spark, data_dir, feeds.TIER_THRESHOLDS))
+    return counters.fct_tier_threshold_snapshot(read_documents(spark, source, feeds.TIER_THRESHOLDS))
 
 
-def fct_player_base(spark: SparkSession, data_dir: str) -> DataFrame:
+@stored_in("silver")
+def fct_player_base(spark: SparkSession, source: Source) -> DataFrame:
     """Daily player counts of every season."""
-    return counters.fct_player_base(read_documents(spark, data_dir, feeds.PLAYER_BASE))
+    return counters.fct_player_base(read_documents(spark, source, feeds.PLAYER_BASE))
 
 
-def fct_league_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+@stored_in("silver")
+def fct_league_composition(spark: SparkSession, source: Source) -> DataFrame:
     """The publisher's own figures for the size of every tier."""
-    return counters.fct_league_composition(read_documents(spark, data_dir, feeds.OFFICIAL_LEAGUE))
+    return counters.fct_league_composition(read_documents(spark, source, feeds.OFFICIAL_LEAGUE))
 
 
-def fct_pro_match(spark: SparkSession, data_dir: str) -> DataFrame:
+@stored_in("silver")
+def fct_pro_match(spark: SparkSession, source: Source) -> DataFrame:
     """Both sides of every pro match, as last corrected."""
-    return pro.fct_pro_match(read_documents(spark, data_dir, feeds.PRO_MATCHES))
+    return pro.fct_pro_match(read_documents(spark, source, feeds.PRO_MATCHES))
 
 
-def fct_pro_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+@stored_in("silver")
+def fct_pro_rating(spark: SparkSession, source: Source) -> DataFrame:
     """Every pro player's ratings in every rating period."""
-    return pro.fct_pro_rating(read_documents(spark, data_dir, feeds.PRO_RATINGS))
+    return pro.fct_pro_rating(read_documents(spark, source, feeds.PRO_RATINGS))
 
 
-def dim_pro_player(spark: SparkSession, data_dir: str) -> DataFrame:
+@stored_in("silver")
+def dim_pro_player(spark: SparkSession, source: Source) -> DataFrame:
     """The pros on the ladder, linked to the pro ratings by nickname."""
-    return pro.dim_pro_player(dim_character(spark, data_dir), fct_pro_rating(spark, data_dir))
+    return pro.dim_pro_player(dim_character(spark, source), fct_pro_rating(spark, source))
+
+
+def character_history(spark: SparkSession, source: Source) -> DataFrame:
+    """Every name and pro link that each character has had, and from when to when."""
+    return ladder.character_history(fct_ladder_team_snapshot(spark, source))

@@ -1,12 +1,16 @@
 import json
 import random
+import shutil
 
 import pytest
 
 from rungwise import cli, duckdb_sql
+from rungwise.jobs import queries
 from rungwise.jobs.incremental import BalanceFrameTable, ProMatchTable, TeamSnapshotTable
 from rungwise.jobs.publishing import Dashboard, publish_dashboard
+from rungwise.jobs.upkeep import upkeep
 from rungwise.jobs.warehouse import GOLD_TABLES, SILVER_TABLES, Warehouse, daily_refresh
+from rungwise.plans.catalog import query_warehouse
 from rungwise.plans.serving.datasets import SCHEMAS
 from rungwise.sources import feeds
 from rungwise.sources.archive import read_deliveries, read_documents
@@ -82,6 +86,70 @@ def test_the_command_line_backfills_and_queries(spark, site, damaged_archive, tm
     assert "balance_profile" in capsys.readouterr().out
 
 
+def test_named_queries_need_only_the_stored_layers(spark, site, damaged_archive, tmp_path):
+    root = tmp_path / "warehouse"
+    shutil.copytree(site / "warehouse", root, ignore=shutil.ignore_patterns("bronze", "fct_player_base"))
+    before = sorted(root.rglob("*"))
+    for name in ("tier_placement", "pro_player_profile", "patch_impact_by_skill"):
+        cli.main(["query", name, "--warehouse", str(root), "--out", f"{tmp_path}/{name}"], spark)
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), run_sql(duckdb_sql.statement(name), damaged_archive))
+    assert sorted(root.rglob("*")) == before
+    causes = {"nonsense": "nonsense", "main_team": "ladder_matches", "player_base_trend": "fct_player_base"}
+    for name, cause in causes.items():
+        with pytest.raises((ValueError, FileNotFoundError), match=cause):
+            query_warehouse(spark, str(root), name)
+
+
+def test_the_standard_reports_are_written_whole(spark, data_root):
+    data_dir = data_root / "sf0.001"
+    sizes = {name: size for name, *size in rows_of(queries.query_stored_warehouse(spark, str(data_dir)))}
+    assert set(sizes) == set(queries.STANDARD_REPORTS) and sizes.pop("pro_strength_fit")[0] > 0
+    for name, size in sizes.items():
+        expected = run_sql(duckdb_sql.statement(name), data_dir)
+        assert size == [expected.num_rows, sum(column.null_count for column in expected.columns)]
+
+
+def test_upkeep_changes_no_row_even_if_it_is_stopped(spark, site, tmp_path, stop_at_commit):
+    root, out = f"{tmp_path}/warehouse", tmp_path / "dashboard"
+    zone, bronze = LandingZone(spark, f"{tmp_path}/landing"), Warehouse(spark, root).bronze
+    for offset in range(2):
+        zone.land(documents(delivery(feeds.TEAMS, [offset], noon(offset))))
+        bronze.load(zone)
+        publish_dashboard(spark, Warehouse(spark, f"{site}/warehouse").tables("gold"), str(out), noon(offset))
+    (out / "releases" / "of-an-earlier-run").mkdir()
+    expected = rows_of(bronze.store.read())
+
+    stop_at_commit(1)
+    with pytest.raises(InterruptedError):
+        upkeep(spark, root, str(out))
+    assert rows_of(bronze.store.read()) == expected
+    cli.main(["upkeep", "--warehouse", root, "--dashboard", str(out)], spark)
+    files = sorted(tmp_path.rglob("*"))
+    assert upkeep(spark, root, str(out)) == [f"{out}/releases/of-an-earlier-run"]
+    bronze.load(zone)
+
+    assert sorted(tmp_path.rglob("*")) == files and rows_of(bronze.store.read()) == expected
+    assert len(list(tmp_path.glob("warehouse/bronze/data/**/*.parquet"))) == 1
+    assert len(list(out.glob("releases/*"))) == 2 and not Dashboard(spark, str(out)).dataset("profile").isEmpty()
+
+
+def test_the_command_line_takes_terms_times_spans_and_players(spark, damaged_archive, tmp_path):
+    def run(out, *arguments):
+        cli.main([*arguments, "--archive", damaged_archive, "--out", f"{tmp_path}/{out}"], spark)
+
+    run("hits", "query", "search_characters", "--terms", "qua")
+    hits = spark.read.parquet(f"{tmp_path}/hits").where("term = 'qua'").select("character_id")
+    span = ["--as-of", "2025-05-20", "--days", "90"]
+    run("page", "page", "--term", "qua", *span)
+    for part, name in {"table": "opponent_report", "cards": "race_cards", "chart": "comparison_series"}.items():
+        run(name, "query", name, *span)
+        filtered = spark.read.parquet(f"{tmp_path}/{name}").join(hits, "character_id")
+        assert not filtered.isEmpty()
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/page/{part}").select(filtered.columns), filtered)
+    with pytest.raises(SystemExit):
+        run("refused", "query", "dim_season", "--days", "30")
+
+
 def test_sql_reaches_every_layer_and_the_functions(spark, site, tmp_path):
     statement = """SELECT
         (SELECT max(payload:id::INT) FROM bronze_pro_periods WHERE payload:id::STRING RLIKE '^[0-9]+$') > 0,

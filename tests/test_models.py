@@ -13,7 +13,7 @@ from rungwise.plans.models import account_links, churn, logistic, match_winner,
 from rungwise.plans.silver import ladder, pro
 from rungwise.plans.silver import queries as silver
 from rungwise.sources import feeds
-from rungwise.sources.archive import SCHEMAS
+from rungwise.sources.archive import SCHEMAS, read_table
 from tests.building import day, delivery, documents, fetch, fetches, noon, pro_match, seat, table, team
 from tests.comparing import rows_of, run_sql
 
@@ -195,5 +195,37 @@ def test_hidden_pro_accounts_are_found_by_each_kind_of_clue():
     found = dict(rows_of(links, "character_id", "pro_id"))
     assert [found[200 + owner] for owner in range(24)] == list(range(24))
     # One already bears a nickname, one is rated too low, and one has played against its namesake.
-    assert set(found) - set(range(200, 224)) <= {302}
-    assert found.get(302) != 2
+    assert set(found) - set(range(200, 224)) == {302}
+    assert found[302] is None
+
+
+def test_links_made_later_are_foreseen_better_than_by_account_tags(spark, data_root):
+    """The links that the ladder service made from June on are hidden, and then compared with the suggestions."""
+    data_dir = str(data_root / "sf0.1")
+    snapshots = ladder.fct_ladder_team_snapshot(read_table(spark, data_dir, "scene_teams"))
+    linked_before = "bool_or(pro_id IS NOT NULL AND snapshot_date < '2025-06-01') OVER (PARTITION BY character_id)"
+    masked = {name: F.expr(f"if({linked_before}, {name}, NULL)") for name in ("pro_id", "pro_nickname")}
+    known, profiles = snapshots.withColumns(masked), read_table(spark, data_dir, "scene_characters")
+    without_rosters = F.transform("participants", lambda one: one.withField("team", F.when(F.lit(False), one.team)))
+    matches = read_table(spark, data_dir, "scene_matches").withColumn("participants", without_rosters)
+    links = account_links.link_unlabelled_pro_accounts(known, table(NO_RATINGS, []), profiles, matches)
+
+    suggested = dict(rows_of(links, "character_id", "pro_id"))
+    then, now = (dict(rows_of(ladder.dim_character(rows), "character_id", "pro_id")) for rows in (known, snapshots))
+    tags = rows_of(profiles.where("battle_tag != ''"), "character_id", "battle_tag")
+    tag_owners = {tag: then[character] for character, tag in tags if then.get(character)}
+    by_tag = {character: tag_owners[tag] for character, tag in tags if tag in tag_owners}
+    hidden = [character for character in suggested if now[character]]
+
+    def precision_and_recall(guesses):
+        right = sum(guesses.get(character) == now[character] for character in hidden)
+        return right / sum(guesses.get(character) is not None for character in hidden), right / len(hidden)
+
+    (precision, recall), (_, tag_recall) = precision_and_recall(suggested), precision_and_recall(by_tag)
+    assert len(hidden) > 300 and precision > 0.8 and recall > 2.5 * tag_recall
+
+
+def test_the_quality_of_the_models_is_returned_as_values(spark, data_root):
+    churn_row, win_row = rows_of(queries.model_quality(spark, str(data_root / "sf0.01")))
+    assert churn_row[1] == "area_under_roc" and 1 >= churn_row[2] > churn_row[3]
+    assert win_row[1] == "log_loss" and 0 < win_row[2] < win_row[3]

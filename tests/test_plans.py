@@ -6,13 +6,14 @@ import pytest
 
 from rungwise.catalog import QUERIES
 from rungwise.operators.reshaping import with_group_totals
+from rungwise.plans.models.strength import weigh_results
 from rungwise.plans.opponents.page import opponent_table
 
 ONE_PLAN = [
     name
     for name, query in QUERIES.items()
     if re.search("silver|gold|serving|opponents|insights", query.__module__)
-    and name not in ("opponent_pools", "opponent_hops_to_pro")
+    and name not in ("opponent_pools", "opponent_hops_to_pro", "lookup_player_page")
 ]
 # These sort a few rows per season or patch, or a fixed number of leaders, in one task.
 BOUNDED_LISTS = {"serve_patch_event", "list_seasons", "patch_impact_matrix", "top_rated_pros"}
@@ -41,6 +42,8 @@ def test_no_nested_loop_forced_broadcast_python_or_repeated_decoding(plan_of, qu
     plan = plan_of(query(name))
     assert not re.search("Cartesian|Broadcast|Python|Pandas|Arrow", plan)
     assert plan.count(DECODER) == len(re.findall(r"FileScan.*/raw_\w+\.parquet", plan))
+    decoded_feeds = re.findall(r"EqualTo\(endpoint,([\w-]+)\)", plan)
+    assert decoded_feeds.count("ratings") <= 1
     assert "SinglePartition" not in plan or name in BOUNDED_LISTS
 
 
@@ -86,3 +89,10 @@ def test_an_opponent_on_everybodys_page_is_split_when_ratings_are_attached(plan_
     shown = opponent_table(opponents, lines)
     shown.collect()
     assert "skew=true" in plan_of(shown)
+
+
+def test_the_busiest_pro_is_split_when_strengths_are_attached(plan_of, hot_rows):
+    records = hot_rows.selectExpr("bigint(key) AS player_id", "id AS opponent_id", "id AS won", "1 AS lost")
+    weighed = weigh_results(records, hot_rows.selectExpr("id AS player_id", "id / 1e5 AS level"))
+    weighed.collect()
+    assert re.search(r"skew=true\) \[\S*player_id", plan_of(weighed))
