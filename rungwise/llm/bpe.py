@@ -108,7 +108,10 @@ def merge_long_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 
 class ByteTokenizer:
-    """A vocabulary in which a token's id is its rank, and which has all 256 single bytes. It has no special tokens."""
+    """A vocabulary in which a token's id is its rank, and which has all 256 single bytes. It has no special tokens.
+
+    The ``pattern`` has no capturing groups and never matches the empty text.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         spellings = {rank: token for token, rank in ranks.items()}

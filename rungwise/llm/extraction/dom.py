@@ -132,7 +132,7 @@ class Forest:
             if tag is None or (tag := tag.lower()) in _FRAME:
                 continue
             is_block = tag in _KIND_OF
-            if run and (is_block or tag in ("br", "hr")) and not marks & _HIDDEN:
+            if run and (is_block or tag in ("br", "hr") and not marks & _HIDDEN):
                 self._end_run(block, run)
             if is_block and is_end:
                 while open_blocks[tag] and close_block() != tag:

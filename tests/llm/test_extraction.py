@@ -50,6 +50,7 @@ def model(spark):
         ('<title>t</title><script>"</p><p>x"</script><STYLE>p{}</style><!-- <p>x -->a', ["a"]),
         ('<a title="1 > 0" href=x>a</a> < b <3', ["a < b <3"]),
         ('<div hidden><p>x</div><p style="display: none">x</p>a<svg><text>x</text></svg><svg/>b', ["ab"]),
+        ("<p>a<button>never closed</p>b", ["a", "b"]),
         ("</div></p><ul><li>a<li>b</ul></span>c<p class='cut", ["a", "b", "c"]),
         pytest.param("&#" + "9" * 5000 + ";", ["\ufffd"], id="absurd reference"),
         pytest.param("<div><i>" * 30_000 + "</b>" * 30_000 + "deep", ["deep"], id="deep"),
