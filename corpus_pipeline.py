@@ -14,7 +14,7 @@ from rungwise.llm.jaccard import drop_near_duplicates
 from rungwise.llm.line_dedup import deduplicate_lines
 from rungwise.llm.rows import restore, set_aside, with_replaced
 from rungwise.llm.toxicity.classifier import score_toxicity, train_toxicity
-from rungwise.sources.scratch import materialize
+from rungwise.sources.scratch import WorkingTables, materialize
 
 
 def _guarded(docs: DataFrame) -> DataFrame:
@@ -65,6 +65,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tokens of all documents that pass. Each stage's result is written to the shared folder and read again."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *cleaning, (last_name, last_stage) = STAGES
+    with WorkingTables(spark) as tables:
+        for name, stage in cleaning:
+            docs = tables.store(stage(spark, docs, sf_dir), name)
+            tables.keep_only(docs)
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
