@@ -15,7 +15,9 @@ MAX_BLOCKS = 2**19
 
 
 def _located(rows: DataFrame, key: str, n_blocks: int) -> DataFrame:
-    return rows.selectExpr("*", f"pmod(xxhash64({key}), {n_blocks}) AS _block", f"xxhash64(1, {key}) AS _bits")
+    # Were the block nullable, Spark would compute the key a second time just to test it.
+    block = f"coalesce(pmod(xxhash64({key}), {n_blocks}), 0)"
+    return rows.selectExpr("*", f"{block} AS _block", f"xxhash64(1, {key}) AS _bits")
 
 
 def _bit(lane: str) -> str:

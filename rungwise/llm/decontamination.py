@@ -7,7 +7,7 @@ corpus where they are made, so the join shuffles little more than its hits, what
 
 from pyspark.sql import DataFrame
 
-from rungwise.functions.syntax import exprs, one_of, quoted
+from rungwise.functions.syntax import exprs, quoted
 from rungwise.llm.bloom import BloomFilter
 from rungwise.llm.rows import DOCUMENT, restore, set_aside, text_of, with_once
 from rungwise.sources.scratch import materialize
@@ -36,13 +36,22 @@ SENTENCE_OPENERS = """
 """.split()
 
 _TOKEN = quoted(r"[\p{L}\p{M}]++|[0-9](?:[0-9.,]*[0-9])?|[$€£¥%°]")
+_CAPITALISED = quoted(r"\A\p{Lu}.*?\p{Ll}")
+
+# In a template a word is its hash, and a slot one of these numbers.
+_NUMBER, _UNIT, _NAME = "1L", "2L", "3L"
+_IS_SLOT = f"kind IN ({_NUMBER}, {_UNIT}, {_NAME})"
 
 # Windows are made from segments of a text, so that none of the rows on the way holds more tokens than this.
 _SEGMENT_TOKENS = 128
 
 
+def _is_hash_of(words: list[str]) -> str:
+    return f"code IN ({', '.join(f'xxhash64({quoted(word)})' for word in words)})"
+
+
 def _templates(texts: DataFrame, owner: str, window: int) -> DataFrame:
-    """Overlapping segments of all texts: the ``offset`` of each, its ``words`` in lower case, and its ``template``.
+    """Overlapping segments of all texts: the ``offset`` of each, its tokens as ``written``, and its ``template``.
 
     A segment with capitalised words comes twice, once with these as names and once with them as plain words, so
     that a copy in other case still matches.
@@ -62,49 +71,55 @@ def _templates(texts: DataFrame, owner: str, window: int) -> DataFrame:
     )
     read = with_once(
         segments,
-        words="transform(written, word -> lower(word))",
-        plain=f"""transform(words, word -> CASE
-            WHEN word < ':' AND word >= '0' OR {one_of("word", NUMBER_WORDS)} THEN '<number>'
-            WHEN {one_of("word", UNITS)} THEN '<unit>'
-            ELSE word END)""",
-        named=f"""transform(plain, (word, at) -> if(
-            written[at] != word AND word = words[at] AND written[at] != upper(word)
-            AND NOT {one_of("word", SENTENCE_OPENERS)}, '<name>', word))""",
+        hashes=f"transform(written, word -> if(word < ':' AND word >= '0', {_NUMBER}, xxhash64(lower(word))))",
+        plain=f"""transform(hashes, code ->
+            if({_is_hash_of(NUMBER_WORDS + UNITS)}, if({_is_hash_of(UNITS)}, {_UNIT}, {_NUMBER}), code))""",
+        # Most words start with a to z, and are spared the pattern.
+        named=f"""zip_with(written, plain, (word, code) -> if(
+            (word < 'a' OR word > '~') AND word RLIKE {_CAPITALISED}
+            AND code NOT IN ({_NUMBER}, {_UNIT}) AND NOT {_is_hash_of(SENTENCE_OPENERS)}, {_NAME}, code))""",
     )
     readings = "explode(if(named = plain, array(plain), array(plain, named))) AS template"
-    return read.selectExpr(owner, "n_tokens", "offset", "words", readings)
+    return read.selectExpr(owner, "n_tokens", "offset", "written", readings)
 
 
-def _windows(texts: DataFrame, owner: str, window: int) -> DataFrame:
-    """Every window of every template, with its ``start`` in the segment and its hash as ``key``.
+def _windows(texts: DataFrame, owner: str, window: int, wanted: BloomFilter | None = None) -> DataFrame:
+    """The windows of all templates, or those that may be ``wanted``, with their ``kinds``, ``values`` and join ``key``.
 
-    A window that is mostly slots, such as a row of numbers, has no wording to recognise and is hashed with its values.
+    The key is the hash of the ``wording``. A window that is mostly slots, such as a row of numbers, has no wording to
+    recognise, and its key is the hash of its values.
     """
-    places = [f"start + {step}" for step in range(window)]
-    slots = " + ".join(f"int(startswith(template[{place}], '<'))" for place in places)
-    by_wording, by_values = (", ".join(f"{array}[{place}]" for place in places) for array in ("template", "words"))
-    return (
+
+    def screened(windows: DataFrame, column: str) -> DataFrame:
+        return wanted.probe(windows, column, "may_hit").where("may_hit").drop("may_hit") if wanted else windows
+
+    kinds, values = (f"slice({array}, start + 1, {window})" for array in ("template", "written"))
+    codes = ", ".join(f"get(template, start + {step})" for step in range(window))
+    hashed = (
         _templates(texts, owner, window)
-        .selectExpr("*", f"explode(sequence(0, size(words) - {window})) AS start")
-        .selectExpr("*", f"if(3 * ({slots}) > {2 * window}, xxhash64({by_values}), xxhash64({by_wording})) AS key")
+        .selectExpr("*", f"explode(sequence(0, size(template) - {window})) AS start")
+        .selectExpr("*", f"xxhash64({codes}) AS wording")
+    )
+    cut_out = screened(hashed, "wording").selectExpr(
+        owner, "n_tokens", "offset + start AS start", "wording", f"{kinds} AS kinds", f"{values} AS written"
     )
+    is_wordless = f"3 * size(filter(kinds, kind -> {_IS_SLOT})) > {2 * window}"
+    keyed = with_once(
+        cut_out, values="transform(written, word -> lower(word))", key=f"if({is_wordless}, xxhash64(values), wording)"
+    )
+    return screened(keyed, "key")
 
 
 def _alignments(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """Per document, item and shift between them, the item's ``matched`` places and how its slots were ``filled``."""
     items = benchmark.selectExpr("struct(item_id, xxhash64(text) AS digest) AS item", f"{text_of('text')} AS text")
-    values, kinds = (f"slice({array}, start + 1, {window})" for array in ("words", "template"))
-    item_windows = _windows(items.distinct(), "item", window).selectExpr(
-        "key", "item", "n_tokens", "offset + start AS item_start", f"{values} AS item_values", f"{kinds} AS kinds"
-    )
-    item_windows = materialize(item_windows, "benchmark-windows")
+    item_windows = materialize(_windows(items.distinct(), "item", window), "benchmark-windows")
+    hashes = item_windows.selectExpr("explode(array_distinct(array(wording, key))) AS hash")
+    item_windows = item_windows.withColumnsRenamed({"start": "item_start", "values": "item_values"})
 
     texts = docs.selectExpr(f"{DOCUMENT} AS document", f"{text_of('text')} AS text")
-    passed = (
-        BloomFilter.of(item_windows, "key", bits_per_key=64)
-        .probe(_windows(texts, "document", window), "key", "may_hit")
-        .where("may_hit")
-        .selectExpr("key", "document", "offset + start AS start", f"{values} AS doc_values")
+    passed = _windows(texts, "document", window, BloomFilter.of(hashes, "hash", bits_per_key=64)).selectExpr(
+        "key", "document", "start", "values AS doc_values"
     )
     tokens = passed.join(item_windows, "key").selectExpr(
         "*", "start - item_start AS shift", "posexplode(kinds) AS (step, kind)"
@@ -113,14 +128,14 @@ def _alignments(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame
     return tokens.groupBy("document", "item", "n_tokens", "shift").agg(
         *exprs(
             "collect_set(item_start + step) AS matched",
-            f"collect_set({filling}) FILTER (WHERE startswith(kind, '<')) AS filled",
+            f"collect_set({filling}) FILTER (WHERE {_IS_SLOT}) AS filled",
         )
     )
 
 
 def _consistent(alignments: DataFrame, min_consistency: float) -> DataFrame:
     """The alignments in which a value is mostly replaced in one way, and different names stay different."""
-    names = "filter(filled, slot -> slot.kind = '<name>')"
+    names = f"filter(filled, slot -> slot.kind = {_NAME})"
     split_values = "size(filled) - size(array_distinct(filled.original))"
     merged_names = f"size({names}) - size(array_distinct({names}.value))"
     return alignments.where(f"size(filled) - ({split_values}) - ({merged_names}) >= {min_consistency} * size(filled)")
