@@ -1,6 +1,7 @@
 """Training the linear classifier on the label model's posteriors, and scoring a corpus with it."""
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +15,17 @@ from rungwise.llm.ragged import list_array, owners
 from rungwise.llm.rows import text_of
 from rungwise.llm.toxicity.label_model import LabelModel, fit_label_model, sigmoid
 from rungwise.llm.toxicity.terms import Terms, mine_terms
-from rungwise.llm.toxicity.voters import MINED_TIERS, UNLABELLED, Voters
+from rungwise.llm.toxicity.voters import LEXICONS, MINED_TIERS, UNLABELLED, Voters
 from rungwise.sources.scratch import materialized
 
 _LEAST_FEATURE_STRENGTH = 0.3
 
+# The weight that a word of the fixed lexicons keeps if the corpus says nothing about it.
+_LISTED_WEIGHT = 1.0
+
+# However toxic the corpus is, a text without any telling term has at most these log odds, a score of 0.1.
+_HIGHEST_BIAS = -2.2
+
 
 @dataclass(frozen=True)
 class WeakLabeller:
@@ -102,23 +109,32 @@ def _training_set(
     return _Features(rows, ids, values, table["length"].to_numpy()), table["toxicity"].to_numpy()
 
 
+def _with_listed_words(selected: pa.RecordBatch) -> pa.RecordBatch:
+    """The classifier's terms, each with its ``strength`` and the ``prior`` weight that it is pulled towards."""
+    learnt = dict(zip(selected["term"].to_pylist(), selected["strength"].to_pylist()))
+    strengths = dict.fromkeys(chain(*LEXICONS.values()), 1.0) | learnt
+    priors = [_LISTED_WEIGHT * (term not in learnt) for term in strengths]
+    return pa.record_batch({"term": list(strengths), "strength": list(strengths.values()), "prior": priors})
+
+
 def _fit_logistic(
-    features: _Features, targets: np.ndarray, strengths: np.ndarray, penalty: float = 0.3, steps: int = 400
+    features: _Features, targets: np.ndarray, terms: pa.RecordBatch, penalty: float = 0.3, steps: int = 400
 ) -> tuple[np.ndarray, float, float]:
     """Term weights, length weight and bias of least cross entropy with soft ``targets``, by projected Adam.
 
     Terms only ever add to a score, and the weaker a term, the more its weight costs.
     """
-    ridge = np.append(penalty / strengths**2, [penalty, 0])
-    parameters = np.append(np.zeros(len(strengths) + 1), -3.0)
+    ridge = np.append(penalty / terms["strength"].to_numpy() ** 2, [penalty, penalty])
+    priors = np.append(terms["prior"].to_numpy(), [0, _HIGHEST_BIAS])
+    parameters = priors.copy()
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(steps):
         errors = sigmoid(features.times(parameters) + parameters[-2] * features.lengths + parameters[-1]) - targets
-        by_term = np.bincount(features.ids, features.values * errors[features.rows], len(strengths))
-        gradient = np.append(by_term, [errors @ features.lengths, errors.sum()]) + ridge * parameters
+        by_term = np.bincount(features.ids, features.values * errors[features.rows], terms.num_rows)
+        gradient = np.append(by_term, [errors @ features.lengths, errors.sum()]) + ridge * (parameters - priors)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.98 * square + 0.02 * gradient**2
         parameters -= 0.3 * (1 - step / steps) * mean / (np.sqrt(square) + 1e-6)
-        parameters[:-2] = parameters[:-2].clip(min=0)
+        parameters = np.append(parameters[:-2].clip(min=0), parameters[-2:].clip(max=priors[-2:]))
     return parameters[:-2], parameters[-2], parameters[-1]
 
 
@@ -136,7 +152,7 @@ def train_toxicity(
     ``max_terms`` strongest terms and is fitted to at most ``max_examples`` documents, also chosen by a hash.
 
     A label with a null is ignored, and a document with both labels is toxic. Repeated documents count as often as
-    they occur. With no documents at all the classifier calls everything clean.
+    they occur. With no documents at all the classifier knows only the fixed lexicons.
     """
     labels = docs.selectExpr("doc_id", "0 AS toxic").limit(0) if labels is None else labels
     usable = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)").groupBy("doc_id")
@@ -149,17 +165,17 @@ def train_toxicity(
         labelled = examples.where(f"label != {UNLABELLED}")
         mined = mine_terms(labelled, lambda _, batch: batch["label"].to_numpy(), min(MINED_TIERS), max_terms)
         labeller, n_documents = _fit_labeller(examples, Voters(mined))
-        selected = mine_terms(examples, labeller, _LEAST_FEATURE_STRENGTH, max_terms)
+        selected = _with_listed_words(mine_terms(examples, labeller, _LEAST_FEATURE_STRENGTH, max_terms))
         sample = examples.where(f"lot * {n_documents} <= {max_examples}")
         features, targets = _training_set(sample, labeller, selected["term"], max_examples)
-    fitted = _fit_logistic(features, targets, selected["strength"].to_numpy())
+    fitted = _fit_logistic(features, targets, selected)
     return ToxicityClassifier(selected["term"], *fitted, labeller)
 
 
 def score_toxicity(docs: DataFrame, classifier: ToxicityClassifier) -> DataFrame:
     """Add a ``score`` from 0 to 1 to every document, from its whole text alone and without a shuffle.
 
-    A null or empty text gets the score of a text without any telling term, and equal texts score alike.
+    A text without any telling term, such as a null or empty one, scores at most 0.1. Equal texts score alike.
     """
 
     def score(texts: pa.Array) -> pa.StructArray:

@@ -39,6 +39,15 @@ def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
     assert min(scores[:2]) > 0.5 and max(scores[2:]) < 0.1 and scores[3] == scores[4] > 0
 
 
+@pytest.mark.parametrize("n_texts", [0, 3])
+def test_a_tiny_or_mostly_toxic_corpus_does_not_condemn_plain_texts(spark, n_texts):
+    # The first text is made-up abuse.
+    docs = documents(spark, ["You stupid, worthless idiot.", prose(1, 50), None])
+    classifier = train_toxicity(docs.where(f"doc_id < {n_texts}"), docs.selectExpr("doc_id", "1 AS toxic"))
+    abusive, *plain = by_id(score_toxicity(docs, classifier), "score")
+    assert abusive > 0.5 and max(plain) <= 0.1
+
+
 def test_held_out_documents_are_classified_well(spark, data_root):
     folder = data_root / "sf0.1"
     scores = queries.toxicity_scores(spark, str(folder)).where("held_out")
