@@ -16,10 +16,17 @@ from rungwise.llm.rows import text_of
 from rungwise.llm.toxicity.label_model import LabelModel, fit_label_model, sigmoid
 from rungwise.llm.toxicity.terms import Terms, mine_terms
 from rungwise.llm.toxicity.voters import LEXICONS, MINED_TIERS, UNLABELLED, Voters
+from rungwise.llm.words import plain_words, scramble
+from rungwise.operators.ranking import latest_per_key
 from rungwise.sources.scratch import materialized
 
 _LEAST_FEATURE_STRENGTH = 0.3
 
+# The training sample shrinks if its documents have more of the classifier's terms than this on average.
+_TERMS_PER_EXAMPLE = 50
+
+_SIGNATURES = ("first_signature", "second_signature", "third_signature")
+
 # The weight that a word of the fixed lexicons keeps if the corpus says nothing about it.
 _LISTED_WEIGHT = 1.0
 
@@ -35,7 +42,9 @@ class WeakLabeller:
     model: LabelModel
 
     def __call__(self, terms: Terms, batch: pa.RecordBatch) -> np.ndarray:
-        return self.model.posterior(self.voters.vote(terms, batch["label"].to_numpy()))
+        """Each text's posterior chance of being toxic, given its votes and, where it was observed, its label."""
+        labels = batch["label"].to_numpy()
+        return np.where(labels == UNLABELLED, self.model.posterior(self.voters.vote(terms, labels)), labels)
 
 
 @dataclass(frozen=True)
@@ -71,6 +80,29 @@ class ToxicityClassifier:
         return sigmoid(features.times(self.weights) + self.length_weight * features.lengths + self.bias)
 
 
+def _without_copies(labelled: DataFrame) -> DataFrame:
+    """The ``lot`` and ``label`` of about one of each group of copies, which would vouch for each other's words.
+
+    Near copies mostly agree in a min-hash of their five-word runs. Of those that differ in one, few differ in the next.
+    """
+
+    def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = plain_words(batch["text"])
+        is_whole = words.places >= 4
+        hashes, rows, signed = words.ngram_hashes(5)[4, is_whole], words.rows[is_whole], batch.drop_columns("text")
+        for name in _SIGNATURES:
+            hashes, least = scramble(hashes), np.where(words.counts >= 5, np.iinfo(np.int64).max, batch["lot"])
+            np.minimum.at(least, rows, hashes.view(np.int64))
+            signed = signed.append_column(name, pa.array(least))
+        return signed
+
+    schema = ", ".join(["lot BIGINT", "label INT", *(f"{name} BIGINT" for name in _SIGNATURES)])
+    remaining = map_batches(labelled.select("lot", "label", "text"), sign, schema)
+    for name in _SIGNATURES:
+        remaining = latest_per_key(remaining, [name, "label"], ["lot"])
+    return remaining.select("lot", "label")
+
+
 def _fit_labeller(examples: DataFrame, voters: Voters) -> tuple[WeakLabeller, int]:
     """The labeller and the number of documents. The voters are nested, and can form under a million patterns."""
     bits = 1 << np.arange(len(voters.names))
@@ -102,7 +134,7 @@ def _training_set(
             }
         )
 
-    schema = "lot DOUBLE, ids ARRAY<INT>, values ARRAY<FLOAT>, length DOUBLE, toxicity DOUBLE"
+    schema = "lot BIGINT, ids ARRAY<INT>, values ARRAY<FLOAT>, length DOUBLE, toxicity DOUBLE"
     table = map_batches(sample, describe, schema).orderBy("lot").limit(limit).toArrow()
     ids, values = (pc.list_flatten(table[name]).to_numpy() for name in ("ids", "values"))
     rows = owners(pc.list_value_length(table["ids"]).to_numpy())
@@ -149,24 +181,26 @@ def train_toxicity(
 
     Labels add lexicons to the voters, in any language, and anchor the label model; at most ``max_labels`` of them,
     chosen by a hash, are used and broadcast. Votes and term counts cover every document. The classifier has the
-    ``max_terms`` strongest terms and is fitted to at most ``max_examples`` documents, also chosen by a hash.
+    ``max_terms`` strongest terms and is fitted to at most ``max_examples`` documents, also chosen by a hash, which
+    have no more than about 50 such terms each.
 
-    A label with a null is ignored, and a document with both labels is toxic. Repeated documents count as often as
-    they occur. With no documents at all the classifier knows only the fixed lexicons.
+    A label with a null is ignored, and a document with both labels is toxic. Of labelled copies about one keeps its
+    label; repeated rows count as often as they occur. With no documents at all the classifier knows only the fixed
+    lexicons.
     """
     labels = docs.selectExpr("doc_id", "0 AS toxic").limit(0) if labels is None else labels
     usable = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)").groupBy("doc_id")
     chosen = usable.agg(*exprs("max(int(toxic)) AS label")).orderBy(*exprs("xxhash64(doc_id)")).limit(max_labels)
-    texts = docs.selectExpr("doc_id", f"{text_of('text')} AS text")
-    with materialized(chosen, "toxicity-labels") as known:
-        examples = texts.join(F.broadcast(known), "doc_id", "left").selectExpr(
-            "text", f"coalesce(label, {UNLABELLED}) AS label", "xxhash64(doc_id, text) / pow(2, 64) + 0.5 AS lot"
-        )
+    texts = docs.selectExpr("doc_id", f"{text_of('text')} AS text", "xxhash64(doc_id, text) AS lot")
+    with materialized(_without_copies(texts.join(F.broadcast(chosen), "doc_id")), "toxicity-labels") as known:
+        examples = texts.drop("doc_id").join(F.broadcast(known), "lot", "left").fillna(UNLABELLED, "label")
         labelled = examples.where(f"label != {UNLABELLED}")
         mined = mine_terms(labelled, lambda _, batch: batch["label"].to_numpy(), min(MINED_TIERS), max_terms)
         labeller, n_documents = _fit_labeller(examples, Voters(mined))
-        selected = _with_listed_words(mine_terms(examples, labeller, _LEAST_FEATURE_STRENGTH, max_terms))
-        sample = examples.where(f"lot * {n_documents} <= {max_examples}")
+        telling = mine_terms(examples, labeller, _LEAST_FEATURE_STRENGTH, max_terms)
+        selected = _with_listed_words(telling)
+        corpus_size = max(n_documents, telling["documents"].to_numpy().sum() // _TERMS_PER_EXAMPLE)
+        sample = examples.where(f"(lot / pow(2, 64) + 0.5) * {corpus_size} <= {max_examples}")
         features, targets = _training_set(sample, labeller, selected["term"], max_examples)
     fitted = _fit_logistic(features, targets, selected)
     return ToxicityClassifier(selected["term"], *fitted, labeller)

@@ -31,7 +31,7 @@ ABUSIVE_PATTERNS = {
 COURTEOUS_PATTERN = r"(?i)\b(thank you|thanks for|kind regards|best wishes|i appreciate|with respect)\b"
 
 # The least strengths of the terms in the mined lexicons, from broad to strict.
-MINED_TIERS = (0.4, 0.65, 0.85)
+MINED_TIERS = (0.4, 0.55, 0.7, 0.85)
 
 # A lexicon is dense in a text with two hits or more, and at least one in this many words.
 _DENSE_WORDS = 250

@@ -15,7 +15,7 @@ from rungwise.llm.line_dedup import deduplicate_lines
 from rungwise.llm.quality import apply_quality_rules
 from rungwise.llm.toxicity.classifier import score_toxicity, train_toxicity
 from rungwise.llm.url_filter import Rule, filter_urls
-from tests.llm.building import ODD_TEXTS, prose
+from tests.llm.building import ODD_TEXTS, documents, prose
 
 NATIVE = {
     "decontamination": lambda docs: flag_contamination(docs, docs.selectExpr("doc_id item_id", "left(text, 99) text")),
@@ -83,12 +83,23 @@ def test_the_sql_operators_run_no_python_and_no_nested_loop(spark, data_root, na
     assert not [node for node in ("Python", "Arrow", "Pandas", "RDD", "Cartesian", "NestedLoop") if node in plan]
 
 
+@pytest.fixture(scope="module")
+def odd_folder(spark, tmp_path_factory):
+    """Labels that call none of the odd rows toxic and a benchmark that none of them holds, both with nulls."""
+    folder = tmp_path_factory.mktemp("corpus")
+    labels = [(1, 0), (20, 0), (21, None), (None, 1), (99, 1)]
+    spark.createDataFrame(labels, "doc_id BIGINT, toxic INT").write.parquet(str(folder / "labels.parquet"))
+    items = documents(spark, [prose(99, 30), "", None]).withColumnRenamed("doc_id", "item_id")
+    items.write.parquet(str(folder / "benchmark.parquet"))
+    return str(folder)
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
-def test_a_stage_keeps_odd_but_clean_rows(spark, data_root, odd_docs, name, stage):
-    result = stage(spark, odd_docs, str(data_root / "sf0.001"))
+def test_a_stage_keeps_odd_but_clean_rows(spark, odd_folder, odd_docs, name, stage):
+    result = stage(spark, odd_docs, odd_folder)
     assert result.columns == odd_docs.columns or name == "tokenization"
     assert len(result.collect()) == len(ROWS) - (name == "near_duplicates")
-    assert stage(spark, odd_docs.where("row < 0"), str(data_root / "sf0.001")).collect() == []
+    assert stage(spark, odd_docs.where("row < 0"), odd_folder).collect() == []
 
 
 def test_bytes_that_are_not_utf8_are_replaced(spark):

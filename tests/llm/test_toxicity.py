@@ -48,6 +48,17 @@ def test_a_tiny_or_mostly_toxic_corpus_does_not_condemn_plain_texts(spark, n_tex
     assert abusive > 0.5 and max(plain) <= 0.1
 
 
+def test_near_copies_of_one_toxic_text_do_not_make_its_ordinary_words_toxic(spark):
+    # Made-up abuse in invented words. A third of the corpus is one such text with small changes.
+    random, words = Random(0), prose(0, 200, 3000).split()
+    copies = [" ".join(words[:at] + [f"edit{at}"] + words[at + 1 :]) for at in random.choices(range(200), k=800)]
+    toxic = [f"{text} grobnik snarvel" for text in copies + [prose(seed, 200, 3000) for seed in range(1, 100)]]
+    docs = documents(spark, toxic + [prose(seed, 200, 3000) for seed in range(100, 1600)])
+    labels = docs.where("doc_id % 2 = 0").selectExpr("doc_id", f"int(doc_id < {len(toxic)}) AS toxic")
+    flagged = np.array(by_id(score_toxicity(docs, train_toxicity(docs, labels)), "score")) >= 0.3
+    assert flagged[: len(toxic)].all() and flagged[len(toxic) :].mean() < 0.01
+
+
 def test_held_out_documents_are_classified_well(spark, data_root):
     folder = data_root / "sf0.1"
     scores = queries.toxicity_scores(spark, str(folder)).where("held_out")
