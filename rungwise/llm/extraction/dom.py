@@ -1,6 +1,7 @@
 """Pages as trees whose inner nodes are block elements and whose leaves are the runs of text between them."""
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -42,18 +43,21 @@ TEXT, PAGE = 0, 1
 # Two more bits beside the hints.
 _LINK, _HIDDEN = 1 << len(HINTS), 2 << len(HINTS)
 
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_FRAME = frozenset("html head body".split())
+# An end tag closes an inline element only among so many of the innermost, which keeps stray ones cheap.
+_INLINE_REACH = 32
+
+# Elements that are the whole page or never hold anything.
+_IGNORED = frozenset("html head body area base col embed img input link meta param source track wbr".split())
 _NEVER_TEXT = frozenset("audio button canvas iframe noscript object select svg template video".split())
 
-# The open blocks that a start tag ends, besides a paragraph.
+# The open blocks that a start tag ends; that of any other block ends only a paragraph.
 _ENDS = {
-    "li": ("li",),
-    "dt": ("dt", "dd"),
-    "dd": ("dt", "dd"),
-    "td": ("td", "th"),
-    "th": ("td", "th"),
-    "tr": ("td", "th", "tr"),
+    "li": ("p", "li"),
+    "dt": ("p", "dt", "dd"),
+    "dd": ("p", "dt", "dd"),
+    "td": ("p", "td", "th"),
+    "th": ("p", "td", "th"),
+    "tr": ("p", "td", "th", "tr"),
 }
 
 _MARKUP = re.compile(
@@ -64,12 +68,13 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_SELF_CLOSING = re.compile(r"""(?<![^"'\s])/\Z""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
-def _marks(tag: str, attributes: str) -> int:
+def _marks_of(tag: str, attributes: str) -> int:
     """The hints of an element, and whether it is a link or hidden."""
     marks = _HINT_OF.get(tag, 0) | (_HIDDEN if tag in _NEVER_TEXT else 0)
     for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
@@ -93,67 +98,96 @@ class Forest:
     ends: list[int] = field(default_factory=list)
     texts: list[str] = field(default_factory=list)
 
-    def _add(self, parent: int, kind: int, marks: int, text: str = "", linked: int = 0) -> int:
+    def add_node(self, parent: int, kind: int, marks: int, text: str = "", linked: int = 0) -> int:
         self.nodes.append((parent, kind, marks & _LINK - 1, len(text), min(linked, len(text))))
         self.texts.append(text)
         self.ends.append(len(self.nodes))
         return len(self.nodes) - 1
 
-    def _end_run(self, parent: int, run: list[tuple[str, int]]) -> None:
-        """Make a leaf of the pieces of text in ``run``. It has the hints of inline elements that hold all of it."""
-        if text := " ".join("".join([piece for piece, _ in run]).split()):
+    def add_page(self, html: str) -> None:
+        """Add any text as a page. End tags may be missing or stray, and elements may nest to any depth."""
+        reader = _PageReader(self)
+        parts = iter([*_MARKUP.split(html), None, None, None, None])
+        for text, _skipped, is_end, tag, attributes in zip(parts, parts, parts, parts, parts):
+            if text:
+                reader.text(text)
+            if tag and is_end:
+                reader.end_tag(tag.lower())
+            elif tag:
+                reader.start_tag(tag.lower(), attributes)
+        reader.finish()
+
+
+@dataclass(slots=True)
+class _OpenBlock:
+    tag: str
+    node: int
+    inlines: list[tuple[str, int]]
+    """The block itself and then the inline elements open in it, each with the marks that it gives to text."""
+
+
+class _PageReader:
+    """Builds the nodes of one page from its tags and texts."""
+
+    def __init__(self, forest: Forest):
+        self._forest = forest
+        self._blocks = [_OpenBlock("", forest.add_node(len(forest.nodes), PAGE, 0), [("", 0)])]
+        self._open_tags: Counter[str] = Counter()
+        self._run: list[tuple[str, int]] = []
+
+    @property
+    def _marks(self) -> int:
+        return self._blocks[-1].inlines[-1][1]
+
+    def text(self, text: str) -> None:
+        if not (marks := self._marks) & _HIDDEN:
+            self._run.append((unescape(_ABSURD_REFERENCE.sub("\ufffd", text)) if "&" in text else text, marks))
+
+    def start_tag(self, tag: str, attributes: str) -> None:
+        if tag in _KIND_OF:
+            self._end_run()
+            while self._blocks[-1].tag in _ENDS.get(tag, ("p",)):
+                self._close_block()
+            marks = self._marks | _marks_of(tag, attributes)
+            node = self._forest.add_node(self._blocks[-1].node, _KIND_OF[tag], marks)
+            self._blocks.append(_OpenBlock(tag, node, [("", marks & (_LINK | _HIDDEN))]))
+            self._open_tags[tag] += 1
+        elif tag in ("br", "hr"):
+            if not self._marks & _HIDDEN:
+                self._end_run()
+        elif tag not in _IGNORED and not _SELF_CLOSING.search(attributes):
+            self._blocks[-1].inlines.append((tag, self._marks | _marks_of(tag, attributes)))
+
+    def end_tag(self, tag: str) -> None:
+        if tag in _KIND_OF:
+            self._end_run()
+            while self._open_tags[tag] and self._close_block() != tag:
+                pass
+        else:
+            inlines = self._blocks[-1].inlines
+            for back in range(1, min(len(inlines), _INLINE_REACH)):
+                if inlines[-back][0] == tag:
+                    del inlines[-back:]
+                    break
+
+    def finish(self) -> None:
+        self._end_run()
+        while self._blocks:
+            self._close_block()
+
+    def _close_block(self) -> str:
+        block = self._blocks.pop()
+        self._forest.ends[block.node] = len(self._forest.nodes)
+        self._open_tags[block.tag] -= 1
+        return block.tag
+
+    def _end_run(self) -> None:
+        """Make a leaf of the text since the last boundary. It has the hints of inline elements that hold all of it."""
+        if self._run and (text := " ".join("".join([piece for piece, _ in self._run]).split())):
             shared, linked = -1, 0
-            for piece, marks in run:
+            for piece, marks in self._run:
                 if not piece.isspace():
                     shared &= marks
                     linked += len(piece) if marks & _LINK else 0
-            self._add(parent, TEXT, shared, text, linked)
-        run.clear()
-
-    def add_page(self, html: str) -> None:
-        """Add any text as a page. End tags may be missing or stray, and elements may nest to any depth."""
-        root = block = self._add(len(self.nodes), PAGE, 0)
-        # Every open block has its tag, its node, and the open inline elements in it with the marks that they give text.
-        blocks, inlines, run = [], [("", 0)], []
-        open_blocks, tag_of_block = dict.fromkeys(_KIND_OF, 0), ""
-
-        def close_block() -> str:
-            nonlocal tag_of_block, block, inlines
-            closed, self.ends[block] = tag_of_block, len(self.nodes)
-            open_blocks[closed] -= 1
-            tag_of_block, block, inlines = blocks.pop()
-            return closed
-
-        parts = iter([*_MARKUP.split(html), None, None, None, None])
-        for text, _, is_end, tag, attributes in zip(parts, parts, parts, parts, parts):
-            marks = inlines[-1][1]
-            if text and not marks & _HIDDEN:
-                run.append((unescape(_ABSURD_REFERENCE.sub("�", text)) if "&" in text else text, marks))
-            if tag is None or (tag := tag.lower()) in _FRAME:
-                continue
-            is_block = tag in _KIND_OF
-            if run and (is_block or tag in ("br", "hr") and not marks & _HIDDEN):
-                self._end_run(block, run)
-            if is_block and is_end:
-                while open_blocks[tag] and close_block() != tag:
-                    pass
-            elif is_block:
-                while tag_of_block == "p" or tag_of_block in _ENDS.get(tag, ()):
-                    close_block()
-                own, outer = _marks(tag, attributes), inlines[-1][1]
-                blocks.append((tag_of_block, block, inlines))
-                open_blocks[tag] += 1
-                tag_of_block, block = tag, self._add(block, _KIND_OF[tag], own | outer)
-                inlines = [("", (own | outer) & (_LINK | _HIDDEN))]
-            elif is_end:
-                # Looking back only a little keeps a page of stray end tags from taking quadratic time.
-                for back in range(1, min(len(inlines), 32)):
-                    if inlines[-back][0] == tag:
-                        del inlines[-back:]
-                        break
-            elif tag not in _VOID and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
-                inlines.append((tag, marks | _marks(tag, attributes)))
-        self._end_run(block, run)
-        while blocks:
-            close_block()
-        self.ends[root] = len(self.nodes)
+            self._forest.add_node(self._blocks[-1].node, TEXT, shared, text, linked)
+        self._run.clear()
