@@ -54,7 +54,7 @@ def _grow(binned: np.ndarray, gradients: np.ndarray, curvatures: np.ndarray, dep
 
 
 def fit_boosted_trees(
-    features: np.ndarray, targets: np.ndarray, n_trees: int = 100, depth: int = 6, rate: float = 0.3
+    features: np.ndarray, targets: np.ndarray, n_trees: int = 140, depth: int = 6, rate: float = 0.3
 ) -> BoostedTrees:
     """Minimise the logistic loss. Each tree sees half of the features, and a sample that favours badly fitted cases."""
     edges = np.full((len(features), _BINS), np.inf, np.float32)

@@ -36,6 +36,16 @@ HINTS = {
     "form": "form search newsletter subscribe signup login",
 }
 
+# The hints that also count inside a longer word, as in "commentlist".
+_COMPOUND_HINTS = re.compile("advert|article|banner|comment|content|cookie|footer|header|menu|nav|related|sidebar")
+
+# Wording by which a short text shows that the site is speaking and not the article.
+_SITE_WORDING = re.compile(
+    r"©|all rights reserved|cookies|privacy policy|newsletter|^(advertisement|sponsored|related|share|reply)\b"
+    r"|\bcomments$|\b(wrote|says):"
+)
+_LONGEST_SITE_TEXT = 250
+
 _KIND_OF = {tag: number for number, tags in enumerate(KINDS.values()) for tag in tags.split()}
 _HINT_OF = {word: 1 << number for number, words in enumerate(HINTS.values()) for word in words.split()}
 TEXT, PAGE = 0, 1
@@ -80,7 +90,7 @@ def _marks_of(tag: str, attributes: str) -> int:
     for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         name = name.lower()
         if name in ("class", "id", "role", "itemprop", "aria-label"):
-            for word in _NAME_PART.findall(value):
+            for word in _NAME_PART.findall(value) + _COMPOUND_HINTS.findall(value):
                 marks |= _HINT_OF.get(word.lower(), 0)
         elif name == "href":
             marks |= _LINK
@@ -93,13 +103,14 @@ def _marks_of(tag: str, attributes: str) -> int:
 class Forest:
     """The nodes of many pages in document order. A node's descendants follow it, up to its entry in ``ends``."""
 
-    nodes: list[tuple[int, int, int, int, int]] = field(default_factory=list)
-    """Parent, kind, hints, characters, and characters in links. A page is its own parent."""
+    nodes: list[tuple[int, int, int, int, int, bool]] = field(default_factory=list)
+    """Parent, kind, hints, characters, characters in links, and site wording. A page is its own parent."""
     ends: list[int] = field(default_factory=list)
     texts: list[str] = field(default_factory=list)
 
     def add_node(self, parent: int, kind: int, marks: int, text: str = "", linked: int = 0) -> int:
-        self.nodes.append((parent, kind, marks & _LINK - 1, len(text), min(linked, len(text))))
+        is_site_text = 0 < len(text) <= _LONGEST_SITE_TEXT and bool(_SITE_WORDING.search(text.lower()))
+        self.nodes.append((parent, kind, marks & _LINK - 1, len(text), min(linked, len(text)), is_site_text))
         self.texts.append(text)
         self.ends.append(len(self.nodes))
         return len(self.nodes) - 1

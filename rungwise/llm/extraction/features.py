@@ -12,8 +12,8 @@ class Tree:
     """A forest as arrays."""
 
     def __init__(self, forest: Forest):
-        columns = np.array(forest.nodes, np.int64).reshape(-1, 5).T.copy()
-        self.parents, self.kinds, self.hints, self.chars, self.linked = columns
+        columns = np.array(forest.nodes, np.int64).reshape(-1, 6).T.copy()
+        self.parents, self.kinds, self.hints, self.chars, self.linked, self.site_texts = columns
         self.ends = np.array(forest.ends, np.int64)
         self.page_bounds = np.append(np.flatnonzero(self.kinds == PAGE), len(self.ends))
         self.pages = owners(np.diff(self.page_bounds))
@@ -75,6 +75,7 @@ def node_features(tree: Tree) -> np.ndarray:
         "runs of text": tree.below(tree.kinds == TEXT),
         "share of the page's prose": _share(prose, prose[tree.roots]),
         "titles": titles,
+        "share of site wording": _share(tree.below(tree.chars * tree.site_texts), chars),
     }
     features = {**subtree, **is_kind, "depth": tree.above(np.ones(len(chars)))}
 
@@ -97,6 +98,13 @@ def node_features(tree: Tree) -> np.ndarray:
         "links outside a title's ancestor": (chars - prose)[tree.roots] - (chars - prose)[titled],
     }
 
+    features["outermost is a paragraph"] = is_kind["paragraph"][outermost]
+    runs = np.flatnonzero(is_kind["text"])
+    opens_with_site_text = np.append(tree.site_texts[runs], 0)[np.searchsorted(runs, np.arange(len(chars)))]
+    is_untitled_part = (titles == 0) & (chars < chars[tree.roots])
+    features["under a caption of the site"] = tree.above(opens_with_site_text * is_untitled_part)
+    features["paragraphs beside the title"] = np.bincount(tree.parents, is_kind["paragraph"], len(chars))[titled]
+
     # A hint on a node that holds the page's title and most of its nodes, as in class="has-sidebar", describes the page.
     is_frame = (titles > 0) & (2 * size > size[tree.roots]) | (chars == chars[tree.roots]) & (size > 10)
     hints = np.where(is_frame, tree.hints & _CONTENT, tree.hints)

@@ -1,7 +1,7 @@
 """Training pages whose main text is known because they are generated.
 
-The node model reads structure and never words, so the text is filler. What varies is how sites are built: with
-landmark elements, with telling class names or with neither, and with boilerplate around and inside the article.
+The node model reads structure and a few stock phrases, so the text is filler. What varies is how sites are built:
+with landmark elements, with telling class names or with neither, and with boilerplate around and inside the article.
 """
 
 from collections.abc import Callable
@@ -15,6 +15,8 @@ from rungwise.llm.extraction.dom import HINTS
 
 _LANDMARKS = dict(content="article", menu="nav", header="header", footer="footer", sidebar="aside", form="form")
 
+_WRAPPED_PARAGRAPHS = ("<div><p>{}</p></div>", "<div><div><p>{}</p></div></div>")
+
 # Styles of markup: how often a part gets its landmark element, and how often a telling name.
 _STYLES = ((1, 0.1), (1, 0.4), (1, 1), (0.9, 0.9), (0, 1), (0, 0.8), (0.5, 0.5), (0, 0), (0, 0))
 
@@ -58,6 +60,8 @@ class _Markup:
             name += self.maybe(0.1, self.misleading_name)
         while self.chance(0.15):
             inner = f"<div>{inner}</div>"
+        if is_named and "<" not in inner and self.chance(0.4):
+            tag = "p"
         tag = _LANDMARKS[part] if is_landmark else tag
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
@@ -70,11 +74,15 @@ class _Boilerplate(_Markup):
             return self.several(2, 7, lambda: self.link(typical), self.pick(" ", " | "))
         return "<ul>" + self.several(1, 6, lambda: f"<li>{self.link(typical)}</li>") + "</ul>"
 
+    def site_text(self, typical: float) -> str:
+        return self.pick("", "Sponsored ") + self.text(typical)
+
     def remark(self, typical: float = 70) -> str:
-        return self.pick("{}", "<p>{}</p>").format(self.text(typical) + self.maybe(0.3, lambda: " " + self.link()))
+        text = self.site_text(typical * self.pick(0.3, 1, 1, 3)) + self.maybe(0.3, lambda: " " + self.link())
+        return self.pick("{}", "<p>{}</p>").format(text)
 
     def caption(self) -> str:
-        return self.maybe(0.6, lambda: "<{0}>{1}</{0}>".format(self.pick("h2", "h3", "h4", "div"), self.text(12)))
+        return self.maybe(0.6, lambda: "<{0}>{1}</{0}>".format(self.pick("h2", "h3", "h4", "div"), self.site_text(9)))
 
     def menu(self) -> str:
         return self.part("menu", self.links())
@@ -103,17 +111,20 @@ class _Boilerplate(_Markup):
         return self.part("sidebar", self.several(1, 3, lambda: self.caption() + self.pick(*widgets)()))
 
     def comments(self) -> str:
-        signature = self.pick("<div>{}</div>", '<div><a href="/">{}</a></div>', "<b>{}</b> ", "")
+        signature = self.pick("<div>{}</div>", '<p><a href="/">{}</a></p>', "<p>{} wrote:</p>", "<b>{}</b> ", "", "")
         body = self.pick("{}", "<p>{}</p>", '<div class="text"><p>{}</p></div>' if self.names else "<div>{}</div>")
-        replies, typical = self.pick(0, 0, 1), self.pick(60, 150, 300)
-        tag = self.pick("li", "div", "article" if self.landmarks else "div")
+        replies, typical = self.pick(0, 0, 1), self.pick(60, 150, 400)
+        tag = self.pick("li", "div", "div", "article" if self.landmarks else "div", None)
         is_named = self.chance(0.7)
 
         def comment() -> str:
-            inner = signature.format(self.text(12)) + body.format(self.text(typical)) + self.maybe(replies, self.link)
+            said = self.several(1, self.pick(1, 2), lambda: body.format(self.text(typical, 0.9)), " ")
+            inner = signature.format(self.text(12)) + said + self.maybe(replies, self.link)
+            if tag is None:
+                return f"<p>{inner}</p>"
             return self.part("comment", inner, tag) if is_named else f"<{tag}>{inner}</{tag}>"
 
-        thread = ("<ol>{}</ol>" if tag == "li" else "{}").format(self.several(1, 6, comment))
+        thread = ("<ol>{}</ol>" if tag == "li" else "{}").format(self.several(1, self.pick(3, 6, 6, 30), comment))
         return self.part("comment", self.caption() + thread + self.maybe(0.3, self.form))
 
     def top(self) -> str:
@@ -134,20 +145,25 @@ class _Article:
 
     def __init__(self, site: _Boilerplate):
         self._site, self.blocks = site, []
-        self._paragraph_form = site.pick(*["<p>{}</p>"] * 4, "<div>{}</div>", "{}<br><br>")
+        self._paragraph_form = site.pick(*["<p>{}</p>"] * 8, *["<div>{}</div>", "{}<br><br>"] * 2, *_WRAPPED_PARAGRAPHS)
         self._typical, self._spread = site.pick(40, 150, 250, 400), site.pick(0.5, 1.0, 1.6)
         self._linking, self._variety, self._clutter = (site.pick(0, most) for most in (0.4, 0.3, 0.15))
 
     def _main(self, typical: float, spread: float = 0.6, linking: float = 0) -> str:
-        pieces = [self._site.text(typical, spread)]
+        # An article may have a line in a site's phrases too.
+        pieces = [self._site.site_text(20) if self._site.chance(0.1) else self._site.text(typical, spread)]
         if self._site.chance(linking):
-            pieces += [self._site.text(14), self._site.text(typical / 4, spread)]
+            pieces += [self._site.text(20), self._site.text(typical / 4, spread)]
         self.blocks.append(" ".join(pieces))
         return " ".join(f'<a href="/">{piece}</a>' if place == 1 else piece for place, piece in enumerate(pieces))
 
     def _paragraph(self) -> str:
         return self._paragraph_form.format(self._main(self._typical, self._spread, self._linking))
 
+    def _title(self) -> str:
+        forms = ["<h1>{}</h1>"] * 5 + ["<h2>{}</h2>", "<div><h1>{}</h1></div>", '<h1><a href="/">{}</a></h1>']
+        return self._site.pick(*forms).format(self._main(40, 0.8))
+
     def _section(self) -> str:
         inner = f"<h2>{self._main(30)}</h2>{self._site.several(1, 3, self._paragraph)}"
         return self._site.pick("{}", "<section>{}</section>").format(inner)
@@ -167,15 +183,15 @@ class _Article:
     def _block(self) -> str:
         site = self._site
         special = site.pick(self._section, self._section, self._list, self._quotation, self._table)
-        intruders = [site.related, site.form]
-        # Boilerplate with neither links nor hints could not be told from the article's own divisions.
+        intruders = [site.related, site.form, lambda: "<div>Advertisement</div>"]
+        # Boilerplate with no links, stock phrases or hints could not be told from the article's own divisions.
         if max(site.names, site.landmarks) > 0.8:
             intruders += [site.advert, site.advert, site.notice, site.sidebar]
         main = special() if site.chance(self._variety) else self._paragraph()
         return main + site.maybe(self._clutter, site.pick(*intruders))
 
     def _body(self) -> str:
-        return self._site.several(1, self._site.pick(2, 2, 6, 6, 12, 12, 40), self._block)
+        return self._site.several(1, self._site.pick(2, 2, 2, 6, 6, 6, 12, 12, 12, 30, 30, 120), self._block)
 
     def fragment(self) -> str:
         """A few blocks with no site around them."""
@@ -183,7 +199,7 @@ class _Article:
 
     def whole(self) -> str:
         site = self._site
-        head = site.maybe(0.85, lambda: site.pick(*["<h1>{}</h1>"] * 6, "<h2>{}</h2>").format(self._main(40, 0.8)))
+        head = site.maybe(0.85, self._title)
         head += site.maybe(0.3 * site.names, lambda: site.part("byline", site.remark(25)))
         if head and site.chance(0.2):
             head = site.part("header", head)
@@ -193,8 +209,10 @@ class _Article:
             body += site.maybe(0.2, lambda: f"{site.related()}<div>{self._body()}</div>")
         body += site.maybe(0.25, site.related) + site.maybe(0.2 * site.names, site.comments)
         body += site.maybe(0.15 * site.landmarks, lambda: f"<footer>{site.remark()}</footer>")
-        if site.landmarks + site.names >= 1 and site.chance(0.08):
+        if site.chance(0.08):
             return head + body
+        if site.names > 0.5 and site.chance(0.12):
+            return f"<div>{head}{body}</div>{site.advert()}<div>{self._body()}</div>"
         if site.chance(0.12):
             return site.pick("{}", "<div>{}</div>").format(head + site.part("content", body))
         return site.part("content", head + body)
@@ -204,7 +222,8 @@ def generate_page(seed: int) -> dict[str, str]:
     site = _Boilerplate(seed)
     article = _Article(site)
     if site.landmarks + site.names >= 1 and site.chance(0.05):
-        return {"html": site.top() + site.maybe(0.5, site.sidebar) + site.maybe(0.5, site.bottom), "main_text": ""}
+        parts = (site.maybe(0.6, make) for make in (site.top, site.sidebar, site.bottom))
+        return {"html": "".join(parts), "main_text": ""}
     if site.chance(0.1):
         return {"html": article.fragment(), "main_text": "\n".join(article.blocks)}
     centre = site.maybe(0.2, site.menu) + article.whole() + site.maybe(0.25, site.pick(site.related, site.teasers))

@@ -27,6 +27,10 @@ SITES = {
         <div id="comments"><div><b>Reader</b><p>{prose(15, 70)}</div></div></div><div class="foot">Since 1999</div>""",
     "no hints": f"""<div class=a1>{LINKS}</div><div class=q><div class=z9><h1>{TITLE}</h1>{BODY}</div>
         <div class=k2>{LINKS}<p>{prose(16, 25)}</div></div><div class=y>{prose(17, 12)}</div>""",
+    "more comments than article": f"""<div id=topnav>{LINKS}</div><div id=content><div><h1>{TITLE}</h1>{BODY}</div>
+        <ol class=commentlist>{f"<li><p>{prose(18, 150)}" * 40}</ol></div><div>&copy; 1999</div>""",
+    "stock phrases": f"""<div><p>We use cookies. {prose(19, 15)}</div><div>{LINKS}</div>
+        <div><h1>{TITLE}</h1><div>Advertisement</div>{BODY}</div><div><p>All rights reserved.</div>""",
     "article alone": f"<H1>{TITLE}</H1>{BODY}",
 }
 
