@@ -69,12 +69,20 @@ def unpack_numbers(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.n
 
 @dataclass(frozen=True)
 class _Steps:
-    """The three steps of the join. A key is the number of a shard followed by ``key_bits`` bits."""
+    """The three steps of the join. A key is the number of a shard followed by ``key_bits`` bits.
+
+    Keys travel sorted. Their low bytes, which are noise, go as they are, and their high bits as small gaps. The last
+    bit of a gap tells whether a count comes with the key; without one the count is 1.
+    """
 
     explode: Callable[[pa.Table], Exploded]
     shards: int
     key_bits: int
 
+    @property
+    def _low_bytes(self) -> int:
+        return self.key_bits // 8 - 2
+
     def _keys(self, ngrams: Exploded) -> np.ndarray:
         return (ngrams.hashes % np.uint64(self.shards << self.key_bits)).view(np.int64)
 
@@ -82,26 +90,34 @@ class _Steps:
         ngrams = self.explode(chunk)
         marked = np.sort(self._keys(ngrams) << 1 | chunk["counted"].to_numpy()[ngrams.rows])
         runs = run_bounds(marked >> 1)
-        keys = marked[runs[:-1]] >> 1
+        keys, counts = marked[runs[:-1]] >> 1, sums(marked & 1, runs)
         bounds = run_bounds(keys >> self.key_bits)
         shard, first_keys = np.divmod(keys[bounds[:-1]], 1 << self.key_bits)
-        gaps = np.diff(keys, prepend=0)
-        gaps[bounds[:-1]] = first_keys
+        lows = keys.astype("<i8").view(np.uint8).reshape(-1, 8)[:, : self._low_bytes].flatten()
+        gaps = np.diff(keys >> 8 * self._low_bytes, prepend=0)
+        gaps[bounds[:-1]] = first_keys >> 8 * self._low_bytes
+        has_count = counts != 1
         return pa.table(
             {
                 "chunk": np.full(len(shard), chunk["chunk"][0].as_py()),
                 "shard": shard,
-                "key_gaps": pack_numbers(gaps, bounds),
-                "counts": pack_numbers(sums(marked & 1, runs), bounds),
+                "lows": binary_array(lows, bounds * self._low_bytes),
+                "gaps": pack_numbers(gaps << 1 | has_count, bounds),
+                "counts": pack_numbers(counts[has_count], bounds_of(has_count)[bounds]),
             }
         )
 
     def join_shard(self, parts: pa.Table) -> pa.Table:
-        gaps, bounds = unpack_numbers(parts["key_gaps"])
-        running = bounds_of(gaps)
+        gaps, bounds = unpack_numbers(parts["gaps"])
+        running = bounds_of(gaps >> 1)
         keys = running[1:] - np.repeat(running[bounds[:-1]], np.diff(bounds))
+        for low in bytes_of(parts["lows"])[0].reshape(-1, self._low_bytes).T[::-1]:
+            keys = keys << 8 | low
+        counts = np.ones(len(keys))
+        counts[gaps & 1 == 1] = unpack_numbers(parts["counts"])[0]
+
         entry = pa.array(keys).dictionary_encode().indices.to_numpy()
-        count_table = np.bincount(entry, unpack_numbers(parts["counts"])[0]).astype(np.int64)
+        count_table = np.bincount(entry, counts).astype(np.int64)
         return parts.select(["chunk", "shard"]).append_column("totals", pack_numbers(count_table[entry], bounds))
 
     def finish_chunk(self, chunk: pa.Table, joined: pa.Table) -> pa.Table:
@@ -146,7 +162,8 @@ def join_with_counts(
         )
 
     route = "chunk BIGINT, shard BIGINT"
-    counts = chunks().applyInArrow(lambda chunk: steps.count_chunk(chunk), f"{route}, key_gaps BINARY, counts BINARY")
+    packed = "lows BINARY, gaps BINARY, counts BINARY"
+    counts = chunks().applyInArrow(lambda chunk: steps.count_chunk(chunk), f"{route}, {packed}")
     joined = counts.groupBy("shard").applyInArrow(lambda shard: steps.join_shard(shard), f"{route}, totals BINARY")
     schema = StructType.fromDDL(fields).add(texts.schema["document"])
     returned = chunks().cogroup(joined.groupBy("chunk"))
