@@ -9,12 +9,14 @@ Spark row per n-gram it would shuffle some twenty times the corpus, so the same
    them with it.
 3. The joined counts are grouped with their chunk again. They keep their order, so the keys need not travel back.
 
-There are as many chunks and shards as it takes to give each about ``chunk_bytes`` of text.
+There are as many chunks and shards as it takes to give each about ``chunk_bytes`` of text, but never more than a chunk
+has n-grams. An n-gram that comes from every chunk therefore at most doubles its shard. That limit matters only
+beyond some terabytes, and gives a corpus of 100 TB chunks of 20 MB.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, isqrt
 from typing import Protocol
 
 import numpy as np
@@ -27,6 +29,8 @@ from rungwise.llm.ragged import binary_array, bounds_of, bytes_of, run_bounds, s
 
 CHUNK_BYTES = 3 * 1024 * 1024
 
+_BYTES_PER_NGRAM = 4
+
 
 class Exploded(Protocol):
     """The n-grams of a chunk, and what is to become of their counts."""
@@ -148,7 +152,8 @@ def join_with_counts(
     bound_batches(texts)
     # A row weighs something even if its text is empty.
     corpus_bytes = texts.selectExpr("coalesce(sum(octet_length(text) + 32), 0)").first()[0]
-    parts = max(ceil(corpus_bytes / chunk_bytes), texts.sparkSession.sparkContext.defaultParallelism)
+    parts = min(ceil(corpus_bytes / chunk_bytes), isqrt(corpus_bytes // _BYTES_PER_NGRAM))
+    parts = max(parts, texts.sparkSession.sparkContext.defaultParallelism)
     steps = _Steps(explode, parts, min(key_bits, 62 - parts.bit_length()))
 
     def chunks():
