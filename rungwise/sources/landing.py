@@ -34,7 +34,7 @@ BUNDLE_BYTES = 16 * 1024 * 1024
 
 
 def envelope() -> str:
-    """A response as one line of text. The payload is embedded as it is, so a broken one breaks the line."""
+    """A response as one line of text. The payload is embedded as it is, and should have been checked."""
     params = "coalesce(from_json(request_params, 'MAP<STRING, STRING>'), map())"
     fields = ["file_path", f"{iso_instant('ingest_ts', microseconds=True)} AS ingest_ts", f"{params} AS request_params"]
     opening = f"""regexp_replace(to_json({struct_of(fields)}), '[}}]$', ',"payload":')"""
