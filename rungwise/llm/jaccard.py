@@ -129,8 +129,8 @@ def _prefixes(tile: pa.Table) -> Prefixes:
 def _bin_members(sets: DataFrame, part_bytes: int) -> DataFrame:
     """Every set once for each ``bin`` that holds lists of it, with the places of their tokens in its prefix."""
     weight = sets.selectExpr("coalesce(sum(weight), 0)").first()[0]
-    # A set is in two or three bins, and most bins should fit one part.
-    bins = max(ceil(5 * weight / part_bytes), sets.sparkSession.sparkContext.defaultParallelism)
+    # A set is in up to two or three bins, and most bins should fit one tile.
+    bins = max(ceil(1.5 * weight / part_bytes), sets.sparkSession.sparkContext.defaultParallelism)
     entries = sets.selectExpr("set_id", "weight", "posexplode(prefix) AS (place, token)")
     lists = entries.groupBy("token").agg(*exprs(f"pmod(min(xxhash64(set_id)), {bins}) AS bin", "count(*) AS entries"))
     return (
@@ -141,7 +141,8 @@ def _bin_members(sets: DataFrame, part_bytes: int) -> DataFrame:
 
 
 def _forests(sets: DataFrame, members: DataFrame, similarity: _Similarity, part_bytes: int) -> DataFrame:
-    parts = f"least(count(*), ceil(sum(weight) / {part_bytes})) AS parts"
+    # A tile holds two parts, so a bin of that size stays whole.
+    parts = f"if(sum(weight) <= {2 * part_bytes}, 1, least(count(*), ceil(sum(weight) / {part_bytes}))) AS parts"
     tiles = (
         with_group_totals(members, ["bin"], [parts])
         .join(sets.drop("weight"), "set_id")
