@@ -30,7 +30,7 @@ from rungwise.llm.words import spaced_words
 from rungwise.operators.graph import connected_components
 from rungwise.operators.joins import join_on
 from rungwise.operators.reshaping import with_group_totals
-from rungwise.sources.scratch import materialize, materialized
+from rungwise.sources.scratch import WorkingTables, materialize
 
 PART_BYTES = 2 * 1024 * 1024
 
@@ -126,6 +126,13 @@ def _prefixes(tile: pa.Table) -> Prefixes:
     return Prefixes(bounds, pc.list_flatten(tile["prefix"]).to_numpy(), positions, is_owned)
 
 
+def _distinct_sets(profiles: DataFrame) -> DataFrame:
+    """Each set that shares some of its prefix once, with its number of ``copies`` and the ``weight`` of its text."""
+    alike = (f"min({name}) AS {name}" for name in ("n_shingles", "n_unshared", "prefix", "text"))
+    sets = profiles.where("text IS NOT NULL").groupBy("set_id").agg(*exprs("count(*) AS copies", *alike))
+    return sets.selectExpr("*", f"greatest(octet_length(text), {_LEAST_WEIGHT}) AS weight")
+
+
 def _bin_members(sets: DataFrame, part_bytes: int) -> DataFrame:
     """Every set once for each ``bin`` that holds lists of it, with the places of their tokens in its prefix."""
     weight = sets.selectExpr("coalesce(sum(weight), 0)").first()[0]
@@ -154,38 +161,36 @@ def _forests(sets: DataFrame, members: DataFrame, similarity: _Similarity, part_
     )
 
 
-def _classify(profiles: DataFrame, forests: DataFrame) -> DataFrame:
+def _linked_sets(profiles: DataFrame, forests: DataFrame) -> DataFrame:
+    """Every set whose documents have links, with their number, its ``first`` document and its ``component``."""
+    documents = profiles.where("set_id IS NOT NULL").selectExpr(
+        "set_id", "struct(document.doc_id IS NULL AS is_nameless, document) AS first"
+    )
     components = connected_components(forests.selectExpr("set_id AS src", "root AS dst"))
-    facts = [
-        profiles.where("set_id IS NOT NULL").selectExpr(
-            "set_id", "1 AS copies", "struct(document.doc_id IS NULL AS is_nameless, document) AS first"
-        ),
-        forests.select("set_id", "links"),
-        components.selectExpr("vertex AS set_id", "component"),
-    ]
-    per_set = (
-        facts[0]
-        .unionByName(facts[1], allowMissingColumns=True)
-        .unionByName(facts[2], allowMissingColumns=True)
+    return (
+        documents.unionByName(forests.select("set_id", "links"), allowMissingColumns=True)
+        .unionByName(components.selectExpr("vertex AS set_id", "component"), allowMissingColumns=True)
         .groupBy("set_id")
         .agg(
             *exprs(
-                "sum(copies) - 1 + coalesce(sum(links), 0) AS n_links",
+                "count(first) - 1 + coalesce(sum(links), 0) AS n_links",
                 "min(first) AS first",
                 "coalesce(min(component), set_id) AS component",
             )
         )
+        .where("n_links > 0")
+    )
+
+
+def _with_classes(profiles: DataFrame, linked: DataFrame) -> DataFrame:
+    grouped = with_group_totals(linked, ["component"], ["min(first).document AS representative"])
+    return profiles.join(grouped, "set_id", "left").selectExpr(
+        "document",
+        "n_shingles",
+        "coalesce(representative, document).doc_id AS component_id",
+        "coalesce(n_links, 0) AS n_links",
+        "coalesce(representative = document, true) AS is_representative",
     )
-    with materialized(per_set.where("n_links > 0"), "linked-sets") as linked:
-        grouped = with_group_totals(linked, ["component"], ["min(first).document AS representative"])
-        classes = profiles.join(grouped, "set_id", "left").selectExpr(
-            "document",
-            "n_shingles",
-            "coalesce(representative, document).doc_id AS component_id",
-            "coalesce(n_links, 0) AS n_links",
-            "coalesce(representative = document, true) AS is_representative",
-        )
-        return materialize(classes, "similarity-classes")
 
 
 def _classes(docs: DataFrame, shingle_words: int, threshold: float, part_bytes: int) -> DataFrame:
@@ -195,16 +200,13 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, part_bytes:
         raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1")
     texts = docs.selectExpr(f"{DOCUMENT} AS document", f"{text_of('text')} AS text", "true AS counted")
     profiled = join_with_counts(texts, similarity.shingle, _PROFILE, _KEY_BITS, CHUNK_BYTES)
-    with materialized(profiled, "profiles") as profiles:
-        alike = (f"min({name}) AS {name}" for name in ("n_shingles", "n_unshared", "prefix", "text"))
-        distinct = profiles.where("text IS NOT NULL").groupBy("set_id").agg(*exprs("count(*) AS copies", *alike))
-        weighed = distinct.selectExpr("*", f"greatest(octet_length(text), {_LEAST_WEIGHT}) AS weight")
-        with (
-            materialized(weighed, "sets") as sets,
-            materialized(_bin_members(sets, part_bytes), "bin-members") as members,
-            materialized(_forests(sets, members, similarity, part_bytes), "forests") as forests,
-        ):
-            return _classify(profiles, forests)
+    with WorkingTables(docs.sparkSession) as tables:
+        profiles = tables.store(profiled, "profiles")
+        sets = tables.store(_distinct_sets(profiles), "sets")
+        members = tables.store(_bin_members(sets, part_bytes), "bin-members")
+        forests = tables.store(_forests(sets, members, similarity, part_bytes), "forests")
+        linked = tables.store(_linked_sets(profiles, forests), "linked-sets")
+        return materialize(_with_classes(profiles, linked), "similarity-classes")
 
 
 def jaccard_join(
