@@ -169,7 +169,8 @@ class _Article:
         return self._site.pick("{}", "<section>{}</section>").format(inner)
 
     def _list(self) -> str:
-        items = self._site.several(1, 5, lambda: "<li>" + self._main(self._typical / 3, 1, self._linking / 2))
+        most, typical = self._site.pick(4, 4, 4, 20), self._typical / self._site.pick(1, 3)
+        items = self._site.several(1, most, lambda: "<li>" + self._main(typical, 1, self._linking / 2))
         return f"<ul>{items}</ul>"
 
     def _quotation(self) -> str:
@@ -191,6 +192,8 @@ class _Article:
         return main + site.maybe(self._clutter, site.pick(*intruders))
 
     def _body(self) -> str:
+        if self._site.chance(0.04):
+            return self._list()
         return self._site.several(1, self._site.pick(2, 2, 2, 6, 6, 6, 12, 12, 12, 30, 30, 120), self._block)
 
     def fragment(self) -> str:
