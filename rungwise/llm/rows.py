@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# What identifies a document. Structs compare nulls as equal, so this key joins and groups for any id.
-DOCUMENT = "named_struct('doc_id', doc_id, 'digest', xxhash64(coalesce(string(text), '')))"
+# What identifies a document. Structs compare nulls as equal, so this key joins and groups for any id. Its
+# digest is nullable like that of a stored table; a join of the two then needs no cast, and its partitioning lasts.
+DOCUMENT = "named_struct('doc_id', doc_id, 'digest', if(string(text) != '', xxhash64(string(text)), NULL))"
 
 
 def text_of(column: str) -> str:
