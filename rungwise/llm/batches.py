@@ -22,6 +22,13 @@ def bound_batches(rows: DataFrame) -> None:
         settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
+def _releasing(function: Callable, batch):
+    """``function(batch)``, after which Arrow gives back the memory that it would otherwise keep while idle."""
+    result = function(batch)
+    pa.default_memory_pool().release_unused()
+    return result
+
+
 def with_computed(
     rows: DataFrame, argument: str, compute: Callable[[pa.Array], pa.StructArray], schema: str
 ) -> DataFrame:
@@ -29,7 +36,7 @@ def with_computed(
     bound_batches(rows)
 
     def batch_function(values: pa.Array) -> pa.Array:
-        return compute(values)
+        return _releasing(compute, values)
 
     computed = F.arrow_udf(batch_function, schema)(F.expr(argument))
     return restore(rows, set_aside(rows, computed=computed), "computed.*")
@@ -38,7 +45,7 @@ def with_computed(
 def map_batches(rows: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Turn every batch of ``rows`` into a batch of any length."""
     bound_batches(rows)
-    return rows.mapInArrow(lambda batches: map(convert, batches), schema)
+    return rows.mapInArrow(lambda batches: (_releasing(convert, batch) for batch in batches), schema)
 
 
 def struct_array(**fields) -> pa.StructArray:
