@@ -2,12 +2,14 @@
 
 1. Every document's shingles are ordered by the number of documents that have them. Two similar sets share a token
    near the front of both, in their *prefixes*; a document whose prefix nobody else has is finished here.
-2. Equal sets become one, so a group of copies costs as much as a single document.
+2. Equal sets become one, and so do linked sets that differ only in shingles that no other document has, such as a
+   form letter's serial numbers. A group of these costs as much as a single document.
 3. Inverted lists with the same least member go to the same *bin*. The lists of a group of near copies mostly
    agree in that, so a text travels to a few bins and not once for each token of its prefix.
-4. A bin too large for a task is cut into parts, and every pair of parts is a *tile*. Tiles are joined with skipping
-   (see ``skipping``); a pair counts only in the bin that owns its first common token.
-5. A tile returns no pairs, only each set's number of links and a spanning forest, and the forests are connected.
+4. In a bin too large for a task, the sets near its centre are linked without meeting each other (see ``cliques``).
+5. Such a bin is cut into parts, and every pair of parts that are not of the same clique is a *tile*. Tiles are joined
+   with skipping (see ``skipping``); a pair counts only in the bin that owns its first common token.
+6. A tile returns no pairs, only each set's number of links and a spanning forest, and the forests are connected.
 """
 
 from dataclasses import dataclass
@@ -22,11 +24,12 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from rungwise.functions.syntax import exprs
+from rungwise.llm.cliques import clique_forests, find_cliques
 from rungwise.llm.counting import CHUNK_BYTES, join_with_counts
-from rungwise.llm.ragged import bounds_of, list_array, owners, ranges, run_bounds, sums
+from rungwise.llm.ragged import bounds_of, list_array, owners, ranges, sums
 from rungwise.llm.rows import DOCUMENT, restore, set_aside, text_of
 from rungwise.llm.skipping import Prefixes, Sets, SkippingIndex, verify
-from rungwise.llm.words import spaced_words
+from rungwise.llm.words import shingle_sets
 from rungwise.operators.graph import connected_components
 from rungwise.operators.joins import join_on
 from rungwise.operators.reshaping import with_group_totals
@@ -43,19 +46,6 @@ _LEAST_WEIGHT = 2048
 _PROFILE = "n_shingles BIGINT, set_id BINARY, n_unshared BIGINT, prefix ARRAY<BIGINT>, text STRING"
 
 
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct 64-bit hashes of every text's shingles, and their bounds."""
-    words = spaced_words(texts)
-    contexts = np.minimum(words.counts, width) - 1
-    lengths = np.where(words.counts > 0, words.counts - contexts, 0)
-    hashes = words.ngram_hashes(width)[np.repeat(contexts, lengths), ranges(words.bounds[:-1] + contexts, lengths)]
-    bounds = bounds_of(lengths)
-    for start, stop in pairwise(bounds.tolist()):
-        hashes[start:stop].sort()
-    distinct = run_bounds(hashes, owners(lengths))[:-1]
-    return hashes[distinct], np.searchsorted(distinct, bounds)
-
-
 class _Shingles:
     """The shingle sets of a chunk of documents."""
 
@@ -72,7 +62,10 @@ class _Shingles:
         unshared = sums(total == 1, self.bounds)
         lengths = np.maximum(prefix_ends - unshared, 0)
         sets = [slice(*pair) for pair in pairwise(self.bounds.tolist())]
-        digests = [xxhash.xxh3_128_digest(self.hashes[one]) for one in sets]
+        # Sets of one size with the same shared shingles have the same partners, and are one if these suffice to link.
+        links_with_alike = (above + below) * (sizes - unshared) >= 2 * above * sizes
+        identifies = (total > 1) | ~links_with_alike[self.rows]
+        digests = [xxhash.xxh3_128_digest(self.hashes[one][identifies[one]], one.stop - one.start) for one in sets]
         prefixes = [self.hashes[:0]]
         for row in np.flatnonzero(lengths):
             rarest_first = np.argsort(total[sets[row]], kind="stable")
@@ -102,7 +95,9 @@ class _Similarity:
         sets, prefixes = Sets(*shingle_sets(tile["text"], self.width)), _prefixes(tile)
         part, other_part, copies = (tile[name].to_numpy() for name in ("part", "other_part", "copies"))
         indexes = {side: SkippingIndex(prefixes, sets.sizes, part == side, self.threshold) for side in set(other_part)}
-        candidates = {probe: indexes[side].candidates(probe) for probe, side in enumerate(other_part)}
+        clique = tile["clique"].combine_chunks().dictionary_encode().indices.to_numpy()
+        met = (indexes[side].candidates(probe) for probe, side in enumerate(other_part))
+        candidates = {probe: found[clique[found] != clique[probe]] for probe, found in enumerate(met)}
 
         links, roots = np.zeros(tile.num_rows, np.int64), np.arange(tile.num_rows)
         for probe, found, overlaps in verify(sets, candidates):
@@ -147,15 +142,59 @@ def _bin_members(sets: DataFrame, part_bytes: int) -> DataFrame:
     )
 
 
-def _forests(sets: DataFrame, members: DataFrame, similarity: _Similarity, part_bytes: int) -> DataFrame:
-    # A tile holds two parts, so a bin of that size stays whole.
-    parts = f"if(sum(weight) <= {2 * part_bytes}, 1, least(count(*), ceil(sum(weight) / {part_bytes}))) AS parts"
-    tiles = (
-        with_group_totals(members, ["bin"], [parts])
+def _parts(n_sets: str, weight: str, part_bytes: int) -> str:
+    return f"least({n_sets}, ceil(({weight}) / {part_bytes}))"
+
+
+def _crowded(sets: DataFrame, members: DataFrame, part_bytes: int) -> DataFrame:
+    """The members of the bins that do not fit a tile, which holds two parts."""
+    sized = with_group_totals(members, ["bin"], [f"{_parts('count(*)', 'sum(weight)', part_bytes)} AS parts"])
+    return sized.where("parts > 2").join(sets.select("set_id", "copies", "text"), "set_id")
+
+
+def _bin_layouts(members: DataFrame, part_bytes: int) -> DataFrame:
+    """Each bin's ``inner_parts`` for its heaviest clique, if that fills a part, and ``outer_parts`` for the rest."""
+    return (
+        members.groupBy("bin", "clique")
+        .agg(*exprs("sum(weight) AS weight", "count(*) AS n_sets"))
+        .groupBy("bin")
+        .agg(
+            *exprs(
+                "sum(weight) AS total_weight",
+                "sum(n_sets) AS total_sets",
+                f"max(struct(weight, n_sets, clique)) FILTER (WHERE weight > {part_bytes}) AS heaviest",
+            )
+        )
+        .selectExpr("*", "coalesce(heaviest.weight, 0) AS weight", "coalesce(heaviest.n_sets, 0) AS n_sets")
+        .selectExpr(
+            "bin",
+            "heaviest.clique AS inner_clique",
+            f"{_parts('n_sets', 'weight', part_bytes)} AS inner_parts",
+            f"""if(n_sets = 0 AND total_weight <= {2 * part_bytes},
+                1, {_parts("total_sets - n_sets", "total_weight - weight", part_bytes)}) AS outer_parts""",
+        )
+    )
+
+
+def _tiles(sets: DataFrame, members: DataFrame, cliques: DataFrame, part_bytes: int) -> DataFrame:
+    """Every member of a bin once for each ``other_part`` that its ``part`` must meet. Inner parts meet only outer."""
+    members = members.join(cliques, "set_id", "left").selectExpr(*members.columns, "coalesce(clique, set_id) AS clique")
+    lot = "xxhash64(bin, set_id)"
+    return (
+        join_on(members, _bin_layouts(members, part_bytes), ["bin"])
+        .selectExpr(
+            *members.drop("weight").columns,
+            f"if(clique = inner_clique, outer_parts + pmod({lot}, inner_parts), pmod({lot}, outer_parts)) AS part",
+            "outer_parts + if(clique = inner_clique, 0, inner_parts) AS n_met",
+        )
+        .where("n_met > 0")
         .join(sets.drop("weight"), "set_id")
-        .selectExpr("*", "pmod(xxhash64(bin, set_id), parts) AS part", "explode(sequence(0, parts - 1)) AS other_part")
+        .selectExpr("*", "explode(sequence(0, n_met - 1)) AS other_part")
         .selectExpr("*", "least(part, other_part) AS low_part", "greatest(part, other_part) AS high_part")
     )
+
+
+def _forests(tiles: DataFrame, similarity: _Similarity) -> DataFrame:
     return tiles.groupBy("bin", "low_part", "high_part").applyInArrow(
         lambda tile: similarity.join_tile(tile), "set_id BINARY, root BINARY, links BIGINT"
     )
@@ -204,7 +243,10 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, part_bytes:
         profiles = tables.store(profiled, "profiles")
         sets = tables.store(_distinct_sets(profiles), "sets")
         members = tables.store(_bin_members(sets, part_bytes), "bin-members")
-        forests = tables.store(_forests(sets, members, similarity, part_bytes), "forests")
+        crowded = _crowded(sets, members, part_bytes)
+        cliques = tables.store(find_cliques(crowded, similarity.width, similarity.threshold), "cliques")
+        tiles = _tiles(sets, members, cliques, part_bytes)
+        forests = tables.store(_forests(tiles, similarity).unionByName(clique_forests(cliques)), "forests")
         linked = tables.store(_linked_sets(profiles, forests), "linked-sets")
         return materialize(_with_classes(profiles, linked), "similarity-classes")
 

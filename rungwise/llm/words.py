@@ -1,13 +1,14 @@
 """The words and word n-grams of a batch of texts, as arrays."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from rungwise.llm.ragged import binary_array, bytes_of, owners
+from rungwise.llm.ragged import binary_array, bounds_of, bytes_of, owners, ranges, run_bounds
 
 # Which bytes belong to a word. Those of characters beyond ASCII always do.
 _NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
@@ -78,3 +79,16 @@ def spaced_words(texts: pa.Array) -> Words:
 def plain_words(texts: pa.Array) -> Words:
     """Runs of letters and digits of any script, in lower case."""
     return _split(pc.replace_substring_regex(pc.utf8_lower(texts), _SEPARATOR_BEYOND_ASCII, " "), _ALPHANUMERIC)
+
+
+def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct 64-bit hashes of every text's shingles, and their bounds."""
+    words = spaced_words(texts)
+    contexts = np.minimum(words.counts, width) - 1
+    lengths = np.where(words.counts > 0, words.counts - contexts, 0)
+    hashes = words.ngram_hashes(width)[np.repeat(contexts, lengths), ranges(words.bounds[:-1] + contexts, lengths)]
+    bounds = bounds_of(lengths)
+    for start, stop in pairwise(bounds.tolist()):
+        hashes[start:stop].sort()
+    distinct = run_bounds(hashes, owners(lengths))[:-1]
+    return hashes[distinct], np.searchsorted(distinct, bounds)

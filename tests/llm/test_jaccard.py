@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from rungwise.llm import queries
+from rungwise.llm import jaccard, queries
 from rungwise.llm.jaccard import drop_near_duplicates, jaccard_join
 from rungwise.llm.ragged import bounds_of
 from rungwise.llm.skipping import Prefixes, Sets, SkippingIndex, verify
@@ -54,6 +54,40 @@ def test_the_join_equals_brute_force_however_it_is_tiled(spark, width, threshold
     assert by_id(joined, "n_shingles", "component_id", "n_links") == brute_force(texts, width, threshold)
 
 
+def edited_copies(seed, n_texts, n_words, n_edits):
+    """Copies of one text, each with one of ``n_edits`` words replaced from a small vocabulary."""
+    random, texts = Random(seed), []
+    for _ in range(n_texts):
+        words = prose(seed, n_words).split()
+        for at in random.sample(range(n_words), random.choice(n_edits)):
+            words[at] = random.choice(["yes", "no", "maybe so", ""])
+        texts.append(" ".join(words))
+    return texts
+
+
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """The number of rows that each join of a test sends to its tiles."""
+    counts, forests = [], jaccard._forests
+    monkeypatch.setattr(jaccard, "_forests", lambda tiles, *rest: counts.append(tiles.count()) or forests(tiles, *rest))
+    return counts
+
+
+@pytest.mark.parametrize("width, threshold", [(3, 0.9), (5, 0.8)])
+def test_cliques_with_fringes_equal_brute_force(spark, width, threshold):
+    texts = edited_copies(1, 200, 150, [0, 1, 1, 1, 2, 3, 5]) + edited_copies(2, 80, 130, [1, 2])
+    texts += [f"{text} {prose(number, number % 20)}" for number, text in enumerate(texts[:2] * 40, 100)] + texts[:20]
+    joined = jaccard_join(documents(spark, texts), width, threshold, part_bytes=30_000)
+    assert by_id(joined, "n_shingles", "component_id", "n_links") == brute_force(texts, width, threshold)
+
+
+def test_a_tight_group_and_a_form_letter_are_linked_in_linear_work(spark, tile_rows):
+    letters = [f"{prose(4, 30)} number{serial} {prose(5, 30)}" for serial in range(2000)]
+    joined = jaccard_join(documents(spark, edited_copies(3, 3000, 300, [2]) + letters), part_bytes=100_000)
+    assert by_id(joined, "component_id", "n_links") == [(0, 2999)] * 3000 + [(3000, 1999)] * 2000
+    assert tile_rows[0] < 5000
+
+
 def test_the_query_equals_brute_force(spark, data_root):
     folder = data_root / "sf0.01"
     found = by_id(queries.similar_documents(spark, str(folder)), "n_shingles", "component_id", "n_links")
