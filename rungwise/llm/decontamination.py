@@ -3,14 +3,19 @@
 Texts become *templates*: "Mia walks 3 km" and "Tom walks 12 miles" both read ``<name> walks <number> <unit>``. The
 templates' windows are hashed and joined. A Bloom filter of the benchmark's windows stops nearly all windows of the
 corpus where they are made, so the join shuffles little more than its hits, whatever the size of the benchmark.
+
+Both sides are reduced before they meet. Items that differ only in their slots' values are one *class*, and documents
+with the same hits at the same distances are one *excerpt*. A stock instruction that opens every item is thus joined
+with the benchmark once, and not once for each document that quotes it.
 """
 
 from pyspark.sql import DataFrame
 
-from rungwise.functions.syntax import exprs, quoted
+from rungwise.functions.syntax import exprs, over, quoted
 from rungwise.llm.bloom import BloomFilter
 from rungwise.llm.rows import DOCUMENT, restore, set_aside, text_of, with_once
-from rungwise.sources.scratch import materialize
+from rungwise.operators.joins import join_on
+from rungwise.sources.scratch import materialize, materialized
 
 # Numbers that are written as words.
 NUMBER_WORDS = """
@@ -45,6 +50,8 @@ _IS_SLOT = f"kind IN ({_NUMBER}, {_UNIT}, {_NAME})"
 # Windows are made from segments of a text, so that none of the rows on the way holds more tokens than this.
 _SEGMENT_TOKENS = 128
 
+_PAIR = ("excerpt", "item", "n_items", "n_tokens")
+
 
 def _is_hash_of(words: list[str]) -> str:
     return f"code IN ({', '.join(f'xxhash64({quoted(word)})' for word in words)})"
@@ -110,22 +117,50 @@ def _windows(texts: DataFrame, owner: str, window: int, wanted: BloomFilter | No
     return screened(keyed, "key")
 
 
-def _alignments(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """Per document, item and shift between them, the item's ``matched`` places and how its slots were ``filled``."""
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """The windows of the least ``item`` of each class, which stands for ``n_items``.
+
+    The items of a class have the same windows and repeat their values in the same places, so a document holds all of
+    them equally or none.
+    """
     items = benchmark.selectExpr("struct(item_id, xxhash64(text) AS digest) AS item", f"{text_of('text')} AS text")
-    item_windows = materialize(_windows(items.distinct(), "item", window), "benchmark-windows")
-    hashes = item_windows.selectExpr("explode(array_distinct(array(wording, key))) AS hash")
-    item_windows = item_windows.withColumnsRenamed({"start": "item_start", "values": "item_values"})
+    columns = ["item", "n_tokens", "start AS item_start", "wording", "key", "kinds", "values AS item_values"]
+    with materialized(_windows(items.distinct(), "item", window).selectExpr(*columns).distinct(), "items") as windows:
+        classes = (
+            windows.selectExpr("*", "posexplode(item_values) AS (step, value)")
+            .groupBy("item", "value")
+            .agg(*exprs("bit_xor(xxhash64(item_start, step, key, wording)) AS places"))
+            .groupBy("item")
+            .agg(*exprs("bit_xor(xxhash64(places)) AS shape"))
+            .groupBy("shape")
+            .agg(*exprs("min(item) AS item", "count(*) AS n_items"))
+        )
+        return materialize(windows.join(classes.drop("shape"), "item"), "benchmark-windows")
 
+
+def _hits(docs: DataFrame, item_windows: DataFrame, window: int) -> DataFrame:
+    """The windows of each document that may be the benchmark's, counted from the first, and their hash ``excerpt``."""
+    hashes = item_windows.selectExpr("explode(array_distinct(array(wording, key))) AS hash")
     texts = docs.selectExpr(f"{DOCUMENT} AS document", f"{text_of('text')} AS text")
-    passed = _windows(texts, "document", window, BloomFilter.of(hashes, "hash", bits_per_key=64)).selectExpr(
-        "key", "document", "start", "values AS doc_values"
+    passed = _windows(texts, "document", window, BloomFilter.of(hashes, "hash", bits_per_key=64))
+    in_document = over(["document"])
+    halves = ", ".join(f"bit_xor(xxhash64({seed}, start, key, doc_values)) {in_document}" for seed in (0, 1))
+    hits = (
+        passed.selectExpr("document", "start", "key", "values AS doc_values")
+        .distinct()
+        .selectExpr("document", f"start - min(start) {in_document} AS start", "key", "doc_values")
+        .selectExpr("*", f"struct({halves}) AS excerpt")
     )
-    tokens = passed.join(item_windows, "key").selectExpr(
+    return materialize(hits, "benchmark-hits")
+
+
+def _alignments(hits: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Per excerpt, item and shift between them, the item's ``matched`` places and how its slots were ``filled``."""
+    tokens = join_on(hits.drop("document").distinct(), item_windows, ["key"]).selectExpr(
         "*", "start - item_start AS shift", "posexplode(kinds) AS (step, kind)"
     )
     filling = "struct(kind, item_values[step] AS original, doc_values[step] AS value)"
-    return tokens.groupBy("document", "item", "n_tokens", "shift").agg(
+    return tokens.groupBy(*_PAIR, "shift").agg(
         *exprs(
             "collect_set(item_start + step) AS matched",
             f"collect_set({filling}) FILTER (WHERE {_IS_SLOT}) AS filled",
@@ -141,7 +176,23 @@ def _consistent(alignments: DataFrame, min_consistency: float) -> DataFrame:
     return alignments.where(f"size(filled) - ({split_values}) - ({merged_names}) >= {min_consistency} * size(filled)")
 
 
-def find_leaks(
+def _worst_leaks(alignments: DataFrame, min_tokens: int, min_coverage: float) -> DataFrame:
+    """For each excerpt that holds any, the number of ``leaked`` items and the ``worst`` of them."""
+    is_variant = "exists(filled, slot -> slot.value != slot.original) AS is_variant"
+    worst = "min(struct(-coverage AS shortfall, item.item_id, is_variant)) AS worst"
+    return (
+        alignments.selectExpr(*_PAIR, is_variant, "matched")
+        .selectExpr(*_PAIR, "is_variant", "explode(matched) AS place")
+        .groupBy(*_PAIR)
+        .agg(*exprs("size(collect_set(place)) AS matched_tokens", "any(is_variant) AS is_variant"))
+        .selectExpr("*", "matched_tokens / n_tokens AS coverage")
+        .where(f"matched_tokens >= {min_tokens} OR coverage >= {min_coverage}D")
+        .groupBy("excerpt")
+        .agg(*exprs("sum(n_items) AS leaked", worst))
+    )
+
+
+def flag_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = 8,
@@ -149,42 +200,28 @@ def find_leaks(
     min_coverage: float = 0.7,
     min_consistency: float = 0.8,
 ) -> DataFrame:
-    """One row per ``document`` and ``item_id`` that it holds, with ``matched_tokens``, ``coverage`` and ``is_variant``.
+    """Add to every document whether it is ``contaminated``, and the ``n_items`` of ``benchmark`` that it holds.
 
     Tokens are words, numbers and signs of units; case and punctuation do not matter. Windows of ``window`` tokens that
     match at the same shift form an alignment, which counts if at least ``min_consistency`` of the distinct ways in
     which it fills the item's slots agree with each other. An item has leaked if such alignments match ``min_tokens`` of
     its tokens or the share ``min_coverage`` of them. A variant fills some slot with another value than the item.
 
-    ``benchmark`` has ``item_id`` and ``text``, and its repeated rows count once. A text or an item that is null or
-    shorter than a window matches nothing.
+    ``item_id``, ``coverage`` and ``is_variant`` describe the item of which a document holds the largest share, the
+    least id among equals. They are null, 0 and false for a clean document.
+
+    ``benchmark`` has ``item_id`` and ``text``, and its repeated rows count once. A text or an item that is null, empty
+    or shorter than a window matches nothing. Repeated documents get the same result.
     """
     if window < 1:
         raise ValueError("A window needs at least one token")
-    places = _consistent(_alignments(docs, benchmark, window), min_consistency).selectExpr(
-        "document", "item", "n_tokens", "exists(filled, slot -> slot.value != slot.original) AS is_variant", "matched"
-    )
-    return (
-        places.selectExpr("document", "item", "n_tokens", "is_variant", "explode(matched) AS place")
-        .groupBy("document", "item", "n_tokens")
-        .agg(*exprs("bigint(size(collect_set(place))) AS matched_tokens", "any(is_variant) AS is_variant"))
-        .selectExpr("document", "item.item_id", "matched_tokens", "matched_tokens / n_tokens AS coverage", "is_variant")
-        .where(f"matched_tokens >= {min_tokens} OR coverage >= {min_coverage}D")
-    )
-
-
-def flag_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """Add ``contaminated`` and ``n_items`` to every document, by ``find_leaks`` with the same ``options``.
-
-    ``item_id``, ``coverage`` and ``is_variant`` describe the item of which it holds the largest share, the least id
-    among equals. They are null, 0 and false for a clean document, which one with a null or empty text always is.
-    Repeated rows get the same result.
-    """
-    leaks = find_leaks(docs, benchmark, **options).groupBy("document")
-    worst = leaks.agg(*exprs("count(*) AS leaked", "min(struct(-coverage AS shortfall, item_id, is_variant)) AS worst"))
+    item_windows = _item_windows(benchmark, window)
+    hits = _hits(docs, item_windows, window)
+    leaks = _worst_leaks(_consistent(_alignments(hits, item_windows), min_consistency), min_tokens, min_coverage)
+    holders = hits.where("start = 0").select("document", "excerpt").distinct()
     return restore(
         docs,
-        set_aside(docs, document=DOCUMENT).join(worst, "document", "left"),
+        set_aside(docs, document=DOCUMENT).join(join_on(holders, leaks, ["excerpt"]), "document", "left"),
         "leaked IS NOT NULL AS contaminated",
         "coalesce(leaked, 0) AS n_items",
         "worst.item_id",

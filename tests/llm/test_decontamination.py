@@ -1,6 +1,6 @@
 import pytest
 
-from rungwise.llm import queries
+from rungwise.llm import decontamination, queries
 from rungwise.llm.decontamination import flag_contamination
 from tests.llm.building import by_id, documents, prose, stored
 
@@ -58,6 +58,37 @@ def test_items_are_counted_once_each_and_coverage_is_their_matched_share(verdict
     assert verdicts["null"][3:] == (0, 0.0)
 
 
+@pytest.fixture
+def n_alignments(monkeypatch):
+    """The number of alignments that each search of a test has to judge."""
+    counts, judge = [], decontamination._consistent
+
+    def counting(alignments, least):
+        counts.append(alignments.count())
+        return judge(alignments, least)
+
+    monkeypatch.setattr(decontamination, "_consistent", counting)
+    return counts
+
+
+def test_wording_that_all_items_and_documents_share_is_joined_once(spark, n_alignments):
+    instruction = prose(1, 15)
+    items = [f"{instruction} {prose(seed, 25)}" for seed in range(100, 400)]
+    quoting = [f"{prose(seed, seed % 50)} quote {instruction} unquote" for seed in range(1000, 3000)]
+    benchmark = documents(spark, items).withColumnRenamed("doc_id", "item_id")
+    flagged = flag_contamination(documents(spark, [*quoting, items[7]]), benchmark)
+    assert by_id(flagged, "n_items", "item_id", "coverage") == [(300, 0, 15 / 40)] * 2000 + [(300, 7, 1.0)]
+    assert n_alignments == [2 * 300]
+
+
+def test_items_of_one_template_are_joined_once_unless_their_slots_repeat_differently(spark, n_alignments):
+    items = [ITEM.replace("11", str(number)) for number in range(100, 400)] + [MUDDLED]
+    benchmark = documents(spark, items).withColumnRenamed("doc_id", "item_id")
+    flagged = flag_contamination(documents(spark, [VARIANT, MUDDLED]), benchmark, min_consistency=1)
+    assert by_id(flagged, "n_items", "item_id", "is_variant") == [(300, 0, True), (1, 300, False)]
+    assert n_alignments == [2 * 2]
+
+
 def test_exactly_the_documents_that_hold_an_item_are_flagged(spark, data_root):
     folder = data_root / "sf0.01"
     items = stored(folder, "benchmark", "text")
