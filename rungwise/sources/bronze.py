@@ -48,6 +48,11 @@ def _judged(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def _batches(files: DataFrame, size: int) -> list[list[str]]:
+    uris = sorted(row.uri for row in files.select("uri").collect())
+    return [uris[start : start + size] for start in range(0, len(uris), size)]
+
+
 class Bronze:
     """The bronze tables and the quarantine stored at ``path``, and the names of the landed files ``opened`` so far."""
 
@@ -61,14 +66,21 @@ class Bronze:
         Every landed file ends up in one or the other. Each batch commits on its own, so a backlog that is stopped
         keeps its progress. The list of opened files only saves work: it is the stored paths that keep an envelope from
         being loaded twice, also after a stop.
+
+        A file that could not be read at all is tried again by every later load, since the fault may have been the
+        network's or the upload unfinished. Once it is read it leaves the quarantine.
         """
         self.store.create(StructType.fromDDL(_SCHEMA))
-        for listed in landing.listings():
+        unread = self.quarantine().where("envelope IS NULL").selectExpr("file_path AS landed_as")
+        has_unread = not unread.isEmpty()
+        for files in map(landing.described, landing.listings()):
+            if has_unread:
+                for uris in _batches(files.join(unread, "landed_as", "left_semi"), files_per_batch):
+                    self._recover_files(landing, uris)
             if self.opened.exists():
-                unopened = landing.described(listed).join(self.opened.read(), "landed_as", "left_anti")
-                listed = sorted(row.uri for row in unopened.select("uri").collect())
-            for start in range(0, len(listed), files_per_batch):
-                self._load_files(landing, listed[start : start + files_per_batch])
+                files = files.join(self.opened.read(), "landed_as", "left_anti")
+            for uris in _batches(files, files_per_batch):
+                self._load_files(landing, uris)
 
     def _load_files(self, landing: LandingZone, uris: Sequence[str]) -> None:
         files = landing.described(uris)
@@ -77,18 +89,31 @@ class Bronze:
                 "landed_as AS file_path", "source", "endpoint", "true AS is_quarantined"
             )
             rows = judged.drop("landed_as").unionByName(unreadable, allowMissingColumns=True)
-            # An envelope may come in several bundles. Should its copies differ, a sound one wins, the same on a retry.
-            once = latest_per_key(rows, ["file_path"], ["ingest_ts", "hash(envelope)"])
-            known = self.store.read(self._places_of_copies(rows)).select("file_path")
-            self.store.append(once.join(known, "file_path", "left_anti"))
+            self.store.append(self._unseen(rows, self.store.read([_QUARANTINE])))
         self.opened.append(files.select("landed_as").coalesce(1))
 
+    def _recover_files(self, landing: LandingZone, uris: Sequence[str]) -> None:
+        """In one commit, replace the quarantine's entries for the files that can now be read by their contents."""
+        with materialized(_judged(landing.read(uris)), "envelopes") as judged:
+            if not judged.isEmpty():
+                readable = judged.selectExpr("landed_as AS file_path").distinct()
+                remaining = self.store.read([_QUARANTINE]).join(readable, "file_path", "left_anti")
+                rows = self._unseen(judged.drop("landed_as"), remaining)
+                self.store.replace_partitions(remaining.unionByName(rows), [_QUARANTINE])
+
+    def _unseen(self, rows: DataFrame, quarantined: DataFrame) -> DataFrame:
+        """One row for each path of ``rows`` that is neither stored nor ``quarantined``."""
+        # An envelope may come in several bundles. Should its copies differ, a sound one wins, the same on a retry.
+        once = latest_per_key(rows, ["file_path"], ["ingest_ts", "hash(envelope)"])
+        known = self.store.read(self._places_of_copies(rows)).unionByName(quarantined).select("file_path")
+        return once.join(known, "file_path", "left_anti")
+
     @staticmethod
     def _places_of_copies(rows: DataFrame) -> list[str]:
-        """The partitions that may hold these paths. A damaged copy shows its week only in its path."""
+        """The weeks that may hold these paths. A damaged copy shows its week only in its path."""
         days = [utc_date("ingest_ts"), parsed_date("regexp_extract(file_path, '/dt=([^/]*)/')")]
         weeks = rows.selectExpr(f"explode(array({', '.join(map(_feed_week, days))})) AS part").dropna().distinct()
-        return [_QUARANTINE, *(row.part for row in weeks.collect())]
+        return [row.part for row in weeks.collect()]
 
     def table(self, feed: Feed) -> DataFrame:
         """A feed's documents, one per file. For ad hoc queries they also offer the ``payload`` as a VARIANT."""

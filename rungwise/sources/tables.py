@@ -86,7 +86,7 @@ class StoredTable:
         self._commit(self.version(), rows, kept={})
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
-        """Empty ``partitions`` and fill them with ``rows``; other partitions are not even opened."""
+        """Empty ``partitions`` and add ``rows`` wherever they belong; other partitions are not even opened."""
         version = self.version()
         emptied = {_label(partition): [] for partition in partitions}
         self._commit(version, rows, kept={**self._folders(version), **emptied})

@@ -208,6 +208,26 @@ def test_bronze_accounts_for_every_file(spark, tmp_path):
     assert bronze.opened.version() == 2
 
 
+def test_a_file_that_could_not_be_read_leaves_the_quarantine_once_it_can(spark, tmp_path):
+    zone, bronze = LandingZone(spark, str(tmp_path)), Bronze(spark, str(tmp_path / "bronze"))
+    collect(tmp_path, "good", "[1]")
+    # Made-up damage: three uploads stop short, and two of them are finished later, one with invalid JSON.
+    for name in ("finished", "invalid", "lost"):
+        path = collect(tmp_path, name, "[2]")
+        path.write_bytes(path.read_bytes()[:-12])
+    bronze.load(zone)
+    collect(tmp_path, "finished", "[2]")
+    collect(tmp_path, "invalid", "[2")
+    before = bronze.store.version()
+    for _ in range(2):
+        bronze.load(zone)
+
+    assert loaded(bronze) == [("finished.json.gz", "[2]"), ("good.json.gz", "[1]")]
+    set_aside = [(path, text is None) for path, text in rows_of(bronze.quarantine(), "file_path", "envelope")]
+    assert set_aside == [(f"{TEAMS_FOLDER}/invalid.json.gz", False), (f"{TEAMS_FOLDER}/lost.json.gz", True)]
+    assert bronze.store.version() == before + 1
+
+
 def test_a_load_of_one_day_opens_only_its_own_week(spark, tmp_path):
     zone, bronze = LandingZone(spark, str(tmp_path)), Bronze(spark, str(tmp_path / "bronze"))
     zone.land(documents(*(delivery(feeds.TEAMS, [], noon(offset)) for offset in (0, 7, 14))))
