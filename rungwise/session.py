@@ -1,6 +1,7 @@
 """Spark sessions with the recommended settings. The library also runs in a session built elsewhere."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,30 @@ SINGLE_MACHINE = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
+# A quarter of Spark's defaults.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 32 * 2**20, "spark.sql.files.openCostInBytes": 2**20}
+
+
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, tasks read small shares of files. Settings that are lower already stay as they are.
+
+    Spark sizes tasks by stored bytes, and compressed JSON unpacks to about ten times that: too much to sort in memory.
+    """
+    as_bytes = getattr(spark.sparkContext._gateway.jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    lowered = {key: most for key, most in _SMALL_SPLITS.items() if as_bytes(spark.conf.get(key)) > most}
+    earlier = {key: spark.conf.get(key, None) for key in lowered}
+    try:
+        for key, most in lowered.items():
+            spark.conf.set(key, most)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
 
 def build_session(app_name: str = "rungwise", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on whatever master ``spark-submit`` names; ``settings`` win over the recommended ones."""

@@ -6,24 +6,33 @@ single pass, compares them only with their own weeks, and appears in all tables
 A row holds the parsed ingest time and parameters beside the envelope's exact text. That text is the
 stored form of the payload, because every silver rebuild reads all of bronze, and Spark turns text into
 typed columns over twice as fast as it does a VARIANT.
+
+The text is nearly all of a row's size, so a load picks the rows to keep by their paths and leaves the texts in place.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rungwise.functions.json_text import typed_value
 from rungwise.functions.syntax import computed_once
 from rungwise.functions.utc import parsed_date, parsed_instant, utc_date
 from rungwise.operators.ranking import latest_per_key
+from rungwise.session import small_splits
 from rungwise.sources.feeds import Feed
 from rungwise.sources.landing import LandingZone
-from rungwise.sources.scratch import materialized
+from rungwise.sources.scratch import WorkingTables
 from rungwise.sources.tables import StoredTable, by_week
 
 FILES_PER_BATCH = 100_000
 
+# Zstandard packs JSON into half the space that Snappy does. Small row groups let several tasks share a file.
+_PACKED = {"compression": "zstd", "parquet.block.size": str(16 * 2**20)}
+_MAX_BROADCAST_IDS = 2_000_000
+_TEXT_BYTES_PER_TASK = 32 * 2**20
+
 _QUARANTINE = "quarantine"
 _SCHEMA = """
     file_path STRING, source STRING, endpoint STRING, ingest_ts TIMESTAMP, request_params STRING,
@@ -45,9 +54,28 @@ def _judged(envelopes: DataFrame) -> DataFrame:
         "envelope",
         "ingest_ts IS NULL AS is_quarantined",
         "landed_as",
+        "hash(envelope) AS digest",
+        "octet_length(envelope) AS size",
+        "monotonically_increasing_id() AS row_id",
     )
 
 
+def _picked(judged: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``judged`` rows whose ids are ``chosen``, in no more tasks than their size calls for.
+
+    A load mostly keeps nearly all rows or nearly none, so the shorter list of ids, the kept or the dropped, is sent to
+    the texts. Only if both are too long for that are the texts shuffled.
+    """
+    kept, size = chosen.selectExpr("count(row_id)", "coalesce(sum(size), 0)").first()
+    dropped = judged.count() - kept
+    ids, how = chosen.select("row_id"), "left_semi"
+    if dropped < kept:
+        ids, how = judged.select("row_id").join(ids.hint("merge"), "row_id", "left_anti"), "left_anti"
+    ids = F.broadcast(ids) if min(kept, dropped) <= _MAX_BROADCAST_IDS else ids.hint("shuffle_hash")
+    rows = judged.join(ids, "row_id", how).select(*StructType.fromDDL(_SCHEMA).names)
+    return rows.coalesce(size // _TEXT_BYTES_PER_TASK + 1)
+
+
 def _batches(files: DataFrame, size: int) -> list[list[str]]:
     uris = sorted(row.uri for row in files.select("uri").collect())
     return [uris[start : start + size] for start in range(0, len(uris), size)]
@@ -57,7 +85,9 @@ class Bronze:
     """The bronze tables and the quarantine stored at ``path``, and the names of the landed files ``opened`` so far."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.store = StoredTable(spark, path, f"coalesce({_feed_week(utc_date('ingest_ts'))}, '{_QUARANTINE}')")
+        partitioning = f"coalesce({_feed_week(utc_date('ingest_ts'))}, '{_QUARANTINE}')"
+        self._spark = spark
+        self.store = StoredTable(spark, path, partitioning, shuffle=False, **_PACKED)
         self.opened = StoredTable(spark, f"{path}/opened")
 
     def load(self, landing: LandingZone, files_per_batch: int = FILES_PER_BATCH) -> None:
@@ -84,29 +114,37 @@ class Bronze:
 
     def _load_files(self, landing: LandingZone, uris: Sequence[str]) -> None:
         files = landing.described(uris)
-        with materialized(_judged(landing.read(uris)), "envelopes") as judged:
+        with small_splits(self._spark), WorkingTables(self._spark) as tables:
+            judged = tables.store(_judged(landing.read(uris)), "envelopes", **_PACKED)
             unreadable = files.join(judged.select("landed_as").distinct(), "landed_as", "left_anti").selectExpr(
-                "landed_as AS file_path", "source", "endpoint", "true AS is_quarantined"
+                "landed_as AS file_path", "source", "endpoint", "hash(NULL) AS digest"
+            )
+            candidates = judged.unionByName(unreadable, allowMissingColumns=True)
+            chosen = tables.store(self._unseen(candidates, self.store.read([_QUARANTINE])), "chosen", **_PACKED)
+            textless = chosen.where("row_id IS NULL").selectExpr(
+                "file_path", "source", "endpoint", "true AS is_quarantined"
             )
-            rows = judged.drop("landed_as").unionByName(unreadable, allowMissingColumns=True)
-            self.store.append(self._unseen(rows, self.store.read([_QUARANTINE])))
+            self.store.append(_picked(judged, chosen).unionByName(textless, allowMissingColumns=True))
         self.opened.append(files.select("landed_as").coalesce(1))
 
     def _recover_files(self, landing: LandingZone, uris: Sequence[str]) -> None:
         """In one commit, replace the quarantine's entries for the files that can now be read by their contents."""
-        with materialized(_judged(landing.read(uris)), "envelopes") as judged:
+        with small_splits(self._spark), WorkingTables(self._spark) as tables:
+            judged = tables.store(_judged(landing.read(uris)), "envelopes", **_PACKED)
             if not judged.isEmpty():
                 readable = judged.selectExpr("landed_as AS file_path").distinct()
                 remaining = self.store.read([_QUARANTINE]).join(readable, "file_path", "left_anti")
-                rows = self._unseen(judged.drop("landed_as"), remaining)
-                self.store.replace_partitions(remaining.unionByName(rows), [_QUARANTINE])
+                chosen = tables.store(self._unseen(judged, remaining), "chosen", **_PACKED)
+                self.store.replace_partitions(remaining.unionByName(_picked(judged, chosen)), [_QUARANTINE])
 
     def _unseen(self, rows: DataFrame, quarantined: DataFrame) -> DataFrame:
-        """One row for each path of ``rows`` that is neither stored nor ``quarantined``."""
+        """One row, without its text, for each path of ``rows`` that is neither stored nor ``quarantined``."""
         # An envelope may come in several bundles. Should its copies differ, a sound one wins, the same on a retry.
-        once = latest_per_key(rows, ["file_path"], ["ingest_ts", "hash(envelope)"])
+        once = latest_per_key(rows, ["file_path"], ["ingest_ts", "digest"])
         known = self.store.read(self._places_of_copies(rows)).unionByName(quarantined).select("file_path")
-        return once.join(known, "file_path", "left_anti")
+        # Paths compress so well that their stored size would pass millions of them as small enough to broadcast.
+        unseen = once.join(known.hint("merge"), "file_path", "left_anti")
+        return unseen.select("row_id", "size", "file_path", "source", "endpoint")
 
     @staticmethod
     def _places_of_copies(rows: DataFrame) -> list[str]:

@@ -33,8 +33,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_working_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _written(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -54,10 +54,11 @@ class WorkingTables(AbstractContextManager):
         self._folder = Folder(spark, _working_folder(spark))
         self._tables: dict[str, DataFrame | None] = {}
 
-    def store(self, rows: DataFrame, label: str) -> DataFrame:
+    def store(self, rows: DataFrame, label: str, **options: str) -> DataFrame:
+        """Write ``rows`` with these ``options`` of the Parquet writer, and return a scan of them."""
         name = self._folder.new_name(f"{label}-")
         self._tables[name] = None
-        self._tables[name] = _written(rows, self._folder.join(name))
+        self._tables[name] = _written(rows, self._folder.join(name), **options)
         return self._tables[name]
 
     def keep_only(self, *needed: DataFrame) -> None:

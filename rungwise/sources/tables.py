@@ -11,19 +11,24 @@ Earlier versions stay readable until ``expire`` is called. A table takes one wri
 """
 
 import json
+import posixpath
 from collections.abc import Callable, Iterable
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rungwise.functions.syntax import quoted
+from rungwise.jobs.concurrency import side_by_side
 from rungwise.sources.files import Folder
 
 # Spark's name for the partition of null values. An unpartitioned table keeps all its rows under it.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 FILE_BYTES = 256 * 1024 * 1024
+# From this size on, a partition is compacted by a job of its own, which needs no shuffle.
+_OWN_JOB_BYTES = 512 * 1024
 
 Partition = str | int | None
 
@@ -46,12 +51,18 @@ class StoredTable:
     """A table at ``path``, optionally partitioned by the value of the expression ``partitioning``.
 
     A partitioned write is shuffled so that a small partition gets one file and a large one is split among tasks.
+    Without that ``shuffle``, every task writes a file for each partition that it has rows of. ``options`` are those of
+    the Parquet writer.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, partitioning: str | None = None, shuffle: bool = True, **options: str
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partitioning = partitioning
+        self._shuffle = shuffle
+        self._options = options
 
     def version(self) -> int:
         """The number of changes so far; 0 if the table does not exist."""
@@ -106,14 +117,25 @@ class StoredTable:
         ``thin`` may drop rows of them that no longer count. With no such partition nothing is written.
         """
         version = self.version()
-        folders, n_files = self._folders(version), {}
+        folders, shuffled, copied = self._folders(version), {}, {}
         for label, names in folders.items():
             files = sum(len(self._folder.children(name)) for name in names)
             if files > 1 and (size := sum(map(self._folder.total_bytes, names))) < files * file_bytes / 8:
+                n_files = shuffled if thin or size < _OWN_JOB_BYTES else copied
                 n_files[label] = size // file_bytes + 1
-        if n_files:
-            rows = self.read(n_files, version)
-            self._commit(version, thin(rows) if thin else rows, folders | dict.fromkeys(n_files, []), n_files)
+        if not shuffled and not copied:
+            return
+        write, rows = self._folder.new_name("data/"), self.read(shuffled, version)
+
+        def copy(label: str) -> None:
+            name = f"{write}/{posixpath.basename(folders[label][0])}" if self._partitioning else write
+            merged = self.read([label], version).coalesce(copied[label])
+            merged.write.options(**self._options).parquet(self._folder.join(name))
+
+        if shuffled:
+            self._write(self._spread(thin(rows) if thin else rows, shuffled), write)
+        side_by_side(self._spark, [partial(copy, label) for label in copied])
+        self._publish_write(version, rows.schema, folders | dict.fromkeys(shuffled | copied, []), write)
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier versions and unfinished writes, which the current version does not use."""
@@ -153,7 +175,7 @@ class StoredTable:
         children = self._folder.children(write)
         return {unquote(child.removeprefix("part=")): f"{write}/{child}" for child in children}
 
-    def _spread(self, rows: DataFrame, n_files: dict[str, int] | None) -> DataFrame:
+    def _spread(self, rows: DataFrame, n_files: dict[str, int] | None = None) -> DataFrame:
         """The rows with their ``part``, dealt to tasks by size or so that each partition gets its ``n_files``."""
         labelled = self._labelled(rows)
         if not n_files:
@@ -162,14 +184,18 @@ class StoredTable:
         file = f"pmod(hash(*), map({counts})[coalesce(part, '{_NULL_PARTITION}')]) AS _file"
         return labelled.selectExpr("*", file).repartition("part", "_file").drop("_file")
 
-    def _commit(
-        self, version: int, rows: DataFrame, kept: dict[str, list[str]], n_files: dict[str, int] | None = None
-    ) -> None:
-        write, spread = self._folder.new_name("data/"), self._spread(rows, n_files)
-        writer = spread.write.partitionBy("part") if self._partitioning else spread.drop("part").write
-        writer.parquet(self._folder.join(write))
+    def _commit(self, version: int, rows: DataFrame, kept: dict[str, list[str]]) -> None:
+        write = self._folder.new_name("data/")
+        self._write(self._spread(rows) if self._shuffle else self._labelled(rows), write)
+        self._publish_write(version, rows.schema, kept, write)
+
+    def _write(self, labelled: DataFrame, write: str) -> None:
+        writer = labelled.write.partitionBy("part") if self._partitioning else labelled.drop("part").write
+        writer.options(**self._options).parquet(self._folder.join(write))
+
+    def _publish_write(self, version: int, schema: StructType, kept: dict[str, list[str]], write: str) -> None:
         added = {label: [*kept.get(label, []), name] for label, name in self._written(write).items()}
-        self._publish(version + 1, rows.schema, {**kept, **added})
+        self._publish(version + 1, schema, {**kept, **added})
 
     def _publish(self, version: int, schema: StructType, folders: dict[str, list[str]]) -> None:
         manifest = {"schema": schema.jsonValue(), "folders": folders}

@@ -1,9 +1,13 @@
+import io
 import itertools
 import os
+import re
+import threading
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from rungwise.sources.files import Folder
 from tests.damaging import write_damaged_archive
@@ -64,6 +68,21 @@ def archive(request, data_root) -> str:
     return request.getfixturevalue("damaged_archive") if request.param == "damaged" else str(data_root / "sf0.01")
 
 
+@pytest.fixture
+def shuffles(monkeypatch):
+    """A list that gets the columns and the partitioning of every shuffle that a Parquet write plans."""
+    write, found, printing = DataFrameWriter.parquet, [], threading.Lock()
+
+    def recording(writer, *arguments, **options):
+        with printing, redirect_stdout(io.StringIO()) as plan:
+            writer._df.explain("formatted")
+        found.extend(re.findall(r"\(\d+\) Exchange\n(.*\n.*)", plan.getvalue()))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return found
+
+
 @pytest.fixture
 def stop_at_commit(monkeypatch):
     """Make a job fail just before its n-th commit, as if it had been killed there."""

@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from rungwise.sources import feeds
@@ -74,6 +75,36 @@ def test_compaction_merges_small_files_once(spark, tmp_path, partitioning):
     assert len(list(tmp_path.rglob("*.parquet"))) == (2 if partitioning else 1)
 
 
+@pytest.mark.parametrize("partitioning", [None, "k"])
+def test_compaction_does_not_shuffle_large_partitions(spark, tmp_path, shuffles, partitioning):
+    stored = StoredTable(spark, str(tmp_path), partitioning)
+    rows = spark.range(20_000).selectExpr("if(id % 2 = 0, 'a/b', NULL) AS k", "sha2(string(id), 256) AS v")
+    for _ in range(2):
+        stored.append(rows)
+    shuffles.clear()
+    for _ in range(2):
+        stored.compact()
+        assert stored.expire() == [] and stored.version() == 3
+    assert shuffles == []
+    assert rows_of(stored.read()) == rows_of(rows.union(rows))
+    assert len(list(tmp_path.rglob("*.parquet"))) == (2 if partitioning else 1)
+
+
+def test_large_and_small_partitions_are_compacted_in_one_commit(spark, tmp_path, stop_at_commit):
+    stored = StoredTable(spark, str(tmp_path), "k")
+    rows = spark.range(10_000).selectExpr("if(id < 3, 'small', 'large') AS k", "sha2(string(id), 256) AS v")
+    for _ in range(2):
+        stored.append(rows)
+    stop_at_commit(1)
+    with pytest.raises(InterruptedError):
+        stored.compact()
+    assert stored.read().count() == 20_000
+    stored.compact()
+    assert stored.expire() == [] and stored.version() == 3
+    assert [stored.read([label]).count() for label in ("small", "large")] == [6, 19_994]
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2
+
+
 def test_only_folders_that_this_process_wrote_are_ever_removed(spark, tmp_path):
     earlier = tmp_path / "data" / "of-an-earlier-run"
     earlier.mkdir(parents=True)
@@ -177,6 +208,16 @@ def test_bronze_loads_each_path_once_however_old_or_rewritten(spark, tmp_path):
     assert path == f"{TEAMS_FOLDER}/cut.json.gz" and text.endswith('"payload":[2}')
 
 
+def test_bronze_stays_tightly_packed_through_compaction(spark, tmp_path):
+    zone, bronze = LandingZone(spark, str(tmp_path)), Bronze(spark, str(tmp_path / "bronze"))
+    for name in ("a", "b"):
+        collect(tmp_path, name)
+        bronze.load(zone)
+    bronze.store.compact()
+    files = tmp_path.glob("bronze/data/*/*/*.parquet")
+    assert [pq.read_metadata(path).row_group(0).column(0).compression for path in files] == ["ZSTD"] * 3
+
+
 def test_bronze_reads_envelopes_that_span_lines(spark, tmp_path):
     collect(tmp_path, "pretty", "[\n1\n]")
     bronze = Bronze(spark, str(tmp_path / "bronze"))
