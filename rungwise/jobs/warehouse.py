@@ -11,6 +11,7 @@ from rungwise.functions.syntax import array_of, exprs, quoted
 from rungwise.jobs.concurrency import side_by_side
 from rungwise.plans.gold import balance, patches, population
 from rungwise.plans.silver import calendar, counters, frames, ladder, pro
+from rungwise.session import small_splits
 from rungwise.sources import feeds
 from rungwise.sources.bronze import FILES_PER_BATCH, Bronze
 from rungwise.sources.landing import LandingZone
@@ -99,7 +100,8 @@ def rebuild_silver(
         feed, build = _DECODED_TABLES[name]
         silver(name).replace(build(documents(feed)))
 
-    side_by_side(warehouse.spark, [partial(decode, name) for name in _DECODED_TABLES if name in tables])
+    with small_splits(warehouse.spark):
+        side_by_side(warehouse.spark, [partial(decode, name) for name in _DECODED_TABLES if name in tables])
     if "dim_character" in tables:
         silver("dim_character").replace(ladder.dim_character(silver("fct_ladder_team_snapshot").read()))
     if "dim_pro_player" in tables:

@@ -17,7 +17,9 @@ class StoredLayers:
     root: str
 
     def table(self, spark: SparkSession, layer: str, name: str) -> StoredTable:
-        return StoredTable(spark, f"{self.root}/{layer}/{name}", _PARTITIONINGS.get(name))
+        # These tables are rebuilt whole, by plans whose last shuffle has already dealt the rows to tasks by size.
+        path = f"{self.root}/{layer}/{name}"
+        return StoredTable(spark, path, _PARTITIONINGS.get(name), shuffle=False, compression="zstd")
 
 
 # What a query reads: the folder of an archive, or a warehouse.

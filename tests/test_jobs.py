@@ -9,7 +9,7 @@ from rungwise.jobs import queries
 from rungwise.jobs.incremental import BalanceFrameTable, ProMatchTable, TeamSnapshotTable
 from rungwise.jobs.publishing import Dashboard, publish_dashboard
 from rungwise.jobs.upkeep import upkeep
-from rungwise.jobs.warehouse import GOLD_TABLES, SILVER_TABLES, Warehouse, daily_refresh
+from rungwise.jobs.warehouse import GOLD_TABLES, SILVER_TABLES, Warehouse, daily_refresh, rebuild_silver
 from rungwise.plans.catalog import query_warehouse
 from rungwise.plans.serving.datasets import SCHEMAS
 from rungwise.sources import feeds
@@ -49,6 +49,27 @@ def test_a_stopped_refresh_does_not_start_gold_and_a_rerun_completes_it(spark, t
     assert bronze == {feed.name: int(feed is feeds.BALANCE_REPORTS) for feed in feeds.ALL_FEEDS}
 
 
+@pytest.mark.parametrize(("configured", "used"), [("1g", "33554432"), ("8m", "8m")])
+def test_facts_are_decoded_in_small_splits_and_stored_without_a_further_shuffle(
+    spark, tmp_path, settings, shuffles, configured, used
+):
+    split_size, seen = "spark.sql.files.maxPartitionBytes", set()
+    settings({split_size: configured})
+    pages = [delivery(feeds.TEAMS, [team(1, wins=offset + 1)], noon(offset)) for offset in (0, 7)]
+    delivered = documents(balance_report([(7, 45, 90)]), *pages)
+
+    def documents_of(_feed):
+        seen.add(spark.conf.get(split_size))
+        return delivered
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    rebuild_silver(warehouse, documents_of, ["fct_balance_frame", "fct_ladder_team_snapshot"])
+    assert shuffles and not any("REBALANCE" in shuffle for shuffle in shuffles)
+    assert seen == {used} and spark.conf.get(split_size) == configured
+    assert rows_of(warehouse.silver("fct_balance_frame").read(), "wins", "games") == [(45, 90)]
+    assert rows_of(warehouse.silver("fct_ladder_team_snapshot").read(["2025-04-07"]), "games_delta") == [(7,)]
+
+
 def test_publishing_replaces_the_release_only_when_all_datasets_succeed(spark, site, damaged_archive, tmp_path):
     out, gold = str(tmp_path), Warehouse(spark, f"{site}/warehouse").tables("gold")
     assert Dashboard(spark, out).dataset("profile").isEmpty()
