@@ -1,45 +1,52 @@
 """Which fields and types each feed delivers, including those that no table reads."""
 
-from functools import reduce
+import json
+import sys
+from collections import defaultdict
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rungwise.functions.json_text import is_broken, with_marked_strings
-from rungwise.functions.syntax import exprs, quoted
+from rungwise.functions.json_text import is_broken
+from rungwise.functions.syntax import exprs
 from rungwise.functions.utc import utc_date
 from rungwise.operators.ranking import latest_per_key
-from rungwise.sources.scratch import materialize
 
-_FILE = ("source", "endpoint", "file_path", "day")
+# The counting function travels with its tasks, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# So many levels of nesting are opened in one plan. What lies deeper waits for another pass.
-_LEVELS_PER_PASS = 6
+_JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean", type(None): "null"}
+_COUNTS = "ARRAY<STRUCT<json_path: STRING, json_type: STRING, occurrences: BIGINT>>"
 
-_JSON_TYPE = """CASE left(coalesce(marked, 'null'), 1)
-    WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN '"' THEN 'string' WHEN 'n' THEN 'null'
-    WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
-_UNOPENED = "if(left(marked, 1) IN ('{', '['), marked, NULL) AS unopened"
 
+def _path_counts(payload: object) -> list[tuple[str, str, int]]:
+    """How many values of each path and type a parsed payload holds. The values of one path are opened together."""
+    counts, pending = defaultdict(int), [("$", [payload])]
+    while pending:
+        path, values = pending.pop()
+        kinds = list(map(type, values))
+        for kind in set(kinds):
+            counts[path, _JSON_TYPES[kind]] += kinds.count(kind)
+            if kind is list:
+                pending.append((f"{path}[]", [item for value in values if type(value) is list for item in value]))
+            elif kind is dict:
+                entries = defaultdict(list)
+                for value in values:
+                    if type(value) is dict:
+                        for key, item in value.items():
+                            entries["*" if key.isdigit() and key.isascii() else key].append(item)
+                # JSON can escape half a surrogate pair, which UTF-8 cannot hold.
+                pending += [(f"{path}.{key.encode(errors='replace').decode()}", own) for key, own in entries.items()]
+    return [(path, kind, count) for (path, kind), count in counts.items()]
 
-def _open_one_level(values: DataFrame) -> DataFrame:
-    """Add the elements and entries of every container that is still ``unopened``."""
-    is_last_of_its_key = "(entry, at) -> array_position(reverse(entries.key), entry.key) = size(entries) - at"
-    counting = f"if(array_distinct(entries.key) = entries.key, entries, filter(entries, {is_last_of_its_key}))"
-    is_number = "entry.key RLIKE " + quoted(r"\A[0-9]+\z")
-    entry = f"entry -> struct('.' || if({is_number}, '*', entry.key) AS step, entry.value AS marked)"
-    entries = "array(map_entries(from_json(unopened, 'MAP<STRING, STRING>')))"
-    parts = f"""if(json_type = 'array',
-        transform(from_json(unopened, 'ARRAY<STRING>'), marked -> struct('[]' AS step, marked)),
-        transform({entries}, entries -> transform({counting}, {entry}))[0])"""
-    # The null part stands for the value itself, which passes on.
-    opened = values.selectExpr("*", f"inline(if(unopened IS NULL, array(NULL), array_append({parts}, NULL)))")
-    return opened.selectExpr(
-        *_FILE,
-        "occurrences",
-        "concat_ws('', json_path, step) AS json_path",
-        f"if(step IS NULL, json_type, {_JSON_TYPE}) AS json_type",
-        _UNOPENED,
-    )
+
+def _counted(payloads: pa.Array) -> pa.Array:
+    """The path counts of valid JSON texts, given as bytes. Numbers are not converted, as only their type matters."""
+    parse = json.JSONDecoder(parse_int=len, parse_float=len).decode
+    count = pa.struct([("json_path", pa.string()), ("json_type", pa.string()), ("occurrences", pa.int64())])
+    return pa.array([_path_counts(parse(text.as_py().decode(errors="replace"))) for text in payloads], pa.list_(count))
 
 
 def feed_schema_drift(deliveries: DataFrame) -> DataFrame:
@@ -47,26 +54,19 @@ def feed_schema_drift(deliveries: DataFrame) -> DataFrame:
 
     ``[]`` stands for any element and ``.*`` for any key of digits. Files count once and only if they are valid JSON,
     and of a key that an object repeats only the last entry counts.
+
+    A payload is reduced to its counts where it is read, so neither its text nor its single values are shuffled.
     """
     sound = deliveries.where(f"payload IS NOT NULL AND NOT {is_broken('payload')}")
-    files = latest_per_key(sound, ["file_path"], ["ingest_ts"])
-    values = files.selectExpr("*", f"{utc_date('ingest_ts')} AS day", f"{with_marked_strings('payload')} AS marked")
-    values = values.selectExpr(*_FILE, "1L AS occurrences", "'$' AS json_path", f"{_JSON_TYPE} AS json_type", _UNOPENED)
-    finished = []
-    while not finished or not values.isEmpty():
-        for _ in range(_LEVELS_PER_PASS):
-            values = _open_one_level(values)
-        per_file = values.groupBy(*_FILE, "json_path", "json_type", "unopened")
-        counted = materialize(per_file.agg(*exprs("sum(occurrences) AS occurrences")), "json-paths")
-        finished.append(counted.where("unopened IS NULL"))
-        values = counted.where("unopened IS NOT NULL")
+    counted = sound.withColumn("counts", F.arrow_udf(_counted, _COUNTS)(F.col("payload").cast("binary")))
     return (
-        reduce(DataFrame.union, finished)
+        latest_per_key(counted, ["file_path"], ["ingest_ts"])
+        .selectExpr("source", "endpoint", "file_path", f"{utc_date('ingest_ts')} AS day", "inline(counts)")
         .groupBy("source", "endpoint", "json_path", "json_type")
         .agg(
             *exprs(
                 "sum(occurrences) AS occurrences",
-                "count(DISTINCT file_path) AS files",
+                "count(file_path) AS files",
                 "min(day) AS first_seen",
                 "max(day) AS last_seen",
             )

@@ -5,7 +5,7 @@ from collections import defaultdict
 from rungwise.plans.quality.drift import feed_schema_drift
 from rungwise.sources import feeds
 from rungwise.sources.archive import read_deliveries
-from tests.building import delivery, documents, noon
+from tests.building import day, delivery, documents, noon
 from tests.comparing import rows_of
 
 TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
@@ -44,3 +44,21 @@ def test_the_report_equals_a_walk_through_every_payload(spark, data_root):
     extra = [delivery(feeds.OFFICIAL_SEASON, text, noon(offset)) for offset, text in enumerate(odd)]
     deliveries = read_deliveries(spark, str(data_root / "sf0.001")).union(documents(*extra * 2))
     assert rows_of(feed_schema_drift(deliveries)) == brute_force(deliveries)
+
+
+def test_any_depth_takes_one_pass_that_shuffles_only_counts(spark, shuffles, capsys):
+    deliveries = documents(delivery(feeds.TEAMS, '{"deep": [' * 10 + "1, 2.5, {}" + "]}" * 10))
+    report = feed_schema_drift(deliveries)
+    assert shuffles == []
+    report.explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"\(\d+\) Generate", plan)) == 1
+    assert not re.search(r"Exchange\nInput.*payload#", plan)
+    assert rows_of(report) == brute_force(deliveries)
+
+
+def test_huge_numbers_and_keys_that_are_not_unicode_are_counted(spark):
+    # Made-up oddities.
+    deliveries = documents(delivery(feeds.TEAMS, r'{"\ud800": 1e999, "\ud83d\ude00": ' + "9" * 900 + "}"))
+    found = rows_of(feed_schema_drift(deliveries), "json_path", "json_type", "first_seen")
+    assert set(found) == {("$", "object", day(0)), ("$.?", "number", day(0)), ("$.\U0001f600", "number", day(0))}
