@@ -34,17 +34,12 @@ _SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 32 * 2**20, "spark.sql.fil
 
 
 @contextmanager
-def small_splits(spark: SparkSession) -> Iterator[None]:
-    """Inside the block, tasks read small shares of files. Settings that are lower already stay as they are.
-
-    Spark sizes tasks by stored bytes, and compressed JSON unpacks to about ten times that: too much to sort in memory.
-    """
-    as_bytes = getattr(spark.sparkContext._gateway.jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
-    lowered = {key: most for key, most in _SMALL_SPLITS.items() if as_bytes(spark.conf.get(key)) > most}
-    earlier = {key: spark.conf.get(key, None) for key in lowered}
+def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Inside the block the session has these ``settings``; its own return afterwards."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
     try:
-        for key, most in lowered.items():
-            spark.conf.set(key, most)
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
         for key, value in earlier.items():
@@ -54,6 +49,18 @@ def small_splits(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, tasks read small shares of files. Settings that are lower already stay as they are.
+
+    Spark sizes tasks by stored bytes, and compressed JSON unpacks to about ten times that: too much to sort in memory.
+    """
+    as_bytes = getattr(spark.sparkContext._gateway.jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    lowered = {key: most for key, most in _SMALL_SPLITS.items() if as_bytes(spark.conf.get(key)) > most}
+    with overridden(spark, lowered):
+        yield
+
+
 def build_session(app_name: str = "rungwise", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on whatever master ``spark-submit`` names; ``settings`` win over the recommended ones."""
     return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED, **(settings or {})}).getOrCreate()
